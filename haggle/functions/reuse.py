@@ -1,0 +1,43 @@
+"""Ways to avoid building, evaluating or installing something twice."""
+
+import json
+import sys
+from collections.abc import Callable, Iterable
+from functools import cache, wraps
+
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def reusable(build: Callable) -> Callable:
+    """Remember the expression built for given column names and settings.
+
+    Every operator on a ``Column`` is a round trip to the JVM, and the text rules take hundreds.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def expression(*args, **kwargs):
+        hashable = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (remembered if hashable else build)(*args, **kwargs)
+
+    return expression
+
+
+def evaluated_once(costly: Column) -> Column:
+    """A column that later filters test as a value.
+
+    Catalyst would otherwise copy the whole expression into each predicate that it pushes down.
+    """
+    return F.explode(F.array(costly))
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal made in one call to the JVM, where ``lit`` would take one call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
