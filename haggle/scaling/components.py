@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.functions.reuse import ship_with_tasks
-from haggle.scaling.joins import attach_summary
+from haggle.scaling.joins import Summary
 from haggle.session import checkpointed
 
 ship_with_tasks(__name__)
@@ -75,6 +75,6 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     labels = levels.pop() if levels else edges.toDF("node", "component")
     for level in reversed(levels):
-        resolved = attach_summary(level, labels.toDF("component", "final"), ["component"], ["node"], "left")
+        resolved = Summary(labels.toDF("component", "final"), ["component"]).attach(level, ["node"], "left")
         labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -47,19 +47,18 @@ def salted_join(
     return join_on(salted, replicated, [*keys, "salt"], how).drop("salt")
 
 
-def attach_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    how: str = "inner",
-    limit: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Give rows the figures of their group: in place if the summary can be broadcast, else by salted join."""
-    summary = checkpointed(summary)
-    if summary.count() <= limit:
-        return join_on(rows, F.broadcast(summary), keys, how)
-    return salted_join(rows, summary, keys, identity, how)
+class Summary:
+    """A few figures per group, computed once, to be attached to the groups' rows."""
+
+    def __init__(self, figures: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS):
+        self.figures, self.keys = checkpointed(figures), keys
+        self.is_small = self.figures.count() <= limit
+
+    def attach(self, rows: DataFrame, identity: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join by broadcast if the summary is small, so that the rows stay in place, and else by ``salted_join``."""
+        if self.is_small:
+            return join_on(rows, F.broadcast(self.figures), self.keys, how)
+        return salted_join(rows, self.figures, self.keys, identity, how)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -45,6 +45,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
+def top_overall(rows: DataFrame, order: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the least ``order``, numbered from 1 in a leading column ``place``."""
+    best = rows.orderBy(order).limit(size).select(F.struct(order.alias("order"), F.struct("*").alias("row")).alias("entry"))
+    ranked = best.select(F.posexplode(F.sort_array(F.collect_list("entry"))))
+    return ranked.select((F.col("pos") + 1).alias("place"), "col.row.*")
+
+
 def with_new_ids(rows: DataFrame, after: int) -> DataFrame:
     """Put consecutive ids, starting at ``after + 1``, before the other columns, without a global sort."""
     placed = checkpointed(

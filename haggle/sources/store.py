@@ -5,11 +5,11 @@ import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haggle.scaling.ranking import last_per_key
+from haggle.scaling.ranking import first_per_key, last_per_key
 from haggle.sources.folders import Folder
 from haggle.sources.tables import no_rows
 
@@ -54,13 +54,22 @@ class VersionedTable:
         """Whether a write has ever been completed."""
         return self._version()["number"] > 0
 
-    def has_batch(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch of the stream that feeds the table is already in it."""
-        return batch_id <= self._version()["last_batch"]
+        return batch_id is not None and batch_id <= self._version()["last_batch"]
 
     def read(self) -> DataFrame:
         """The current version. Later writes do not change the returned rows."""
-        return self._scan(self._version()).drop("commit")
+        return self.read_flagged().drop("is_new")
+
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The current version or, before the first write, no rows with the columns of ``like``."""
+        return self.read() if self.exists() else no_rows(self.spark, like.schema)
+
+    def read_flagged(self) -> DataFrame:
+        """The current version, with ``is_new`` true for the rows of the latest write."""
+        version = self._version()
+        return self._scan(version).withColumn("is_new", F.col("commit") == version["commits"][-1]).drop("commit")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
@@ -103,11 +112,14 @@ class VersionedTable:
 
 
 class KeyedTable(VersionedTable):
-    """A versioned table with one row per key. A merge writes only the changed rows; the newest is read."""
+    """A versioned table with one row per key, to which a merge writes only the changed rows.
+
+    Of the rows written for a key the newest counts or, if ``prefer`` is given, the one where that is least.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], prefer: Column | None = None):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self.prefer = list(keys), prefer
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the table's whole content."""
@@ -115,20 +127,18 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace one row per key. Where an optional column ``removed`` is true, the key goes."""
-        self.append(changes if "removed" in changes.columns else changes.withColumn("removed", F.lit(False)), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._version()).drop("commit")
+        if "removed" not in changes.columns:
+            changes = changes.withColumn("removed", F.lit(False))
+        self.append(changes, batch_id)
 
     def read_with_action(self, otherwise: str) -> DataFrame:
         """The current rows, with the ``action`` that the latest merge wrote, and ``otherwise`` for the rest."""
-        version = self._version()
-        action = F.when(F.col("commit") == version["commits"][-1], F.col("action")).otherwise(otherwise)
-        return self._current(version).withColumn("action", action).drop("commit")
+        action = F.when(F.col("is_new"), F.col("action")).otherwise(otherwise)
+        return self.read_flagged().withColumn("action", action).drop("is_new")
 
-    def _current(self, version: dict) -> DataFrame:
-        rows = self._scan(version)
+    def _scan(self, version: dict) -> DataFrame:
+        rows = super()._scan(version)
         if len(version["commits"]) > 1:
-            rows = last_per_key(rows, self.keys, F.col("commit"))
+            newest = self.prefer is None
+            rows = last_per_key(rows, self.keys, F.col("commit")) if newest else first_per_key(rows, self.keys, self.prefer)
         return rows.where(~F.col("removed")).drop("removed")

@@ -1,6 +1,6 @@
 """The input tables of a data folder: ``<name>.parquet``, each a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def listed(spark: SparkSession, name: str, values: Column) -> DataFrame:
+    """The elements of a constant array as the rows of one column, without a round trip through Python."""
+    return spark.range(1, numPartitions=1).select(F.explode(values).alias(name))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
