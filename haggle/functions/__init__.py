@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, except the Arrow UDFs in ``markup`` and ``hangul``."""
+"""Column expressions. All are made of built-in Spark functions, except the two Arrow UDFs in ``markup``."""

@@ -73,6 +73,11 @@ class Catalog:
         """The families' names, in order."""
         return [family.name for family in self.families]
 
+    @property
+    def models(self) -> list[str]:
+        """The models of all families, in order."""
+        return list(dict.fromkeys(model for family in self.families for model, _ in family.rules))
+
     def only(self, name: str) -> Catalog:
         """The catalog narrowed to one family; an unknown name is an error."""
         if name not in self.names:
