@@ -49,6 +49,14 @@ _PRODUCT_PARTS = pa.struct(
 )
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a numeric entity of thousands of digits.
+        return text
+
+
 class _Page:
     """A page as a list of tags. An element is the index of its opening tag; None is a missing element."""
 
@@ -94,7 +102,7 @@ class _Page:
     def attribute(self, element: int | None, wanted: str) -> str | None:
         for name, *spellings in _ATTRIBUTE.findall("" if element is None else self.attributes[element]):
             if name.lower() == wanted:
-                return _COMPLETE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
+                return _COMPLETE_ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(spellings))
         return None
 
     def text(self, element: int | None) -> str | None:
@@ -108,7 +116,7 @@ class _Page:
             if tag in block_ends:
                 lines.append([])
             if self.text_after[tag]:
-                lines[-1].append(unescape(self.text_after[tag]))
+                lines[-1].append(_decoded(self.text_after[tag]))
         return "\n".join(filter(None, (_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines if line)))
 
 

@@ -18,6 +18,7 @@ from haggle.reports.selection import with_known_month
 from haggle.schemas import LISTING
 from haggle.session import checkpointed
 from haggle.settings import CATALOG, RULES, Catalog, CleaningRules
+from haggle.sources.tables import listed
 
 MAX_LABELS = 100
 
@@ -51,6 +52,10 @@ class TokenClassifier:
         return scored.select(*rows.columns, predicted.alias("predicted"), vector_to_array("rawPrediction").alias("evidence"))
 
 
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _words(text: Column | str) -> Column:
     """Runs of Hangul, and whole Latin words, which leaves out numbers and the random part of links."""
     return all_matches(text, r"[가-힣]+|(?=[A-Za-z])\b[A-Za-z]+\b")
@@ -85,8 +90,7 @@ def dealer_scores(raw: DataFrame, rules: CleaningRules = RULES) -> Evaluated:
         score = F.lit(float(any(classifier.labels)))
     else:
         # Words come in stock phrases, so their summed evidence overstates and would pin most scores to 0 or 1.
-        log_odds = (F.get("evidence", 1) - F.get("evidence", 0)) / F.sqrt(F.size("tokens") + 1)
-        score = 1 / (1 + F.exp(-log_odds))
+        score = _logistic((F.get("evidence", 1) - F.get("evidence", 0)) / F.sqrt(F.size("tokens") + 1))
     scored = classifier.classify(examples).select("context", "flagged", "held_out", score.alias("dealer_score"))
     return evaluated("Dealer scores", scored, auc=area_under_roc(scored.where("held_out"), F.col("flagged"), "dealer_score"))
 
@@ -114,7 +118,7 @@ def impute_storage(offers: DataFrame, catalog: Catalog = CATALOG) -> Evaluated:
     )
     classifier = TokenClassifier.fit(examples.where(F.isnull("role")), "storage_gb", buckets=2**12)
     imputed = classifier.classify(examples.where(F.isnotnull("role"))).select(
-        *LISTING, "model", "role", "storage_gb", F.col("predicted").alias("predicted_gb")
+        *LISTING, "model", "role", "storage_gb", F.coalesce("predicted", F.lit(BASE_STORAGE_GB)).alias("predicted_gb")
     )
     return evaluated("Storage sizes", imputed, **accuracy(imputed.where(F.col("role") == "test"), "storage_gb", "predicted_gb"))
 
@@ -129,12 +133,16 @@ def sale_probability(offers: DataFrame, cutoff: str, catalog: Catalog = CATALOG)
     is_training = F.col("offer_date") < cutoff
     priced = PriceModel.fit(decided.where(is_training), catalog).predict(decided)
     examples = priced.withColumn("premium", _premium_percent(limit=25))
-    features = array_to_vector(F.array(F.col("premium").cast("double"), years_since_origin()))
+    terms = [F.col("premium").cast("double"), years_since_origin()]
 
-    counts = checkpointed(examples.where(is_training).groupBy("premium", "offer_date", "status").count())
+    counts = checkpointed(examples.where(is_training).groupBy("status", F.array(*terms).alias("terms")).count())
+    # A sliver of each outcome keeps the fit finite when the training offers show only one, or none.
+    prior = listed(offers.sparkSession, "status", F.lit([0, 1])).select("*", F.lit([0.0, 0.0]), F.lit(0.01))
     learner = LogisticRegression(labelCol="status", weightCol="count", family="binomial", regParam=1e-4, tol=1e-5)
-    model = learner.fit(counts.withColumn("features", features))
-    scored = model.transform(examples.where(~is_training).withColumn("features", features)).select(
-        *LISTING, "price", "status", F.round(vector_to_array("probability")[1], 6).alias("sold_probability")
-    )
+    model = learner.fit(counts.union(prior).withColumn("features", array_to_vector("terms")))
+
+    # Scored by formula: the fitted model holds on to its session, which cannot always be sent to the tasks.
+    log_odds = sum(term * float(weight) for term, weight in zip(terms, model.coefficients)) + model.intercept
+    probability = F.round(_logistic(log_odds), 6).alias("sold_probability")
+    scored = examples.where(~is_training).select(*LISTING, "price", "status", probability)
     return evaluated("Sale probabilities", scored, auc=area_under_roc(scored, F.col("status") == 1, "sold_probability"))

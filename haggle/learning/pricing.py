@@ -18,7 +18,7 @@ from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.quantiles import median, price_histogram
 from haggle.schemas import LISTING
 from haggle.session import checkpointed
-from haggle.settings import CATALOG, CONDITION_TAGS, PLAUSIBLE_BATTERY, SOURCES, STORAGE_SIZES, Catalog
+from haggle.settings import CATALOG, CONDITION_TAGS, PLAUSIBLE_BATTERY, RULES, SOURCES, STORAGE_SIZES, Catalog
 
 ship_with_tasks(__name__)
 
@@ -33,15 +33,15 @@ def years_since_origin(day: Column | str = "offer_date") -> Column:
 
 
 @reusable
-def _traits(catalog: Catalog) -> Column:
-    """An offer as a vector. Unknown and unseen values are all zeros, so every offer gets a price."""
+def _traits(catalog: Catalog) -> list[Column]:
+    """An offer as numbers. Unknown and unseen values are all zeros, so every offer gets a price."""
     categories = {"model": catalog.models, "source": SOURCES, "storage_gb": STORAGE_SIZES.values()}
     flags = [F.equal_null(name, F.lit(value)) for name, values in categories.items() for value in values]
     flags += [F.contains("feature_list", F.lit(tag)) for tag in CONDITION_TAGS]
     wear = F.when(F.col("battery").between(*PLAUSIBLE_BATTERY), 100 - F.col("battery"))
     years = years_since_origin()
     traits = [*flags, wear.isNull(), F.zeroifnull(wear), years.isNull(), F.zeroifnull(years)]
-    return array_to_vector(F.array(*[trait.cast("double") for trait in traits]))
+    return [trait.cast("double") for trait in traits]
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,13 @@ class PriceModel:
     @classmethod
     def fit(cls, offers: DataFrame, catalog: Catalog = CATALOG) -> PriceModel:
         """Solve the normal equations, which the tasks sum up in one pass."""
-        examples = offers.select(_traits(catalog).alias("features"), F.log("price").alias("label"))
-        return cls(LinearRegression(solver="normal", regParam=1e-3).fit(examples), catalog)
+        traits = _traits(catalog)
+        examples = offers.select(F.log("price").alias("label"), F.array(*traits).alias("traits"))
+        # Two offers without traits, at the price limits, anchor the price of a phone of which nothing is known.
+        limits = listed(offers.sparkSession, "price", F.lit([RULES.min_price, RULES.max_price]))
+        anchored = examples.union(limits.select(F.log("price"), F.array_repeat(F.lit(0.0), len(traits))))
+        learner = LinearRegression(solver="normal", regParam=1e-3)
+        return cls(learner.fit(anchored.withColumn("features", array_to_vector("traits"))), catalog)
 
     @classmethod
     def load(cls, path: str, catalog: Catalog = CATALOG) -> PriceModel:
@@ -68,7 +73,8 @@ class PriceModel:
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, in whole won."""
-        scored = self.regression.transform(offers.withColumn("features", _traits(self.catalog)))
+        features = array_to_vector(F.array(*_traits(self.catalog)))
+        scored = self.regression.transform(offers.withColumn("features", features))
         # The bounds keep the price finite and positive however far a date lies from those seen in training.
         log_price = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(2**31)))
         return scored.select(*offers.columns, F.round(F.exp(log_price)).alias("predicted_price"))

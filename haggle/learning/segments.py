@@ -29,7 +29,7 @@ def offer_segments(offers: DataFrame, segments: int = 8, seed: int = 42) -> Data
     stepped_price = F.round(F.log("price") / _LOG_PRICE_STEP) * _LOG_PRICE_STEP
     counted = points.groupBy(F.array(stepped_price, *others).alias("point")).count()
     cells = checkpointed(counted.repartition(_TRAINING_PARTITIONS, "point").sortWithinPartitions("point"))
-    if cells.isEmpty():
+    if cells.count() < 2:
         return points.withColumn("segment", F.lit(0))
 
     summary = Summarizer.metrics("mean", "std").summary(array_to_vector("point"), F.col("count").cast("double"))

@@ -34,19 +34,20 @@ def clean_product_files(
     product: str,
     number: int | str,
     rules: CleaningRules = RULES,
-    mode: str = "errorifexists",
+    output: str | None = None,
     missing_ok: bool = False,
 ) -> CleaningRun:
     """Clean a product's four CSV files in ``base`` into ``<product><number>_filtering.csv`` beside them.
 
-    The files are read once: both counts are taken while the result is written. ``mode`` is Spark's save mode.
+    The files are read once: both counts are taken while the result is written. An earlier result is never
+    overwritten; name another ``output`` to clean the product again.
     """
     before, after = Observation(), Observation()
     rows = F.count("*").alias("rows")
     raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok))
     cleaned = cleaning.clean(raw.observe(before, rows), rules).select(*FEED_COLUMNS)
-    path = f"{base.rstrip('/')}/{product}{number}_filtering.csv"
-    write_feed_csv(cleaning.with_iso_date(cleaned).observe(after, rows), path, mode)
+    path = output or f"{base.rstrip('/')}/{product}{number}_filtering.csv"
+    write_feed_csv(cleaning.with_iso_date(cleaned).observe(after, rows), path)
     # When nothing is kept, adaptive execution drops the stage that holds the first count.
     run = CleaningRun(path, before.get["rows"] if after.get["rows"] else raw.count(), after.get["rows"])
     log.info("Cleaned %d raw rows to %d listings in %s", run.raw_rows, run.cleaned_rows, path)

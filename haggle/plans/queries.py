@@ -15,7 +15,7 @@ from haggle.sources.tables import read_feeds, read_pages, read_table, spread
 
 
 def _empty_table(spark: SparkSession, name: str) -> ParquetTable:
-    return ParquetTable(spark, f"{scratch_folder(spark, name)}/{name}", TABLE_SCHEMAS[name])
+    return ParquetTable(spark, scratch_folder(spark, name), TABLE_SCHEMAS[name])
 
 
 def _copied_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
@@ -153,7 +153,7 @@ def build_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_database_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL queue, appended to an embedded database in two steps and read back in parallel id ranges."""
     queued = read_table(spark, data_dir, "url_queue")
-    table = embedded_database(spark).table("url_queue")
+    table = embedded_database(spark).table("url_queue", TABLE_SCHEMAS["url_queue"])
     in_first_step = F.hash("id") < 0
     table.append(queued.where(in_first_step))
     table.append(queued.where(~in_first_step))
@@ -163,5 +163,5 @@ def queue_database_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_database_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts, appended to an embedded database and loaded again through a SQL query."""
     database = embedded_database(spark)
-    database.table("posts").append(spread(read_table(spark, data_dir, "posts")))
+    database.table("posts", TABLE_SCHEMAS["posts"]).append(spread(read_table(spark, data_dir, "posts")))
     return database.query("SELECT * FROM posts", wall_clock_columns=["upload_date"])

@@ -23,7 +23,9 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catal
     )
     listing = ["verdict", "listing", "has_model"]
     listings = judged.groupingSets([["file", *listing], listing], "file", *listing).agg(F.count("*").alias("rows"))
-    funnel = listings.groupBy("file").agg(
+    # A row of no weight keeps the total in the report when the feeds delivered nothing.
+    counted = listings.unionByName(listed(raw.sparkSession, "rows", F.lit([0])), allowMissingColumns=True)
+    funnel = counted.groupBy("file").agg(
         F.sum("rows").alias("raw_rows"),
         *[F.sum(F.when(F.col("verdict") == name, F.col("rows")).otherwise(0)).alias(name) for name in cleaning.VERDICTS],
         F.count("listing").alias("listings"),

@@ -64,7 +64,8 @@ def flooded_titles(raw: DataFrame, one_in: int = 2_000) -> DataFrame:
     groups = titles.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", "title", tracked).alias("sketch"), F.count("*").alias("rows")
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row, and so no broken sketch, when there are no titles.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("total_rows")
     )
     frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))

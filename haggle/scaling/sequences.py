@@ -12,12 +12,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haggle.scaling.joins import join_on
 from haggle.session import checkpointed
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in slices. The key must not be null, and key and order together must identify a row."""
+    """Rows in slices. Key and order together must identify a row."""
 
     sliced: DataFrame
     key: str
@@ -54,5 +55,5 @@ class Sequences:
         # Only the first key of a slice can have rows in earlier ones, so at most one row per slice is broadcast.
         carried = totals.select(*place, aggregate("total").over(earlier_slices).alias("carried")).dropna()
         local = self.sliced.withColumn(name, aggregate(value).over(earlier_rows))
-        joined = local.join(F.broadcast(carried), place, "left")
+        joined = join_on(local, F.broadcast(carried), place, "left")
         return replace(self, sliced=joined.withColumn(name, merge(F.col(name), F.col("carried"))).drop("carried"))

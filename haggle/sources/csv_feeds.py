@@ -59,10 +59,10 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def write_feed_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV parts, each with the byte order mark that spreadsheets need to show Hangul."""
+def write_feed_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV parts, each with the byte order mark that spreadsheets need to show Hangul."""
     first = rows.columns[0]
-    _csv_writer(rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)).mode(mode).save(path)
+    _csv_writer(rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)).save(path)
 
 
 def export_feed_files(feeds: DataFrame, base: str) -> None:

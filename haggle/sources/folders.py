@@ -48,9 +48,13 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._at())
+
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._at())
+        self.create()
         self._files.deleteOnExit(self._at())

@@ -17,6 +17,8 @@ from haggle.sources.tables import no_rows
 class AppendTarget(Protocol):
     """A table that jobs add rows to: a ``ParquetTable`` or a ``DatabaseTable``."""
 
+    def create(self) -> None: ...
+
     def read(self) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
@@ -28,10 +30,12 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        Folder(self.spark, self.path).create()
+
     def read(self) -> DataFrame:
-        """The rows stored at this moment; none if the folder does not exist yet."""
-        if not Folder(self.spark, self.path).exists():
-            return no_rows(self.spark, self.schema)
+        """The rows stored at this moment."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:

@@ -1,0 +1,18 @@
+"""Every query on tables that are empty."""
+
+import pytest
+
+from haggle.queries import QUERIES
+from tests.support import data_folder
+
+ROWS_WITHOUT_INPUT = {"feed_profile": 28, "approx_marketplace_reach": 15, "cleaning_funnel": 1, "row_counts": 1}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_are_no_error(spark, empty_tables, name):
+    assert len(QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
