@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +14,21 @@ from haggle.queries import QUERIES
 from haggle.schemas import TABLE_SCHEMAS
 from haggle.session import start_session
 from haggle.settings import CATALOG
-from haggle.sources.database import Database
-from haggle.sources.store import AppendTarget, ParquetTable, VersionedTable
+from haggle.sources.database import Database, DatabaseTable
+from haggle.sources.store import ParquetTable, VersionedTable
 from haggle.sources.tables import read_pages, read_table
 
-_TABLE_HELP = "a Parquet folder, or a table name if --database is given"
+_DATA = "the folder of input tables"
+_TABLE = "a Parquet folder, or a table name if --database is given"
 
 
-def _table(spark: SparkSession, arguments: argparse.Namespace, location: str, kind: str) -> AppendTarget:
+def _table(spark: SparkSession, database_url: str | None, location: str, kind: str) -> ParquetTable | DatabaseTable:
     """The queue or the posts, in Parquet or in a database whose login is taken from the environment."""
-    if not arguments.database:
+    if not database_url:
         return ParquetTable(spark, location, TABLE_SCHEMAS[kind])
     variables = {"user": "HAGGLE_DB_USER", "password": "HAGGLE_DB_PASSWORD"}
     login = {option: os.environ[name] for option, name in variables.items() if name in os.environ}
-    return Database(spark, arguments.database, login).table(location, TABLE_SCHEMAS[kind])
+    return Database(spark, database_url, login).table(location, TABLE_SCHEMAS[kind])
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -40,14 +41,15 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 def _discover(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = queue.enqueue_all_links if arguments.all_links else queue.enqueue_new_listings
     terms, pages = read_table(spark, arguments.data, "search_terms"), read_pages(spark, arguments.data, "search")
-    target = _table(spark, arguments, arguments.queue, "url_queue")
+    target = _table(spark, arguments.database, arguments.queue, "url_queue")
     target.create()
     print(f"Queued {job(terms, pages, target).count()} rows")
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    queued, pages = _table(spark, arguments, arguments.queue, "url_queue").read(), read_pages(spark, arguments.data, "product")
-    target = _table(spark, arguments, arguments.posts, "posts")
+    queued = _table(spark, arguments.database, arguments.queue, "url_queue").read()
+    pages = read_pages(spark, arguments.data, "product")
+    target = _table(spark, arguments.database, arguments.posts, "posts")
     target.create()
     added = posts.resume_extraction(queued, pages, target, VersionedTable(spark, arguments.rejects))
     print(f"Stored {added.count()} posts")
@@ -62,7 +64,7 @@ def _enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.listings.endswith(".csv"):
         listings = feeds.read_cleaned_csv(spark, arguments.listings)
     else:
-        listings = _table(spark, arguments, arguments.listings, "posts").read()
+        listings = _table(spark, arguments.database, arguments.listings, "posts").read()
     _deliver(enrich(listings, arguments.family), arguments)
 
 
@@ -81,38 +83,46 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haggle", description="Spark jobs for second-hand phone listings.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, summary: str, **positional: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable | None, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(action=action)
-        for argument, meaning in positional.items():
-            subparser.add_argument(argument, help=meaning)
-        if any(_TABLE_HELP in meaning for meaning in positional.values()):
-            subparser.add_argument("--database", help="a JDBC URL; log in with HAGGLE_DB_USER and HAGGLE_DB_PASSWORD")
         return subparser
 
-    data = "the folder of input tables"
-    discover = command("discover", _discover, "queue the listings on stored search pages", data=data, queue=_TABLE_HELP)
-    discover.add_argument("--all-links", action="store_true", help="also queue listings that are queued already")
-
-    tables = {"queue": _TABLE_HELP, "posts": _TABLE_HELP, "rejects": "the folder for queue rows that give no post"}
-    command("extract", _extract, "store a post for each queue row that has none yet", data=data, **tables)
-
-    product = {"base": "the folder of CSV files", "product": "such as iphone", "number": "such as 14"}
-    clean = command("clean", _clean, "clean one product's four CSV feeds", **product)
-    clean.add_argument("--output", help="a new folder for the CSV, in place of <product><number>_filtering.csv")
-
-    enrichment = command("enrich", _enrich, "build one family's attribute table", listings=f"a cleaned CSV, {_TABLE_HELP}")
+    discovery = command("discover", _discover, "queue the listings on stored search pages")
+    discovery.add_argument("data", help=_DATA)
+    discovery.add_argument("queue", help=_TABLE)
+    discovery.add_argument("--all-links", action="store_true", help="also queue listings that are queued already")
+
+    extraction = command("extract", _extract, "store a post for each queue row that has none yet")
+    extraction.add_argument("data", help=_DATA)
+    extraction.add_argument("queue", help=_TABLE)
+    extraction.add_argument("posts", help=_TABLE)
+    extraction.add_argument("rejects", help="the folder for queue rows that give no post")
+
+    cleaning = command("clean", _clean, "clean one product's four CSV feeds")
+    cleaning.add_argument("base", help="the folder of CSV files")
+    cleaning.add_argument("product", help="such as iphone")
+    cleaning.add_argument("number", help="such as 14")
+    cleaning.add_argument("--output", help="a new folder for the CSV, in place of <product><number>_filtering.csv")
+
+    enrichment = command("enrich", _enrich, "build one family's attribute table")
+    enrichment.add_argument("listings", help=f"a cleaned CSV, or posts in {_TABLE}")
     enrichment.add_argument("family", choices=CATALOG.names)
 
-    command("crawl", _crawl, "run all four stages, or resume them", data=data, stages="the folder for the stages' tables")
+    stages = command("crawl", _crawl, "run all four stages, or resume them")
+    stages.add_argument("data", help=_DATA)
+    stages.add_argument("stages", help="the folder for the stages' tables")
 
     run = command("run", _run, "run a query on a data folder")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name that the list command shows")
-    run.add_argument("data", help=data)
-    for subparser in (enrichment, run):
-        subparser.add_argument("--output", help="a new Parquet folder; without it 20 rows are shown")
+    run.add_argument("data", help=_DATA)
 
     command("list", None, "show the queries")
+
+    for subparser in (discovery, extraction, enrichment):
+        subparser.add_argument("--database", help="a JDBC URL; log in with HAGGLE_DB_USER and HAGGLE_DB_PASSWORD")
+    for subparser in (enrichment, run):
+        subparser.add_argument("--output", help="a new Parquet folder; without it 20 rows are shown")
     return parser
 
 

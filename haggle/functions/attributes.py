@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haggle import settings
-from haggle.functions.reuse import reusable
-from haggle.functions.text import all_matches, contains_any, empty_to_null
+from haggle.functions.expressions import reusable
+from haggle.functions.text import all_matches, any_of, contains_any, empty_to_null
 from haggle.settings import CATALOG, Catalog
 
 
@@ -33,8 +33,10 @@ def model_label(title: Column | str, catalog: Catalog = CATALOG) -> Column:
 @reusable
 def storage_gb(*texts: Column | str) -> Column:
     """The leftmost storage size in the first of the texts that states one, in gigabytes."""
-    # The lookahead changes no match; it lets the search pass over letters three times as fast.
-    stated = F.regexp_extract(F.concat_ws("\n", *texts), f"(?U)(?=[0-9]){settings.STORAGE_PATTERN}", 1)
+    # The lookahead makes the search pass over letters faster. Java looks behind by 16-bit units, of which
+    # some digits take two.
+    pattern = rf"(?U)(?=[0-9])(?<!\d{{1,2}}){settings.STORAGE_PATTERN}"
+    stated = F.regexp_extract(F.concat_ws("\n", *texts), pattern, 1)
     sizes = F.create_map(*map(F.lit, chain.from_iterable(settings.STORAGE_SIZES.items())))
     return F.try_element_at(sizes, stated)
 
@@ -57,7 +59,7 @@ def is_for_parts(body: Column | str) -> Column:
 def _affirmed(body: Column | str, words: tuple[str, ...], affirmation: str) -> Column:
     """Whether one of the words is followed by the affirmation. A plain search spares most bodies the pattern."""
     stems = [word for word in words if word[:-1] not in words]
-    return contains_any(body, stems) & F.regexp_like(body, F.lit(f"(?d)(?:{'|'.join(words)}){affirmation}"))
+    return contains_any(body, stems) & F.regexp_like(body, F.lit(f"(?d){any_of(words)}{affirmation}"))
 
 
 @reusable
@@ -105,12 +107,12 @@ def listed_tags(feature_list: Column | str) -> Column:
 
 def listed_condition_tags(feature_list: Column | str) -> Column:
     """The tags of a rendered feature list other than storage."""
-    return all_matches(feature_list, "|".join(settings.CONDITION_TAGS))
+    return all_matches(feature_list, any_of(settings.CONDITION_TAGS))
 
 
 def listed_defect_count(feature_list: Column | str) -> Column:
     """How many defects a rendered feature list names."""
-    return F.regexp_count(feature_list, F.lit("|".join(settings.DEFECTS)))
+    return F.regexp_count(feature_list, F.lit(any_of(settings.DEFECTS)))
 
 
 @reusable

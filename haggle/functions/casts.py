@@ -8,7 +8,7 @@ Feeds write ``00`` for a day or month that is not known. To fit such dates in a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import reusable
+from haggle.functions.expressions import reusable
 
 # The marker of a date whose day and month are unknown, and the year that all such dates are taken to be in.
 YEAR_MARKER = "0023.01.01"

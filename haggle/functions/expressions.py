@@ -1,8 +1,8 @@
-"""Ways to avoid building, evaluating or installing something twice."""
+"""Helpers for building expressions cheaply and for getting them to the tasks."""
 
 import json
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, wraps
 
 from pyspark import cloudpickle
@@ -38,6 +38,17 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def looked_up(column: str, values: Mapping[str, float], value_type: str) -> Column:
+    """The value that a small mapping has for a text column; null where it has none."""
+    table = F.map_from_arrays(constant_array(values, "string"), constant_array(values.values(), value_type))
+    return F.try_element_at(table, F.col(column))
+
+
+def one_row_each(values: Mapping[str, Column]) -> Column:
+    """A generator that turns each row into one row per name, with that name and its value as two columns."""
+    return F.explode(F.map_from_arrays(constant_array(values, "string"), F.array(*values.values())))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

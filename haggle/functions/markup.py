@@ -5,7 +5,7 @@ per page, and return a few raw strings. Typing and judging them is left to ``hag
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from urllib.parse import urljoin
 
@@ -14,21 +14,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from haggle.functions.reuse import ship_with_tasks
+from haggle.functions.expressions import ship_with_tasks
 from haggle.settings import SITE, Site
 
 ship_with_tasks(__name__)
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Block elements and br. As in a browser, a </p> breaks the line even where no paragraph is open.
 _LINE_BREAKING_TAGS = frozenset(
     "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table td th tr ul".split()
+    "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p /p pre section summary table td th tr ul".split()
 )
 _MARKUP = re.compile(
-    r"""<(?: (script|style)(?=[\s/>]) (?:[^<]+|<(?!/\1[\s/>]))*+ [^>]*>?   # skipped with its content
-           | (/?) ([a-z][^\s/>]*+) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >   # slash, name, attributes
-           | !--.*?(?:-->|\Z) | [!?][^>]*>?                                # comment or declaration
-           | /?[a-z].* )                                                   # tag cut off by the page's end
+    r"""<(?: (script|style)(?=[\s/>]) (?:[^<]+|<(?!/\1[\s/>]))*+ [^>]*>?    # skipped with its content
+           | (/?[a-z][^\s/>]*+) (|(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)++) >  # name and attributes
+           | !--.*?(?:-->|\Z) | [!?][^>]*>?                                 # comment or declaration
+           | /?[a-z].* )                                                    # tag cut off by the page's end
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -36,6 +37,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # In attributes only complete entities count, so that a URL keeps a parameter such as "&copy=1".
 _COMPLETE_ENTITY = re.compile(r"&#?\w+;")
 _SPACES = re.compile(r"[\s\xa0]+", re.ASCII)
+# A lone surrogate marks line breaks while white space is collapsed; no page or entity can hold one.
+_BREAK = chr(0xD800)
 _DOCUMENT = -1
 
 _PRODUCT_PARTS = pa.struct(
@@ -57,47 +60,64 @@ def _decoded(text: str) -> str:
         return text
 
 
+def _nest(names: list[str]) -> tuple[dict[int, int], dict[int, int]]:
+    """For each opening tag, the opening tag of its parent and the tag at which it ends.
+
+    An unclosed element ends with its parent or the page, or, if it is ``li`` or ``p``, at its next sibling.
+    """
+    parent, end = {}, {}
+    stack, closers = [_DOCUMENT], [None]
+    for tag, name in enumerate(names):
+        if name == closers[-1]:
+            closers.pop()
+            end[stack.pop()] = tag
+        elif "/" in name:
+            closed = None if name in closers else name
+            while closed != name:
+                closed = closers.pop()
+                end[stack.pop()] = tag
+        elif name in _VOID_TAGS:
+            parent[tag], end[tag] = stack[-1], tag
+        elif name:
+            closer = "/" + name
+            if closer == closers[-1] and name in ("li", "p"):
+                closers.pop()
+                end[stack.pop()] = tag
+            parent[tag] = stack[-1]
+            stack.append(tag)
+            closers.append(closer)
+    end.update(dict.fromkeys(stack, len(names)))
+    return parent, end
+
+
 class _Page:
     """A page as a list of tags. An element is the index of its opening tag; None is a missing element."""
 
     def __init__(self, html: str | None):
         pieces = _MARKUP.split(html or "")
-        self.names = names = [name and name.lower() for name in pieces[3::5]]
-        self.attributes, self.text_after = pieces[4::5], pieces[5::5]
-        self.parent, self.closed_at = parent, closed_at = {}, {}
-        stack, stack_names = [_DOCUMENT], [None]
-        for tag, (name, slash) in enumerate(zip(names, pieces[2::5])):
-            if slash:
-                if name == stack_names[-1] or name in stack_names:
-                    closed_at[stack.pop()] = tag
-                    while stack_names.pop() != name:
-                        closed_at[stack.pop()] = tag
-            elif name:
-                if name == stack_names[-1] and name in ("li", "p"):
-                    closed_at[stack.pop()] = tag
-                    stack_names.pop()
-                parent[tag] = stack[-1]
-                if name in _VOID_TAGS:
-                    closed_at[tag] = tag
-                else:
-                    stack.append(tag)
-                    stack_names.append(name)
-
-    def end(self, element: int) -> int:
-        return self.closed_at.get(element, len(self.names))
+        self.names = [name.lower() if name else "" for name in pieces[2::4]]
+        self.attributes, self.text_after = pieces[3::4], pieces[4::4]
+        self.parent, self.end = _nest(self.names)
 
     def inside(self, element: int | None) -> range:
-        return range(0) if element is None else range(element + 1, self.end(element))
+        return range(0) if element is None else range(element + 1, self.end[element])
 
     def all(self, within: int | None, name: str) -> Iterator[int]:
-        return (tag for tag in self.inside(within) if self.names[tag] == name and tag in self.parent)
+        return (tag for tag in self.inside(within) if self.names[tag] == name)
 
     def first(self, within: int | None, name: str) -> int | None:
-        return next(self.all(within, name), None)
+        tags = self.inside(within)
+        try:
+            return self.names.index(name, tags.start, tags.stop)
+        except ValueError:
+            return None
 
-    def first_of_class(self, tags: Iterator[int] | range, wanted: str) -> int | None:
-        likely = (tag for tag in tags if tag in self.parent and wanted in self.attributes[tag])
-        return next((tag for tag in likely if wanted in (self.attribute(tag, "class") or "").split()), None)
+    def first_of_class(self, tags: Iterable[int], wanted: str) -> int | None:
+        for tag in tags:
+            likely = tag in self.parent and wanted in self.attributes[tag]
+            if likely and wanted in (self.attribute(tag, "class") or "").split():
+                return tag
+        return None
 
     def attribute(self, element: int | None, wanted: str) -> str | None:
         for name, *spellings in _ATTRIBUTE.findall("" if element is None else self.attributes[element]):
@@ -109,15 +129,17 @@ class _Page:
         """Visible text: one line per block, white space collapsed, empty lines dropped."""
         if element in (None, _DOCUMENT):
             return None
-        lines, block_ends = [[]], set()
-        for tag in range(element, self.end(element)):
+        pieces, block_ends = [], set()
+        for tag in range(element, self.end[element]):
             if self.names[tag] in _LINE_BREAKING_TAGS:
-                block_ends.update((tag, self.closed_at.get(tag)))
-            if tag in block_ends:
-                lines.append([])
-            if self.text_after[tag]:
-                lines[-1].append(_decoded(self.text_after[tag]))
-        return "\n".join(filter(None, (_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines if line)))
+                block_ends.add(self.end.get(tag))
+                pieces.append(_BREAK)
+            elif tag in block_ends:
+                pieces.append(_BREAK)
+            text = self.text_after[tag]
+            pieces.append(_decoded(text) if "&" in text else text)
+        lines = [line.strip(" ") for line in _SPACES.sub(" ", "".join(pieces)).split(_BREAK)]
+        return "\n".join(filter(None, lines))
 
 
 def _item_links(html: str | None, results_class: str, grid_class: str) -> list[str | None]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haggle import settings
 from haggle.functions.attributes import tag_array
-from haggle.functions.text import contains_any
+from haggle.functions.text import any_of, contains_any
 from haggle.settings import RULES, CleaningRules
 
 # Polite sentence endings and punctuation. A dot inside a date is none.
@@ -41,7 +41,7 @@ def _asserted(body: Column, words: tuple[str, ...], affirmation: str, denial: st
     """
     gap = rf"(?:(?!{affirmation}|{denial}|{CLAUSE_END}).){{0,20}}+\n?"
     verdict = rf"(?:{affirmation})(?!{_REVERSAL})|없(?:{_REVERSAL})"
-    return contains_any(body, words) & body.rlike(rf"(?dU)(?<![무노])(?:{'|'.join(words)}){gap}(?:{verdict})")
+    return contains_any(body, words) & body.rlike(rf"(?dU)(?<![무노]){any_of(words)}{gap}(?:{verdict})")
 
 
 def _stated(body: Column, word: str) -> Column:
@@ -60,6 +60,6 @@ def meant_condition_tags(body: Column) -> Column:
 
 def means_dealer(body: Column, rules: CleaningRules = RULES) -> Column:
     """Whether a dealer's word is used in earnest: not denied, refused, or said of a private "I"."""
-    words = "|".join(rf"\Q{word}\E" for word in rules.dealer_words)
+    words = any_of(rules.dealer_words)
     turned_down = rf"(?:(?!{CLAUSE_END}).){{0,12}}?(?:{DENIAL}|{_REFUSAL})"
-    return contains_any(body, rules.dealer_words) & body.rlike(rf"(?dU)(?<!제가\s?)(?:{words})(?!{turned_down})")
+    return contains_any(body, rules.dealer_words) & body.rlike(rf"(?dU)(?<!제가\s?){words}(?!{turned_down})")

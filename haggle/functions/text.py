@@ -1,6 +1,7 @@
 """General string expressions."""
 
 import operator
+import re
 import string
 from collections.abc import Iterable
 from functools import reduce
@@ -30,6 +31,11 @@ def contains_any(text: Column | str, words: Iterable[str]) -> Column:
     return reduce(operator.or_, found) if found else F.when(F.isnotnull(text), False)
 
 
+def any_of(words: Iterable[str]) -> str:
+    """A pattern that matches one of the words, taken literally."""
+    return f"(?:{'|'.join(map(re.escape, words))})"
+
+
 def all_matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     """Every match of a pattern, as an array; empty if there is none."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haggle.functions.text import all_matches, empty_to_null
+from haggle.functions.text import all_matches, any_of, empty_to_null
 from haggle.learning.evaluation import Evaluated, accuracy, area_under_roc, evaluated, is_held_out
 from haggle.learning.pricing import BASE_STORAGE_GB, PriceModel, years_since_origin
 from haggle.operators.cleaning import is_dealer_post
@@ -48,8 +48,8 @@ class TokenClassifier:
         if self.model is None:
             return rows.withColumns({"predicted": F.lit(next(iter(self.labels), None)), "evidence": F.lit([0.0])})
         scored = self.model.transform(self.hasher.transform(rows))
-        predicted = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
-        return scored.select(*rows.columns, predicted.alias("predicted"), vector_to_array("rawPrediction").alias("evidence"))
+        predicted = F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted")
+        return scored.select(*rows.columns, predicted, vector_to_array("rawPrediction").alias("evidence"))
 
 
 def _logistic(log_odds: Column) -> Column:
@@ -64,14 +64,17 @@ def _words(text: Column | str) -> Column:
 def condition_from_text(raw: DataFrame) -> Evaluated:
     """Learn the conditions that sellers declare on one marketplace, and predict one for every distinct body."""
     condition = empty_to_null("condition")
-    declared = F.when(F.min(condition) == F.max(condition), F.min(condition))
-    bodies = raw.where(F.col("context") != "").groupBy(F.xxhash64("context"), "context").agg(declared.alias("declared"))
+    declared = F.when(F.min(condition) == F.max(condition), F.min(condition)).alias("declared")
     role = F.when(F.isnull("declared"), "unlabelled").when(is_held_out(), "test").otherwise("train")
-    examples = checkpointed(bodies.select("context", "declared", role.alias("role"))).withColumn("tokens", _words("context"))
+    # Leading with the hash spares this sorting aggregate the comparison of long texts.
+    bodies = raw.where(F.col("context") != "").groupBy(F.xxhash64("context"), "context").agg(declared)
+    marked = checkpointed(bodies.select("context", "declared", role.alias("role")))
+    examples = marked.withColumn("tokens", _words("context"))
 
     classifier = TokenClassifier.fit(examples.where(F.col("role") == "train"), "declared")
     graded = classifier.classify(examples).select("context", "declared", "role", F.col("predicted").cast("string"))
-    return evaluated("Conditions", graded, **accuracy(graded.where(F.col("role") == "test"), "declared", "predicted"))
+    quality = accuracy(graded.where(F.col("role") == "test"), "declared", "predicted")
+    return evaluated("Conditions", graded, **quality)
 
 
 def dealer_scores(raw: DataFrame, rules: CleaningRules = RULES) -> Evaluated:
@@ -79,8 +82,8 @@ def dealer_scores(raw: DataFrame, rules: CleaningRules = RULES) -> Evaluated:
 
     The lines with those words are hidden from the model, so it has to learn the rest of a dealer's wording.
     """
-    words = "|".join(rf"\Q{word}\E" for word in rules.dealer_words)
-    masked = F.when(F.col("flagged"), F.regexp_replace("context", f"(?dm)^.*(?:{words}).*", "")).otherwise(F.col("context"))
+    telltale_line = f"(?dm)^.*{any_of(rules.dealer_words)}.*"
+    masked = F.when(F.col("flagged"), F.regexp_replace("context", telltale_line, "")).otherwise(F.col("context"))
     bodies = raw.select("context").where(F.col("context") != "").distinct()
     marked = checkpointed(bodies.withColumns({"flagged": is_dealer_post("context", rules), "held_out": is_held_out()}))
     examples = marked.withColumn("tokens", _words(masked))
@@ -92,7 +95,8 @@ def dealer_scores(raw: DataFrame, rules: CleaningRules = RULES) -> Evaluated:
         # Words come in stock phrases, so their summed evidence overstates and would pin most scores to 0 or 1.
         score = _logistic((F.get("evidence", 1) - F.get("evidence", 0)) / F.sqrt(F.size("tokens") + 1))
     scored = classifier.classify(examples).select("context", "flagged", "held_out", score.alias("dealer_score"))
-    return evaluated("Dealer scores", scored, auc=area_under_roc(scored.where("held_out"), F.col("flagged"), "dealer_score"))
+    auc = area_under_roc(scored.where("held_out"), F.col("flagged"), "dealer_score")
+    return evaluated("Dealer scores", scored, auc=auc)
 
 
 def _premium_percent(limit: int, step: int = 1) -> Column:
@@ -108,8 +112,8 @@ def impute_storage(offers: DataFrame, catalog: Catalog = CATALOG) -> Evaluated:
     """
     marked = offers.withColumn("role", F.when(F.isnull("storage_gb"), "missing").when(is_held_out(), "test"))
     prices = PriceModel.fit(marked.where(F.isnull("role")), catalog)
-    at_base = prices.predict(marked.withColumns({"stated_gb": F.col("storage_gb"), "storage_gb": F.lit(BASE_STORAGE_GB)}))
-    examples = at_base.select(
+    at_base = marked.withColumnRenamed("storage_gb", "stated_gb").withColumn("storage_gb", F.lit(BASE_STORAGE_GB))
+    examples = prices.predict(at_base).select(
         *LISTING,
         "model",
         "role",
@@ -120,7 +124,8 @@ def impute_storage(offers: DataFrame, catalog: Catalog = CATALOG) -> Evaluated:
     imputed = classifier.classify(examples.where(F.isnotnull("role"))).select(
         *LISTING, "model", "role", "storage_gb", F.coalesce("predicted", F.lit(BASE_STORAGE_GB)).alias("predicted_gb")
     )
-    return evaluated("Storage sizes", imputed, **accuracy(imputed.where(F.col("role") == "test"), "storage_gb", "predicted_gb"))
+    quality = accuracy(imputed.where(F.col("role") == "test"), "storage_gb", "predicted_gb")
+    return evaluated("Storage sizes", imputed, **quality)
 
 
 def sale_probability(offers: DataFrame, cutoff: str, catalog: Catalog = CATALOG) -> Evaluated:

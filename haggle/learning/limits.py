@@ -1,12 +1,11 @@
 """Price limits found in the data, to replace the hand-set ones. Both work on one histogram per model."""
 
 from collections import Counter
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import constant_array
+from haggle.functions.expressions import looked_up
 from haggle.functions.text import fingerprint
 from haggle.operators.cleaning import type_rows
 from haggle.operators.enrichment import with_model
@@ -23,47 +22,45 @@ def asking_prices(raw: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     return price_histogram(priced.select("model", "price", fingerprint(*LISTING)).distinct(), "model")
 
 
-def _of_model(values: Mapping[str, float], data_type: str) -> Column:
-    """The value for the row's model; null for others."""
-    table = F.map_from_arrays(constant_array(values, "string"), constant_array(values.values(), data_type))
-    return F.try_element_at(table, F.col("model"))
+def _spread(prices: DataFrame, reach: float) -> DataFrame:
+    """Per model: its prices' count, ends and median, and the limits ``reach`` median deviations around that."""
+    centre = F.col("median_price")
+    centred = prices.withColumn("median_price", median().over(Window.partitionBy("model")))
+    margin = F.nullifzero(reach * median(F.abs(F.col("price") - centre)))
+    return centred.groupBy("model", "median_price").agg(
+        F.sum("weight").alias("remaining"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+        F.greatest(F.min("price"), centre - margin).alias("low_limit"),
+        F.least(F.max("price"), centre + margin).alias("high_limit"),
+    )
 
 
 def clipped_price_ranges(prices: DataFrame, reach: float = 4) -> DataFrame:
     """Each model's plausible prices: what remains when far-off ones are removed again and again.
 
-    Far off is more than ``reach`` median absolute deviations from the median. Between passes only each
-    model's current limits are kept; ``rounds`` counts the passes that removed something.
+    Far off is more than ``reach`` median absolute deviations from the median, unless that deviation is 0.
+    Between passes only each model's limits are collected; ``rounds`` counts the passes that removed something.
     """
     prices = checkpointed(prices)
-    lowest, highest, trimmings, listings = {}, {}, Counter(), None
-    while True:
-        outside = (F.col("price") < _of_model(lowest, "double")) | (F.col("price") > _of_model(highest, "double"))
-        remaining = prices.where(~F.coalesce(outside, F.lit(False)))
-        centred = remaining.withColumn("median_price", median().over(Window.partitionBy("model")))
-        ranges = centred.groupBy("model", "median_price").agg(
-            F.sum("weight").alias("remaining"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-            (reach * median(F.abs(F.col("price") - F.col("median_price")))).alias("margin"),
-        )
+    ranges = _spread(prices, reach)
+    found = ranges.collect()
+    listings = {row.model: row.remaining for row in found}
+    trimmings = Counter()
+    while too_wide := [row.model for row in found if row.low_price < row.low_limit or row.high_price > row.high_limit]:
+        trimmings.update(too_wide)
+        lowest = looked_up("model", {row.model: row.low_limit for row in found}, "double")
+        highest = looked_up("model", {row.model: row.high_limit for row in found}, "double")
+        ranges = _spread(prices.where(F.col("price").between(lowest, highest)), reach)
         found = ranges.collect()
-        listings = listings or {row.model: row.remaining for row in found}
-        too_wide = [row for row in found if 0 < row.margin < max(row.median_price - row.low_price, row.high_price - row.median_price)]
-        if not too_wide:
-            break
-        for row in too_wide:
-            lowest[row.model] = max(row.low_price, row.median_price - row.margin)
-            highest[row.model] = min(row.high_price, row.median_price + row.margin)
-            trimmings[row.model] += 1
     return ranges.select(
         "model",
-        _of_model(listings, "bigint").alias("listings"),
+        looked_up("model", listings, "bigint").alias("listings"),
         "remaining",
         "low_price",
         "median_price",
         "high_price",
-        F.zeroifnull(_of_model(trimmings, "int")).alias("rounds"),
+        F.zeroifnull(looked_up("model", trimmings, "int")).alias("rounds"),
     )
 
 

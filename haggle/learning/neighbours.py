@@ -8,15 +8,16 @@ within a radius. Points that find enough there are done; the rest try again with
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haggle.functions.expressions import looked_up
 from haggle.functions.text import fingerprint
 from haggle.reports.selection import with_known_day, with_known_hardware
 from haggle.scaling.joins import broadcast_if_small, salted_join
 from haggle.scaling.ranking import top_per_key
 from haggle.schemas import LISTING
-from haggle.session import checkpointed
+from haggle.session import checkpointed, shuffle_tasks
 from haggle.settings import CONDITION_TAGS, STORAGE_SIZES
 
 # Distances are in days. These are the days that equal one point of battery health, one doubling of storage,
@@ -26,12 +27,13 @@ DOUBLING_COST = 60
 TAG_COST = 30
 
 _KIND = ["model", "doublings", "tag_bits"]
-_POINT = [*_KIND, "day", "wear"]
+_POINT = [*_KIND, "day", "health"]
 _RADIUS_GROWTH = 4
 
 
 def _as_points(offers: DataFrame) -> DataFrame:
-    tag_bits = sum(F.contains("feature_list", F.lit(tag)).cast("int") * 2**bit for bit, tag in enumerate(CONDITION_TAGS))
+    has_tags = [F.contains("feature_list", F.lit(tag)).cast("int") for tag in CONDITION_TAGS]
+    tag_bits = sum(F.shiftleft(has_tag, bit) for bit, has_tag in enumerate(has_tags))
     return with_known_hardware(with_known_day(offers)).select(
         *LISTING,
         "price",
@@ -40,7 +42,7 @@ def _as_points(offers: DataFrame) -> DataFrame:
         F.round(F.log2("storage_gb")).cast("int").alias("doublings"),
         tag_bits.alias("tag_bits"),
         F.unix_date("offer_date").alias("day"),
-        (F.col("battery") * BATTERY_COST).alias("wear"),
+        (F.col("battery") * BATTERY_COST).alias("health"),
     )
 
 
@@ -59,7 +61,8 @@ def _variants(unsold: DataFrame, sold: DataFrame) -> DataFrame:
     sold_kind = ["model", "sold_doublings", "sold_tag_bits"]
     storage_cost = DOUBLING_COST * F.abs(F.col("doublings") - F.col("sold_doublings"))
     tag_cost = TAG_COST * F.bit_count(F.col("tag_bits").bitwiseXOR(F.col("sold_tag_bits")))
-    return changed.join(sold.select(*sold_kind).distinct(), sold_kind, "left_semi").withColumn("cost", storage_cost + tag_cost)
+    on_sale = changed.join(sold.select(*sold_kind).distinct(), sold_kind, "left_semi")
+    return on_sale.withColumn("cost", storage_cost + tag_cost)
 
 
 def _pairs_within(radius: int, unsold: DataFrame, sold: DataFrame, variants: DataFrame) -> DataFrame:
@@ -70,32 +73,35 @@ def _pairs_within(radius: int, unsold: DataFrame, sold: DataFrame, variants: Dat
 
     probes = unsold.join(variants.where(F.col("cost") <= radius), _KIND)
     slack = radius - F.col("cost")
-    for axis in ("day", "wear"):
-        probes = probes.withColumn(f"{axis}_cell", F.explode(F.sequence(cell(F.col(axis) - slack), cell(F.col(axis) + slack))))
+    for axis in ("day", "health"):
+        cells_in_reach = F.sequence(cell(F.col(axis) - slack), cell(F.col(axis) + slack))
+        probes = probes.withColumn(f"{axis}_cell", F.explode(cells_in_reach))
         sold = sold.withColumn(f"{axis}_cell", cell(F.col(f"sold_{axis}")))
-    distance = F.col("cost") + F.abs(F.col("day") - F.col("sold_day")) + F.abs(F.col("wear") - F.col("sold_wear"))
-    pairs = probes.join(sold, ["model", "sold_doublings", "sold_tag_bits", "day_cell", "wear_cell"])
-    return pairs.select(*_POINT, "sold_listing", distance.alias("distance")).where(F.col("distance") <= radius)
+    distance = F.col("cost") + F.abs(F.col("day") - F.col("sold_day")) + F.abs(F.col("health") - F.col("sold_health"))
+    pairs = probes.join(sold, ["model", "sold_doublings", "sold_tag_bits", "day_cell", "health_cell"])
+    return pairs.select(*unsold.columns, "sold_listing", distance.alias("distance")).where(F.col("distance") <= radius)
 
 
 def _nearest(unsold: DataFrame, sold: DataFrame, count: int) -> DataFrame:
     """Each unsold point's nearest ``sold_listing`` values, with ``distance`` and ``place``."""
     # One row per model of the catalog.
     supply = dict(sold.groupBy("model").count().collect())
-    wanted = F.coalesce(*[F.when(F.col("model") == model, min(count, size)) for model, size in supply.items()], F.lit(0))
-    pending = checkpointed(unsold.where(wanted > 0))
+    wanted = looked_up("model", {model: min(count, size) for model, size in supply.items()}, "int")
+    pending = checkpointed(unsold.where(wanted > 0).select(F.xxhash64(*_POINT).alias("point_hash"), *_POINT))
     variants = broadcast_if_small(checkpointed(_variants(pending, sold)))
     # Neighbours move closer with the square root of the supply. The start affects only the running time.
     radius = math.ceil(3000 / math.sqrt(sum(supply.values()) + 1))
-    found = []
+    nearest_first = [F.asc_nulls_last("distance"), "sold_listing"]
+    found, searched = [], -1
     while not found or not pending.isEmpty():
-        pairs = _pairs_within(radius, pending, sold, variants)
-        ranked = top_per_key(pairs, _POINT, ["distance", "sold_listing"], count)
-        sized = ranked.withColumn("neighbours", F.count("*").over(Window.partitionBy(*_POINT)))
-        complete = checkpointed(sized.where(F.col("neighbours") == wanted).drop("neighbours"))
-        found.append(complete)
-        pending = checkpointed(pending.join(complete.where(F.col("place") == 1), _POINT, "left_anti"))
-        radius *= _RADIUS_GROWTH
+        # Points are small but costly, so they are dealt to all tasks, whatever their size in bytes.
+        dealt = pending.repartition(shuffle_tasks(pending.sparkSession), "point_hash")
+        # Each point also gets a row without a neighbour, ranked last. Where that takes a wanted place, search on.
+        pairs = _pairs_within(radius, dealt, sold, variants).unionByName(pending, allowMissingColumns=True)
+        ranked = checkpointed(top_per_key(pairs, pending.columns, nearest_first, count))
+        found.append(ranked.where(F.col("distance") > searched))
+        pending = ranked.where(F.isnull("distance") & (F.col("place") <= wanted)).select(*pending.columns)
+        searched, radius = radius, radius * _RADIUS_GROWTH
     return reduce(DataFrame.union, found)
 
 

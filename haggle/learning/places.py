@@ -26,16 +26,22 @@ def _levels(text: str, separator: str) -> list[Column]:
     return [empty_to_null(F.regexp_extract(text, pattern, group)) for group in (1, 2, 3)]
 
 
+def _without(ending: str, name: str) -> Column:
+    """A name without its ending, unless that would leave a single syllable."""
+    return F.regexp_replace(name, rf"(?<=..){ending}\z", "")
+
+
 def _aliases(gazetteer: DataFrame) -> DataFrame:
     """Each place under every spelling without spaces: its names in full, without their ending, or left out.
 
     A spelling stands for the place down to the last level that it names.
     """
-    stems = {f"{level}_stem": F.regexp_replace(level, rf"(?<=..){ending}\z", "") for level, ending in zip(LEVELS, _ENDINGS)}
+    stems = {f"{level}_stem": _without(ending, level) for level, ending in zip(LEVELS, _ENDINGS)}
     spellings = []
     for forms in product(*[(level, f"{level}_stem", None) for level in LEVELS]):
-        if named := [depth for depth, form in enumerate(forms) if form]:
-            spellings.append(F.named_struct(F.lit("alias"), F.concat(*filter(None, forms)), F.lit("depth"), F.lit(max(named))))
+        named = {depth: form for depth, form in enumerate(forms) if form}
+        if named:
+            spellings.append(F.struct(F.concat(*named.values()).alias("alias"), F.lit(max(named)).alias("depth")))
     expanded = gazetteer.withColumns(stems).select(*LEVELS, "rows", F.inline(F.array_distinct(F.array(*spellings))))
     place = [F.when(F.col("depth") >= depth, F.col(level)).alias(level) for depth, level in enumerate(LEVELS)]
     return expanded.where(F.isnotnull("alias")).groupBy("alias", *place).agg(F.sum("rows").alias("rows"))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import reusable, ship_with_tasks
+from haggle.functions.expressions import reusable, ship_with_tasks
 from haggle.learning.evaluation import Evaluated, evaluated
 from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.quantiles import median, price_histogram
@@ -106,12 +106,13 @@ def _ridge_factors(cells: pd.DataFrame) -> pd.DataFrame:
     for tag in CONDITION_TAGS:
         fixed[tag] = cells.feature_list.str.contains(tag, regex=False).astype(float)
     terms = fixed.to_numpy().T
+    among_fixed = (terms * cells.offers.to_numpy()) @ terms.T
     with_year = terms @ cells.years.to_numpy()
-    gram = np.block([[(terms * cells.offers.to_numpy()) @ terms.T, with_year[:, None]], [with_year, cells.years_squared.sum()]])
+    gram = np.block([[among_fixed, with_year[:, None]], [with_year, cells.years_squared.sum()]])
     target = np.append(terms @ cells.log_price.to_numpy(), cells.years_by_log_price.sum())
     penalty = np.diag([0.0] + [1.0] * len(terms))
-    factors = np.exp(np.linalg.solve(gram + penalty, target))
-    return pd.DataFrame({"model": cells.model.iloc[0], "term": [*fixed, "year"], "factor": factors, "offers": cells.offers.sum()})
+    factors = pd.DataFrame({"term": [*fixed, "year"], "factor": np.exp(np.linalg.solve(gram + penalty, target))})
+    return factors.assign(model=cells.model.iloc[0], offers=cells.offers.sum())
 
 
 def price_factors(offers: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def price_factors(offers: DataFrame) -> DataFrame:
         F.sum(log_price).alias("log_price"),
         F.sum(years * log_price).alias("years_by_log_price"),
     )
-    return cells.groupBy("model").applyInPandas(_ridge_factors, "model STRING, term STRING, factor DOUBLE, offers BIGINT")
+    schema = "model STRING, term STRING, factor DOUBLE, offers BIGINT"
+    return cells.groupBy("model").applyInPandas(_ridge_factors, schema)
 
 
 def price_forecast(offers: DataFrame, first_day: str, weeks: int = 8, half_life_weeks: int = 26) -> DataFrame:
@@ -139,7 +141,8 @@ def price_forecast(offers: DataFrame, first_day: str, weeks: int = 8, half_life_
     """
     week = F.floor(F.datediff("offer_date", F.lit(first_day)) / 7).cast("int").alias("week")
     prices = price_histogram(with_known_day(offers), "model", week)
-    weekly = checkpointed(prices.groupBy("model", "week").agg(median().alias("actual_price"), F.sum("weight").alias("offers")))
+    figures = [median().alias("actual_price"), F.sum("weight").alias("offers")]
+    weekly = checkpointed(prices.groupBy("model", "week").agg(*figures))
 
     weight = F.col("offers") * F.pow(2.0, F.col("week") / half_life_weeks)
 
@@ -148,7 +151,8 @@ def price_forecast(offers: DataFrame, first_day: str, weeks: int = 8, half_life_
         return F.sum(weight * value).over(model) / F.sum(weight).over(model)
 
     log_price = F.log("actual_price")
-    past = weekly.where(F.col("week") < 0).withColumns({"centre": model_mean(F.col("week")), "level": model_mean(log_price)})
+    means = {"centre": model_mean(F.col("week")), "level": model_mean(log_price)}
+    past = weekly.where(F.col("week") < 0).withColumns(means)
     elapsed = F.col("week") - F.col("centre")
     # The added constant shrinks the rate to nothing where there is hardly any history.
     rate = F.sum(weight * elapsed * (log_price - F.col("level"))) / (F.sum(weight * elapsed * elapsed) + 1000)

@@ -67,7 +67,8 @@ def accessory_price_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers in eight segments alike in price, storage, battery health and wear."""
-    return segments.offer_segments(stored_offers(spark, data_dir, *LISTING, "feature_list", "storage_gb", "battery", "price"))
+    traits = ("feature_list", "storage_gb", "battery", "price")
+    return segments.offer_segments(stored_offers(spark, data_dir, *LISTING, *traits))
 
 
 def nearest_sold_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,5 @@ def defect_phrase_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city, district and quarter of each trade area written in the feeds and posts."""
-    locations = read_feeds(spark, data_dir).select("location").union(read_table(spark, data_dir, "posts").select("location"))
-    return places.canonical_locations(locations)
+    feeds, posts = read_feeds(spark, data_dir), read_table(spark, data_dir, "posts")
+    return places.canonical_locations(feeds.select("location").union(posts.select("location")))

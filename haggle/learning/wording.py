@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from haggle import settings
 from haggle.functions import attributes, meaning
+from haggle.functions.expressions import evaluated_once
 from haggle.functions.hangul import composed
-from haggle.functions.reuse import evaluated_once
-from haggle.functions.text import all_matches, ascii_trim, contains_any
+from haggle.functions.text import all_matches, any_of, ascii_trim, contains_any
 from haggle.operators.cleaning import is_dealer_post
 from haggle.scaling.joins import Summary
 from haggle.scaling.ranking import top_per_key
@@ -16,6 +16,10 @@ from haggle.settings import RULES, CleaningRules
 
 KNOWN_WORDS = {"defect": settings.DEFECTS, "battery": (settings.BATTERY_WORD,), "care_plan": settings.CARE_WORDS}
 
+# Steps through tokens separated by spaces, and captures each Hangul word with the token before it and with the
+# two after it or the end of its line.
+_WORD_IN_FRAME = r"(?=(\S+ [가-힣]{2,} (?:\||\S+ \S+)))\S+ |\S+ "
+
 
 def distinct_bodies(raw: DataFrame) -> DataFrame:
     """Each different non-empty ``context``, and as ``text`` the same with composed Hangul."""
@@ -33,7 +37,8 @@ def negation_aware_tags(bodies: DataFrame, rules: CleaningRules = RULES) -> Data
         attributes.render_tags(attributes.feature_tags(no_storage, "context")).alias("plain_tags"),
         is_dealer_post("context", rules).alias("plain_dealer"),
     )
-    return tagged.withColumn("corrected", (F.col("tags") != F.col("plain_tags")) | (F.col("dealer") != F.col("plain_dealer")))
+    corrected = (F.col("tags") != F.col("plain_tags")) | (F.col("dealer") != F.col("plain_dealer"))
+    return tagged.withColumn("corrected", corrected)
 
 
 def _topic(text: str) -> Column:
@@ -42,55 +47,58 @@ def _topic(text: str) -> Column:
 
 
 def _word_frames(bodies: DataFrame) -> DataFrame:
-    """How often each Hangul word stands in each frame: the token before it and the two after.
-
-    Every number is the token ``0``, and a line break is ``|``.
-    """
-    lines = F.concat(F.lit("|"), F.regexp_replace("text", r"https?://\S+|[\r\n]+", "|"), F.lit("||"))
-    tokens = all_matches(F.regexp_replace(lines, r"\p{Nd}+", "0"), r"\p{L}+|[0%|]")
-    spaced = bodies.select(evaluated_once(F.array_join(tokens, " ")).alias("tokens"))
-    runs = spaced.select(F.explode(all_matches("tokens", r"(?=(\S+ [가-힣]{2,} (?:\||\S+ \S+)))\S+ |\S+ ", 1)).alias("run"))
-    parts = F.split("run", " ", 3)
+    """How often each Hangul word stands in each frame. Every number is the token ``0`` and a line break ``|``."""
+    lines = F.concat(F.lit("|"), F.regexp_replace("text", r"https?://\S+|[\r\n]+", "|"), F.lit("|"))
+    tokens = F.array_join(all_matches(F.regexp_replace(lines, r"\p{Nd}+", "0"), r"\p{L}+|[0%|]"), " ")
+    runs = bodies.select(F.explode(all_matches(tokens, _WORD_IN_FRAME, 1)).alias("run"))
     counted = runs.where(F.col("run") != "").groupBy("run").agg(F.count("*").alias("mentions"))
-    return counted.select(F.get(parts, 1).alias("phrase"), F.concat_ws(" _ ", F.get(parts, 0), F.get(parts, 2)).alias("frame"), "mentions")
+    before, word, after = (F.get(F.split("run", " ", 3), index) for index in range(3))
+    return counted.select(word.alias("phrase"), F.concat_ws(" _ ", before, after).alias("frame"), "mentions")
 
 
-def _new_words(bodies: DataFrame, min_score: float) -> DataFrame:
+def _mean_per_mention(value: Column) -> Column:
+    """Aggregate: the mean of a value over all mentions, with null counting as 0 unless all are null."""
+    return F.sum(F.col("mentions") * value) / F.sum("mentions")
+
+
+def _new_words(bodies: DataFrame) -> DataFrame:
     """Words that stand where known words do. ``score`` is the known words' mean share of a word's frames."""
+    topics = list(KNOWN_WORDS)
     # A word next to a known one only qualifies it, and says nothing about how the word is used alone.
     alone = _word_frames(bodies).where(_topic("frame").isNull())
     uses = checkpointed(alone.withColumn("known_topic", _topic("phrase")))
-    mentions = F.col("mentions")
-    shares = [(F.sum(F.when(F.col("known_topic") == topic, mentions)) / F.sum(mentions)).alias(topic) for topic in KNOWN_WORDS]
-    frames = uses.groupBy("frame").agg(*shares).dropna(how="all", subset=list(KNOWN_WORDS))
+
+    shares = [_mean_per_mention(F.when(F.col("known_topic") == topic, 1)).alias(topic) for topic in topics]
+    frames = Summary(uses.groupBy("frame").agg(*shares).dropna(how="all", subset=topics), ["frame"])
+    scores = [_mean_per_mention(F.col(topic)).alias(topic) for topic in topics]
     words = (
-        Summary(frames, ["frame"])
-        .attach(uses, ["phrase"], "left")
+        frames.attach(uses, ["phrase"], "left")
         .groupBy("phrase", "known_topic")
-        .agg(F.sum(mentions).alias("mentions"), *[(F.sum(mentions * F.col(topic)) / F.sum(mentions)).alias(topic) for topic in KNOWN_WORDS])
-        .unpivot(["phrase", "known_topic", "mentions"], list(KNOWN_WORDS), "topic", "score")
-    )
-    edits = F.least(
-        *[F.when(F.col("topic") == topic, F.levenshtein("phrase", F.lit(word))) for topic, known in KNOWN_WORDS.items() for word in known]
+        .agg(F.sum("mentions").alias("mentions"), *scores)
+        .unpivot(["phrase", "known_topic", "mentions"], topics, "topic", "score")
     )
+
+    known = [(topic, word) for topic in topics for word in KNOWN_WORDS[topic]]
+    edits = F.least(*[F.when(F.col("topic") == topic, F.levenshtein("phrase", F.lit(word))) for topic, word in known])
     kind = F.when(F.isnotnull("known_topic"), "compound").when(edits == 1, "spelling").otherwise("synonym")
-    on_topic = F.coalesce("known_topic", "topic") == F.col("topic")
-    return words.where((F.col("score") >= min_score) & (edits > 0) & on_topic).withColumn("kind", kind).drop("known_topic")
-
-
-def _missed_wordings(bodies: DataFrame, min_score: float) -> DataFrame:
-    """Clauses from a known word on that deny nothing. ``score`` is the share that the plain rules get nothing from."""
-    known = "|".join(word for words in KNOWN_WORDS.values() for word in words)
-    clause = rf"(?:{known}).{{1,25}}?(?:{meaning.CLAUSE_END}|$)"
-    clauses = bodies.select(F.explode(all_matches("text", f"(?m){clause}")).alias("clause")).groupBy("clause").count()
-    read = F.coalesce(*attributes.defect_tags("clause")).isNotNull() | attributes.has_care_plan("clause")
-    missed = ~read & (attributes.battery_health("clause") == settings.NO_BATTERY)
-    phrase = F.regexp_replace(F.regexp_replace("clause", r"\p{Nd}+", "0"), "|".join(settings.DEFECTS), "(defect)")
-    undenied = clauses.where(~F.col("clause").rlike(f"{meaning.DENIAL}|{meaning.LAPSED}"))
+    candidates = words.where((edits > 0) & (F.coalesce("known_topic", "topic") == F.col("topic")))
+    return candidates.withColumn("kind", kind).drop("known_topic")
+
+
+def _missed_wordings(bodies: DataFrame) -> DataFrame:
+    """Clauses from a known word on that deny nothing. ``score`` is the share that the plain rules cannot read."""
+    known = any_of(word for words in KNOWN_WORDS.values() for word in words)
+    clauses = bodies.select(F.explode(all_matches("text", f"(?m){known}.{{1,25}}?(?:{meaning.CLAUSE_END}|$)")))
+    counted = clauses.toDF("clause").groupBy("clause").agg(F.count("*").alias("mentions"))
+    undenied = counted.where(~F.col("clause").rlike(f"{meaning.DENIAL}|{meaning.LAPSED}"))
+
+    tagged = F.coalesce(*attributes.defect_tags("clause")).isNotNull() | attributes.has_care_plan("clause")
+    missed = ~tagged & (attributes.battery_health("clause") == settings.NO_BATTERY)
+    phrase = F.regexp_replace(F.regexp_replace("clause", r"\p{Nd}+", "0"), any_of(settings.DEFECTS), "(defect)")
     wordings = undenied.groupBy(_topic("clause").alias("topic"), ascii_trim(phrase).alias("phrase")).agg(
-        F.sum("count").alias("mentions"), (F.sum(F.when(missed, F.col("count"))) / F.sum("count")).alias("score")
+        F.sum("mentions").alias("mentions"), _mean_per_mention(F.when(missed, 1)).alias("score")
     )
-    return wordings.where(F.col("score") >= min_score).withColumn("kind", F.lit("wording"))
+    return wordings.withColumn("kind", F.lit("wording"))
 
 
 def discover_phrases(bodies: DataFrame, size: int = 20, min_mentions: int = 3, min_score: float = 0.5) -> DataFrame:
@@ -101,7 +109,7 @@ def discover_phrases(bodies: DataFrame, size: int = 20, min_mentions: int = 3, m
     after a known word that the rules fail to read.
     """
     texts = checkpointed(bodies.select("text"))
-    candidates = _new_words(texts, min_score).unionByName(_missed_wordings(texts, min_score))
-    frequent = candidates.where(F.col("mentions") >= min_mentions)
+    candidates = _new_words(texts).unionByName(_missed_wordings(texts))
+    frequent = candidates.where((F.col("mentions") >= min_mentions) & (F.col("score") >= min_score))
     best = top_per_key(frequent, ["topic", "kind"], [F.desc("mentions"), "phrase"], size)
     return best.select("topic", "kind", "place", "phrase", "mentions", F.round("score", 4).alias("score"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haggle.functions.casts import feed_date, lenient_int
-from haggle.functions.reuse import evaluated_once, reusable
+from haggle.functions.expressions import evaluated_once, reusable
 from haggle.functions.text import contains_any, empty_to_null
 from haggle.scaling.ranking import ascending, first_per_key
 from haggle.schemas import FEED_COLUMNS, LISTING

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haggle.functions import attributes
 from haggle.functions.casts import date_precision, unmarked_date
-from haggle.functions.reuse import evaluated_once
+from haggle.functions.expressions import evaluated_once
 from haggle.functions.text import empty_to_null
 from haggle.operators.cleaning import kept_rows, latest_postings
 from haggle.schemas import FEED_COLUMNS

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haggle.functions import page_text
+from haggle.functions.expressions import evaluated_once, reusable
 from haggle.functions.markup import product_parts
-from haggle.functions.reuse import evaluated_once, reusable
 from haggle.functions.text import ascii_trim, empty_to_null
 from haggle.scaling.joins import salted_join
 from haggle.scaling.ranking import last_per_key

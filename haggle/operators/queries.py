@@ -161,8 +161,8 @@ def partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed row's date as written, as parsed, and how much of it is known."""
     parsed = partial_date(spark, data_dir).withColumn("upload_date", casts.strict_date(F.col("marked_date")))
-    known = parsed.select("source", "raw_date", "upload_date", casts.date_precision("upload_date").alias("date_precision"))
-    return cleaning.with_iso_date(known)
+    described = parsed.drop("marked_date").withColumn("date_precision", casts.date_precision("upload_date"))
+    return cleaning.with_iso_date(described)
 
 
 def filter_valid_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that each post's title names in the iPhone 14 and in the iPhone 13 family."""
-    models = {f"model_{number}": attributes.model_label("title", CATALOG.only(f"iPhone{number}")) for number in (14, 13)}
+    families = {"model_14": "iPhone14", "model_13": "iPhone13"}
+    models = {column: attributes.model_label("title", CATALOG.only(family)) for column, family in families.items()}
     return _posts(spark, data_dir).select("id", "title").withColumns(models)
 
 
@@ -223,7 +224,8 @@ def sealed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects that each post's body affirms, before a sealed state overrides them."""
-    return _posts(spark, data_dir).select("id", attributes.tag_array(*attributes.defect_tags("content")).alias("defects"))
+    defects = attributes.tag_array(*attributes.defect_tags("content"))
+    return _posts(spark, data_dir).select("id", defects.alias("defects"))
 
 
 def for_parts_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haggle.operators import cleaning, discovery
+from haggle.operators import cleaning
 from haggle.plans import attributes, crawl, feeds, posts, queue
 from haggle.schemas import FEED_COLUMNS, LISTING, TABLE_SCHEMAS
 from haggle.session import scratch_folder
@@ -18,13 +18,13 @@ def _empty_table(spark: SparkSession, name: str) -> ParquetTable:
     return ParquetTable(spark, scratch_folder(spark, name), TABLE_SCHEMAS[name])
 
 
-def _copied_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
-    table = _empty_table(spark, name)
-    table.append(read_table(spark, data_dir, name))
+def _copied_queue(spark: SparkSession, data_dir: str) -> ParquetTable:
+    table = _empty_table(spark, "url_queue")
+    table.append(read_table(spark, data_dir, "url_queue"))
     return table
 
 
-def _side_table(spark: SparkSession, purpose: str) -> VersionedTable:
+def _versioned_table(spark: SparkSession, purpose: str) -> VersionedTable:
     return VersionedTable(spark, scratch_folder(spark, purpose))
 
 
@@ -44,14 +44,14 @@ def discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the stored search pages add to the existing URL queue."""
     terms, pages = read_table(spark, data_dir, "search_terms"), read_pages(spark, data_dir, "search")
-    return queue.enqueue_new_listings(terms, pages, _copied_table(spark, data_dir, "url_queue"))
+    return queue.enqueue_new_listings(terms, pages, _copied_queue(spark, data_dir))
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing URL queue after a crawl was appended to it without any check for repeats, less the ids."""
     terms, pages = read_table(spark, data_dir, "search_terms"), read_pages(spark, data_dir, "search")
-    target = _copied_table(spark, data_dir, "url_queue")
-    queue.enqueue(discovery.discover(terms, pages), target)
+    target = _copied_queue(spark, data_dir)
+    queue.enqueue_all_links(terms, pages, target)
     return target.read().drop("id")
 
 
@@ -59,17 +59,18 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A post for every queue row whose product page can be read."""
     queued, pages = read_table(spark, data_dir, "url_queue"), read_pages(spark, data_dir, "product")
     target = _empty_table(spark, "posts")
-    posts.extract_posts(queued, pages, target, _side_table(spark, "rejects"))
+    posts.extract_posts(queued, pages, target, _versioned_table(spark, "rejects"))
     return target.read()
 
 
 def resume_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after a stopped extraction was finished, with the ``origin`` of each."""
     queued, pages = read_table(spark, data_dir, "url_queue"), read_pages(spark, data_dir, "product")
-    target = _copied_table(spark, data_dir, "posts")
-    earlier = target.read()
-    resumed = posts.resume_extraction(queued, pages, target, _side_table(spark, "pending"))
-    return earlier.withColumn("origin", F.lit("earlier")).unionByName(resumed.withColumn("origin", F.lit("resumed")))
+    target = _versioned_table(spark, "posts")
+    target.append(read_table(spark, data_dir, "posts"))
+    posts.resume_extraction(queued, pages, target, _versioned_table(spark, "pending"))
+    origin = F.when(F.col("is_new"), "resumed").otherwise("earlier")
+    return target.read_flagged().withColumn("origin", origin).drop("is_new")
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +115,13 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all delivered CSV files."""
-    return feeds.land_deliveries(read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "raw")).read()
+    files = spread(read_table(spark, data_dir, "feed_files"))
+    return feeds.land_deliveries(files, scratch_folder(spark, "raw")).read()
 
 
 def typed_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the four feeds, typed, with the reason why cleaning drops it or ``kept``."""
-    judged = feeds.screen_rows(read_feeds(spark, data_dir), _side_table(spark, "quarantine"))
+    judged = feeds.screen_rows(read_feeds(spark, data_dir), _versioned_table(spark, "quarantine"))
     return cleaning.with_iso_date(judged).select("source", "file_name", *FEED_COLUMNS, "verdict")
 
 
@@ -127,8 +129,8 @@ def merge_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings of the feeds after the delivered files were merged in."""
     cleaned = KeyedTable(spark, scratch_folder(spark, "cleaned"), LISTING)
     cleaned.replace(cleaning.clean(read_feeds(spark, data_dir)))
-    files = read_table(spark, data_dir, "feed_files")
-    return cleaning.with_iso_date(feeds.merge_deliveries(files, cleaned, _side_table(spark, "quarantine")))
+    files = spread(read_table(spark, data_dir, "feed_files"))
+    return cleaning.with_iso_date(feeds.merge_deliveries(files, cleaned, _versioned_table(spark, "quarantine")))
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +165,5 @@ def queue_database_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_database_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts, appended to an embedded database and loaded again through a SQL query."""
     database = embedded_database(spark)
-    database.table("posts", TABLE_SCHEMAS["posts"]).append(spread(read_table(spark, data_dir, "posts")))
+    database.table("posts", TABLE_SCHEMAS["posts"]).append(read_table(spark, data_dir, "posts"))
     return database.query("SELECT * FROM posts", wall_clock_columns=["upload_date"])

@@ -40,7 +40,8 @@ def crawl_coverage(terms: DataFrame, pages: DataFrame, site: Site = SITE) -> Dat
     """Per keyword and price band: pages missed, links found, and whether the page limit may hide listings."""
     band = ["keyword", "min_price"]
     numbers = F.array_compact(F.transform("hrefs", lambda href: number_in_link(href, site)))
-    links = discovery.grid_fetches(terms, pages, site).select(*band, "page", F.posexplode_outer(numbers).alias("index", "num"))
+    fetches = discovery.grid_fetches(terms, pages, site)
+    links = fetches.select(*band, "page", F.posexplode_outer(numbers).alias("index", "num"))
     opens_fetch = F.zeroifnull("index") == 0
     fetched = links.groupBy(*band).agg(
         F.count_distinct("page").alias("pages"),

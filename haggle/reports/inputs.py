@@ -3,10 +3,12 @@
 Where many reports run over the same feeds, store the offers once with ``publish_offers`` and pass that table.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import evaluated_once
+from haggle.functions.expressions import evaluated_once
 from haggle.operators import cleaning, enrichment, extraction
 from haggle.session import checkpointed
 from haggle.sources.tables import read_feeds, read_pages
@@ -19,15 +21,23 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.kept_rows(read_feeds(spark, data_dir))
 
 
+def _derived_offers(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    raw = read_feeds(spark, data_dir)
+    # Photo and location break only the last ties between postings, so unwanted ones need not be read or shuffled.
+    unwanted = takewhile(lambda name: name not in columns, ("img_url", "location"))
+    blanked = raw.withColumns({name: F.lit(None).cast("string") for name in unwanted})
+    return enrichment.offers_from_feeds(blanked).select(*columns)
+
+
 def offers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the offers. Text rules that they do not need never run, and the others run once."""
-    derived = enrichment.offers_from_feeds(read_feeds(spark, data_dir))
+    derived = _derived_offers(spark, data_dir, columns)
     return derived.select(evaluated_once(F.struct(*columns)).alias("offer")).select("offer.*")
 
 
 def stored_offers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``offers`` for work that passes over them several times."""
-    return checkpointed(enrichment.offers_from_feeds(read_feeds(spark, data_dir)).select(*columns))
+    return checkpointed(_derived_offers(spark, data_dir, columns))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

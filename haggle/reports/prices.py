@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.functions.attributes import listed_condition_tags, listed_tags, storage_tag
+from haggle.functions.expressions import one_row_each
 from haggle.operators.enrichment import location_or_default
 from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.joins import join_on
-from haggle.scaling.quantiles import mean_price, median, price_histogram, quantile
+from haggle.scaling.quantiles import median, over_trailing_days, price_histogram, quantile, total_price
 from haggle.session import checkpointed
 from haggle.settings import CONDITION_TAGS, NO_BATTERY, SOURCES
 
@@ -29,8 +30,7 @@ def period_price_stats(offers: DataFrame) -> DataFrame:
         "year": F.trunc(day, "year"),
     }
     prices = price_histogram(offers, "model", "offer_date", "date_precision", sold=F.col("status") == 1)
-    grains = F.map_from_arrays(F.lit(list(period_starts)), F.array(*period_starts.values()))
-    periods = prices.select("*", F.explode(grains).alias("grain", "period_start"))
+    periods = prices.select("*", one_row_each(period_starts).alias("grain", "period_start"))
     return (
         periods.where(F.isnotnull("period_start"))
         .groupBy("grain", "period_start", "model")
@@ -39,7 +39,7 @@ def period_price_stats(offers: DataFrame) -> DataFrame:
             F.sum("sold").alias("sold"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            mean_price().alias("mean_price"),
+            (total_price() / F.sum("weight")).alias("mean_price"),
             median().alias("median_price"),
         )
     )
@@ -148,18 +148,23 @@ def marketplace_price_gaps(offers: DataFrame) -> DataFrame:
 def moving_price_trend(offers: DataFrame) -> DataFrame:
     """Per model and every day from its first offer to its last: the 7-day mean and the 28-day median price."""
     prices = price_histogram(with_known_day(offers), "model", "offer_date")
-    counted_on = prices.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(27))))
-    recent = F.when(F.col("age") < 7, F.col("weight"))
-    windows = counted_on.groupBy("model", F.date_add("offer_date", "age").alias("trend_date")).agg(
-        F.sum(recent).alias("offers_7d"),
-        mean_price(recent).alias("mean_7d"),
-        F.sum("weight").alias("offers_28d"),
-        median().alias("median_28d"),
+    days = F.sequence(F.min(F.unix_date("offer_date")), F.max(F.unix_date("offer_date")))
+    spans = prices.groupBy("model").agg(days.alias("days")).select("model", F.explode("days").alias("day"))
+    calendar = spans.withColumn("offer_date", F.date_from_unix_date("day"))
+    figures = {
+        "offers_7d": (F.sum("weight"), range(7)),
+        "total_7d": (total_price(), range(7)),
+        "offers_28d": (F.sum("weight"), range(28)),
+        "median_28d": (median(), range(28)),
+    }
+    return over_trailing_days(prices, calendar, ["model"], "offer_date", figures).select(
+        "model",
+        F.col("offer_date").alias("trend_date"),
+        F.zeroifnull("offers_7d").alias("offers_7d"),
+        (F.col("total_7d") / F.col("offers_7d")).alias("mean_7d"),
+        F.zeroifnull("offers_28d").alias("offers_28d"),
+        "median_28d",
     )
-    spans = prices.groupBy("model").agg(F.min("offer_date").alias("first"), F.max("offer_date").alias("last"))
-    days = spans.select("model", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day"))
-    calendar = days.select("model", F.date_from_unix_date("day").alias("trend_date"))
-    return calendar.join(windows, ["model", "trend_date"], "left").fillna(0, ["offers_7d", "offers_28d"])
 
 
 def price_index(offers: DataFrame) -> DataFrame:
@@ -168,7 +173,8 @@ def price_index(offers: DataFrame) -> DataFrame:
     Each month is linked to the model's previous month with offers, through the cells that both have.
     """
     cell = ["model", "storage_gb", "grade"]
-    cells = with_known_month(offers).groupBy(*cell, "month_start").agg(F.count("*").alias("n"), F.avg("price").alias("mean"))
+    figures = [F.count("*").alias("n"), F.avg("price").alias("mean")]
+    cells = with_known_month(offers).groupBy(*cell, "month_start").agg(*figures)
     months = Window.partitionBy("model").orderBy("month_start")
     numbered = cells.withColumn("month", F.dense_rank().over(months))
     before = F.lag(F.struct("month", "n", "mean")).over(Window.partitionBy(*cell).orderBy("month"))
@@ -186,9 +192,8 @@ def sell_through(offers: DataFrame) -> DataFrame:
     decided = with_known_month(offers).where(F.col("status").isin(0, 1))
     prices = price_histogram(decided, *peers, sold=F.col("status") == 1)
     group = Window.partitionBy(*peers)
-    ranked = prices.withColumns(
-        {"cheaper": F.sum("weight").over(group.orderBy("price")) - F.col("weight"), "peers": F.sum("weight").over(group)}
-    )
+    cheaper = F.sum("weight").over(group.orderBy("price")) - F.col("weight")
+    ranked = prices.withColumns({"cheaper": cheaper, "peers": F.sum("weight").over(group)})
     fifth = F.expr("CAST(1 + 5 * cheaper DIV peers AS INT)").alias("price_fifth")
     fifths = ranked.groupBy("model", fifth).agg(_offers(), F.sum("sold").alias("sold"))
     return fifths.withColumn("sold_share", F.col("sold") / F.col("offers"))

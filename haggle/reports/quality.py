@@ -1,6 +1,6 @@
 """How good the feeds are, and how well the cleaning and text rules read them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.functions import attributes
@@ -12,6 +12,11 @@ from haggle.settings import CATALOG, NO_BATTERY, PLAUSIBLE_BATTERY, RULES, SOURC
 from haggle.sources.tables import listed
 
 
+def _rows_where(condition: Column) -> Column:
+    """Aggregate over counted rows: how many meet a condition."""
+    return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> DataFrame:
     """Per feed file and for ``all``: the rows under each verdict, the listings left, and those with a model."""
     kept = F.col("verdict") == cleaning.KEPT
@@ -27,7 +32,7 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catal
     counted = listings.unionByName(listed(raw.sparkSession, "rows", F.lit([0])), allowMissingColumns=True)
     funnel = counted.groupBy("file").agg(
         F.sum("rows").alias("raw_rows"),
-        *[F.sum(F.when(F.col("verdict") == name, F.col("rows")).otherwise(0)).alias(name) for name in cleaning.VERDICTS],
+        *[_rows_where(F.col("verdict") == name).alias(name) for name in cleaning.VERDICTS],
         F.count("listing").alias("listings"),
         F.count_if("has_model").alias("classified"),
     )
@@ -41,15 +46,15 @@ def feed_profile(raw: DataFrame) -> DataFrame:
     values = cells.groupBy(*place, "value").agg(F.count("*").alias("rows"))
     # A row of no weight for each column keeps a feed that delivered nothing in the report.
     sources = listed(raw.sparkSession, "source", F.lit(list(SOURCES)))
-    expected = sources.select("source", F.explode(F.lit(list(FEED_COLUMNS))).alias("column_name"), F.lit(0).alias("rows"))
+    expected = sources.withColumn("column_name", F.explode(F.lit(list(FEED_COLUMNS)))).withColumn("rows", F.lit(0))
     value, rows = F.col("value"), F.col("rows")
     return (
         values.unionByName(expected, allowMissingColumns=True)
         .groupBy(*place)
         .agg(
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.trim(value) == "", rows).otherwise(0)).alias("blank_count"),
+            _rows_where(value.isNull()).alias("null_count"),
+            _rows_where(F.trim(value) == "").alias("blank_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_length"),
             F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))).alias("top_value"),
@@ -63,8 +68,10 @@ def catalog_gaps(postings: DataFrame, catalog: Catalog = CATALOG, size: int = 50
     titles = postings.select("title").dropna().distinct()
     judged = titles.withColumn("missed", F.isnull(attributes.model_name("title", catalog)))
     words = F.array_distinct(all_matches(ascii_lower("title"), r"[\p{L}\p{Nd}]+"))
-    terms = judged.select("missed", F.explode(words).alias("term")).groupBy("term")
-    counted = terms.agg(F.count_if("missed").alias("missed_titles"), F.count_if(~F.col("missed")).alias("matched_titles"))
+    terms = judged.select("missed", F.explode(words).alias("term"))
+    counted = terms.groupBy("term").agg(
+        F.count_if("missed").alias("missed_titles"), F.count_if(~F.col("missed")).alias("matched_titles")
+    )
     typical = counted.where(F.col("missed_titles") > F.col("matched_titles"))
     return top_overall(typical, F.struct(-F.col("missed_titles"), "term"), size)
 

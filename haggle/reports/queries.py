@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haggle.operators import repair
+from haggle.operators.cleaning import with_iso_date
 from haggle.operators.enrichment import with_model
 from haggle.reports import crawl, history, prices, quality, reposts, sketches, valuation
 from haggle.reports.inputs import DATE, offers, postings, snapshots, stored_offers
@@ -109,6 +111,16 @@ def doubtful_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.doubtful_attributes(offers(spark, data_dir, *LISTING, "model", "storage_gb", "battery"))
 
 
+def corrected_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers whose model, storage or battery reads differently once units and sense are heeded."""
+    return repair.attribute_corrections(offers(spark, data_dir, *LISTING, *LIKE_PHONES, "battery", "price"))
+
+
+def rescued_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that cleaning loses only to the format of their price or date, repaired."""
+    return with_iso_date(repair.rescued_rows(read_feeds(spark, data_dir)))
+
+
 def condition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades from the text rules against those that sellers declare."""
     return quality.condition_agreement(read_table(spark, data_dir, "feed_app"))
@@ -116,7 +128,8 @@ def condition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 offers per model and grade."""
-    return quality.review_sample(offers(spark, data_dir, *LISTING, "model", "grade", "feature_list", "battery", "price"))
+    shown = ("model", "grade", "feature_list", "battery", "price")
+    return quality.review_sample(offers(spark, data_dir, *LISTING, *shown))
 
 
 # The crawl

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.functions.casts import is_exact_date
-from haggle.functions.reuse import evaluated_once
+from haggle.functions.expressions import evaluated_once
 from haggle.functions.text import all_matches, fingerprint
 from haggle.operators.cleaning import is_dealer_post
 from haggle.scaling.components import connected_components
-from haggle.scaling.joins import salted_join
-from haggle.scaling.ranking import first_per_key
+from haggle.scaling.joins import Summary, narrow_to
 from haggle.schemas import LISTING
 from haggle.session import checkpointed
 from haggle.settings import CONTACT_PATTERN, PLACEHOLDER_PHOTO, RULES, SOURCES, CleaningRules
@@ -30,9 +29,9 @@ def cross_posted_listings(postings: DataFrame) -> DataFrame:
     found_on = F.concat_ws(",", *[F.when(F.col(f"on_{name}"), name) for name in sources])
     first_day = F.least(*[f"first_on_{name}" for name in sources])
     first_source = F.coalesce(*[F.when(F.col(f"first_on_{name}") == first_day, name) for name in sources])
-    return listings.select(
-        *LISTING, found_on.alias("sources"), "postings", "min_price", "max_price", "any_sold", first_source.alias("first_source")
-    ).where(F.col("sources").contains(","))
+    described = listings.withColumns({"sources": found_on, "first_source": first_source})
+    on_several = described.where(F.col("sources").contains(","))
+    return on_several.select(*LISTING, "sources", "postings", "min_price", "max_price", "any_sold", "first_source")
 
 
 def repost_episodes(postings: DataFrame, max_gap_days: int = 14) -> DataFrame:
@@ -42,8 +41,11 @@ def repost_episodes(postings: DataFrame, max_gap_days: int = 14) -> DataFrame:
     # However often a listing was posted, it now has one row per day. The hash makes sorting them cheap.
     listing = ["listing_hash", *LISTING]
     in_order = Window.partitionBy(*listing).orderBy("day")
-    gaps = days.withColumn("listing_hash", F.xxhash64(*LISTING)).withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
-    episodes = gaps.withColumn("episode", F.count_if(F.col("gap") > max_gap_days).over(in_order))
+    episodes = (
+        days.withColumn("listing_hash", F.xxhash64(*LISTING))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
+        .withColumn("episode", F.count_if(F.col("gap") > max_gap_days).over(in_order))
+    )
     return (
         episodes.groupBy(*listing, "episode")
         .agg(
@@ -64,17 +66,23 @@ def repost_clusters(postings: DataFrame) -> DataFrame:
     The graph has photos as nodes, and each listing links its photos to its least one. Listings are never
     paired, so a photo that a third of them share adds no edges.
     """
-    pictured = postings.where(~F.col("img_url").contains(PLACEHOLDER_PHOTO))
-    uses = checkpointed(pictured.select(fingerprint(*LISTING).alias("listing"), *LISTING, "img_url"))
-    listings = checkpointed(first_per_key(uses, ["listing"], F.col("img_url")).withColumnRenamed("img_url", "node"))
-    links = salted_join(uses.select("listing", "img_url").distinct(), listings.select("listing", "node"), ["listing"], ["img_url"])
-    labels = connected_components(links.select("img_url", "node"))
+    identified = postings.withColumn("listing", fingerprint(*LISTING))
+    pictured = identified.where(~F.col("img_url").contains(PLACEHOLDER_PHOTO))
+    uses = checkpointed(pictured.select("listing", "img_url"))
+    listings = checkpointed(uses.groupBy("listing").agg(F.min("img_url").alias("node"), F.max("img_url").alias("last")))
+    with_several_photos = Summary(listings.where(F.col("node") != F.col("last")).drop("last"), ["listing"])
+    links = with_several_photos.attach(uses.distinct(), ["img_url"]).select("img_url", "node")
+
+    labels = Summary(connected_components(links), ["node"])
+    labelled = labels.attach(listings, ["listing"], "left").withColumn("component", F.coalesce("component", "node"))
+    clusters = labelled.groupBy("component").agg(
+        F.min("node").alias("cluster_photo"), F.count("*").alias("cluster_size")
+    )
+    members = Summary(clusters.where(F.col("cluster_size") >= 2), ["component"]).attach(labelled, ["listing"])
 
-    photos = listings.groupBy("node").agg(F.count("*").alias("listings")).join(labels, "node", "left")
-    photos = checkpointed(photos.withColumn("component", F.coalesce("component", "node")))
-    clusters = photos.groupBy("component").agg(F.min("node").alias("cluster_photo"), F.sum("listings").alias("cluster_size"))
-    clustered = salted_join(photos, clusters.where(F.col("cluster_size") >= 2), ["component"], ["node"])
-    return salted_join(listings, clustered, ["node"], ["listing"]).select(*LISTING, "cluster_photo", "cluster_size")
+    # The texts are fetched last, and only for the listings in a cluster.
+    texts = narrow_to(pictured, members, ["listing"]).select("listing", *LISTING).distinct()
+    return texts.join(members, "listing").select(*LISTING, "cluster_photo", "cluster_size")
 
 
 def dealer_networks(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
@@ -98,7 +106,8 @@ def dealer_networks(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
         )
     )
     totals = [F.sum(name).alias(name) for name in ("flagged_bodies", "hidden_bodies")]
-    contacts = links.groupBy("node").agg(*totals).join(connected_components(links.select("node", "first")), "node", "left")
+    labels = connected_components(links.select("node", "first"))
+    contacts = links.groupBy("node").agg(*totals).join(labels, "node", "left")
     networks = contacts.groupBy(F.coalesce("component", "node").alias("component")).agg(
         F.min("node").alias("network"), F.count("*").alias("contacts"), *totals
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import constant_array
+from haggle.functions.expressions import constant_array
 from haggle.reports.crawl import with_folded_keyword
 from haggle.schemas import LISTING
 from haggle.settings import SITE, SOURCES, Site
@@ -84,5 +84,6 @@ def search_band_plan(queue: DataFrame, posts: DataFrame, site: Site = SITE) -> D
         F.array_append(F.percentile_approx("price", shares, QUANTILE_ACCURACY), ceiling).alias("cuts"),
     )
     bands = plans.select("*", F.posexplode("cuts").alias("index", "max_price"))
-    min_price = F.zeroifnull(F.get("cuts", F.col("index") - 1) + 1)
-    return bands.select("keyword", (F.col("index") + 1).alias("band"), "listings", min_price.alias("min_price"), "max_price")
+    band = (F.col("index") + 1).alias("band")
+    min_price = F.zeroifnull(F.get("cuts", F.col("index") - 1) + 1).alias("min_price")
+    return bands.select("keyword", band, "listings", min_price, "max_price")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.joins import Summary, join_on
-from haggle.scaling.quantiles import median, price_histogram, quantile
+from haggle.scaling.quantiles import median, over_trailing_days, price_histogram, quantile
 from haggle.scaling.ranking import top_per_key
 from haggle.schemas import LISTING
 
@@ -42,11 +42,11 @@ def comparable_sales(offers: DataFrame, days: int = 30) -> DataFrame:
     known = with_known_day(offers).where(F.isnotnull("storage_gb"))
     keys = [*LIKE_PHONES, "offer_date"]
     sold = price_histogram(known.where(F.col("status") == 1), *keys)
-    counted_on = sold.withColumn("later", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    recent_sales = counted_on.groupBy(*LIKE_PHONES, F.date_add("offer_date", "later").alias("offer_date")).agg(
-        F.sum("weight").alias("comparables"), median().alias("comparable_price")
-    )
-    valued = Summary(recent_sales, keys).attach(known.where(F.col("status") == 0), LISTING, "left")
+    unsold = known.where(F.col("status") == 0)
+    before = range(1, days + 1)
+    figures = {"comparables": (F.sum("weight"), before), "comparable_price": (median(), before)}
+    recent_sales = over_trailing_days(sold, unsold.select(*keys).distinct(), LIKE_PHONES, "offer_date", figures)
+    valued = Summary(recent_sales, keys).attach(unsold, LISTING, "left")
     return valued.select(
         *LISTING,
         "model",

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import ship_with_tasks
+from haggle.functions.expressions import ship_with_tasks
 from haggle.scaling.joins import Summary
 from haggle.session import checkpointed
 
@@ -69,8 +69,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     settled = F.col("survivor") == F.col("component")
     levels = []
     while size := edges.count():
-        merged = _contraction_pass(edges, math.ceil(2 * size / edges_per_task), seed=len(levels))
+        tasks = math.ceil(2 * size / edges_per_task)
+        merged = _contraction_pass(edges, tasks, seed=len(levels))
         levels.append(merged.where(settled).select("node", "component"))
+        if tasks == 1:
+            break
         edges = checkpointed(merged.where(~settled).select("survivor", "component").toDF("a", "b").distinct())
 
     labels = levels.pop() if levels else edges.toDF("node", "component")

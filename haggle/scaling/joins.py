@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import constant_array
-from haggle.session import checkpointed
+from haggle.functions.expressions import constant_array
+from haggle.session import checkpointed, shuffle_tasks
 
 # The most rows of short, fixed-size columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -40,7 +40,7 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     ways = F.when(F.array_contains(constant_array(hot_hashes, "bigint"), key_hash), 4 * tasks).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash(*identity), ways))
     replicated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -4,7 +4,9 @@ Rows are first counted per group *and price*, which spreads a hot group over all
 of one group is then bounded by the number of different prices, however many rows have them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +26,26 @@ def median(value: Column | str = "price", weight: str = "weight") -> Column:
     return quantile(0.5, value, weight)
 
 
-def mean_price(weight: Column | str = "weight") -> Column:
-    """Aggregate of a histogram: the mean price; null if all weights are zero or null."""
-    return F.try_divide(F.sum(F.try_multiply("price", weight)), F.sum(weight))
+def total_price() -> Column:
+    """Aggregate of a histogram: the sum of all its rows' prices."""
+    return F.sum(F.col("price") * F.col("weight"))
+
+
+def over_trailing_days(
+    histogram: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str, figures: Mapping[str, tuple[Column, range]]
+) -> DataFrame:
+    """For each wanted group and day, aggregates of a daily histogram, each over a range of days before it.
+
+    The calendar is cut into blocks as long as the longest range. A histogram row goes to its own block and
+    the next, not to every day that it counts for, and a group's blocks are worked on in parallel.
+    """
+    longest = max(days_before.stop for _, days_before in figures.values())
+    block = F.floor(F.unix_date(day) / longest)
+    prices = histogram.withColumn("block", F.explode(F.array(block, block + 1)))
+    rows = prices.unionByName(wanted.select(*keys, day, block.alias("block")), allowMissingColumns=True)
+    calendar = Window.partitionBy(*keys, "block").orderBy(F.unix_date(day))
+    windows = [
+        figure.over(calendar.rangeBetween(-max(days_before), -min(days_before))).alias(name)
+        for name, (figure, days_before) in figures.items()
+    ]
+    return rows.select(*keys, day, "weight", *windows).where(F.isnull("weight")).drop("weight")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import constant_array
+from haggle.functions.expressions import constant_array
 from haggle.session import checkpointed
 
 
@@ -47,8 +47,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def top_overall(rows: DataFrame, order: Column, size: int) -> DataFrame:
     """The ``size`` rows with the least ``order``, numbered from 1 in a leading column ``place``."""
-    best = rows.orderBy(order).limit(size).select(F.struct(order.alias("order"), F.struct("*").alias("row")).alias("entry"))
-    ranked = best.select(F.posexplode(F.sort_array(F.collect_list("entry"))))
+    entry = F.struct(order.alias("order"), F.struct(*rows.columns).alias("row"))
+    ranked = rows.orderBy(order).limit(size).select(F.posexplode(F.sort_array(F.collect_list(entry))))
     return ranked.select((F.col("pos") + 1).alias("place"), "col.row.*")
 
 

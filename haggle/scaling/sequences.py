@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.scaling.joins import join_on
-from haggle.session import checkpointed
+from haggle.session import checkpointed, shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,9 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Sequences:
         """Cut rows into slices. The checkpoint fixes the cuts, which come from a sample, for all readers."""
-        return cls(checkpointed(rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())), key, order)
+        slices = shuffle_tasks(rows.sparkSession)
+        cut = checkpointed(rows.repartitionByRange(slices, key, *order).withColumn("slice", F.spark_partition_id()))
+        return cls(cut.repartitionById(slices, "slice"), key, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haggle.functions.reuse import reusable, ship_with_tasks
+from haggle.functions.expressions import reusable, ship_with_tasks
 from haggle.functions.text import all_matches, empty_to_null
 from haggle.schemas import FEED_COLUMNS
 

@@ -15,9 +15,7 @@ from haggle.sources.tables import no_rows
 
 
 class AppendTarget(Protocol):
-    """A table that jobs add rows to: a ``ParquetTable`` or a ``DatabaseTable``."""
-
-    def create(self) -> None: ...
+    """A table that jobs add rows to: any of those below, or a ``DatabaseTable``."""
 
     def read(self) -> DataFrame: ...
 
@@ -143,6 +141,6 @@ class KeyedTable(VersionedTable):
     def _scan(self, version: dict) -> DataFrame:
         rows = super()._scan(version)
         if len(version["commits"]) > 1:
-            newest = self.prefer is None
-            rows = last_per_key(rows, self.keys, F.col("commit")) if newest else first_per_key(rows, self.keys, self.prefer)
+            choose, order = (last_per_key, F.col("commit")) if self.prefer is None else (first_per_key, self.prefer)
+            rows = choose(rows, self.keys, order)
         return rows.where(~F.col("removed")).drop("removed")

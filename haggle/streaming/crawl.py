@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haggle.functions.expressions import one_row_each
 from haggle.functions.page_text import number_in_link
 from haggle.operators import discovery, extraction
 from haggle.reports.history import OBSERVATION
@@ -49,7 +50,7 @@ def _changes_around_new_fetches(facts: DataFrame) -> DataFrame:
         "reopened": status < previous["status"],
     }
     affected = pairs.where(previous.isNotNull() & (F.col("is_new") | previous["is_new"]))
-    judged = affected.select("*", F.explode(F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))).alias("kind", "applies"))
+    judged = affected.select("*", one_row_each(kinds).alias("kind", "applies"))
     # A known fetch that gets a new predecessor withdraws whatever no longer holds for it.
     return judged.where(F.col("applies") | ~F.col("is_new")).select(
         "num",
@@ -72,15 +73,17 @@ def crawl_health(
 ) -> StreamJob:
     """Keep ``health``: useless fetches per kind of page in 24-hour windows, with an alarm above one third."""
     has_link = F.exists("hrefs", lambda href: number_in_link(href, site).isNotNull())
+    is_readable = F.col("verdict") == extraction.OK
     searches = discovery.read_result_grids(search_pages, site).select(F.lit("search"), *FETCH, ~has_link)
-    products = extraction.read_snapshots(product_pages, site).select(F.lit("product"), *FETCH, F.col("verdict") != extraction.OK)
+    products = extraction.read_snapshots(product_pages, site).select(F.lit("product"), *FETCH, ~is_readable)
     fetches = searches.union(products).toDF("kind", *FETCH, "is_useless")
     facts = fetches.withColumn("window_start", F.window("fetched_at", "24 hours", "6 hours")["start"])
 
     def count_windows(known: DataFrame) -> DataFrame:
         windows = known.drop("is_new").distinct().groupBy("kind", "window_start")
         counted = windows.agg(F.count("*").alias("fetches"), F.count_if("is_useless").alias("useless"))
-        return counted.withColumn("alarm", (F.col("fetches") >= min_fetches) & (3 * F.col("useless") > F.col("fetches")))
+        alarm = (F.col("fetches") >= min_fetches) & (3 * F.col("useless") > F.col("fetches"))
+        return counted.withColumn("alarm", alarm)
 
     return recomputing(facts, path, "health", ["kind", "window_start"], "window_start", count_windows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haggle.scaling.joins import BROADCAST_ROWS
+from haggle.scaling.joins import BROADCAST_ROWS, join_on
 from haggle.sources.store import KeyedTable, VersionedTable
 from haggle.sources.tables import no_rows
 
@@ -49,6 +49,13 @@ def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) ->
     return StreamJob(changes, path, table, write_batch)
 
 
+def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The stored rows within a batch's range of a column, which lets the scan skip files, and the batch's size."""
+    low, high, size = batch.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.count("*")).first()
+    data_type = stored.schema[column].dataType
+    return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))), size
+
+
 def recomputing(
     facts: DataFrame, path: str, name: str, keys: Sequence[str], group: str, compute: Callable[[DataFrame], DataFrame]
 ) -> StreamJob:
@@ -63,23 +70,15 @@ def recomputing(
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
         history.append(batch.distinct().sortWithinPartitions(group), batch_id)
         known = history.read_flagged()
-        table.upsert(compute(sharing(group, known, known.where("is_new"))), batch_id)
+        touched = known.where("is_new").select(group).distinct()
+        nearby, groups = _within_range(known, touched, group)
+        if groups <= BROADCAST_ROWS:
+            nearby = join_on(nearby, F.broadcast(touched), [group], "left_semi")
+        table.upsert(compute(nearby), batch_id)
 
     return StreamJob(facts, path, table, write_batch)
 
 
-def sharing(column: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least those stored rows whose non-null column has a value found in the batch, and of each value all rows.
-
-    The batch's range lets the scan skip most files, and its values thin out the rest if they can be broadcast.
-    """
-    values = batch.select(column).distinct()
-    low, high, size = values.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.count("*")).first()
-    data_type = stored.schema[column].dataType
-    in_range = stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
-    return in_range.join(F.broadcast(values), column, "left_semi") if size <= BROADCAST_ROWS else in_range
-
-
 def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:
     """Append those of a batch's distinct rows whose non-null keys the table lacks.
 
@@ -87,6 +86,6 @@ def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], b
     with time, which confines the comparison to recent files.
     """
     if table.exists():
-        seen = sharing(keys[0], table.read().select(*keys), rows)
-        rows = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+        seen, _ = _within_range(table.read().select(*keys), rows, keys[0])
+        rows = join_on(rows, seen, keys, "left_anti")
     table.append(rows, batch_id)

@@ -1,15 +1,16 @@
 """Each streaming job, fed with the tables of a data folder in several batches and run until it has caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haggle.operators.cleaning import with_iso_date
 from haggle.reports.inputs import offers
 from haggle.reports.valuation import LIKE_PHONES
-from haggle.session import scratch_folder
 from haggle.sources.tables import read_table
 from haggle.streaming import crawl, listings
-from haggle.streaming.replay import replay_deliveries, replay_table
+from haggle.streaming.replay import replay_deliveries, replay_table, run_once
 
 # Bargains are measured against the offers from this day on.
 RECENT_MARKET_START = "2024-04-01"
@@ -18,51 +19,50 @@ RECENT_MARKET_START = "2024-04-01"
 def stream_discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings discovered in arriving search pages, free of repeats."""
     terms, pages = read_table(spark, data_dir, "search_terms"), replay_table(spark, data_dir, "search_pages")
-    return crawl.discover_listings(terms, pages, scratch_folder(spark, "discovery")).catch_up()
+    return run_once(spark, partial(crawl.discover_listings, terms, pages))
 
 
 def stream_extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts extracted from arriving product pages of queued listings."""
     queue, pages = read_table(spark, data_dir, "url_queue"), replay_table(spark, data_dir, "product_pages")
-    return crawl.extract_posts(queue, pages, scratch_folder(spark, "extraction")).catch_up()
+    return run_once(spark, partial(crawl.extract_posts, queue, pages))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cuts, price rises and sales seen in arriving product pages."""
-    return crawl.price_changes(replay_table(spark, data_dir, "product_pages"), scratch_folder(spark, "changes")).catch_up()
+    return run_once(spark, partial(crawl.price_changes, replay_table(spark, data_dir, "product_pages")))
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of useless fetches in sliding windows."""
     pages = [replay_table(spark, data_dir, name) for name in ("search_pages", "product_pages")]
-    return crawl.crawl_health(*pages, scratch_folder(spark, "health")).catch_up()
+    return run_once(spark, partial(crawl.crawl_health, *pages))
 
 
 def stream_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are due for a fetch."""
     pages = [replay_table(spark, data_dir, name) for name in ("search_pages", "product_pages")]
-    return crawl.fetch_backlog(*pages, scratch_folder(spark, "backlog")).catch_up()
+    return run_once(spark, partial(crawl.fetch_backlog, *pages))
 
 
 def stream_clean_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings of the CSV files that arrive in a watched folder."""
-    job = listings.clean_feed_files(replay_deliveries(spark, data_dir), scratch_folder(spark, "cleaning"))
-    return with_iso_date(job.catch_up())
+    cleaned = run_once(spark, lambda path: listings.clean_feed_files(replay_deliveries(spark, data_dir), path))
+    return with_iso_date(cleaned)
 
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of arriving posts, by product family."""
-    job = listings.enrich_posts(replay_table(spark, data_dir, "posts"), scratch_folder(spark, "enrichment"))
-    return job.catch_up().drop("post")
+    return run_once(spark, partial(listings.enrich_posts, replay_table(spark, data_dir, "posts"))).drop("post")
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices per model from arriving posts, late ones included."""
-    return listings.daily_prices(replay_table(spark, data_dir, "posts"), scratch_folder(spark, "prices")).catch_up()
+    return run_once(spark, partial(listings.daily_prices, replay_table(spark, data_dir, "posts")))
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for delivered listings that are priced well below the recent market."""
-    recent = offers(spark, data_dir, *LIKE_PHONES, "offer_date", "price").where(F.col("offer_date") >= RECENT_MARKET_START)
-    files = replay_table(spark, data_dir, "feed_files")
-    return listings.bargain_alerts(recent, files, scratch_folder(spark, "alerts")).catch_up()
+    market = offers(spark, data_dir, *LIKE_PHONES, "offer_date", "price")
+    recent = market.where(F.col("offer_date") >= RECENT_MARKET_START)
+    return run_once(spark, partial(listings.bargain_alerts, recent, replay_table(spark, data_dir, "feed_files")))

@@ -1,16 +1,34 @@
 """Stored tables as streams, to start a streaming job from history."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haggle.session import scratch_folder
+from haggle.session import scratch_folder, with_defaults
 from haggle.sources.deliveries import deliver_files, watch_deliveries
 from haggle.sources.tables import read_table, spread, table_path
+from haggle.streaming.jobs import StreamJob
 
 BATCHES = 3
 
 
+def run_once(spark: SparkSession, build: Callable[[str], StreamJob]) -> DataFrame:
+    """Build a job on a new scratch path, let it catch up, and return its table.
+
+    A stream cannot merge small partitions, and Spark lists each watched file in a task of its own, so both
+    are sized to the cluster unless the session says otherwise.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    sizes = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 128,
+    }
+    with with_defaults(spark, sizes):
+        return build(scratch_folder(spark, "stream")).catch_up()
+
+
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Stream an input table's files in about so many batches. Too few files are first split in a copy."""
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)

@@ -1,6 +1,5 @@
 """Builders of small inputs, and comparison of results. All listings and pages here are made up for the tests."""
 
-import math
 from collections.abc import Iterable
 from datetime import datetime
 from functools import cache
@@ -9,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,7 +38,8 @@ OFFER = {
 
 def _arrow(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
@@ -84,13 +85,17 @@ def offers_of(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, ", ".join(f"{name} {data_type}" for name, (data_type, _) in OFFER.items()))
 
 
-def product_html(title="아이폰14", price="800,000원", meta="3일 전 · 조회 1", article="<p>본문</p>", gallery='<img src="/1.jpg">') -> str:
+def product_html(
+    title="아이폰14", price="800,000원", meta="3일 전 · 조회 1", article="<p>본문</p>", gallery='<img src="/1.jpg">'
+) -> str:
     """A product page in the site's layout."""
     header = f"<div><div><h1>{title}</h1></div><div>{price}</div><div>{meta}</div></div>"
     return f'<div class="col-span-1">{gallery}</div>{header}<article>{article}</article>'
 
 
-def product_fetch(num: int, fetched_at: datetime = NOON, price: int = 800_000, sold: bool = False, **parts: str) -> tuple:
+def product_fetch(
+    num: int, fetched_at: datetime = NOON, price: int = 800_000, sold: bool = False, **parts: str
+) -> tuple:
     """A stored fetch of a listing's page."""
     gallery = '<img src="/1.jpg">' + ('<div class="absolute">판매완료</div>' if sold else "")
     return f"{SITE.product_prefix}{num}", product_html(price=f"{price:,}원", gallery=gallery, **parts), fetched_at
@@ -130,15 +135,15 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     """Both hold the same rows equally often, in any order; floats may differ by rounding."""
     actual, expected = (_sorted(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        close = [b if isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=1e-12) else a for a, b in zip(got, wanted, strict=True)]
-        assert tuple(close) == wanted
+        assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
     assert len(actual) == len(expected)
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     """A result has the columns, types and rows of its SQL definition."""
     expected, actual = defined(name, data_dir), result.toArrow()
-    assert [(field.name, field.type.id) for field in actual.schema] == [(field.name, field.type.id) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(actual.to_pylist(), expected.to_pylist())
 
 

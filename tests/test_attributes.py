@@ -55,6 +55,7 @@ def test_storage_is_the_leftmost_lone_size_and_the_title_comes_first(spark):
         ("아이폰14 1024GB", ""): None,
         ("아이폰14128GB", None): None,
         ("２128", "64９"): None,
+        ("𝟐128", "64𝟗 😊512"): 512,
         ("끝이 12", "8 시작"): None,
         (None, "64"): 64,
     }
@@ -116,7 +117,9 @@ _FRAGMENTS = st.sampled_from([*CONDITION_TAGS, "있", "정도", "케어", "까
 
 @given(st.lists(st.lists(_FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=30, max_size=60))
 def test_attributes_of_any_text_agree_with_each_other(spark, bodies):
-    described = with_attributes(frame(spark, [(None, body, None) for body in bodies], f"{TITLE_AND_BODY}, location STRING"))
+    described = with_attributes(
+        frame(spark, [(None, body, None) for body in bodies], f"{TITLE_AND_BODY}, location STRING")
+    )
     for row in described.withColumn("listed", attributes.listed_tags("feature_list")).collect():
         storage = [f"{row.storage_gb}GB"] if row.storage_gb else []
         assert row.tags == row.listed == storage + [tag for tag in CONDITION_TAGS if tag in row.tags]

@@ -16,7 +16,9 @@ from tests.support import assert_rows, frame
 
 FILES = "file_path STRING, csv_text STRING"
 
-_FIELD = st.text(st.sampled_from(['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "가", "😊", BYTE_ORDER_MARK]), max_size=6)
+_FIELD = st.text(
+    st.sampled_from(['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "가", "😊", BYTE_ORDER_MARK]), max_size=6
+)
 _RECORDS = st.lists(st.tuples(*[_FIELD] * len(FEED_COLUMNS)), min_size=3, max_size=10)
 _DIALECT = st.fixed_dictionaries(
     {"lineterminator": st.sampled_from(["\n", "\r\n"]), "quoting": st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
@@ -60,12 +62,23 @@ def test_ragged_blank_and_empty_deliveries(spark):
         ("header_cafe.csv", "title,price\n"),
     ]
     records = delivered_records(frame(spark, files, FILES)).select("source", "price", "title", "condition")
-    assert_rows(records, [("app", "1", None, None), ("app", "2", '5" screen', None), ("app", None, None, None), ("app", "3", "last", None)])
+    assert_rows(
+        records,
+        [
+            ("app", "1", None, None),
+            ("app", "2", '5" screen', None),
+            ("app", None, None, None),
+            ("app", "3", "last", None),
+        ],
+    )
 
 
 def test_broken_quoting_and_huge_fields_do_not_stop_the_job(spark):
     huge = '가"\n,' * 100_000
-    files = [("a_app.csv", 'title\ngood\n"never closed\nrest'), ("b_app.csv", 'title\n"' + huge.replace('"', '""') + '"')]
+    files = [
+        ("a_app.csv", 'title\ngood\n"never closed\nrest'),
+        ("b_app.csv", 'title\n"' + huge.replace('"', '""') + '"'),
+    ]
     assert {"good", huge} <= {row.title for row in delivered_records(frame(spark, files, FILES)).collect()}
 
 

@@ -5,14 +5,25 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from haggle.operators import cleaning, enrichment
+from haggle.operators import enrichment
 from haggle.plans import attributes, crawl, feeds, posts, queries, queue
 from haggle.schemas import FEED_COLUMNS, LISTING, TABLE_SCHEMAS
 from haggle.settings import CATALOG, IPHONE_15
 from haggle.sources.csv_feeds import export_feed_files, read_feed_csv
 from haggle.sources.database import embedded_database
 from haggle.sources.store import KeyedTable, ParquetTable, VersionedTable
-from tests.support import NOON, assert_as_defined, assert_rows, failed_fetch, feed_row, frame, plan_of, product_fetch, raw_feed, search_fetch
+from tests.support import (
+    NOON,
+    assert_as_defined,
+    assert_rows,
+    failed_fetch,
+    feed_row,
+    frame,
+    plan_of,
+    product_fetch,
+    raw_feed,
+    search_fetch,
+)
 
 LATER = NOON + timedelta(days=1)
 
@@ -21,8 +32,10 @@ LATER = NOON + timedelta(days=1)
 def new_table(spark, tmp_path, request):
     def create(name):
         schema = TABLE_SCHEMAS[name]
-        in_database = request.param == "database"
-        table = embedded_database(spark).table(name, schema) if in_database else ParquetTable(spark, str(tmp_path / name), schema)
+        if request.param == "database":
+            table = embedded_database(spark).table(name, schema)
+        else:
+            table = ParquetTable(spark, str(tmp_path / name), schema)
         table.create()
         return table
 
@@ -61,15 +74,20 @@ def test_a_resumed_extraction_posts_each_id_once(spark, tmp_path, new_table):
     pages = frame(spark, [product_fetch(1), product_fetch(2), failed_fetch(3)], "product_pages")
     posts.extract_posts(queue_of(spark, {10: 1}), pages, target, pending)
 
+    queued = queue_of(spark, {10: 1, 11: 1, 12: 2, 13: 3})
     for added in (2, 0):
-        assert posts.resume_extraction(queue_of(spark, {10: 1, 11: 1, 12: 2, 13: 3}), pages, target, pending).count() == added
+        assert posts.resume_extraction(queued, pages, target, pending).count() == added
         assert_rows(target.read().select("id"), [(10,), (11,), (12,)])
         assert_rows(pending.read().select("id", "reason"), [(13, "no_article")])
 
 
 def test_merging_the_same_pages_again_changes_only_the_action(spark, tmp_path):
     early = NOON - timedelta(days=30)
-    stored = [(1, "old", "", 5, NOON, "", 1, None), (2, "new", "", 9, early, "x", 0, None), (3, "kept", "", 7, None, "", 0, None)]
+    stored = [
+        (1, "old", "", 5, NOON, "", 1, None),
+        (2, "new", "", 9, early, "x", 0, None),
+        (3, "kept", "", 7, None, "", 0, None),
+    ]
     current = KeyedTable(spark, str(tmp_path), ["num"])
     current.replace(posts.one_post_per_listing(queue_of(spark, {1: 1, 2: 1, 3: 3}), frame(spark, stored, "posts")))
     pages = frame(spark, [product_fetch(1), failed_fetch(1, LATER), product_fetch(2), failed_fetch(3)], "product_pages")
@@ -77,11 +95,17 @@ def test_merging_the_same_pages_again_changes_only_the_action(spark, tmp_path):
     for action in ("inserted", "updated"):
         merged = posts.upsert_posts(pages, current).select("num", "price", "upload_date", "location", "action")
         posted = NOON - timedelta(days=3)
-        assert_rows(merged, [(1, 800_000, early, None, "updated"), (2, 800_000, posted, None, action), (3, 7, None, "", "untouched")])
+        assert_rows(
+            merged,
+            [(1, 800_000, early, None, "updated"), (2, 800_000, posted, None, action), (3, 7, None, "", "untouched")],
+        )
 
 
 def test_the_exported_site_feed_reads_back_unchanged(spark, tmp_path):
-    fetches = [product_fetch(1, title='"A", \\', article="a<br>b거래희망지역<br>서울"), product_fetch(2, article="", meta="2달 전 · 찜")]
+    fetches = [
+        product_fetch(1, title='"A", \\', article="a<br>b거래희망지역<br>서울"),
+        product_fetch(2, article="", meta="2달 전 · 찜"),
+    ]
     written = posts.export_site_feed(frame(spark, fetches, "product_pages"), str(tmp_path / "site.csv"))
     assert_rows(read_feed_csv(spark, str(tmp_path / "site.csv")), written.select(*FEED_COLUMNS))
 
@@ -103,12 +127,16 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_again(spark, tmp_pa
     header = "context,price,upload_date\n"
     newer = ("1_site.csv", NOON, f"{header}a,500000,2024.05.02\nb,1,2024.05.02")
     older = ("2_site.csv", NOON, f"{header}a,400000,2024.05.01")
-    orders = {"forward": ([older, newer, newer], "inserted updated unchanged"), "late": ([newer, older], "inserted unchanged")}
+    orders = {
+        "forward": ([older, newer, newer], "inserted updated unchanged"),
+        "late": ([newer, older], "inserted unchanged"),
+    }
     for name, (files, actions) in orders.items():
         cleaned = KeyedTable(spark, str(tmp_path / name), LISTING)
         quarantine = VersionedTable(spark, str(tmp_path / f"{name}_quarantine"))
         for file, action in zip(files, actions.split()):
-            assert feeds.merge_deliveries(frame(spark, [file], "feed_files"), cleaned, quarantine).first().action == action
+            merged = feeds.merge_deliveries(frame(spark, [file], "feed_files"), cleaned, quarantine)
+            assert merged.first().action == action
         assert_rows(cleaned.read().select(*LISTING, "price"), [(None, "a", 500_000)])
         assert_rows(quarantine.read().select("file_path", "price", "verdict"), [("1_site.csv", "1", "bad_price")])
 

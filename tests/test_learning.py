@@ -46,8 +46,15 @@ def test_fair_prices_beat_the_median_without_seeing_the_newest_prices(offers, tm
 
 
 def test_unknown_and_unseen_traits_still_get_a_price(spark, offers):
-    odd = [{"model": "new", "source": "new", "storage_gb": None, "battery": -1}, {"offer_date": None}, {"offer_date": date.max}]
-    assert all(0 < row.predicted_price < 2**32 for row in pricing.PriceModel.fit(offers).predict(offers_of(spark, odd)).collect())
+    odd = [
+        {"model": "new", "source": "new", "storage_gb": None, "battery": -1},
+        {"offer_date": None},
+        {"offer_date": date.max},
+    ]
+    assert all(
+        0 < row.predicted_price < 2**32
+        for row in pricing.PriceModel.fit(offers).predict(offers_of(spark, odd)).collect()
+    )
 
 
 def test_price_factors_solve_the_ridge_regression(spark, data_dir):
@@ -70,7 +77,9 @@ def test_the_forecast_beats_the_median_without_seeing_the_future(offers):
     assert sorted(rows.week_start) == sorted([date(2024, 5, 6) + timedelta(weeks=week) for week in range(8)] * 8)
     assert (rows.forecast_price - rows.actual_price).abs().mean() <= 0.7 * (baseline - rows.actual_price).abs().mean()
 
-    blinded = pricing.price_forecast(altered(offers, F.col("offer_date") >= FORECAST_START, "price", 200_000), FORECAST_START)
+    blinded = pricing.price_forecast(
+        altered(offers, F.col("offer_date") >= FORECAST_START, "price", 200_000), FORECAST_START
+    )
     assert_rows(blinded.drop("actual_price"), forecast.drop("actual_price"))
 
 
@@ -82,7 +91,10 @@ def test_sale_probabilities_rank_and_are_calibrated_without_seeing_the_outcomes(
     assert abs(rows.sold_probability.mean() - rows.status.mean()) <= 0.1
 
     flipped = altered(offers, F.col("offer_date") >= NEWEST_OFFERS_START, "status", 1 - F.col("status"))
-    assert_rows(labels.sale_probability(flipped, NEWEST_OFFERS_START).predictions.drop("status"), scored.predictions.drop("status"))
+    assert_rows(
+        labels.sale_probability(flipped, NEWEST_OFFERS_START).predictions.drop("status"),
+        scored.predictions.drop("status"),
+    )
 
 
 def test_storage_is_imputed_better_than_by_guessing_and_without_the_stated_size(offers):
@@ -105,8 +117,12 @@ def test_conditions_are_predicted_better_than_by_guessing(spark, data_dir):
 
 def test_a_body_with_conflicting_conditions_has_no_label(spark):
     declared = [("a", "보통"), ("a", ""), ("a", None), ("b", "보통"), ("b", "낡음"), ("12345", "낡음"), ("", "낡음")]
-    graded = labels.condition_from_text(raw_feed(spark, [feed_row(context=body, condition=grade) for body, grade in declared]))
-    assert_rows(graded.predictions, [("a", "보통", "train", "보통"), ("b", None, "unlabelled", "보통"), ("12345", "낡음", "test", "보통")])
+    graded = labels.condition_from_text(
+        raw_feed(spark, [feed_row(context=body, condition=grade) for body, grade in declared])
+    )
+    assert_rows(
+        graded.predictions, [("a", "보통", "train", "보통"), ("b", None, "unlabelled", "보통"), ("12345", "낡음", "test", "보통")]
+    )
 
 
 def test_dealers_are_recognised_without_their_telltale_lines(spark, data_dir):
@@ -121,13 +137,24 @@ def test_dealers_are_recognised_without_their_telltale_lines(spark, data_dir):
 @pytest.fixture(scope="module")
 def asking_prices():
     chance = np.random.default_rng(5)
-    mixed = np.concatenate([chance.lognormal(10, 0.5, 300), chance.lognormal(13.5, 0.3, 900), chance.lognormal(14, 1, 80)])
-    samples = {"mixed": [*mixed.round(-3).astype(int), 1, 2**31 - 1], "flat": [5_000] * 9 + [900_000], "single": [700_000], "pair": [2_000, 3_000]}
+    mixed = np.concatenate(
+        [chance.lognormal(10, 0.5, 300), chance.lognormal(13.5, 0.3, 900), chance.lognormal(14, 1, 80)]
+    )
+    samples = {
+        "mixed": [*mixed.round(-3).astype(int), 1, 2**31 - 1],
+        "flat": [5_000] * 9 + [900_000],
+        "single": [700_000],
+        "pair": [2_000, 3_000],
+    }
     return {model: pd.Series(prices) for model, prices in samples.items()}
 
 
 def histogram(spark, samples):
-    return frame(spark, [(model, *level) for model, prices in samples.items() for level in prices.value_counts().items()], HISTOGRAM)
+    return frame(
+        spark,
+        [(model, *level) for model, prices in samples.items() for level in prices.value_counts().items()],
+        HISTOGRAM,
+    )
 
 
 def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices):
@@ -146,7 +173,9 @@ def test_the_price_floor_is_the_best_of_all_cuts(spark, asking_prices):
     for model, prices in asking_prices.items():
         prices = prices[prices.between(1_000, 3_000_000)]
         logs = np.log(prices)
-        costs = {cut: ((logs - logs.groupby(prices < cut).transform("mean")) ** 2).sum() for cut in sorted(set(prices))[1:]}
+        costs = {
+            cut: ((logs - logs.groupby(prices < cut).transform("mean")) ** 2).sum() for cut in sorted(set(prices))[1:]
+        }
         if costs:
             floor = min(costs, key=costs.get)
             expected.append((model, len(prices), floor, int((prices < floor).sum())))
@@ -154,8 +183,8 @@ def test_the_price_floor_is_the_best_of_all_cuts(spark, asking_prices):
 
 
 def test_asking_prices_count_distinct_listings_whatever_their_verdict(spark):
-    rows = [feed_row(context=None, price="5")] * 2 + [feed_row(context="", price="5.0"), feed_row(context="업체", price="5")]
-    rows += [feed_row(price="0"), feed_row(title="케이스")]
+    rows = [feed_row(context=None, price="5")] * 2 + [feed_row(context="", price="5.0")]
+    rows += [feed_row(context="업체", price="5"), feed_row(price="0"), feed_row(title="케이스")]
     assert_rows(limits.asking_prices(raw_feed(spark, rows)), [("iPhone14", 5, 2)])
 
 
@@ -178,7 +207,8 @@ def test_identical_offers_form_one_segment(spark):
 def distance(a, b):
     doublings = abs(a["storage_gb"].bit_length() - b["storage_gb"].bit_length())
     tags = sum((tag in a["feature_list"]) != (tag in b["feature_list"]) for tag in CONDITION_TAGS)
-    return abs((a["offer_date"] - b["offer_date"]).days) + 6 * abs(a["battery"] - b["battery"]) + 60 * doublings + 30 * tags
+    days = abs((a["offer_date"] - b["offer_date"]).days)
+    return days + 6 * abs(a["battery"] - b["battery"]) + 60 * doublings + 30 * tags
 
 
 def test_nearest_sold_offers_are_exactly_the_nearest(spark):
@@ -196,18 +226,33 @@ def test_nearest_sold_offers_are_exactly_the_nearest(spark):
         for _ in range(400)
     ]
     crowd = [{"model": "a", "status": status} for status in (0, 1) * 100]
-    odd = [{"model": "few", "status": 1}, {"model": "few", "status": 1, "offer_date": date(2011, 1, 1)}, {"model": "few"}, {"model": "unsold"}]
-    ignored = [{"model": "few", "status": 1, **flaw} for flaw in ({"battery": 49}, {"storage_gb": None}, {"date_precision": "month"}, {"status": None})]
+    odd = [
+        {"model": "few", "status": 1},
+        {"model": "few", "status": 1, "offer_date": date(2011, 1, 1)},
+        {"model": "few"},
+        {"model": "unsold"},
+    ]
+    ignored = [
+        {"model": "few", "status": 1, **flaw}
+        for flaw in ({"battery": 49}, {"storage_gb": None}, {"date_precision": "month"}, {"status": None})
+    ]
     offers = offers_of(spark, varied + crowd + odd + ignored)
     by_body = {row.context: row for row in offers.collect()[: -len(ignored)]}
 
     found = neighbours.nearest_sold_offers(offers).collect()
     expected = []
     for own in (row for row in by_body.values() if row.status == 0):
-        nearest = sorted(distance(own, row) for row in by_body.values() if row.status == 1 and row.model == own.model)[:5]
+        nearest = sorted(
+            distance(own, row) for row in by_body.values() if row.status == 1 and row.model == own.model
+        )[:5]
         expected += [(own.context, place, value) for place, value in enumerate(nearest, 1)]
     assert_rows([(row.context, row.place, row.distance) for row in found], expected)
     assert len({(row.context, row.sold_context) for row in found}) == len(found)
     for row in found:
         own, sold = by_body[row.context], by_body[row.sold_context]
-        assert (sold.status, sold.model, sold.price, distance(own, sold)) == (1, own.model, row.sold_price, row.distance)
+        assert (
+            sold.status,
+            sold.model,
+            sold.price,
+            distance(own, sold),
+        ) == (1, own.model, row.sold_price, row.distance)

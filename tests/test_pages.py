@@ -55,7 +55,9 @@ def test_links_come_from_the_first_result_grid_and_bad_items_use_up_a_slot(spark
           <li><div><A HREF=/product/102>unclosed</div>
           <li><a href="/profile/101"></a><ol><li><a href="/product/103"></a></li></ol></li>
         </ul><li><a href="/product/9"></a></li></div></main>"""
-    pages = frame(spark, [("u", html, NOON), ("u", html, NOON), ("v", None, NOON), ("w", "<main>", NOON)], "search_pages")
+    pages = frame(
+        spark, [("u", html, NOON), ("u", html, NOON), ("v", None, NOON), ("w", "<main>", NOON)], "search_pages"
+    )
     assert_rows(discovery.search_links(pages).select("slot", "num"), [(1, 101), (5, 102), (6, 101), (7, 103)])
 
 
@@ -74,6 +76,7 @@ def test_visible_text(spark):
         "<article>a<!-- </article> -->b<script>'</article>'</script>c<STYLE>p{}</style >d</article>": "abcd",
         "<article>\N{IDEOGRAPHIC SPACE}a </article>": "\N{IDEOGRAPHIC SPACE}a",
         "<article>a<article>b</article>c</article><article>d</article>": "a\nb\nc",
+        "<article><p>a<p>b</p>c</p>d</article>": "a\nb\nc\nd",
         "<main><article>a</span></main>b": "a",
         "<article><span><div>a</span>b</article>": "a\nb",
         '<article>cut <a href="/of': "cut",
@@ -96,10 +99,13 @@ def test_photos_are_resolved_against_the_page(spark):
     pages = [product_html(gallery=gallery) for gallery in cases]
     assert parts(spark, pages, "img_url") == list(cases.values())
     assert all(parts(spark, pages, "has_image"))
-    assert parts(spark, ['<div class="col-span-12"><img></div>', '<div class="col-span-1"></div><img>'], "has_image") == [False] * 2
+    elsewhere = ['<div class="col-span-12"><img></div>', '<div class="col-span-1"></div><img>']
+    assert parts(spark, elsewhere, "has_image") == [False, False]
 
 
-_MARKUP = st.sampled_from([*"<>/\"'=& ", "<!--", "-->", "<script>", "<h1>", "<article>", "</div>", "<div class=col-span-1>"])
+_MARKUP = st.sampled_from(
+    [*"<>/\"'=& ", "<!--", "-->", "<script>", "<h1>", "<article>", "</div>", "<div class=col-span-1>"]
+)
 
 
 @given(st.lists(st.lists(_MARKUP | st.text(max_size=2), max_size=20).map("".join), min_size=20, max_size=40))
@@ -150,11 +156,17 @@ def test_ages_count_back_from_the_fetch_on_the_wall_clock(spark, configured, zon
     }
     age, fetched_at = page_text.age_text("meta"), F.col("fetched_at")
     both = F.struct(page_text.posted_at(age, fetched_at), page_text.feed_date_text(age, fetched_at))
-    assert evaluate(spark, both, [(meta, NOON) for meta in cases], "meta STRING, fetched_at TIMESTAMP_NTZ") == list(cases.values())
+    fetches = [(meta, NOON) for meta in cases]
+    assert evaluate(spark, both, fetches, "meta STRING, fetched_at TIMESTAMP_NTZ") == list(cases.values())
 
 
 def test_discovery_keeps_repeats_but_not_copies_or_pages_off_the_grid(spark):
-    fetches = [search_fetch([1, 1]), search_fetch([1, 1]), search_fetch([1], NOON.replace(day=19)), search_fetch([2], page=126)]
+    fetches = [
+        search_fetch([1, 1]),
+        search_fetch([1, 1]),
+        search_fetch([1], NOON.replace(day=19)),
+        search_fetch([2], page=126),
+    ]
     found = discovery.discover(frame(spark, [("k", "phone")], "search_terms"), frame(spark, fetches, "search_pages"))
     assert_rows(found, [(1, "MarketSite", "k")] * 3)
 
@@ -162,7 +174,13 @@ def test_discovery_keeps_repeats_but_not_copies_or_pages_off_the_grid(spark):
 def test_each_queue_row_is_posted_or_rejected_by_its_latest_fetch(spark):
     later = NOON.replace(day=19)
     queue = frame(spark, [(row_id, num, "s", "k") for row_id, num in enumerate([1, 1, 2, 3])], "url_queue")
-    fetches = [failed_fetch(1), product_fetch(1, later), product_fetch(1, later), product_fetch(2), failed_fetch(2, later)]
+    fetches = [
+        failed_fetch(1),
+        product_fetch(1, later),
+        product_fetch(1, later),
+        product_fetch(2),
+        failed_fetch(2, later),
+    ]
     outcomes = extraction.extract(queue, frame(spark, fetches, "product_pages"))
     assert_rows(extraction.accepted_posts(outcomes).select("id"), [(0,), (1,)])
     assert_rows(extraction.rejected_rows(outcomes), [(2, 2, "no_article", later, NOON), (3, 3, "no_page", None, None)])

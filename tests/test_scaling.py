@@ -18,7 +18,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     chance = random.Random(1)
-    rows = [(index, 0 if index % 2 else chance.randrange(500), chance.choice([None, *range(5)])) for index in range(4000)]
+    rows = [
+        (index, 0 if index % 2 else chance.randrange(500), chance.choice([None, *range(5)])) for index in range(4000)
+    ]
     return frame(spark, rows, "id INT, key INT, value INT")
 
 
@@ -54,7 +56,8 @@ def test_running_aggregates_cross_the_borders_of_slices(skewed):
     value = F.col("value")
     sequences = Sequences.of(skewed, "key", [F.desc("id")])
     assert largest_share(sequences.sliced) < 0.2
-    result = sequences.max_before("a", value - F.col("id")).min_so_far("b", value + F.col("id")).count_so_far("c", value > 2)
+    extremes = sequences.max_before("a", value - F.col("id")).min_so_far("b", value + F.col("id"))
+    result = extremes.count_so_far("c", value > 2)
 
     in_order = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = skewed.select(

@@ -19,7 +19,9 @@ def test_a_failed_write_leaves_the_previous_version_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by=["key"])
     table.replace(frame(spark, [("a", 1)], PAIRS))
     before = table.read()
-    failing = spark.range(8).select(F.lit("b").alias("key"), F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(2).alias("value"))
+    failing = spark.range(8).select(
+        F.lit("b").alias("key"), F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(2).alias("value")
+    )
     with pytest.raises(SparkRuntimeException):
         table.replace(failing)
     assert_rows(table.read(), [("a", 1)])

@@ -14,7 +14,18 @@ from haggle.sources.deliveries import watch_deliveries
 from haggle.sources.store import VersionedTable
 from haggle.sources.tables import read_feeds, read_table
 from haggle.streaming import crawl, listings
-from tests.support import NOON, assert_as_defined, assert_rows, data_folder, failed_fetch, feed_row, frame, product_fetch, search_fetch, write_table
+from tests.support import (
+    NOON,
+    assert_as_defined,
+    assert_rows,
+    data_folder,
+    failed_fetch,
+    feed_row,
+    frame,
+    product_fetch,
+    search_fetch,
+    write_table,
+)
 
 
 def hours(count):
@@ -27,11 +38,19 @@ def made_up_tables():
     prices = [500_000, 600_000, 800_000]
     products = [product_fetch(pick([1, 1, 2, 3]), hours(hour), pick(prices), pick([True, False])) for hour in range(30)]
     products += [failed_fetch(4, hours(hour)) for hour in range(8)]
-    searches = [search_fetch(chance.sample(range(1, 7), pick([0, 2])), hours(7 * step), pick([1, 2, 126])) for step in range(10)]
+    searches = [
+        search_fetch(chance.sample(range(1, 7), pick([0, 2])), hours(7 * step), pick([1, 2, 126])) for step in range(10)
+    ]
     titles = ["아이폰14", "아이폰13 아이폰14", None]
-    posts = [(pick([1, 2]), pick(titles), pick(["a", "b", None]), pick(prices), pick([NOON, hours(24), None]), None, 0, None) for _ in range(40)]
+    posts = [
+        (pick([1, 2]), pick(titles), pick(["a", "b", None]), pick(prices), pick([NOON, hours(24), None]), None, 0, None)
+        for _ in range(40)
+    ]
     records = [f"아이폰14 128GB,{pick('ab')},{pick([1, *prices])},2024.07.0{pick('123')},{pick('001')}" for _ in range(20)]
-    files = [(f"{n}_site.csv", hours(n), f"title,context,price,upload_date,status\n{record}") for n, record in enumerate(records)]
+    files = [
+        (f"{n}_site.csv", hours(n), f"title,context,price,upload_date,status\n{record}")
+        for n, record in enumerate(records)
+    ]
     repeated = {"product_pages": products, "search_pages": searches, "posts": posts}
     return {name: chance.sample(rows + rows[::2], len(rows + rows[::2])) for name, rows in repeated.items()} | {
         "feed_files": chance.sample(files, len(files)),
@@ -41,16 +60,17 @@ def made_up_tables():
     }
 
 
+# Each job with its static and its streaming inputs.
 JOBS = {
-    "stream_discover_listings": lambda table, stream, path: crawl.discover_listings(table("search_terms"), stream("search_pages"), path),
-    "stream_extract_posts": lambda table, stream, path: crawl.extract_posts(table("url_queue"), stream("product_pages"), path),
-    "stream_price_changes": lambda table, stream, path: crawl.price_changes(stream("product_pages"), path),
-    "stream_crawl_health": lambda table, stream, path: crawl.crawl_health(stream("search_pages"), stream("product_pages"), path),
-    "stream_fetch_backlog": lambda table, stream, path: crawl.fetch_backlog(stream("search_pages"), stream("product_pages"), path),
-    "stream_clean_feed_files": lambda table, stream, path: listings.clean_feed_files(stream("feed_files"), path),
-    "stream_enrich_posts": lambda table, stream, path: listings.enrich_posts(stream("posts"), path),
-    "stream_daily_prices": lambda table, stream, path: listings.daily_prices(stream("posts"), path),
-    "stream_bargain_alerts": lambda table, stream, path: listings.bargain_alerts(table("offers"), stream("feed_files"), path),
+    "stream_discover_listings": (crawl.discover_listings, ["search_terms"], ["search_pages"]),
+    "stream_extract_posts": (crawl.extract_posts, ["url_queue"], ["product_pages"]),
+    "stream_price_changes": (crawl.price_changes, [], ["product_pages"]),
+    "stream_crawl_health": (crawl.crawl_health, [], ["search_pages", "product_pages"]),
+    "stream_fetch_backlog": (crawl.fetch_backlog, [], ["search_pages", "product_pages"]),
+    "stream_clean_feed_files": (listings.clean_feed_files, [], ["feed_files"]),
+    "stream_enrich_posts": (listings.enrich_posts, [], ["posts"]),
+    "stream_daily_prices": (listings.daily_prices, [], ["posts"]),
+    "stream_bargain_alerts": (listings.bargain_alerts, ["offers"], ["feed_files"]),
 }
 
 
@@ -74,9 +94,11 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, tmp_pa
         return offers_from_feeds(read_feeds(spark, data)) if kind == "offers" else read_table(spark, data, kind)
 
     def catch_up_after(part):
-        for kind, rows in tables.items():
-            write_table(tmp_path / "arriving" / kind / f"{part}.parquet", kind, rows[part::3])
-        return JOBS[name](table, lambda kind: watch(spark, tmp_path / "arriving", kind), str(tmp_path / "job")).catch_up()
+        job, static, streamed = JOBS[name]
+        for kind in streamed:
+            write_table(tmp_path / kind / f"{part}.parquet", kind, tables[kind][part::3])
+        streams = [watch(spark, tmp_path, kind) for kind in streamed]
+        return job(*map(table, static), *streams, str(tmp_path / "job")).catch_up()
 
     catch_up_after(0)
     with monkeypatch.context() as stopping, suppress(StreamingQueryException):
@@ -103,7 +125,9 @@ def test_a_late_fetch_withdraws_a_reported_change(spark, tmp_path):
 def test_bad_and_unqueued_fetches_are_rejected_once(spark, tmp_path):
     queue = frame(spark, [(1, 1, "s", "k")], "url_queue")
     for part in range(2):
-        write_table(tmp_path / "product_pages" / f"{part}.parquet", "product_pages", [failed_fetch(1), product_fetch(2)])
+        write_table(
+            tmp_path / "product_pages" / f"{part}.parquet", "product_pages", [failed_fetch(1), product_fetch(2)]
+        )
         crawl.extract_posts(queue, watch(spark, tmp_path, "product_pages"), str(tmp_path / "job")).catch_up()
     rejects = VersionedTable(spark, str(tmp_path / "job" / "rejects")).read()
     assert_rows(rejects.select("num", "reason"), [(1, "no_article"), (2, "not_queued")])
@@ -113,8 +137,14 @@ def test_a_watched_folder_goes_on_with_the_files_not_yet_done(spark, tmp_path):
     for day in (1, 2):
         file = tmp_path / "watched" / f"day {day}" / "iphone_town.csv"
         file.parent.mkdir(parents=True)
-        file.write_text(f"context,price,upload_date\na,{day}00000,2024.07.01\nb,500000,2024.07.0{day}", encoding="utf-8-sig")
-        cleaned = listings.clean_feed_files(watch_deliveries(spark, str(tmp_path / "watched")), str(tmp_path / "job")).catch_up()
-    assert_rows(with_iso_date(cleaned).select("context", "upload_date", "source"), [("a", "2024-07-01", "town"), ("b", "2024-07-02", "town")])
+        file.write_text(
+            f"context,price,upload_date\na,{day}00000,2024.07.01\nb,500000,2024.07.0{day}", encoding="utf-8-sig"
+        )
+        files = watch_deliveries(spark, str(tmp_path / "watched"))
+        cleaned = listings.clean_feed_files(files, str(tmp_path / "job")).catch_up()
+    assert_rows(
+        with_iso_date(cleaned).select("context", "upload_date", "source"),
+        [("a", "2024-07-01", "town"), ("b", "2024-07-02", "town")],
+    )
     quarantine = VersionedTable(spark, str(tmp_path / "job" / "quarantine")).read()
     assert_rows(quarantine.select("price", "verdict"), [("100000", "bad_price")])

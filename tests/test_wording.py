@@ -17,7 +17,11 @@ def decomposed(text):
     return unicodedata.normalize("NFD", text)
 
 
-@given(st.lists(st.text(st.characters(min_codepoint=0xAC00, max_codepoint=0xD7A3) | st.sampled_from("a \n😊ㅠ")), max_size=20))
+@given(
+    st.lists(
+        st.text(st.characters(min_codepoint=0xAC00, max_codepoint=0xD7A3) | st.sampled_from("a \n😊ㅠ")), max_size=20
+    )
+)
 def test_loose_hangul_letters_are_composed(spark, texts):
     assert evaluate(spark, composed(F.col("text")), [*map(decomposed, texts), None]) == [*texts, None]
 
@@ -58,7 +62,8 @@ def test_tags_follow_what_a_sentence_means(spark):
 def test_dealer_words_count_only_in_earnest(spark):
     dealers = ["정식 등록 업체입니다", "깨진 폰도 최고가 매입", "당일 매입합니다 예약은 받지 않아요"]
     private = ["개인이고 업체 아닙니다", "매입 문의는 받지 않아요", "업체 연락 사절합니다", "찾아보니 제가 최저가네요", "개인"]
-    assert evaluate(spark, meaning.means_dealer(F.col("text")), dealers + private) == [True] * len(dealers) + [False] * len(private)
+    flags = evaluate(spark, meaning.means_dealer(F.col("text")), dealers + private)
+    assert flags == [True] * len(dealers) + [False] * len(private)
 
 
 def test_meant_tags_agree_better_with_sellers_than_plain_ones(spark, data_dir):
@@ -86,7 +91,9 @@ def test_planted_words_and_wordings_are_discovered(spark):
         "직거래 환영 합니다": 40,
     }
     bodies = [(f"{sentence.format(n=80 + n)}\n#{n}",) for sentence, count in sentences.items() for n in range(count)]
-    found = wording.discover_phrases(wording.distinct_bodies(frame(spark, bodies * 2 + [(None,), ("",)], "context STRING")))
+    found = wording.discover_phrases(
+        wording.distinct_bodies(frame(spark, bodies * 2 + [(None,), ("",)], "context STRING"))
+    )
     assert_rows(
         found.select("topic", "kind", "phrase", "mentions"),
         [
