@@ -21,6 +21,7 @@ from haggle.settings import CATALOG, RULES, Catalog, CleaningRules
 from haggle.sources.tables import listed
 
 MAX_LABELS = 100
+TOKEN_BUCKETS = 2**15
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,12 @@ class TokenClassifier:
     model: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, buckets: int = 2**15) -> TokenClassifier:
+    def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
         """Learn from rows with a non-null label."""
         labels = sorted(row[0] for row in examples.select(label).distinct().take(MAX_LABELS + 1))
         if len(labels) > MAX_LABELS:
             raise ValueError(f"The column {label!r} has over {MAX_LABELS} values and so is no label")
-        hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
+        hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
         if len(labels) < 2:
             return cls(labels, hasher, None)
         indexed = examples.select("tokens", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"))
@@ -109,6 +110,7 @@ def impute_storage(offers: DataFrame, catalog: Catalog = CATALOG) -> Evaluated:
     """Predict the storage of offers that state none (``missing``) and of held-out ones that do (``test``).
 
     The evidence is the model, and how much more is asked than the same phone is worth with base storage.
+    The two form one token, so a flood of like offers sways only the prediction for its own kind.
     """
     marked = offers.withColumn("role", F.when(F.isnull("storage_gb"), "missing").when(is_held_out(), "test"))
     prices = PriceModel.fit(marked.where(F.isnull("role")), catalog)
@@ -118,9 +120,9 @@ def impute_storage(offers: DataFrame, catalog: Catalog = CATALOG) -> Evaluated:
         "model",
         "role",
         F.col("stated_gb").alias("storage_gb"),
-        F.array("model", _premium_percent(limit=48, step=4).cast("string")).alias("tokens"),
+        F.array(F.concat_ws(" ", "model", _premium_percent(limit=40, step=5))).alias("tokens"),
     )
-    classifier = TokenClassifier.fit(examples.where(F.isnull("role")), "storage_gb", buckets=2**12)
+    classifier = TokenClassifier.fit(examples.where(F.isnull("role")), "storage_gb")
     imputed = classifier.classify(examples.where(F.isnotnull("role"))).select(
         *LISTING, "model", "role", "storage_gb", F.coalesce("predicted", F.lit(BASE_STORAGE_GB)).alias("predicted_gb")
     )

@@ -46,12 +46,19 @@ def _topic(text: str) -> Column:
     return F.coalesce(*[F.when(contains_any(text, words), topic) for topic, words in KNOWN_WORDS.items()])
 
 
-def _word_frames(bodies: DataFrame) -> DataFrame:
-    """How often each Hangul word stands in each frame. Every number is the token ``0`` and a line break ``|``."""
-    lines = F.concat(F.lit("|"), F.regexp_replace("text", r"https?://\S+|[\r\n]+", "|"), F.lit("|"))
-    tokens = F.array_join(all_matches(F.regexp_replace(lines, r"\p{Nd}+", "0"), r"\p{L}+|[0%|]"), " ")
-    runs = bodies.select(F.explode(all_matches(tokens, _WORD_IN_FRAME, 1)).alias("run"))
-    counted = runs.where(F.col("run") != "").groupBy("run").agg(F.count("*").alias("mentions"))
+def _counted_lines(bodies: DataFrame) -> DataFrame:
+    """Each different ``line`` of the bodies, without links, and how often it occurs. Sellers repeat theirs a lot."""
+    lines = bodies.select(F.explode(F.split("text", "\n")).alias("line"))
+    unlinked = F.when(F.col("line").contains("://"), F.regexp_replace("line", r"https?://\S+", "|"))
+    return lines.groupBy(F.coalesce(unlinked, "line").alias("line")).agg(F.count("*").alias("mentions"))
+
+
+def _word_frames(lines: DataFrame) -> DataFrame:
+    """How often each Hangul word stands in each frame. Every number is the token ``0`` and a line's end ``|``."""
+    bounded = F.concat(F.lit("|"), F.regexp_replace("line", r"\p{Nd}+", "0"), F.lit("|"))
+    tokens = F.array_join(all_matches(bounded, r"\p{L}+|[0%|]"), " ")
+    runs = lines.withColumn("run", F.explode(all_matches(tokens, _WORD_IN_FRAME, 1)))
+    counted = runs.where(F.col("run") != "").groupBy("run").agg(F.sum("mentions").alias("mentions"))
     before, word, after = (F.get(F.split("run", " ", 3), index) for index in range(3))
     return counted.select(word.alias("phrase"), F.concat_ws(" _ ", before, after).alias("frame"), "mentions")
 
@@ -61,11 +68,11 @@ def _mean_per_mention(value: Column) -> Column:
     return F.sum(F.col("mentions") * value) / F.sum("mentions")
 
 
-def _new_words(bodies: DataFrame) -> DataFrame:
+def _new_words(lines: DataFrame) -> DataFrame:
     """Words that stand where known words do. ``score`` is the known words' mean share of a word's frames."""
     topics = list(KNOWN_WORDS)
     # A word next to a known one only qualifies it, and says nothing about how the word is used alone.
-    alone = _word_frames(bodies).where(_topic("frame").isNull())
+    alone = _word_frames(lines).where(_topic("frame").isNull())
     uses = checkpointed(alone.withColumn("known_topic", _topic("phrase")))
 
     shares = [_mean_per_mention(F.when(F.col("known_topic") == topic, 1)).alias(topic) for topic in topics]
@@ -85,11 +92,11 @@ def _new_words(bodies: DataFrame) -> DataFrame:
     return candidates.withColumn("kind", kind).drop("known_topic")
 
 
-def _missed_wordings(bodies: DataFrame) -> DataFrame:
+def _missed_wordings(lines: DataFrame) -> DataFrame:
     """Clauses from a known word on that deny nothing. ``score`` is the share that the plain rules cannot read."""
     known = any_of(word for words in KNOWN_WORDS.values() for word in words)
-    clauses = bodies.select(F.explode(all_matches("text", f"(?m){known}.{{1,25}}?(?:{meaning.CLAUSE_END}|$)")))
-    counted = clauses.toDF("clause").groupBy("clause").agg(F.count("*").alias("mentions"))
+    clauses = F.explode(all_matches("line", f"{known}.{{1,25}}?(?:{meaning.CLAUSE_END}|$)"))
+    counted = lines.withColumn("clause", clauses).groupBy("clause").agg(F.sum("mentions").alias("mentions"))
     undenied = counted.where(~F.col("clause").rlike(f"{meaning.DENIAL}|{meaning.LAPSED}"))
 
     tagged = F.coalesce(*attributes.defect_tags("clause")).isNotNull() | attributes.has_care_plan("clause")
@@ -108,8 +115,8 @@ def discover_phrases(bodies: DataFrame, size: int = 20, min_mentions: int = 3, m
     one, a ``compound`` that contains one and so already triggers the rules, rightly or not, and a ``wording``
     after a known word that the rules fail to read.
     """
-    texts = checkpointed(bodies.select("text"))
-    candidates = _new_words(texts).unionByName(_missed_wordings(texts))
+    lines = checkpointed(_counted_lines(bodies))
+    candidates = _new_words(lines).unionByName(_missed_wordings(lines))
     frequent = candidates.where((F.col("mentions") >= min_mentions) & (F.col("score") >= min_score))
     best = top_per_key(frequent, ["topic", "kind"], [F.desc("mentions"), "phrase"], size)
     return best.select("topic", "kind", "place", "phrase", "mentions", F.round("score", 4).alias("score"))

@@ -12,7 +12,7 @@ from haggle.settings import SITE, SOURCES, Site
 from haggle.sources.tables import listed
 
 # Quantiles are off by about one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 # HyperLogLog with 2**14 registers: 16 kB per marketplace for a standard error of 0.8%.
 REACH_PRECISION = 14
 # Tasks' summaries are merged in this many groups first, so that no task reads them all.

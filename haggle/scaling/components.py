@@ -20,7 +20,7 @@ from haggle.session import checkpointed
 
 ship_with_tasks(__name__)
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 100_000
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
