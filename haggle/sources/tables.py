@@ -34,7 +34,8 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan over all files, unlike a union of four, plans and compiles the rules above it only once.
     """
     paths = [table_path(data_dir, f"feed_{source}") for source in SOURCES]
-    source = F.substring_index(F.substring_index("_metadata.file_path", "/feed_", -1), ".", 1)
+    file = F.col("_metadata.file_path")
+    source = F.coalesce(*[F.when(file.contains(table_path("", f"feed_{name}")), name) for name in SOURCES])
     return spark.read.schema(TABLE_SCHEMAS["feed_app"]).parquet(*paths).select(source.alias("source"), "*")
 
 

@@ -1,6 +1,7 @@
 """The shared Spark session, and the folders with sample data."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Many short jobs gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any dependence of wall-clock values on the session.
@@ -43,6 +46,18 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def start_ahead(request):
+    """Run a function for all selected cases of a parametrised module, a few at a time, as futures by case.
+
+    On small tables a query mostly waits for planning, so running several at once saves minutes.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda run: {tuple(case.values()): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configured(spark):
     """Change session settings for one test."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from datetime import datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -113,17 +112,12 @@ def search_fetch(nums: Iterable[int], fetched_at: datetime = NOON, page: int = 1
     return url, f'<main><div class="w-full text"><ul class="grid">{items}</ul></div></main>', fetched_at
 
 
-@cache
-def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
-
-
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over a data folder."""
-    return pa.table(_database(data_dir).sql(definition(name)))
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return pa.table(connection.sql(definition(name)))
 
 
 def _sorted(rows: Iterable) -> list[tuple]:

@@ -9,10 +9,11 @@ ROWS_WITHOUT_INPUT = {"feed_profile": 28, "approx_marketplace_reach": 15, "clean
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, start_ahead):
+    empty_tables = data_folder(tmp_path_factory.mktemp("empty"))
+    return start_ahead(lambda name: QUERIES[name](spark, empty_tables).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty_tables, name):
-    assert len(QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error(results, name):
+    assert len(results[(name,)].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from haggle.schemas import TABLE_SCHEMAS
 from haggle.session import scratch_folder
+from haggle.settings import SOURCES
 from haggle.sources.database import Database, embedded_database
 from haggle.sources.store import KeyedTable, VersionedTable
-from tests.support import assert_rows, frame
+from haggle.sources.tables import read_feeds
+from tests.support import assert_rows, feed_row, frame, write_table
 
 PAIRS = "key STRING, value INT"
 
 
+def test_feeds_stored_as_folders_keep_their_source(spark, tmp_path):
+    folder = tmp_path / "feed_archive.v1"
+    for source in SOURCES:
+        write_table(folder / f"feed_{source}.parquet" / "feed_0.parquet", f"feed_{source}", [feed_row(title=source)])
+    assert_rows(read_feeds(spark, str(folder)).select("source", "title"), zip(SOURCES, SOURCES))
+
+
 def test_a_failed_write_leaves_the_previous_version_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by=["key"])
     table.replace(frame(spark, [("a", 1)], PAIRS))

@@ -14,6 +14,7 @@ from haggle.sources.deliveries import watch_deliveries
 from haggle.sources.store import VersionedTable
 from haggle.sources.tables import read_feeds, read_table
 from haggle.streaming import crawl, listings
+from haggle.streaming.replay import replay_table
 from tests.support import (
     NOON,
     assert_as_defined,
@@ -133,6 +134,15 @@ def test_bad_and_unqueued_fetches_are_rejected_once(spark, tmp_path):
     assert_rows(rejects.select("num", "reason"), [(1, "no_article"), (2, "not_queued")])
 
 
+def test_tables_of_many_files_are_replayed_in_place_in_several_batches(spark, tmp_path):
+    for part in range(6):
+        post = (part, "아이폰14", "", 1, NOON, None, 0, None)
+        write_table(tmp_path / "posts.parquet" / f"{part}.parquet", "posts", [post])
+    job = listings.enrich_posts(replay_table(spark, str(tmp_path), "posts"), str(tmp_path / "job"))
+    assert job.catch_up().count() == 6
+    assert len(list(tmp_path.glob("job/attributes/commit=*/family=iPhone14"))) == 3
+
+
 def test_a_watched_folder_goes_on_with_the_files_not_yet_done(spark, tmp_path):
     for day in (1, 2):
         file = tmp_path / "watched" / f"day {day}" / "iphone_town.csv"
