@@ -12,7 +12,6 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from haggle.functions.expressions import ship_with_tasks
 from haggle.settings import SITE, Site
@@ -72,10 +71,10 @@ def _nest(names: list[str]) -> tuple[dict[int, int], dict[int, int]]:
             closers.pop()
             end[stack.pop()] = tag
         elif "/" in name:
-            closed = None if name in closers else name
-            while closed != name:
-                closed = closers.pop()
+            is_open = name in closers
+            while is_open:
                 end[stack.pop()] = tag
+                is_open = closers.pop() != name
         elif name in _VOID_TAGS:
             parent[tag], end[tag] = stack[-1], tag
         elif name:
@@ -189,7 +188,7 @@ def product_parts(url: Column | str, html: Column | str, site: Site = SITE) -> C
     """A struct of a product page's article text, header text, photo and sale badge; null where missing."""
     classes = site.gallery_class, site.badge_class
 
-    @F.arrow_udf(from_arrow_type(_PRODUCT_PARTS))
+    @F.arrow_udf("article_text STRING, header_text STRING, has_image BOOLEAN, img_url STRING, badge STRING")
     def read_product_pages(urls: pa.Array, pages: pa.Array) -> pa.Array:
         fetches = zip(urls.to_pylist(), pages.to_pylist())
         return pa.array([_product_parts(*fetch, *classes) for fetch in fetches], _PRODUCT_PARTS)

@@ -166,4 +166,4 @@ def posts_database_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts, appended to an embedded database and loaded again through a SQL query."""
     database = embedded_database(spark)
     database.table("posts", TABLE_SCHEMAS["posts"]).append(read_table(spark, data_dir, "posts"))
-    return database.query("SELECT * FROM posts", wall_clock_columns=["upload_date"])
+    return database.query("SELECT * FROM posts", split_by="id", wall_clock_columns=["upload_date"])

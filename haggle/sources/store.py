@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,10 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, of which only the table's columns are kept."""
-        rows.select(*self.schema.names).write.mode("append").parquet(self.path)
+        # Hadoop publishes all that lies in an attempt's work folder. Under the usual attempt number 0, that would
+        # include what a killed run left behind, and double those rows.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        rows.select(*self.schema.names).write.options(**attempt).mode("append").parquet(self.path)
 
 
 class VersionedTable:
@@ -116,12 +119,12 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A versioned table with one row per key, to which a merge writes only the changed rows.
 
-    Of the rows written for a key the newest counts or, if ``prefer`` is given, the one where that is least.
+    Of the rows written for a key the newest counts or, if they have a column ``rank``, the one where that is least.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], prefer: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
-        self.keys, self.prefer = list(keys), prefer
+        self.keys = list(keys)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the table's whole content."""
@@ -141,6 +144,6 @@ class KeyedTable(VersionedTable):
     def _scan(self, version: dict) -> DataFrame:
         rows = super()._scan(version)
         if len(version["commits"]) > 1:
-            choose, order = (last_per_key, F.col("commit")) if self.prefer is None else (first_per_key, self.prefer)
-            rows = choose(rows, self.keys, order)
+            choose, order = (first_per_key, "rank") if "rank" in rows.columns else (last_per_key, "commit")
+            rows = choose(rows, self.keys, F.col(order))
         return rows.where(~F.col("removed")).drop("removed")

@@ -30,12 +30,13 @@ def extract_posts(queue: DataFrame, product_pages: DataFrame, path: str, site: S
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
         fetches = checkpointed(extraction.distinct_fetches(batch))
         judged = first_ids.attach(fetches, FETCH, "left").withColumn("reason", reason)
-        rejected = judged.where(F.isnotnull("reason")).select(*FETCH, "num", "reason")
-        accepted = judged.where(F.isnull("reason")).select("num", "fetched_at", "id", *POST_FIELDS)
-        append_unseen(rejects, rejected, ["fetched_at", "url"], batch_id)
-        append_unseen(posts, accepted, ["fetched_at", "num"], batch_id)
+        rejected = judged.where(F.isnotnull("reason")).select("fetch_date", *FETCH, "num", "reason")
+        accepted = judged.where(F.isnull("reason")).select("fetch_date", "num", "fetched_at", "id", *POST_FIELDS)
+        append_unseen(rejects, rejected, ["fetch_date", "fetched_at", "url"], batch_id)
+        append_unseen(posts, accepted, ["fetch_date", "fetched_at", "num"], batch_id)
 
-    return StreamJob(extraction.read_snapshots(product_pages, site).drop("age"), path, posts, write_batch)
+    snapshots = extraction.read_snapshots(product_pages, site).withColumn("fetch_date", F.to_date("fetched_at"))
+    return StreamJob(snapshots, path, posts, write_batch)
 
 
 def _changes_around_new_fetches(facts: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def crawl_health(
     searches = discovery.read_result_grids(search_pages, site).select(F.lit("search"), *FETCH, ~has_link)
     products = extraction.read_snapshots(product_pages, site).select(F.lit("product"), *FETCH, ~is_readable)
     fetches = searches.union(products).toDF("kind", *FETCH, "is_useless")
-    facts = fetches.withColumn("window_start", F.window("fetched_at", "24 hours", "6 hours")["start"])
+    windowed = fetches.withColumn("window_start", F.window("fetched_at", "24 hours", "6 hours")["start"])
+    facts = windowed.withColumn("window_date", F.to_date("window_start"))
 
     def count_windows(known: DataFrame) -> DataFrame:
         windows = known.drop("is_new").distinct().groupBy("kind", "window_start")
@@ -85,7 +87,7 @@ def crawl_health(
         alarm = (F.col("fetches") >= min_fetches) & (3 * F.col("useless") > F.col("fetches"))
         return counted.withColumn("alarm", alarm)
 
-    return recomputing(facts, path, "health", ["kind", "window_start"], "window_start", count_windows)
+    return recomputing(facts, path, "health", ["kind", "window_start"], "window_date", count_windows)
 
 
 def fetch_backlog(

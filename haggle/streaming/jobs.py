@@ -50,7 +50,10 @@ def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) ->
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """The stored rows within a batch's range of a column, which lets the scan skip files, and the batch's size."""
+    """The stored rows within a batch's range of a column, and the batch's size.
+
+    The scan skips files by a range of numbers or dates, but not by one of timestamps without a zone.
+    """
     low, high, size = batch.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.count("*")).first()
     data_type = stored.schema[column].dataType
     return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))), size
@@ -82,8 +85,8 @@ def recomputing(
 def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:
     """Append those of a batch's distinct rows whose non-null keys the table lacks.
 
-    The table itself is the memory of what was seen, so no state grows beside it. The first key should rise
-    with time, which confines the comparison to recent files.
+    The table itself is the memory of what was seen, so no state grows beside it. The first key should be a
+    number or date that rises with time, which confines the comparison to recent files.
     """
     if table.exists():
         seen, _ = _within_range(table.read().select(*keys), rows, keys[0])

@@ -18,16 +18,16 @@ from haggle.streaming.jobs import StreamJob, append_unseen, recomputing, upserti
 def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES) -> StreamJob:
     """Keep ``cleaned``, each delivered listing at its preferred posting, and ``quarantine``, the dropped records.
 
-    The table ranks postings as cleaning does, so a batch costs the same however large the table has grown.
+    The table picks postings by their ``rank``, so a batch costs the same however large the table has grown.
     """
-    cleaned = KeyedTable(files.sparkSession, f"{path}/cleaned", LISTING, prefer=cleaning.posting_preference())
+    cleaned = KeyedTable(files.sparkSession, f"{path}/cleaned", LISTING)
     quarantine = VersionedTable(files.sparkSession, f"{path}/quarantine")
 
     def write_batch(records: DataFrame, batch_id: int | None) -> None:
         records.persist()
         try:
             quarantine.append(cleaning.quarantined_rows(records, rules), batch_id)
-            cleaned.upsert(cleaning.clean(records, rules), batch_id)
+            cleaned.upsert(cleaning.clean(records, rules).withColumn("rank", cleaning.posting_preference()), batch_id)
         finally:
             records.unpersist()
 

@@ -25,7 +25,7 @@ def stream_discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts extracted from arriving product pages of queued listings."""
     queue, pages = read_table(spark, data_dir, "url_queue"), replay_table(spark, data_dir, "product_pages")
-    return run_once(spark, partial(crawl.extract_posts, queue, pages))
+    return run_once(spark, partial(crawl.extract_posts, queue, pages)).drop("fetch_date")
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings of the CSV files that arrive in a watched folder."""
     cleaned = run_once(spark, lambda path: listings.clean_feed_files(replay_deliveries(spark, data_dir), path))
-    return with_iso_date(cleaned)
+    return with_iso_date(cleaned.drop("rank"))
 
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:

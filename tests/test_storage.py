@@ -10,7 +10,7 @@ from haggle.schemas import TABLE_SCHEMAS
 from haggle.session import scratch_folder
 from haggle.settings import SOURCES
 from haggle.sources.database import Database, embedded_database
-from haggle.sources.store import KeyedTable, VersionedTable
+from haggle.sources.store import KeyedTable, ParquetTable, VersionedTable
 from haggle.sources.tables import read_feeds
 from tests.support import assert_rows, feed_row, frame, write_table
 
@@ -24,6 +24,14 @@ def test_feeds_stored_as_folders_keep_their_source(spark, tmp_path):
     assert_rows(read_feeds(spark, str(folder)).select("source", "title"), zip(SOURCES, SOURCES))
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
+    left_behind = tmp_path / "_temporary" / "0" / "task_1_m_000000" / "part-00000.parquet"
+    write_table(left_behind, "url_queue", [(1, 1, "s", "k")])
+    table = ParquetTable(spark, str(tmp_path), TABLE_SCHEMAS["url_queue"])
+    table.append(frame(spark, [(1, 1, "s", "k")], "url_queue"))
+    assert table.read().count() == 1
+
+
 def test_a_failed_write_leaves_the_previous_version_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by=["key"])
     table.replace(frame(spark, [("a", 1)], PAIRS))
@@ -108,8 +116,8 @@ def test_posts_survive_the_database_unchanged(spark, database, jvm_with_daylight
     table = database.table("posts", TABLE_SCHEMAS["posts"])
     table.append(frame(spark, rows, "posts"))
     assert_rows(table.read(), rows)
-    assert_rows(database.query('SELECT * FROM posts WHERE "id" < 3', ["upload_date"]), rows[:3])
-    assert_rows(database.table('(SELECT * FROM posts WHERE "id" > 2) newer', TABLE_SCHEMAS["posts"]).read(), rows[3:])
+    for split_by in ("id", None):
+        assert_rows(database.query('SELECT * FROM posts WHERE "id" < 3', split_by, ["upload_date"]), rows[:3])
 
 
 def test_the_login_stays_out_of_logs(spark):

@@ -105,7 +105,7 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, tmp_pa
     with monkeypatch.context() as stopping, suppress(StreamingQueryException):
         stopping.setattr(VersionedTable, "_commit", commit_and_stop)
         catch_up_after(1)
-    result = catch_up_after(2).drop("post")
+    result = catch_up_after(2).drop("post", "rank", "fetch_date")
 
     assert stops == [True]
     assert not result.isEmpty()
