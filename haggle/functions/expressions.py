@@ -5,7 +5,7 @@ import sys
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, wraps
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,13 +14,21 @@ def reusable(build: Callable) -> Callable:
     """Remember the expression built for given column names and settings.
 
     Every operator on a ``Column`` is a round trip to the JVM, and the text rules take hundreds.
+    Calls with a ``Column`` or another unhashable argument build afresh.
     """
-    remembered = cache(build)
+
+    @cache
+    def remembered(context: SparkContext, *args, **kwargs):
+        return build(*args, **kwargs)
 
     @wraps(build)
     def expression(*args, **kwargs):
-        hashable = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
-        return (remembered if hashable else build)(*args, **kwargs)
+        try:
+            hash((*args, *kwargs.values()))
+        except TypeError:
+            return build(*args, **kwargs)
+        # An expression lives in the JVM, so it is remembered only for the context that built it.
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
 
     return expression
 

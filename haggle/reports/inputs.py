@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haggle.functions.expressions import evaluated_once
 from haggle.operators import cleaning, enrichment, extraction
-from haggle.session import checkpointed
+from haggle.session import scratch_folder
 from haggle.sources.tables import read_feeds, read_pages
 
 DATE = ("offer_date", "date_precision")
@@ -36,8 +36,10 @@ def offers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stored_offers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``offers`` for work that passes over them several times."""
-    return checkpointed(_derived_offers(spark, data_dir, columns))
+    """``offers`` for work that passes over them several times. In Parquet, most passes can skip the texts."""
+    derived, path = _derived_offers(spark, data_dir, columns), f"{scratch_folder(spark, 'offers')}/offers"
+    derived.write.parquet(path)
+    return spark.read.schema(derived.schema).parquet(path)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,9 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their scan would leave most of them idle; large inputs stay in place."""
+    """Deal rows out to all cores if their scan would leave some idle; large inputs stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
