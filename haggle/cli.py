@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from haggle.operators.enrichment import enrich
-from haggle.plans import crawl, feeds, posts, queue
+from haggle.plans import crawl, feeds, market, posts, queue
 from haggle.queries import QUERIES
 from haggle.schemas import TABLE_SCHEMAS
 from haggle.session import start_session
 from haggle.settings import CATALOG
 from haggle.sources.database import Database, DatabaseTable
+from haggle.sources.deliveries import watch_deliveries
 from haggle.sources.store import ParquetTable, VersionedTable
-from haggle.sources.tables import read_pages, read_table
+from haggle.sources.tables import read_feeds, read_pages, read_table
+from haggle.streaming.listings import clean_feed_files
 
 _DATA = "the folder of input tables"
 _TABLE = "a Parquet folder, or a table name if --database is given"
@@ -75,6 +77,19 @@ def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{stage}: {rows} rows")
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    tables = market.publish_market_reports(read_feeds(spark, arguments.data), arguments.tables)
+    print(f"Published the offers and {len(tables)} reports")
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = clean_feed_files(watch_deliveries(spark, arguments.incoming), arguments.tables)
+    if arguments.every:
+        job.start(processingTime=arguments.every).awaitTermination()
+    else:
+        print(f"The cleaned table holds {job.catch_up().count()} listings")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(QUERIES[arguments.query](spark, arguments.data), arguments)
 
@@ -113,6 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("data", help=_DATA)
     stages.add_argument("stages", help="the folder for the stages' tables")
 
+    publishing = command("publish", _publish, "refresh the table of offers and all market reports")
+    publishing.add_argument("data", help=_DATA)
+    publishing.add_argument("tables", help="the folder for the published tables")
+
+    watching = command("watch", _watch, "clean the CSV files that arrive in a folder")
+    watching.add_argument("incoming", help="the watched folder")
+    watching.add_argument("tables", help="the folder for the cleaned and quarantined rows and the checkpoint")
+    watching.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
+
     run = command("run", _run, "run a query on a data folder")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name that the list command shows")
     run.add_argument("data", help=_DATA)

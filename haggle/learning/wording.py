@@ -71,9 +71,9 @@ def _mean_per_mention(value: Column) -> Column:
 def _new_words(lines: DataFrame) -> DataFrame:
     """Words that stand where known words do. ``score`` is the known words' mean share of a word's frames."""
     topics = list(KNOWN_WORDS)
+    counted = checkpointed(_word_frames(lines).withColumn("known_topic", _topic("phrase")))
     # A word next to a known one only qualifies it, and says nothing about how the word is used alone.
-    alone = _word_frames(lines).where(_topic("frame").isNull())
-    uses = checkpointed(alone.withColumn("known_topic", _topic("phrase")))
+    uses = counted.where(_topic("frame").isNull())
 
     shares = [_mean_per_mention(F.when(F.col("known_topic") == topic, 1)).alias(topic) for topic in topics]
     frames = Summary(uses.groupBy("frame").agg(*shares).dropna(how="all", subset=topics), ["frame"])

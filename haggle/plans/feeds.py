@@ -36,15 +36,17 @@ def clean_product_files(
     rules: CleaningRules = RULES,
     output: str | None = None,
     missing_ok: bool = False,
+    by_position: bool = False,
 ) -> CleaningRun:
     """Clean a product's four CSV files in ``base`` into ``<product><number>_filtering.csv`` beside them.
 
     The files are read once: both counts are taken while the result is written. An earlier result is never
-    overwritten; name another ``output`` to clean the product again.
+    overwritten; name another ``output`` to clean the product again. ``missing_ok`` allows a marketplace's
+    file to be absent, and ``by_position`` matches the files' columns by their order, not their names.
     """
     before, after = Observation(), Observation()
     rows = F.count("*").alias("rows")
-    raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok))
+    raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok), by_position)
     cleaned = cleaning.clean(raw.observe(before, rows), rules).select(*FEED_COLUMNS)
     path = output or f"{base.rstrip('/')}/{product}{number}_filtering.csv"
     write_feed_csv(cleaning.with_iso_date(cleaned).observe(after, rows), path)

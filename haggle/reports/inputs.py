@@ -1,6 +1,6 @@
 """What the reports and models rest on, derived afresh from the tables of a data folder.
 
-Where many reports run over the same feeds, store the offers once with ``publish_offers`` and pass that table.
+Where many reports run over the same feeds, ``haggle.plans.market`` derives the offers only once.
 """
 
 from itertools import takewhile

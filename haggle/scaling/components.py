@@ -67,9 +67,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     edges = checkpointed(links.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
     settled = F.col("survivor") == F.col("component")
+    cores = links.sparkSession.sparkContext.defaultParallelism
     levels = []
     while size := edges.count():
-        tasks = math.ceil(2 * size / edges_per_task)
+        # The whole graph is dealt to all cores. Only a remainder of known, small size may end in a single task.
+        tasks = max(math.ceil(2 * size / edges_per_task), 1 if levels else cores)
         merged = _contraction_pass(edges, tasks, seed=len(levels))
         levels.append(merged.where(settled).select("node", "component"))
         if tasks == 1:

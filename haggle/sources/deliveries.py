@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haggle.functions.expressions import reusable, ship_with_tasks
+from haggle.functions.expressions import evaluated_once, reusable, ship_with_tasks
 from haggle.functions.text import all_matches, empty_to_null
 from haggle.schemas import FEED_COLUMNS
 
@@ -52,7 +52,7 @@ def delivered_records(files: DataFrame) -> DataFrame:
     )
     # An inner explode would add a filter on the array's size and so cut each file into records repeatedly.
     records = headed.select(*carried, "source", "header", F.explode_outer("body").alias("record"))
-    fields = records.where(F.col("record").isNotNull()).withColumn("fields", _fields(F.col("record")))
+    fields = records.where(F.isnotnull("record")).withColumn("fields", evaluated_once(_fields(F.col("record"))))
     return fields.select(*carried, "source", *map(_named_field, (*FEED_COLUMNS, "condition")))
 
 

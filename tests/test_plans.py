@@ -25,8 +25,8 @@ def test_cleaning_scans_once_judges_once_and_shuffles_once_after_reducing(spark,
 
 
 def test_delivered_files_are_cut_into_records_once_and_in_place(spark, data_dir):
-    plan = plan_of(delivered_records(read_table(spark, data_dir, "feed_files")))
-    assert plan.count("regexp_extract_all(csv_text") == 1
+    plan = plan_of(delivered_records(read_table(spark, data_dir, "feed_files")).where("status = '0'"))
+    assert plan.count("regexp_extract_all(csv_text") == plan.count("regexp_extract_all(concat(record#") == 1
     assert not re.search("Exchange|Python", plan)
 
 
