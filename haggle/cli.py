@@ -44,7 +44,6 @@ def _discover(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = queue.enqueue_all_links if arguments.all_links else queue.enqueue_new_listings
     terms, pages = read_table(spark, arguments.data, "search_terms"), read_pages(spark, arguments.data, "search")
     target = _table(spark, arguments.database, arguments.queue, "url_queue")
-    target.create()
     print(f"Queued {job(terms, pages, target).count()} rows")
 
 
@@ -52,7 +51,6 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
     queued = _table(spark, arguments.database, arguments.queue, "url_queue").read()
     pages = read_pages(spark, arguments.data, "product")
     target = _table(spark, arguments.database, arguments.posts, "posts")
-    target.create()
     added = posts.resume_extraction(queued, pages, target, VersionedTable(spark, arguments.rejects))
     print(f"Stored {added.count()} posts")
 

@@ -85,11 +85,11 @@ def merge_deliveries(
     """
     records = checkpointed(delivered_records(files.select("file_path", "csv_text")))
     dropped = cleaning.quarantined_rows(records, rules)
-    screened_files = quarantine.read_or_empty(like=dropped).select("file_path").distinct()
+    screened_files = quarantine.read_or_empty(dropped.schema).select("file_path").distinct()
     quarantine.append(dropped.join(screened_files, "file_path", "left_anti"))
 
     delivered = checkpointed(cleaning.clean(records, rules))
-    stored = narrow_to(cleaned.read_or_empty(like=delivered), delivered, LISTING)
+    stored = narrow_to(cleaned.read_or_empty(delivered.schema), delivered, LISTING)
     listing, preference = fingerprint(*LISTING).alias("listing"), cleaning.posting_preference()
     compared = delivered.select("*", listing).join(stored.select(listing, preference.alias("rival")), "listing", "left")
     action = F.when(F.isnull("rival"), "inserted").when(preference < F.col("rival"), "updated")

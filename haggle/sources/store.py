@@ -17,7 +17,7 @@ from haggle.sources.tables import no_rows
 class AppendTarget(Protocol):
     """A table that jobs add rows to: any of those below, or a ``DatabaseTable``."""
 
-    def read(self) -> DataFrame: ...
+    def read_or_empty(self, schema: StructType | str) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
 
@@ -28,14 +28,14 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        Folder(self.spark, self.path).create()
-
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The stored rows or, before the first append, no rows with the given columns."""
+        return self.read() if Folder(self.spark, self.path).exists() else no_rows(self.spark, schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, of which only the table's columns are kept."""
         # Hadoop publishes all that lies in an attempt's work folder. Under the usual attempt number 0, that would
@@ -67,9 +67,9 @@ class VersionedTable:
         """The current version. Later writes do not change the returned rows."""
         return self.read_flagged().drop("is_new")
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current version or, before the first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else no_rows(self.spark, like.schema)
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current version or, before the first write, no rows with the given columns."""
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def read_flagged(self) -> DataFrame:
         """The current version, with ``is_new`` true for the rows of the latest write."""

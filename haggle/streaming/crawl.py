@@ -36,7 +36,7 @@ def extract_posts(queue: DataFrame, product_pages: DataFrame, path: str, site: S
         append_unseen(posts, accepted, ["fetch_date", "fetched_at", "num"], batch_id)
 
     snapshots = extraction.read_snapshots(product_pages, site).withColumn("fetch_date", F.to_date("fetched_at"))
-    return StreamJob(snapshots, path, posts, write_batch)
+    return StreamJob(snapshots, path, [posts], write_batch)
 
 
 def _changes_around_new_fetches(facts: DataFrame) -> DataFrame:

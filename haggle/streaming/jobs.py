@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from haggle.sources.tables import no_rows
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what is done with each of its micro-batches, and the table that results."""
+    """A stream, what is done with each of its micro-batches, and the tables that together hold the result."""
 
     stream: DataFrame
     path: str
-    table: VersionedTable
+    tables: Sequence[VersionedTable]
     write_batch: Callable[[DataFrame, int | None], None]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -28,11 +29,12 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
-        """Work through all input that has arrived and is not done yet, stop, and return the table."""
+        """Work through all input that has arrived and is not done yet, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
-        if not self.table.exists():
-            self.write_batch(no_rows(self.table.spark, self.stream.schema), None)
-        return self.table.read()
+        if not all(table.exists() for table in self.tables):
+            # No input has arrived yet. An empty batch creates the tables.
+            self.write_batch(no_rows(self.stream.sparkSession, self.stream.schema), None)
+        return reduce(DataFrame.unionByName, [table.read() for table in self.tables])
 
 
 def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) -> StreamJob:
@@ -46,7 +48,7 @@ def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) ->
         else:
             table.upsert(batch, batch_id)
 
-    return StreamJob(changes, path, table, write_batch)
+    return StreamJob(changes, path, [table], write_batch)
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> tuple[DataFrame, int]:
@@ -79,7 +81,7 @@ def recomputing(
             nearby = join_on(nearby, F.broadcast(touched), [group], "left_semi")
         table.upsert(compute(nearby), batch_id)
 
-    return StreamJob(facts, path, table, write_batch)
+    return StreamJob(facts, path, [table], write_batch)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:

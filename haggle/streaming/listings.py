@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haggle.functions.text import fingerprint
 from haggle.operators import cleaning, enrichment
-from haggle.plans.attributes import FAMILY_TABLE_COLUMNS
+from haggle.plans.attributes import FAMILY_TABLE_COLUMNS, family_table
 from haggle.reports.valuation import LIKE_PHONES, market_prices
 from haggle.schemas import LISTING
 from haggle.session import checkpointed
@@ -31,22 +31,24 @@ def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES)
         finally:
             records.unpersist()
 
-    return StreamJob(delivered_records(files), path, cleaned, write_batch)
+    return StreamJob(delivered_records(files), path, [cleaned], write_batch)
 
 
 def enrich_posts(posts: DataFrame, path: str, catalog: Catalog = CATALOG) -> StreamJob:
-    """Append each distinct post's attributes to ``attributes``, which has one folder per product family.
+    """Append each distinct post's attributes to the table of its product family, laid out as in batch.
 
     The column ``post`` is the fingerprint by which a later copy of the post is recognised.
     """
-    table = VersionedTable(posts.sparkSession, f"{path}/attributes", partition_by=["family"])
+    tables = {family: family_table(posts.sparkSession, path, family) for family in catalog.names}
     identified = posts.withColumn("post", fingerprint(*[F.col(name).cast("string") for name in posts.columns]))
     enriched = enrichment.enrich_by_family(identified, catalog).select(*FAMILY_TABLE_COLUMNS, "post")
 
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
-        append_unseen(table, checkpointed(batch.distinct()), ["id", "post"], batch_id)
+        distinct = checkpointed(batch.distinct())
+        for family, table in tables.items():
+            append_unseen(table, distinct.where(F.col("family") == family), ["id", "post"], batch_id)
 
-    return StreamJob(enriched, path, table, write_batch)
+    return StreamJob(enriched, path, list(tables.values()), write_batch)
 
 
 def daily_prices(posts: DataFrame, path: str, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> StreamJob:

@@ -33,11 +33,8 @@ def new_table(spark, tmp_path, request):
     def create(name):
         schema = TABLE_SCHEMAS[name]
         if request.param == "database":
-            table = embedded_database(spark).table(name, schema)
-        else:
-            table = ParquetTable(spark, str(tmp_path / name), schema)
-        table.create()
-        return table
+            return embedded_database(spark).table(name, schema)
+        return ParquetTable(spark, str(tmp_path / name), schema)
 
     return create
 

@@ -88,8 +88,7 @@ def test_a_parallel_scan_is_whole_and_balanced_despite_huge_gaps(spark, database
     ids = [-(2**63), *range(400), *range(10**15, 10**15 + 400), 2**63 - 1]
     rows = [(row_id, 2**40, "MarketSite", "Iphone14") for row_id in ids]
     table = database.table("gaps", TABLE_SCHEMAS["url_queue"])
-    table.create()
-    assert table.read().count() == 0
+    assert table.read_or_empty(TABLE_SCHEMAS["url_queue"]).count() == 0
     for part in (rows[:100], rows[100:]):
         table.append(frame(spark, part, "url_queue"))
     scanned = table.read()

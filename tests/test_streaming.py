@@ -140,7 +140,7 @@ def test_tables_of_many_files_are_replayed_in_place_in_several_batches(spark, tm
         write_table(tmp_path / "posts.parquet" / f"{part}.parquet", "posts", [post])
     job = listings.enrich_posts(replay_table(spark, str(tmp_path), "posts"), str(tmp_path / "job"))
     assert job.catch_up().count() == 6
-    assert len(list(tmp_path.glob("job/attributes/commit=*/family=iPhone14"))) == 3
+    assert len(list(tmp_path.glob("job/iPhone14/commit=*"))) == 3
 
 
 def test_a_watched_folder_goes_on_with_the_files_not_yet_done(spark, tmp_path):
