@@ -2,12 +2,13 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
-from haggle.session import start_session
+from haggle.session import start_session, with_defaults
 
 # Each example is a whole Spark job over many generated rows, so a few examples go a long way.
 settings.register_profile(
@@ -61,22 +62,19 @@ def start_ahead(request):
 @pytest.fixture
 def configured(spark):
     """Change session settings for one test."""
-    before = {}
+    with ExitStack() as undo:
 
-    def configure(changes: dict[str, str]) -> None:
-        for key, value in changes.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
+        def configure(changes: dict[str, str]) -> None:
+            for key, value in changes.items():
+                undo.callback(spark.conf.set, key, spark.conf.get(key))
+                spark.conf.set(key, value)
 
-    yield configure
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+        yield configure
 
 
-@pytest.fixture
-def as_if_large(configured):
+@pytest.fixture(scope="module")
+def as_if_large(spark):
     """Plan as for large tables: nothing is broadcast on an estimate, and small partitions are not merged."""
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with with_defaults(spark, sizes):
+        yield

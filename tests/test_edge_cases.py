@@ -62,6 +62,11 @@ def edgy_tables(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, edgy_tables, as_if_large, start_ahead):
+    return start_ahead(lambda name: assert_as_defined(QUERIES[name](spark, edgy_tables), name, edgy_tables))
+
+
 @pytest.mark.parametrize("name", [*REPORTS, "build_offers", "upsert_posts", "crawl_to_attributes", "discover_listings"])
-def test_edge_cases_as_defined(spark, edgy_tables, as_if_large, name):
-    assert_as_defined(QUERIES[name](spark, edgy_tables), name, edgy_tables)
+def test_edge_cases_as_defined(comparisons, name):
+    comparisons[(name,)].result()
