@@ -1,4 +1,4 @@
-"""Joins that broadcast only what was counted, and that split hot keys when they must shuffle.
+"""Joins that broadcast only what was measured, and that split hot keys when they must shuffle.
 
 In all of them null keys are equal, and the key columns appear once in the result.
 """
@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 from haggle.functions.expressions import constant_array
 from haggle.session import checkpointed, shuffle_tasks
 
-# The most rows of short, fixed-size columns that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# The most that is sent to every executor, and what a row and a field take in a hash table besides their text.
+BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES, _FIELD_BYTES = 48, 8
 # A key with this share of the rows is salted. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count rows that are cheap to compute, and mark them for a broadcast join or else a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+def _fits(rows: DataFrame, limit: int) -> bool:
+    """Whether rows of plain columns take at most so many bytes. They are computed to find out."""
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are cheap to compute, and mark them for a broadcast join or else a shuffle join."""
+    return F.broadcast(rows) if _fits(rows, limit) else rows.hint("merge")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,24 +59,24 @@ def salted_join(
 class Summary:
     """A few figures per group, computed once, to be attached to the groups' rows."""
 
-    def __init__(self, figures: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS):
+    def __init__(self, figures: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES):
         self.figures, self.keys = checkpointed(figures), keys
-        self.is_small = self.figures.count() <= limit
+        self.is_small = _fits(self.figures, limit)
 
     def attach(self, rows: DataFrame, identity: Sequence[str], how: str = "inner") -> DataFrame:
         """Join by broadcast if the summary is small, so that the rows stay in place, and else by ``salted_join``."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.figures), self.keys, how)
-        return salted_join(rows, self.figures, self.keys, identity, how)
+        return salted_join(rows, self.figures.hint("merge"), self.keys, identity, how)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
     """Thin out a large table before it is shuffled for the sake of a few keys.
 
     Every row with a wanted key stays. Others may stay too, and all do if the keys are too many to broadcast.
     ``wanted`` is read twice and should be stored or checkpointed.
     """
-    if wanted.count() > limit:
-        return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
+    if not _fits(hashes, limit):
+        return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

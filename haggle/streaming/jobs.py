@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haggle.scaling.joins import BROADCAST_ROWS, join_on
+from haggle.scaling.joins import join_on, narrow_to
 from haggle.sources.store import KeyedTable, VersionedTable
 from haggle.sources.tables import no_rows
 
@@ -51,14 +51,14 @@ def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) ->
     return StreamJob(changes, path, [table], write_batch)
 
 
-def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """The stored rows within a batch's range of a column, and the batch's size.
+def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows within a batch's range of a column.
 
     The scan skips files by a range of numbers or dates, but not by one of timestamps without a zone.
     """
-    low, high, size = batch.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.count("*")).first()
+    low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     data_type = stored.schema[column].dataType
-    return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))), size
+    return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
 
 
 def recomputing(
@@ -75,11 +75,9 @@ def recomputing(
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
         history.append(batch.distinct().sortWithinPartitions(group), batch_id)
         known = history.read_flagged()
-        touched = known.where("is_new").select(group).distinct()
-        nearby, groups = _within_range(known, touched, group)
-        if groups <= BROADCAST_ROWS:
-            nearby = join_on(nearby, F.broadcast(touched), [group], "left_semi")
-        table.upsert(compute(nearby), batch_id)
+        touched = known.where("is_new").select(group)
+        affected = narrow_to(_within_range(known, touched, group), touched.distinct(), [group])
+        table.upsert(compute(affected), batch_id)
 
     return StreamJob(facts, path, [table], write_batch)
 
@@ -91,6 +89,6 @@ def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], b
     number or date that rises with time, which confines the comparison to recent files.
     """
     if table.exists():
-        seen, _ = _within_range(table.read().select(*keys), rows, keys[0])
+        seen = _within_range(table.read().select(*keys), rows, keys[0])
         rows = join_on(rows, seen, keys, "left_anti")
     table.append(rows, batch_id)

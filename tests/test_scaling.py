@@ -37,7 +37,7 @@ def test_a_salted_join_is_exact_and_spreads_the_hot_key(spark, skewed, how):
     assert largest_share(joined) < 0.3
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(6, True), (5, False)])
+@pytest.mark.parametrize(("limit", "broadcast"), [(6 * 64, True), (6 * 64 - 1, False)])
 def test_a_summary_is_broadcast_only_within_its_limit(skewed, limit, broadcast):
     sizes = skewed.groupBy("value").count()
     attached = Summary(sizes, ["value"], limit).attach(skewed, ["id"])
@@ -46,10 +46,16 @@ def test_a_summary_is_broadcast_only_within_its_limit(skewed, limit, broadcast):
     assert_rows(attached, skewed.withColumn("count", F.count("*").over(Window.partitionBy("value"))))
 
 
+def test_a_few_long_texts_are_not_broadcast_whatever_spark_estimates(spark, skewed, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    texts = spark.range(2).select(F.col("id").alias("key"), F.repeat(F.lit("가"), 1000).alias("text"))
+    assert "Broadcast" not in plan_of(Summary(texts, ["key"], limit=5000).attach(skewed, ["id"], "left"))
+
+
 def test_narrowing_keeps_everything_if_the_keys_are_too_many(spark, skewed):
     wanted = frame(spark, [(1,), (2,)], "id INT")
-    assert narrow_to(skewed, wanted, ["id"], limit=2).count() == 2
-    assert narrow_to(skewed, wanted, ["id"], limit=1).count() == 4000
+    assert narrow_to(skewed, wanted, ["id"], limit=2 * 56).count() == 2
+    assert narrow_to(skewed, wanted, ["id"], limit=2 * 56 - 1).count() == 4000
 
 
 def test_running_aggregates_cross_the_borders_of_slices(skewed):
