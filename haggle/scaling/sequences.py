@@ -18,7 +18,7 @@ from haggle.session import checkpointed, shuffle_tasks
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in slices. Key and order together must identify a row."""
+    """Rows with a column ``slice`` that rises with their order. Key and order together must identify a row."""
 
     sliced: DataFrame
     key: str

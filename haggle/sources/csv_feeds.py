@@ -1,7 +1,6 @@
 """Marketplace feeds as CSV files: a header, quoted line breaks, doubled quotes, and all fields as text.
 
-A file with quoted line breaks cannot be split, so a large feed should be a folder of part files under the
-file's name. That is how they are written here, and the readers take either form.
+A feed is one file, or a folder of part files under the file's name, which is how feeds are written here.
 """
 
 from collections.abc import Sequence
@@ -9,12 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from haggle.functions.expressions import evaluated_once
+from haggle.scaling.sequences import Sequences
 from haggle.schemas import FEED_COLUMNS
+from haggle.session import checkpointed
 from haggle.settings import SOURCES
 from haggle.sources.folders import Folder
 from haggle.sources.tables import no_rows
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Spark gives a file with quoted line breaks to one task. Splitting it takes over ten times the processor time,
+# which pays only for a file of many blocks on a cluster of many cores.
+SPLIT_FROM_BYTES = 2**33
+SPLIT_FROM_CORES = 32
+
+_WELL_QUOTED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_WELL_QUOTED_RECORD = rf"\A{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z"
 
 
 def product_file_names(product: str, number: int | str) -> dict[str, str]:
@@ -26,13 +35,49 @@ def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} STRING" for name in columns)
 
 
+def _records_from_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record`` after each file's header, from blocks of lines that are read in parallel.
+
+    A line starts a record if the number of quotes before it in its file is even.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("slice"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("value").alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
+    )
+    numbered = (
+        Sequences(checkpointed(lines), "file", ["position"])
+        .count_so_far("unpaired_so_far", F.col("unpaired") == 1)
+        .count_so_far("number", (F.col("unpaired_so_far") - F.col("unpaired")) % 2 == 0)
+        .rows
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
+    records = numbered.where(F.col("number") > 1).groupBy("file", "number")
+    return records.agg(F.regexp_replace(joined, r"\r\z", "").alias("record")).where(F.col("record") != "")
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    if spark.sparkContext.defaultParallelism < SPLIT_FROM_CORES:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") >= SPLIT_FROM_BYTES).isEmpty()
+
+
 def read_feed_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of parts with the same header. Empty fields are null.
 
     The columns come from the header, unless they are given, in which case the header must agree.
+    Very large files are read in parallel, which takes proper quoting: there, a stray quote is an error.
     """
     schema = _text_schema(columns) or None
-    return spark.read.csv(path, schema, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
+    unsplit = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', enforceSchema=False)
+    if not _is_worth_splitting(spark, path):
+        return unsplit
+    record = F.col("record")
+    checked = F.when(record.rlike(_WELL_QUOTED_RECORD), record).otherwise(F.raise_error(f"Stray quote in {path}"))
+    fields = evaluated_once(F.from_csv(checked, unsplit.schema.toDDL(), {"escape": '"'}))
+    return _records_from_lines(spark, path).select(fields.alias("fields")).select("fields.*")
 
 
 def read_product_feeds(

@@ -7,7 +7,7 @@ import io
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
 from haggle.schemas import FEED_COLUMNS
 from haggle.sources.csv_feeds import BYTE_ORDER_MARK, read_feed_csv, read_product_feeds, write_feed_csv
@@ -54,6 +54,29 @@ def test_deliveries_are_read_in_any_dialect_and_column_order(spark, deliveries):
     assert_rows(delivered_records(frame(spark, files, FILES)).select(*FEED_COLUMNS), expected)
 
 
+@pytest.fixture
+def tiny_blocks(configured, monkeypatch):
+    configured({"spark.sql.files.maxPartitionBytes": "40"})
+    monkeypatch.setattr("haggle.sources.csv_feeds.SPLIT_FROM_BYTES", 1)
+    monkeypatch.setattr("haggle.sources.csv_feeds.SPLIT_FROM_CORES", 1)
+
+
+@given(st.lists(_RECORDS, min_size=1, max_size=2), _DIALECT)
+def test_large_files_are_read_in_blocks_that_cut_through_records(spark, tiny_blocks, tmp_path_factory, parts, dialect):
+    folder = tmp_path_factory.mktemp("feed")
+    for number, records in enumerate(parts):
+        with open(folder / f"{number}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, **dialect).writerows([FEED_COLUMNS, (), *records, ()])
+    feed = read_feed_csv(spark, str(folder))
+    assert_rows(feed.select(*FEED_COLUMNS), with_nulls(record for records in parts for record in records))
+
+
+def test_a_stray_quote_in_a_large_file_is_an_error_not_a_misreading(spark, tiny_blocks, tmp_path):
+    (tmp_path / "feed.csv").write_text('title,price\n5" screen,1\n6" screen,2\n')
+    with pytest.raises(SparkRuntimeException, match="Stray quote"):
+        read_feed_csv(spark, str(tmp_path / "feed.csv")).collect()
+
+
 def test_ragged_blank_and_empty_deliveries(spark):
     files = [
         ("in_box/a_b_app.csv", '\nprice,extra,title\r\n\r\n1\n2,x,5" screen,surplus\n\n""\n3,,last'),
