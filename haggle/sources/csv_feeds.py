@@ -76,8 +76,10 @@ def read_feed_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -
         return unsplit
     record = F.col("record")
     checked = F.when(record.rlike(_WELL_QUOTED_RECORD), record).otherwise(F.raise_error(f"Stray quote in {path}"))
-    fields = evaluated_once(F.from_csv(checked, unsplit.schema.toDDL(), {"escape": '"'}))
-    return _records_from_lines(spark, path).select(fields.alias("fields")).select("fields.*")
+    # An added first field keeps the parser from taking a record's first character for a byte order mark.
+    fields = F.from_csv(F.concat(F.lit(","), checked), f"_added STRING, {unsplit.schema.toDDL()}", {"escape": '"'})
+    parsed = _records_from_lines(spark, path).select(evaluated_once(fields).alias("fields"))
+    return parsed.select("fields.*").drop("_added")
 
 
 def read_product_feeds(

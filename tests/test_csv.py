@@ -5,7 +5,7 @@ import csv
 import io
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
@@ -62,6 +62,7 @@ def tiny_blocks(configured, monkeypatch):
 
 
 @given(st.lists(_RECORDS, min_size=1, max_size=2), _DIALECT)
+@example([[(BYTE_ORDER_MARK, *"abcdef")]], {})
 def test_large_files_are_read_in_blocks_that_cut_through_records(spark, tiny_blocks, tmp_path_factory, parts, dialect):
     folder = tmp_path_factory.mktemp("feed")
     for number, records in enumerate(parts):
