@@ -44,13 +44,19 @@ def _asserted(body: Column, words: tuple[str, ...], affirmation: str, denial: st
     return contains_any(body, words) & body.rlike(rf"(?dU)(?<![무노]){any_of(words)}{gap}(?:{verdict})")
 
 
+def _has_defect(body: Column, defect: str) -> Column:
+    """Whether a defect is asserted, or noted at a line's end without any predicate, as in "액정에 기스 약간"."""
+    noted = rf"(?U)(?<![무노]){defect}(?:\h?(?:약간|살짝|조금))?\h*+(?:\r?\n(?!(?:전혀 |하나도 )?(?:{DENIAL}))|\z)"
+    return _asserted(body, (defect,), _PRESENT, DENIAL) | (body.contains(defect) & body.rlike(noted))
+
+
 def _stated(body: Column, word: str) -> Column:
     return body.contains(word) & body.rlike(rf"(?U){word}(?<!{_ACCESSORY_SUBJECT}{word})(?!{_NOT_SO})")
 
 
 def meant_condition_tags(body: Column) -> Column:
     """The condition tags that a body asserts, in the same order as the plain rules give them."""
-    defects = [F.when(_asserted(body, (defect,), _PRESENT, DENIAL), defect) for defect in settings.DEFECTS]
+    defects = [F.when(_has_defect(body, defect), defect) for defect in settings.DEFECTS]
     wear = F.concat_ws(",", *defects, F.when(_stated(body, settings.FOR_PARTS), settings.FOR_PARTS))
     covered = _asserted(body, settings.CARE_WORDS, _COVERED, f"{DENIAL}|{LAPSED}")
     return tag_array(

@@ -34,15 +34,14 @@ class TokenClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
-        """Learn from rows with a non-null label."""
-        labels = sorted(row[0] for row in examples.select(label).distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"The column {label!r} has over {MAX_LABELS} values and so is no label")
+        """Learn from rows with a non-null label. Values beyond the ``MAX_LABELS`` most frequent are no classes."""
+        frequent = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
+        labels = sorted(value for value, _ in frequent)
         hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
         if len(labels) < 2:
             return cls(labels, hasher, None)
         indexed = examples.select("tokens", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"))
-        return cls(labels, hasher, NaiveBayes(smoothing=0.01).fit(hasher.transform(indexed)))
+        return cls(labels, hasher, NaiveBayes(smoothing=0.01).fit(hasher.transform(indexed.where("label >= 0"))))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the likeliest label, and ``evidence``, the log likelihood of each label in order."""

@@ -33,6 +33,11 @@ def years_since_origin(day: Column | str = "offer_date") -> Column:
     return F.datediff(day, F.lit(TIME_ORIGIN)) / 365
 
 
+def _whole_won(log_price: Column) -> Column:
+    """A log price in won, finite and positive however far it was extrapolated."""
+    return F.round(F.exp(F.least(F.greatest(log_price, F.lit(0.0)), F.lit(math.log(2**31)))))
+
+
 @reusable
 def _traits(catalog: Catalog) -> list[Column]:
     """An offer as numbers. Unknown and unseen values are all zeros, so every offer gets a price."""
@@ -76,9 +81,7 @@ class PriceModel:
         """Add ``predicted_price``, in whole won."""
         features = array_to_vector(F.array(*_traits(self.catalog)))
         scored = self.regression.transform(offers.withColumn("features", features))
-        # The bounds keep the price finite and positive however far a date lies from those seen in training.
-        log_price = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(2**31)))
-        return scored.select(*offers.columns, F.round(F.exp(log_price)).alias("predicted_price"))
+        return scored.select(*offers.columns, _whole_won(F.col("prediction")).alias("predicted_price"))
 
 
 def price_newest_offers(offers: DataFrame, cutoff: str, model_path: str, catalog: Catalog = CATALOG) -> Evaluated:
@@ -163,6 +166,6 @@ def price_forecast(offers: DataFrame, first_day: str, weeks: int = 8, half_life_
     return ahead.join(weekly, ["model", "week"], "left").select(
         "model",
         F.date_add(F.lit(first_day).cast("date"), F.col("week") * 7).alias("week_start"),
-        F.round(F.exp(F.col("level") + weekly_rate * elapsed)).alias("forecast_price"),
+        _whole_won(F.col("level") + weekly_rate * elapsed).alias("forecast_price"),
         "actual_price",
     )

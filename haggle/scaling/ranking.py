@@ -59,6 +59,8 @@ def with_new_ids(rows: DataFrame, after: int) -> DataFrame:
     )
     # One row per partition is collected, however many rows there are.
     partitions = placed.groupBy("partition").agg(F.min("position"), F.count("*")).orderBy("partition").collect()
+    if after + sum(size for _, _, size in partitions) >= 2**63:
+        raise OverflowError(f"Too few 64-bit ids are left after {after}")
     first_ids = accumulate((size for _, _, size in partitions), initial=after + 1)
     shifts = {partition: first_id - start for (partition, start, _), first_id in zip(partitions, first_ids)}
     by_partition = [shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)]

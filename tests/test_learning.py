@@ -125,6 +125,14 @@ def test_a_body_with_conflicting_conditions_has_no_label(spark):
     )
 
 
+def test_hundreds_of_stray_conditions_do_not_stop_the_learning(spark):
+    strays = [feed_row(context=f"기타 {number:03}", condition=f"typo {number}") for number in range(300)]
+    usual = [feed_row(context=f"깨끗 {number:03}", condition="새것") for number in range(20)]
+    graded = labels.condition_from_text(raw_feed(spark, strays + usual)).predictions
+    assert graded.where("predicted IS NOT NULL").count() == 320
+    assert graded.where("declared = '새것' AND predicted = declared").count() == 20
+
+
 def test_dealers_are_recognised_without_their_telltale_lines(spark, data_dir):
     twins = ["전국 당일 발송\n", "전국 당일 발송\n중고폰\r매입합니다", "전국 당일 발송\n정식 등록 업체"]
     raw = read_feeds(spark, data_dir).unionByName(raw_feed(spark, [feed_row(context=body) for body in [*twins, "업체"]]))

@@ -80,6 +80,8 @@ def test_new_ids_are_consecutive_up_to_the_greatest_possible(spark):
     numbered = with_new_ids(rows, after=2**63 - 201)
     assert sorted(row.id for row in numbered.collect()) == list(range(2**63 - 200, 2**63))
     assert_rows(numbered.drop("id"), rows)
+    with pytest.raises(OverflowError):
+        with_new_ids(rows, after=2**63 - 200)
 
 
 @pytest.mark.parametrize("edges_per_task", [300, 100_000])

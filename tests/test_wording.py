@@ -35,6 +35,9 @@ def test_tags_follow_what_a_sentence_means(spark):
         "흠집 있지만 쓰는 데 지장 없어요": ["흠집"],
         "잔상 아주 작게 두어개 있어요": ["잔상"],
         "깨짐\n있습니다": ["깨짐"],
+        "깨짐\n전혀 없습니다": [],
+        "액정에 기스 약간\n모서리에 찍힘": ["기스", "찍힘"],
+        "액정 무기스": [],
         "기스 보입니다": ["기스"],
         "기스 안 보여요": [],
         "기스는 보이지 않아요": [],
