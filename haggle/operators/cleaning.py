@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haggle.functions.casts import feed_date, lenient_int
@@ -105,6 +105,19 @@ def clean(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     return latest_postings(kept_rows(raw, rules).select(*FEED_COLUMNS, "source"))
 
 
+def clean_and_count(raw: DataFrame, counts: Observation, rules: CleaningRules = RULES) -> DataFrame:
+    """``clean``, with ``raw_rows`` and ``cleaned_rows`` observed while the result is written.
+
+    A count taken before the shuffle would double whatever is recomputed after a lost executor. So the dropped
+    rows are pooled under one listing without a body, which carries their number across the shuffle.
+    """
+    pooled = {name: F.when(F.col("verdict") == KEPT, F.col(name)) for name in LISTING}
+    postings = judge_rows(type_rows(raw), rules).withColumns(pooled).select(*FEED_COLUMNS, "source")
+    listings = first_per_key(postings, LISTING, posting_preference(), postings=F.count("*"))
+    totals = [F.zeroifnull(F.sum("postings")).alias("raw_rows"), F.count("context").alias("cleaned_rows")]
+    return listings.observe(counts, *totals).where(F.isnotnull("context")).drop("postings")
+
+
 def clean_posts(posts: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     """Clean extracted posts, which are typed already: dates are cut to the day and need no marker years."""
     usable = drop_unusable(posts.withColumn("upload_date", F.to_date("upload_date")), rules, body="content")

@@ -44,14 +44,12 @@ def clean_product_files(
     overwritten; name another ``output`` to clean the product again. ``missing_ok`` allows a marketplace's
     file to be absent, and ``by_position`` matches the files' columns by their order, not their names.
     """
-    before, after = Observation(), Observation()
-    rows = F.count("*").alias("rows")
+    counts = Observation()
     raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok), by_position)
-    cleaned = cleaning.clean(raw.observe(before, rows), rules).select(*FEED_COLUMNS)
+    cleaned = cleaning.clean_and_count(raw, counts, rules).select(*FEED_COLUMNS)
     path = output or f"{base.rstrip('/')}/{product}{number}_filtering.csv"
-    write_feed_csv(cleaning.with_iso_date(cleaned).observe(after, rows), path)
-    # When nothing is kept, adaptive execution drops the stage that holds the first count.
-    run = CleaningRun(path, before.get["rows"] if after.get["rows"] else raw.count(), after.get["rows"])
+    write_feed_csv(cleaning.with_iso_date(cleaned), path)
+    run = CleaningRun(path, **counts.get)
     log.info("Cleaned %d raw rows to %d listings in %s", run.raw_rows, run.cleaned_rows, path)
     return run
 

@@ -18,17 +18,21 @@ def ascending(*columns: Column | str) -> Column:
     return F.named_struct(*fields)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Column) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Column, **figures: Column) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
+    added = [figure.alias(name) for name, figure in figures.items()]
     # This aggregate sorts by its keys. Leading with their hash spares it the comparison of long texts.
     groups = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
-    chosen = groups.agg(choose(F.struct(*others), order).alias("chosen"))
-    return chosen.select(*[name if name in keys else f"chosen.{name}" for name in rows.columns])
+    chosen = groups.agg(choose(F.struct(*others), order).alias("chosen"), *added)
+    return chosen.select(*[name if name in keys else f"chosen.{name}" for name in rows.columns], *figures)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """Each key's row with the least ``order``, in batch or streaming. Null keys are equal."""
-    return _one_per_key(rows, keys, F.min_by, order)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column, **figures: Column) -> DataFrame:
+    """Each key's row with the least ``order``, in batch or streaming. Null keys are equal.
+
+    ``figures`` are aggregates over all of a key's rows, which become further columns.
+    """
+    return _one_per_key(rows, keys, F.min_by, order, **figures)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
