@@ -39,10 +39,14 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["feed_app"]).parquet(*paths).select(source.alias("source"), "*")
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a scan has fewer tasks than there are cores."""
+    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their scan would leave some idle; large inputs stay in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

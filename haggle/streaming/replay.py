@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haggle.session import scratch_folder, with_defaults
 from haggle.sources.deliveries import deliver_files, watch_deliveries
-from haggle.sources.tables import read_table, spread, table_path
+from haggle.sources.tables import leaves_cores_idle, read_table, spread, table_path
 from haggle.streaming.jobs import StreamJob
 
 BATCHES = 3
@@ -33,7 +33,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = B
     """Stream an input table's files in about so many batches. Too few files are first split in a copy."""
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
-    if files < batches:
+    if files < batches or leaves_cores_idle(table):
         files, path = batches * spark.sparkContext.defaultParallelism, f"{scratch_folder(spark, 'replay')}/{name}"
         table.repartition(files).write.parquet(path)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files // batches).parquet(path)

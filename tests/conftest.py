@@ -9,13 +9,13 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from haggle.session import start_session, with_defaults
+from tests.generated import edgy_data_folder
 
 # Each example is a whole Spark job over many generated rows, so a few examples go a long way.
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
-pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,17 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def edgy_tables(spark, tmp_path_factory) -> str:
+    return edgy_data_folder(tmp_path_factory.mktemp("edgy"))
+
+
+@pytest.fixture(params=["data_dir", "edgy_tables"])
+def any_tables(request) -> str:
+    """The sample data, and then the tables of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def start_ahead(request):
     """Run a function for all selected cases of a parametrised module, a few at a time, as futures by case.

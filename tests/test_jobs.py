@@ -60,9 +60,9 @@ def test_discovery_appends_under_new_ids_and_can_skip_what_is_queued(spark, term
     assert_rows(target.read().where("id = 50"), queue_of(spark, {50: 1}))
 
 
-def test_new_listings_of_the_sample_data(spark, data_dir):
-    added = queries.discover_new_listings(spark, data_dir)
-    assert_as_defined(added.drop("id"), "unqueued_listings", data_dir)
+def test_new_listings_are_as_defined_and_have_ids_of_their_own(spark, any_tables):
+    added = queries.discover_new_listings(spark, any_tables)
+    assert_as_defined(added.drop("id"), "unqueued_listings", any_tables)
     assert added.select("id").distinct().count() == added.count()
 
 

@@ -12,15 +12,19 @@ from haggle.learning import labels, limits, neighbours, pricing, queries, segmen
 from haggle.learning.queries import FORECAST_START, NEWEST_OFFERS_START
 from haggle.operators.enrichment import OFFER_COLUMNS
 from haggle.reports.inputs import stored_offers
+from haggle.session import checkpointed
 from haggle.settings import CONDITION_TAGS
 from haggle.sources.tables import read_feeds
+from tests.generated import planted_offers
 from tests.support import assert_rows, defined, feed_row, frame, offers_of, raw_feed
 
 HISTOGRAM = "model STRING, price INT, weight BIGINT"
 
 
-@pytest.fixture(scope="module")
-def offers(spark, data_dir):
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def offers(spark, data_dir, request):
+    if request.param == "planted":
+        return checkpointed(planted_offers(spark))
     return stored_offers(spark, data_dir, *OFFER_COLUMNS)
 
 
@@ -57,8 +61,8 @@ def test_unknown_and_unseen_traits_still_get_a_price(spark, offers):
     )
 
 
-def test_price_factors_solve_the_ridge_regression(spark, data_dir):
-    known = defined("described_offers", data_dir).to_pandas().dropna(subset=["month_start", "storage_gb"])
+def test_price_factors_solve_the_ridge_regression(spark, any_tables):
+    known = defined("described_offers", any_tables).to_pandas().dropna(subset=["month_start", "storage_gb"])
     expected = []
     for model, rows in known.groupby("model"):
         years = (pd.to_datetime(rows.offer_date) - pd.Timestamp("2023-01-01")).dt.days / 365
@@ -66,7 +70,7 @@ def test_price_factors_solve_the_ridge_regression(spark, data_dir):
         terms = pd.DataFrame({"base": 1.0, "storage": np.log2(rows.storage_gb / 128), "year": years, **tags})
         weights = np.linalg.lstsq(np.vstack([terms, np.eye(12)[1:]]), np.append(np.log(rows.price), np.zeros(11)))[0]
         expected += [(model, term, float(np.exp(weight)), len(rows)) for term, weight in zip(terms, weights)]
-    assert_rows(queries.price_factors(spark, data_dir), expected)
+    assert_rows(queries.price_factors(spark, any_tables), expected)
 
 
 def test_the_forecast_beats_the_median_without_seeing_the_future(offers):

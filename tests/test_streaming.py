@@ -135,11 +135,12 @@ def test_bad_and_unqueued_fetches_are_rejected_once(spark, tmp_path):
 
 
 def test_tables_of_many_files_are_replayed_in_place_in_several_batches(spark, tmp_path):
-    for part in range(6):
+    files = 3 * spark.sparkContext.defaultParallelism
+    for part in range(files):
         post = (part, "아이폰14", "", 1, NOON, None, 0, None)
         write_table(tmp_path / "posts.parquet" / f"{part}.parquet", "posts", [post])
     job = listings.enrich_posts(replay_table(spark, str(tmp_path), "posts"), str(tmp_path / "job"))
-    assert job.catch_up().count() == 6
+    assert job.catch_up().count() == files
     assert len(list(tmp_path.glob("job/iPhone14/commit=*"))) == 3
 
 
