@@ -1,8 +1,9 @@
 """Price limits found in the data, to replace the hand-set ones. Both work on one histogram per model."""
 
 from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haggle.functions.expressions import looked_up
@@ -15,6 +16,9 @@ from haggle.schemas import LISTING
 from haggle.session import checkpointed
 from haggle.settings import CATALOG, RULES, Catalog
 
+# The width of a band of prices. It is near the square root of the greatest price, so bands are few and narrow.
+_BAND = 2**15
+
 
 def asking_prices(raw: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     """Per model and positive price, how many distinct listings ask it (``weight``), before any cleaning."""
@@ -22,12 +26,34 @@ def asking_prices(raw: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     return price_histogram(priced.select("model", "price", fingerprint(*LISTING)).distinct(), "model")
 
 
-def _spread(prices: DataFrame, reach: float) -> DataFrame:
+def _with_median(prices: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the model's median of a value, for which one task reads the model's whole histogram."""
+    return prices.withColumn(name, median(value).over(Window.partitionBy("model")))
+
+
+def _with_median_by_bands(prices: DataFrame, name: str, value: Column) -> DataFrame:
+    """``_with_median`` for histograms of any size.
+
+    Counts per band of values show which bands hold the middle. Moving all other values to those bands' edges
+    changes no median, and leaves at most two bands of different values.
+    """
+    model = Window.partitionBy("model")
+    bands = prices.groupBy("model", F.floor(value / _BAND).alias("band")).agg(F.sum("weight").alias("weight"))
+    past_half = 2 * F.sum("weight").over(model.orderBy("band")) - F.sum("weight").over(model)
+    middle = bands.withColumn("past_half", past_half).where(F.col("past_half").between(0, 2 * F.col("weight")))
+    edges = middle.groupBy("model").agg(F.min("band").alias("first"), F.max("band").alias("last"))
+    clamped = F.least(F.greatest(value, F.col("first") * _BAND), (F.col("last") + 1) * _BAND)
+    # Edges and medians have one row per model of the catalog, which is always small enough to broadcast.
+    medians = prices.join(F.broadcast(edges), "model").groupBy("model").agg(median(clamped).alias(name))
+    return prices.join(F.broadcast(checkpointed(medians)), "model")
+
+
+def _spread(prices: DataFrame, reach: float, with_median: Callable) -> DataFrame:
     """Per model: its prices' count, ends and median, and the limits ``reach`` median deviations around that."""
-    centre = F.col("median_price")
-    centred = prices.withColumn("median_price", median().over(Window.partitionBy("model")))
-    margin = F.nullifzero(reach * median(F.abs(F.col("price") - centre)))
-    return centred.groupBy("model", "median_price").agg(
+    centre, margin = F.col("median_price"), F.nullifzero(reach * F.col("deviation"))
+    centred = with_median(prices, "median_price", F.col("price"))
+    measured = with_median(centred, "deviation", F.abs(F.col("price") - centre))
+    return measured.groupBy("model", "median_price", "deviation").agg(
         F.sum("weight").alias("remaining"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
@@ -36,14 +62,15 @@ def _spread(prices: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def clipped_price_ranges(prices: DataFrame, reach: float = 4) -> DataFrame:
+def clipped_price_ranges(prices: DataFrame, reach: float = 4, prices_per_task: int = 200_000) -> DataFrame:
     """Each model's plausible prices: what remains when far-off ones are removed again and again.
 
     Far off is more than ``reach`` median absolute deviations from the median, unless that deviation is 0.
     Between passes only each model's limits are collected; ``rounds`` counts the passes that removed something.
     """
     prices = checkpointed(prices)
-    ranges = _spread(prices, reach)
+    with_median = _with_median if prices.count() <= prices_per_task else _with_median_by_bands
+    ranges = _spread(prices, reach, with_median)
     found = ranges.collect()
     listings = {row.model: row.remaining for row in found}
     trimmings = Counter()
@@ -51,7 +78,7 @@ def clipped_price_ranges(prices: DataFrame, reach: float = 4) -> DataFrame:
         trimmings.update(too_wide)
         lowest = looked_up("model", {row.model: row.low_limit for row in found}, "double")
         highest = looked_up("model", {row.model: row.high_limit for row in found}, "double")
-        ranges = _spread(prices.where(F.col("price").between(lowest, highest)), reach)
+        ranges = _spread(prices.where(F.col("price").between(lowest, highest)), reach, with_median)
         found = ranges.collect()
     return ranges.select(
         "model",

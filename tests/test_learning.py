@@ -157,6 +157,7 @@ def asking_prices():
         "flat": [5_000] * 9 + [900_000],
         "single": [700_000],
         "pair": [2_000, 3_000],
+        "far apart": [1_000, 2**15, 2**30 + 1, 2**31 - 1],
     }
     return {model: pd.Series(prices) for model, prices in samples.items()}
 
@@ -169,7 +170,8 @@ def histogram(spark, samples):
     )
 
 
-def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices):
+@pytest.mark.parametrize("prices_per_task", [10_000, 10])
+def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices, prices_per_task):
     expected = []
     for model, prices in asking_prices.items():
         left, trimmings = prices, 0
@@ -177,7 +179,7 @@ def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices):
             left, trimmings = left[distance <= 4 * distance.median()], trimmings + 1
         expected.append((model, len(prices), len(left), int(left.min()), left.median(), int(left.max()), trimmings))
     assert max(row[-1] for row in expected) > 1
-    assert_rows(limits.clipped_price_ranges(histogram(spark, asking_prices)), expected)
+    assert_rows(limits.clipped_price_ranges(histogram(spark, asking_prices), 4, prices_per_task), expected)
 
 
 def test_the_price_floor_is_the_best_of_all_cuts(spark, asking_prices):
