@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 EDGES_PER_TASK = 100_000
 
 
-def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node connected to each."""
     least = np.arange(size)
     while (left != right).any():
@@ -45,7 +45,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranks[codes] = np.concatenate([edges["a_rank"], edges["b_rank"]])
     by_rank = ranks.argsort()
     nodes = ends.dictionary.take(by_rank)
-    least = _least_reachable(len(nodes), *np.split(by_rank.argsort()[codes], 2))
+    least = least_reachable(len(nodes), *np.split(by_rank.argsort()[codes], 2))
     yield pa.record_batch({"node": nodes, "survivor": nodes.take(least)})
 
 
@@ -53,14 +53,15 @@ def _contraction_pass(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Per node and task that saw it: the task's ``survivor`` for it, and the least of these as ``component``."""
     both_ways = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
     ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    merged = ranked.mapInArrow(_contract, "node STRING, survivor STRING")
+    node_type = edges.dtypes[0][1]
+    merged = ranked.mapInArrow(_contract, f"node {node_type}, survivor {node_type}")
     # A node has at most one row per task, so this window is small even for a hub.
     lowest = F.min_by("survivor", F.struct(F.xxhash64("survivor", F.lit(seed)), "survivor"))
     return checkpointed(merged.withColumn("component", lowest.over(Window.partitionBy("node"))).distinct())
 
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two non-null text columns.
+    """Label the nodes of an undirected graph, given as two non-null columns of texts or of integers.
 
     Returns ``node`` and ``component``, which is one of the component's nodes, for every node that is
     linked to another.

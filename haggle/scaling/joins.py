@@ -3,9 +3,10 @@
 In all of them null keys are equal, and the key columns appear once in the result.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haggle.functions.expressions import constant_array
@@ -16,11 +17,13 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_BYTES, _FIELD_BYTES = 48, 8
 # A key with this share of the rows is salted. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
+_SKETCH_KEYS = 3000
 
 
 def _fits(rows: DataFrame, limit: int) -> bool:
-    """Whether rows of plain columns take at most so many bytes. They are computed to find out."""
+    """Whether rows take at most so many bytes, with nested values counted as JSON. They are computed to find out."""
     texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    texts += [F.to_json(name) for name, data_type in rows.dtypes if data_type.endswith(">")]
     fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
     size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
@@ -38,19 +41,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _hot_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
+    """The share of the rows that each hot key holds, from one pass with a counting sketch of fixed size."""
+    leaders = F.call_function("approx_top_k", key_hash, F.lit(round(1 / HOT_SHARE)), F.lit(_SKETCH_KEYS))
+    candidates, total = rows.agg(leaders, F.count("*")).first()
+    return {key: count / total for key, count in candidates or [] if count >= HOT_SHARE * total}
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows that may crowd on a few keys to a table with few rows per key.
 
-    One pass with a fixed-size sketch finds the hot keys, at most ``1 / HOT_SHARE`` of them. Their rows are
-    dealt over all tasks by a hash of ``identity``, the columns that tell them apart, and only their table
-    rows are replicated. ``rows`` is read twice and should be stored or checkpointed.
+    The rows of each hot key are dealt over its share of the tasks by a hash of ``identity``, the columns that
+    tell them apart. Only the table rows of hot keys are replicated, about four times per task in all.
+    ``rows`` is read twice and should be stored or checkpointed.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    tasks = shuffle_tasks(rows.sparkSession)
-    ways = F.when(F.array_contains(constant_array(hot_hashes, "bigint"), key_hash), 4 * tasks).otherwise(1)
+    shares, tasks = _hot_shares(rows, key_hash), shuffle_tasks(rows.sparkSession)
+    salts = constant_array([1, *(math.ceil(4 * tasks * share) for share in shares.values())], "int")
+    ways = salts[F.array_position(constant_array(shares, "bigint"), key_hash)]
     salted = rows.withColumn("salt", F.pmod(F.hash(*identity), ways))
     replicated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_on(salted, replicated, [*keys, "salt"], how).drop("salt")

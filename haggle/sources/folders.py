@@ -14,6 +14,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, which means the same to every executor."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._at(name))
