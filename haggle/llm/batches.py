@@ -36,8 +36,9 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts or binary values end to end, and the offsets of each value."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    _, offsets, data = values.buffers()
+    width = 8 if values.type in (pa.large_string(), pa.large_binary()) else 4
+    offsets = np.frombuffer(offsets, f"i{width}", len(values) + 1, width * values.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
