@@ -13,6 +13,8 @@ from haggle.functions.expressions import ship_with_tasks
 ship_with_tasks(__name__)
 
 Weights = dict[str, np.ndarray]
+# Gradients below this size are not scaled up to a full step, which keeps rarely seen inputs from being memorised.
+_SMALL_GRADIENT = 1e-3
 
 
 class Trace(NamedTuple):
@@ -111,7 +113,4 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             self._weights[name] *= 1 - rate * self._decay.get(name, 0)
-            self._weights[name] -= corrected_rate * mean / (np.sqrt(square) + EPS)
-
-
-EPS = 1e-5
+            self._weights[name] -= corrected_rate * mean / (np.sqrt(square) + _SMALL_GRADIENT)

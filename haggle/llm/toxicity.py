@@ -7,7 +7,9 @@ belong to documents, so training lifts the worst window of a toxic one and lower
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,6 +34,8 @@ GRAM_LENGTHS = (3, 4, 5)
 _GRAM_BITS, _GRAM_MIXER = 17, np.uint32(0x9E3779B1)
 _CHARACTER_FEATURES, _WORD_FEATURES, _HIDDEN = 8, 4, 12
 _VOCABULARY_WORDS, _LEAST_DOCUMENTS = 20_000, 5
+# How many words of one text can speak for an n-gram, how strictly it must keep to toxic texts, and its first value.
+_WORDS_PER_TEXT, _PURITY_POWER, _TELLING_SIZE = 6, 6, 3
 _WINDOWS_AT_ONCE = 384
 _WORD = re.compile(r"\w+")
 
@@ -42,10 +46,11 @@ class Training:
 
     documents_per_label: int = 4000
     bytes_per_label: int = 24 * 2**20
-    steps: int = 300
-    batch_per_label: int = 12
+    steps: int = 200
+    clean_per_batch: int = 24
+    toxic_per_batch: int = 8
     rate: float = 0.02
-    embedding_decay: float = 0.5
+    embedding_decay: float = 0.1
     seed: int = 0
 
 
@@ -107,6 +112,30 @@ def _summed_rows(places: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.n
     return totals
 
 
+def _without_near_copies(texts: Sequence[str]) -> list[str]:
+    """One text per least hash of its word triples, since the rare words of a much copied example would look telling."""
+
+    def least_hash(text: str) -> int:
+        words = text.encode().split()
+        return min(map(zlib.crc32, map(b" ".join, zip(words, words[1:], words[2:]))), default=zlib.crc32(text.encode()))
+
+    return list({least_hash(text): text for text in texts}.values())
+
+
+def _telling_grams(clean: Sequence[str], toxic: Sequence[str]) -> np.ndarray:
+    """From 0 to 1 for each n-gram hash: how much it belongs to the toxic texts, and how surely not by chance."""
+    counts, no_vocabulary = np.zeros((2, 2**_GRAM_BITS)), pa.array([], pa.string())
+    for label, texts in enumerate([clean, toxic]):
+        for text in texts:
+            grams, words = np.unique(np.concatenate(_Reading([text], no_vocabulary).grams), return_counts=True)
+            counts[label, grams] += np.minimum(words, _WORDS_PER_TEXT)
+    both = counts.sum(axis=0)
+    expected = np.outer(counts.sum(axis=1) + 1, both) / (both.sum() + 2)
+    evidence = (counts * np.log(np.divide(counts, expected, np.ones_like(counts), where=counts > 0))).sum(axis=0)
+    excess = np.maximum(counts[1] - expected[1], 0) / (expected[0] + 1)
+    return excess**_PURITY_POWER * sigmoid(evidence - math.log(len(both)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The words that have a vector of their own, and the weights of the embeddings and the network."""
@@ -128,11 +157,15 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, clean: Sequence[str], toxic: Sequence[str], training: Training = Training()) -> ToxicityModel:
-        """Train on batches with equally many texts of each label that has any."""
+        """Train from embeddings in which one feature already marks the telling n-grams.
+
+        Without that start, a few dozen toxic examples are learned by heart before their insults are found.
+        """
         chance = np.random.default_rng(training.seed)
-        model = cls.untrained([*clean, *toxic], chance)
-        classes = {label: texts for label, texts in enumerate([clean or [""], toxic]) if texts}
-        labels = np.repeat(list(classes), training.batch_per_label)
+        classes = _without_near_copies(clean or [""]), _without_near_copies(toxic)
+        model = cls.untrained(list(chain(*classes)), chance)
+        model.weights["grams"][:, 0] = _TELLING_SIZE * _telling_grams(*classes)
+        labels = np.repeat([0, 1], [training.clean_per_batch, training.toxic_per_batch if toxic else 0])
         optimiser = Adam(model.weights, dict.fromkeys(["grams", "words"], training.embedding_decay))
         for step in range(training.steps):
             batch = [classes[label][chance.integers(len(classes[label]))] for label in labels]
