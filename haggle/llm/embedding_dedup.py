@@ -96,9 +96,12 @@ def _tiles(points: DataFrame, block_vectors: int) -> DataFrame:
     entries = points.select("*", F.posexplode("signatures").alias("table", "signature"))
     entries = entries.withColumn("bucket", F.xxhash64("space", "table", "signature"))
     part = F.struct("clique", F.ceil(F.col("count") / block_vectors))
-    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
-    crowded = sizes.agg(F.sum("count").alias("size"), F.map_from_entries(F.collect_list(part)).alias("blocks"))
-    layout = Summary(crowded.where(F.col("size") > block_vectors).drop("size"), ["bucket"])
+    buckets = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(
+        F.map_from_entries(F.collect_list(part)).alias("blocks"),
+        ((F.sum("count") > block_vectors) | F.bool_and(F.col("clique") != _NO_CLIQUE)).alias("is_cut"),
+    )
+    # Any other bucket is a single block.
+    layout = Summary(buckets.where("is_cut").drop("is_cut"), ["bucket"])
 
     def numbered(entry: Column) -> Column:
         return F.sequence(F.shiftleft(entry["key"], 32), F.shiftleft(entry["key"], 32) + entry["value"] - 1)
