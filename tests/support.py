@@ -112,10 +112,10 @@ def search_fetch(nums: Iterable[int], fetched_at: datetime = NOON, page: int = 1
     return url, f'<main><div class="w-full text"><ul class="grid">{items}</ul></div></main>', fetched_at
 
 
-def defined(name: str, data_dir: str) -> pa.Table:
+def defined(name: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """The result of a SQL definition over a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(definition(name)))
 
