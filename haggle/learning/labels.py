@@ -20,8 +20,9 @@ from haggle.session import checkpointed
 from haggle.settings import CATALOG, RULES, Catalog, CleaningRules
 from haggle.sources.tables import listed
 
-MAX_LABELS = 100
 TOKEN_BUCKETS = 2**15
+# A model has a weight per label and bucket and goes to every task, which so many labels bring to 256 MB.
+MAX_LABELS = 1024
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,15 @@ class TokenClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
-        """Learn from rows with a non-null label. Values beyond the ``MAX_LABELS`` most frequent are no classes."""
-        frequent = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
-        labels = sorted(value for value, _ in frequent)
+        """Learn from all rows, whose label must not be null. Too many different labels are an error."""
+        labels = sorted(value for (value,) in examples.select(label).distinct().take(MAX_LABELS + 1))
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"{label} has over {MAX_LABELS} different values, and so is free text and not a class")
         hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
         if len(labels) < 2:
             return cls(labels, hasher, None)
         indexed = examples.select("tokens", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"))
-        return cls(labels, hasher, NaiveBayes(smoothing=0.01).fit(hasher.transform(indexed.where("label >= 0"))))
+        return cls(labels, hasher, NaiveBayes(smoothing=0.01).fit(hasher.transform(indexed)))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the likeliest label, and ``evidence``, the log likelihood of each label in order."""

@@ -1,7 +1,6 @@
 """Price limits found in the data, to replace the hand-set ones. Both work on one histogram per model."""
 
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +26,7 @@ def asking_prices(raw: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
 
 
 def _with_median(prices: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add the model's median of a value, for which one task reads the model's whole histogram."""
-    return prices.withColumn(name, median(value).over(Window.partitionBy("model")))
-
-
-def _with_median_by_bands(prices: DataFrame, name: str, value: Column) -> DataFrame:
-    """``_with_median`` for histograms of any size.
+    """Add the model's median of a value, without giving one task the model's whole histogram.
 
     Counts per band of values show which bands hold the middle. Moving all other values to those bands' edges
     changes no median, and leaves at most two bands of different values.
@@ -48,11 +42,11 @@ def _with_median_by_bands(prices: DataFrame, name: str, value: Column) -> DataFr
     return prices.join(F.broadcast(checkpointed(medians)), "model")
 
 
-def _spread(prices: DataFrame, reach: float, with_median: Callable) -> DataFrame:
+def _spread(prices: DataFrame, reach: float) -> DataFrame:
     """Per model: its prices' count, ends and median, and the limits ``reach`` median deviations around that."""
     centre, margin = F.col("median_price"), F.nullifzero(reach * F.col("deviation"))
-    centred = with_median(prices, "median_price", F.col("price"))
-    measured = with_median(centred, "deviation", F.abs(F.col("price") - centre))
+    centred = _with_median(prices, "median_price", F.col("price"))
+    measured = _with_median(centred, "deviation", F.abs(F.col("price") - centre))
     return measured.groupBy("model", "median_price", "deviation").agg(
         F.sum("weight").alias("remaining"),
         F.min("price").alias("low_price"),
@@ -62,15 +56,14 @@ def _spread(prices: DataFrame, reach: float, with_median: Callable) -> DataFrame
     )
 
 
-def clipped_price_ranges(prices: DataFrame, reach: float = 4, prices_per_task: int = 200_000) -> DataFrame:
+def clipped_price_ranges(prices: DataFrame, reach: float = 4) -> DataFrame:
     """Each model's plausible prices: what remains when far-off ones are removed again and again.
 
     Far off is more than ``reach`` median absolute deviations from the median, unless that deviation is 0.
     Between passes only each model's limits are collected; ``rounds`` counts the passes that removed something.
     """
     prices = checkpointed(prices)
-    with_median = _with_median if prices.count() <= prices_per_task else _with_median_by_bands
-    ranges = _spread(prices, reach, with_median)
+    ranges = _spread(prices, reach)
     found = ranges.collect()
     listings = {row.model: row.remaining for row in found}
     trimmings = Counter()
@@ -78,7 +71,7 @@ def clipped_price_ranges(prices: DataFrame, reach: float = 4, prices_per_task: i
         trimmings.update(too_wide)
         lowest = looked_up("model", {row.model: row.low_limit for row in found}, "double")
         highest = looked_up("model", {row.model: row.high_limit for row in found}, "double")
-        ranges = _spread(prices.where(F.col("price").between(lowest, highest)), reach, with_median)
+        ranges = _spread(prices.where(F.col("price").between(lowest, highest)), reach)
         found = ranges.collect()
     return ranges.select(
         "model",

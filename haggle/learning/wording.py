@@ -10,7 +10,6 @@ from haggle.functions.hangul import composed
 from haggle.functions.text import all_matches, any_of, ascii_trim, contains_any
 from haggle.operators.cleaning import is_dealer_post
 from haggle.scaling.joins import Summary
-from haggle.scaling.ranking import top_per_key
 from haggle.session import checkpointed
 from haggle.settings import RULES, CleaningRules
 
@@ -95,7 +94,7 @@ def _new_words(lines: DataFrame) -> DataFrame:
 def _missed_wordings(lines: DataFrame) -> DataFrame:
     """Clauses from a known word on that deny nothing. ``score`` is the share that the plain rules cannot read."""
     known = any_of(word for words in KNOWN_WORDS.values() for word in words)
-    clauses = F.explode(all_matches("line", f"{known}.{{1,25}}?(?:{meaning.CLAUSE_END}|$)"))
+    clauses = F.explode(all_matches("line", f"(?s){known}.+?(?:{meaning.CLAUSE_END}|$)"))
     counted = lines.withColumn("clause", clauses).groupBy("clause").agg(F.sum("mentions").alias("mentions"))
     undenied = counted.where(~F.col("clause").rlike(f"{meaning.DENIAL}|{meaning.LAPSED}"))
 
@@ -108,8 +107,8 @@ def _missed_wordings(lines: DataFrame) -> DataFrame:
     return wordings.withColumn("kind", F.lit("wording"))
 
 
-def discover_phrases(bodies: DataFrame, size: int = 20, min_mentions: int = 3, min_score: float = 0.5) -> DataFrame:
-    """The most frequent candidates for the word lists on defects, battery health and care plans, for review.
+def discover_phrases(bodies: DataFrame, min_mentions: int = 3, min_score: float = 0.5) -> DataFrame:
+    """All candidates for the word lists on defects, battery health and care plans, for review.
 
     Per ``topic`` there are four kinds: a ``spelling`` one syllable off a known word, a ``synonym`` used like
     one, a ``compound`` that contains one and so already triggers the rules, rightly or not, and a ``wording``
@@ -118,5 +117,4 @@ def discover_phrases(bodies: DataFrame, size: int = 20, min_mentions: int = 3, m
     lines = checkpointed(_counted_lines(bodies))
     candidates = _new_words(lines).unionByName(_missed_wordings(lines))
     frequent = candidates.where((F.col("mentions") >= min_mentions) & (F.col("score") >= min_score))
-    best = top_per_key(frequent, ["topic", "kind"], [F.desc("mentions"), "phrase"], size)
-    return best.select("topic", "kind", "place", "phrase", "mentions", F.round("score", 4).alias("score"))
+    return frequent.select("topic", "kind", "phrase", "mentions", F.round("score", 4).alias("score"))

@@ -170,8 +170,13 @@ def histogram(spark, samples):
     )
 
 
-@pytest.mark.parametrize("prices_per_task", [10_000, 10])
-def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices, prices_per_task):
+def test_a_classifier_learns_even_the_rarest_of_many_labels(spark):
+    examples = frame(spark, [([f"word{n}"], n) for n in (*range(150), *range(100))], "tokens ARRAY<STRING>, kind INT")
+    predictions = labels.TokenClassifier.fit(examples, "kind").classify(examples)
+    assert predictions.where("kind >= 100 AND predicted = kind").count() == 50
+
+
+def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices):
     expected = []
     for model, prices in asking_prices.items():
         left, trimmings = prices, 0
@@ -179,7 +184,7 @@ def test_clipping_equals_trimming_the_plain_prices(spark, asking_prices, prices_
             left, trimmings = left[distance <= 4 * distance.median()], trimmings + 1
         expected.append((model, len(prices), len(left), int(left.min()), left.median(), int(left.max()), trimmings))
     assert max(row[-1] for row in expected) > 1
-    assert_rows(limits.clipped_price_ranges(histogram(spark, asking_prices), 4, prices_per_task), expected)
+    assert_rows(limits.clipped_price_ranges(histogram(spark, asking_prices), 4), expected)
 
 
 def test_the_price_floor_is_the_best_of_all_cuts(spark, asking_prices):
