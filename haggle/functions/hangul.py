@@ -8,18 +8,21 @@ from haggle.functions.text import all_matches
 # The constants of Hangul composition in the Unicode standard, section 3.12.
 _FIRST_SYLLABLE, _FIRST_LEAD, _FIRST_VOWEL, _BEFORE_FIRST_TAIL = 0xAC00, 0x1100, 0x1161, 0x11A7
 _VOWELS, _TAILS = 21, 28
-_LOOSE_SYLLABLE = r"[\x{1100}-\x{1112}][\x{1161}-\x{1175}][\x{11A8}-\x{11C2}]?"
+_LEAD, _VOWEL, _TAIL = r"[\x{1100}-\x{1112}]", r"[\x{1161}-\x{1175}]", r"[\x{11A8}-\x{11C2}]"
+_LOOSE_SYLLABLE = f"{_LEAD}{_VOWEL}{_TAIL}?|[가-힣]{_TAIL}"
 
 
 def _syllable(letters: Column) -> Column:
-    lead, vowel, tail = (F.ascii(F.substring(letters, position, 1)) for position in (1, 2, 3))
-    open_syllable = ((lead - _FIRST_LEAD) * _VOWELS + vowel - _FIRST_VOWEL) * _TAILS
-    code_point = _FIRST_SYLLABLE + open_syllable + F.greatest(tail - _BEFORE_FIRST_TAIL, F.lit(0))
-    return F.decode(F.unhex(F.hex(code_point)), "UTF-16BE")
+    """The syllable of two or three letters, or of an open syllable and its final consonant."""
+    first, vowel, last = (F.ascii(F.substring(letters, position, 1)) for position in (1, 2, -1))
+    spelled = ((first - _FIRST_LEAD) * _VOWELS + vowel - _FIRST_VOWEL) * _TAILS
+    start = F.when(first >= _FIRST_SYLLABLE, first - _FIRST_SYLLABLE).otherwise(spelled)
+    code_point = _FIRST_SYLLABLE + start + F.greatest(last - _BEFORE_FIRST_TAIL, F.lit(0))
+    return F.when(start % _TAILS == 0, F.decode(F.unhex(F.hex(code_point)), "UTF-16BE")).otherwise(letters)
 
 
 def composed(text: Column) -> Column:
     """The text with loose Hangul letters joined into syllables."""
-    pieces = all_matches(text, rf"(?s){_LOOSE_SYLLABLE}|.[^\x{{1100}}-\x{{1112}}]*")
+    pieces = all_matches(text, f"(?s){_LOOSE_SYLLABLE}|(?:(?!{_LOOSE_SYLLABLE}).)++")
     joined = F.transform(pieces, lambda piece: F.when(piece.rlike(_LOOSE_SYLLABLE), _syllable(piece)).otherwise(piece))
-    return F.when(text.rlike(_LOOSE_SYLLABLE), F.array_join(joined, "")).otherwise(text)
+    return F.when(text.rlike(f"[{_VOWEL}{_TAIL}]"), F.array_join(joined, "")).otherwise(text)

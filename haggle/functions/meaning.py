@@ -1,8 +1,9 @@
 """Condition tags by what a Korean sentence says, so that denials stop counting.
 
 Korean puts the predicate last. A thing that can be present or absent (a defect, a care plan) is therefore
-decided by the first predicate after it in its clause. A state (unopened, for parts, dealer) holds as soon as it
-is named, unless the clause denies it or says it of something else. Pass text with composed Hangul.
+decided by the first predicate after it in its clause, unless another noun comes between and takes that predicate
+for itself. A state (unopened, for parts, dealer) holds as soon as it is named, unless the words that belong to it
+deny it, end it or say it of something else. Pass text with composed Hangul.
 """
 
 from pyspark.sql import Column
@@ -19,53 +20,81 @@ CLAUSE_END = r"니다|[어아에예해네세려]요|[!?\n]|\.(?![0-9])"
 DENIAL = r"없|않|(?<![가-힣])안(?:\s|보|되|들)|아[니닙님닌]|(?<![A-Za-z])[Xx](?![A-Za-z])"
 # What turns the predicate before it around, as in "보이지 않아요" (cannot be seen).
 _REVERSAL = r"[가-힣]{0,2}\s?(?:있\s?)?[지진](?:는|도)?\s?않|\s?안\s?[했됐되돼함됨]|[은는]?\s?아[니닙님닌]"
-
-# There is, exists, about so many, can be seen, came about, happened.
-_PRESENT = r"있|존재|정도|보[입이여임]|생겼|났"
+# What makes the predicate before it a mere case or chance: if, can, lest, planned, recommended, please do.
+_UNREAL = r"[가-힣]{0,3}?(?:면(?![가-힣])|\s?수\s?[도는]?\s?있|[을일길]?까\s?봐)|[이도은]?\s?(?:가능|예정|추천|하세요)"
+# "No place that is ...", "never was ...".
+_NEVER = r"[가-힣]{0,2}\s?(?:곳|적|부분|데|거|건|것)[은는이도가]?\s?(?:전혀\s?|하나도\s?)?없"
+
+# There is, exists, about so many, can be seen, came about, happened, occurred, remains, got.
+_PRESENT = r"있|존재|정도|보[입이여임]|생[겼긴김]|났|발생|남[아았음습]|되[었어]|[됐됨된]"
+# Many, severe, slight. Denying the degree leaves the defect.
+_DEGREE = r"많|심[하해합함한]|약[해합함]"
 # Included, until, there is, applies, signed up, is left; against ended, expired, cancelled, not signed up.
 _COVERED = r"포함|까지|있|적용|가입|남[아았음]"
 LAPSED = r"끝[났나남]|만료|해지|미(?:가입|포함|적용)"
 
-# Cable, charger, earphones, case, film and accessories: sealed more often than the phone is.
-_ACCESSORY_SUBJECT = r"(?:케이블|충전기|이어폰|케이스|필름|구성품)[은는이가도만]?\s?"
+# Cable, charger, earphones, case, film and accessories: sealed or worn apart from the phone.
+_ACCESSORY = r"케이블|충전기|이어폰|케이스|필름|구성품"
+# Prevention, protection, insurance, compensation, worry, risk, caution, whether, liability, video, receipt, box.
+# One of these takes the next predicate, unless it only says where: at, under, on or inside it.
+_OTHER_NOUN = (
+    rf"(?:방지|보호|보험|보상|걱정|우려|위험|주의|여부|책임|영상|영수증|박스|{_ACCESSORY})(?!\s?(?:에|아래|밑|위|안쪽))"
+)
 # "Is not", or merely "as good as".
 _NOT_SO = r"(?:\s?(?:제품|상품))?[은는이가]?\s?(?:아[니닙님닌]|[Xx](?![A-Za-z]))|급|\s?수준"
-# Declined, forbidden, refused.
-_REFUSAL = r"사절|사양|금지|거절"
+_REST_OF_CLAUSE = rf"(?:(?!{CLAUSE_END}).){{0,40}}?"
+# Bought, received or formerly so, and then used or opened.
+_NO_LONGER = (
+    r"(?:\s?(?:제품|상품|폰))?(?:으?로|[을를])?\s?(?:사서|샀|구[매입]|받[아았]|이었|였)"
+    rf"{_REST_OF_CLAUSE}(?<!안\s?|미)(?:썼|쓰[던다]|사용|뜯었|개봉)(?!{_REVERSAL}|{_NEVER})"
+)
+# Who or what a private seller turns away: traders, people, enquiries, contact, calls, messages, offers.
+_APPROACH = r"업체|업자|분들?|문의|연락|전화|문자|쪽지|제안"
+# Declined, forbidden, refused, am not, do not take or do, please do not, and the shorthand X.
+_REFUSAL = r"사절|사양|금지|거절|아[니닙님닌]|안\s?[받하합해함]|[받하주]지\s?[않마말]|[Xx](?![A-Za-z])"
 
 
-def _asserted(body: Column, words: tuple[str, ...], affirmation: str, denial: str) -> Column:
-    """Whether the first predicate after one of the words affirms it, or denies a denial.
+def _first_predicate(subject: str, predicates: str, verdict: str) -> str:
+    """A pattern for a subject whose own first predicate matches ``verdict``, or denies a denial.
 
     The predicate may open the next line. The prefixes 무 and 노 ("no") deny by themselves.
     """
-    gap = rf"(?:(?!{affirmation}|{denial}|{CLAUSE_END}).){{0,20}}+\n?"
-    verdict = rf"(?:{affirmation})(?!{_REVERSAL})|없(?:{_REVERSAL})"
-    return contains_any(body, words) & body.rlike(rf"(?dU)(?<![무노]){any_of(words)}{gap}(?:{verdict})")
+    gap = rf"(?:(?!{predicates}|{DENIAL}|{_OTHER_NOUN}|{CLAUSE_END}).)*+\n?"
+    return rf"(?dU)(?<![무노]){subject}{gap}(?:{verdict}|없(?:{_REVERSAL}))"
 
 
 def _has_defect(body: Column, defect: str) -> Column:
     """Whether a defect is asserted, or noted at a line's end without any predicate, as in "액정에 기스 약간"."""
-    noted = rf"(?U)(?<![무노]){defect}(?:\h?(?:약간|살짝|조금))?\h*+(?:\r?\n(?!(?:전혀 |하나도 )?(?:{DENIAL}))|\z)"
-    return _asserted(body, (defect,), _PRESENT, DENIAL) | (body.contains(defect) & body.rlike(noted))
+    subject = rf"{defect}(?<!(?:{_ACCESSORY})에만?\s?{defect})"
+    verdict = rf"(?:(?:{_PRESENT})(?!{_REVERSAL}|{_NEVER})|{_DEGREE})(?!{_UNREAL})"
+    asserted = _first_predicate(subject, f"{_PRESENT}|{_DEGREE}|{defect}", verdict)
+    noted = rf"(?U)(?<![무노]){subject}(?:\h?(?:약간|살짝|조금))?\h*+(?:\r?\n(?!(?:전혀 |하나도 )?(?:{DENIAL}))|\z)"
+    return body.contains(defect) & (body.rlike(asserted) | body.rlike(noted))
+
+
+def _is_covered(body: Column) -> Column:
+    """Whether a care plan is asserted, and not said later in its clause to have lapsed or to be still on offer."""
+    plan = any_of(settings.CARE_WORDS)
+    verdict = rf"(?:{_COVERED})(?!{_REVERSAL}|{_UNREAL}|{_REST_OF_CLAUSE}(?:끝났|만료[됐되]|해지[했됐]|가입(?:{_UNREAL})))"
+    asserted = _first_predicate(plan, f"{_COVERED}|{LAPSED}|{plan}", verdict)
+    return contains_any(body, settings.CARE_WORDS) & body.rlike(asserted)
 
 
 def _stated(body: Column, word: str) -> Column:
-    return body.contains(word) & body.rlike(rf"(?U){word}(?<!{_ACCESSORY_SUBJECT}{word})(?!{_NOT_SO})")
+    of_accessory = rf"(?:{_ACCESSORY})[은는이가도만]?\s?{word}"
+    return body.contains(word) & body.rlike(rf"(?U){word}(?<!{of_accessory})(?!{_NOT_SO}|{_NO_LONGER})")
 
 
 def meant_condition_tags(body: Column) -> Column:
     """The condition tags that a body asserts, in the same order as the plain rules give them."""
     defects = [F.when(_has_defect(body, defect), defect) for defect in settings.DEFECTS]
     wear = F.concat_ws(",", *defects, F.when(_stated(body, settings.FOR_PARTS), settings.FOR_PARTS))
-    covered = _asserted(body, settings.CARE_WORDS, _COVERED, f"{DENIAL}|{LAPSED}")
-    return tag_array(
-        F.when(_stated(body, settings.SEALED), settings.SEALED).otherwise(wear), F.when(covered, settings.CARE_PLAN)
-    )
+    state = F.when(_stated(body, settings.SEALED), settings.SEALED).otherwise(wear)
+    return tag_array(state, F.when(_is_covered(body), settings.CARE_PLAN))
 
 
 def means_dealer(body: Column, rules: CleaningRules = RULES) -> Column:
-    """Whether a dealer's word is used in earnest: not denied, refused, or said of a private "I"."""
+    """Whether a dealer's word is used in earnest: not itself denied or refused, nor said of a private "I"."""
     words = any_of(rules.dealer_words)
-    turned_down = rf"(?:(?!{CLAUSE_END}).){{0,12}}?(?:{DENIAL}|{_REFUSAL})"
+    turned_down = rf"(?:[은는이가도나의,/\h]|{_APPROACH}|절대|정중히){{0,12}}(?:{_REFUSAL})"
     return contains_any(body, rules.dealer_words) & body.rlike(rf"(?dU)(?<!제가\s?){words}(?!{turned_down})")

@@ -26,6 +26,11 @@ def test_loose_hangul_letters_are_composed(spark, texts):
     assert evaluate(spark, composed(F.col("text")), [*map(decomposed, texts), None]) == [*texts, None]
 
 
+def test_half_composed_and_stray_letters_are_treated_as_unicode_does(spark):
+    texts = ["사\u11b8니다", "삽\u11b8", "\u1109\u1109\u1161\u11b8\u11b8", "a\u1161"]
+    assert evaluate(spark, composed(F.col("text")), texts) == [unicodedata.normalize("NFC", text) for text in texts]
+
+
 def test_tags_follow_what_a_sentence_means(spark):
     cases = {
         "기스 없고 찍힘 있음": ["찍힘"],
@@ -62,9 +67,50 @@ def test_tags_follow_what_a_sentence_means(spark):
     assert dict(zip(cases, evaluate(spark, meaning.meant_condition_tags(F.col("text")), cases))) == cases
 
 
+def test_a_predicate_counts_only_for_its_own_noun(spark):
+    cases = {
+        "애플케어 가입 가능합니다": [],
+        "기스 많아요": ["기스"],
+        "액정 파손되었습니다": ["파손"],
+        "잔상 심합니다": ["잔상"],
+        "기스 방지 필름 붙어 있어요": [],
+        "파손 보험 가입되어 있어요": [],
+        "미개봉 사서 1년 썼어요": [],
+        "테두리에 흠집이 꽤 많은 편이에요": ["흠집"],
+        "떨어뜨려서 뒷판에 깨짐 발생했습니다": ["깨짐"],
+        "키보드 잔상이 남아요": ["잔상"],
+        "찍힘 심해서 싸게 내놓아요": ["찍힘"],
+        "기스 많지 않아요": ["기스"],
+        "파손된 곳 없습니다": [],
+        "파손되지 않았어요": [],
+        "기스 생긴 적 없어요": [],
+        "흠집 날까봐 케이스 끼우고 있었어요": [],
+        "파손 우려가 있어 직거래만 합니다": [],
+        "배송 중 파손 시 책임은 구매자에게 있습니다": [],
+        "기스 있으면 환불해 드려요": [],
+        "찍힘 여부는 사진에 있습니다": [],
+        "기스 확인용 영상 있어요": [],
+        "케이스에 기스 있어요": [],
+        "기스는 필름 아래에 하나 있어요": ["기스"],
+        "파손 보험 있고 모서리 찍힘 있어요": ["찍힘"],
+        "애케플 가입하실 수 있어요": [],
+        "케어는 원하시면 이번 달까지 가입할 수 있습니다": [],
+        "애플케어 가입했습니다": ["애플케어플러스"],
+        "애케플 내년 3월까지라 수리 가능해요": ["애플케어플러스"],
+        "케어 작년까지 있었는데 만료됐어요": [],
+        "미개봉으로 구매해서 두 달 사용했습니다": [],
+        "미개봉 사서 그대로 보관만 했어요": ["미개봉"],
+        "미개봉으로 받았고 사용 안 했어요": ["미개봉"],
+        "미개봉이었는데 확인하려고 뜯었어요": [],
+    }
+    assert dict(zip(cases, evaluate(spark, meaning.meant_condition_tags(F.col("text")), cases))) == cases
+
+
 def test_dealer_words_count_only_in_earnest(spark):
     dealers = ["정식 등록 업체입니다", "깨진 폰도 최고가 매입", "당일 매입합니다 예약은 받지 않아요"]
     private = ["개인이고 업체 아닙니다", "매입 문의는 받지 않아요", "업체 연락 사절합니다", "찾아보니 제가 최저가네요", "개인"]
+    dealers += ["최고가 매입 수수료 없음", "중고폰 매입 차감 없이 진행", "전국 최저가 거품 없습니다", "매입 기종 가리지 않아요"]
+    private += ["매입업자분들은 연락하지 마세요", "업체X 개인 판매", "매입은 안 합니다", "업체나 업자 절대 아니에요"]
     flags = evaluate(spark, meaning.means_dealer(F.col("text")), dealers + private)
     assert flags == [True] * len(dealers) + [False] * len(private)
 
@@ -108,6 +154,13 @@ def test_planted_words_and_wordings_are_discovered(spark):
     )
 
 
+def test_long_clauses_and_any_number_of_candidates_are_discovered(spark):
+    clauses = [f"기스 {'아주 ' * 12}{chr(ord('가') + number)}쪽에 보입니다" for number in range(25)]
+    bodies = [(f"{clause}\n#{copy}",) for clause in clauses for copy in range(3)]
+    found = wording.discover_phrases(wording.distinct_bodies(frame(spark, bodies, "context STRING")))
+    assert_rows(found.select("phrase"), [(clause.replace("기스", "(defect)"),) for clause in clauses])
+
+
 def test_every_spelling_of_a_place_is_resolved(spark):
     gangnam, jung = ("서울특별시", "강남구", "신사동"), ("대구광역시", "중구", "삼덕동")
     cases = {
