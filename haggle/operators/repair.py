@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haggle.functions.attributes import model_name
+from haggle.functions.casts import date_precision, feed_date
 from haggle.functions.expressions import evaluated_once
 from haggle.functions.hangul import composed
 from haggle.functions.text import empty_to_null
@@ -18,6 +19,7 @@ from haggle.settings import CATALOG, NO_BATTERY, RULES, Catalog, CleaningRules
 # Hangul for ten thousand, in which prices are often given.
 _TEN_THOUSAND = "만"
 _LOOSE_DATE = r"^\s*(?:20)?([0-9]{2})[./-] ?([0-9]{1,2})[./-] ?([0-9]{1,2})\.?\s*\z"
+_FIRST_YEAR = 20
 
 # A size with its unit, or one that stands alone and counts neither times nor won.
 _STORAGE = (
@@ -48,10 +50,13 @@ def repair_values(raw: DataFrame) -> DataFrame:
     amount = F.regexp_extract(price, rf"^([0-9]+(?:\.[0-9]+)?(?:[eE][0-9])?){_TEN_THOUSAND}?\z", 1)
     won = empty_to_null(amount).try_cast("decimal(16, 4)") * F.when(price.endswith(_TEN_THOUSAND), 10_000).otherwise(1)
     parts = [F.lpad(F.regexp_extract("upload_date", _LOOSE_DATE, group), 2, "0") for group in (1, 2, 3)]
+    # A date with the year last, such as 03/05/24, would come out in a year before any of these phones.
+    year = F.regexp_extract("upload_date", _LOOSE_DATE, 1).try_cast("int")
+    date = F.when(year >= _FIRST_YEAR, F.format_string("20%s.%s.%s", *parts))
     status = F.lower("status")
     repairs = {
         "price": won.cast("bigint").cast("string"),
-        "upload_date": F.when(F.col("upload_date").rlike(_LOOSE_DATE), F.format_string("20%s.%s.%s", *parts)),
+        "upload_date": F.when(date_precision(feed_date(date)) != "unknown", date),
         "status": F.when(status == "true", "1").when(status == "false", "0"),
     }
     return raw.withColumns({name: F.coalesce(repaired, name) for name, repaired in repairs.items()})

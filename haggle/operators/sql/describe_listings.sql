@@ -12,7 +12,7 @@ WITH mentioned AS (
         nullif(regexp_extract(context, '(^|\P{Nd})(64|128|256|512|1)(\P{Nd}|$)', 2), '') AS body_size,
         coalesce(contains(context, '미개봉'), false) AS sealed,
         coalesce(contains(context, '부품용'), false) AS for_parts,
-        coalesce(regexp_matches(context, '([케캐]어|애[케캐]플?).{0,15}(포함|까지|있|적용)'), false) AS care_plan,
+        coalesce(regexp_matches(context, '(케어|캐어|애케|애캐|애케플|애캐플).{0,15}(포함|까지|있|적용)'), false) AS care_plan,
         list_filter([
             CASE WHEN regexp_matches(context, '기스.{0,10}(있|존재|정도)') THEN '기스' END,
             CASE WHEN regexp_matches(context, '깨짐.{0,10}(있|존재|정도)') THEN '깨짐' END,

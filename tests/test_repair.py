@@ -26,6 +26,7 @@ def test_values_are_rewritten_or_left_alone(spark):
 
 def test_only_rows_lost_to_a_format_are_rescued(spark):
     still_bad = [feed_row(price="5만"), feed_row(price="85만", context="매입"), feed_row(upload_date="24-2-30")]
+    still_bad += [feed_row(upload_date=ambiguous) for ambiguous in ("03/05/24", "11/05/24", "31-5-00")]
     raw = raw_feed(spark, [feed_row(), feed_row(price="85만"), feed_row(upload_date="24-3-5"), *still_bad])
     assert_rows(repair.rescued_rows(raw).select("price", "dropped_as"), [(850_000, "bad_price"), (800_000, "bad_date")])
 
