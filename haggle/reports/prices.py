@@ -8,7 +8,7 @@ from haggle.functions.expressions import one_row_each
 from haggle.operators.enrichment import location_or_default
 from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.joins import join_on
-from haggle.scaling.quantiles import median, over_trailing_days, price_histogram, quantile, total_price
+from haggle.scaling.quantiles import median, price_histogram, quantile, total_price, trailing_medians
 from haggle.session import checkpointed
 from haggle.settings import CONDITION_TAGS, NO_BATTERY, SOURCES
 
@@ -63,10 +63,12 @@ def tag_price_effects(offers: DataFrame) -> DataFrame:
     Like phones share model, storage and month, and each price is divided by their median.
     """
     peers = ["model", "storage_gb", "month_start"]
-    prices = price_histogram(with_known_month(offers), *peers, "feature_list")
-    ratios = prices.withColumn("ratio", F.col("price") / median().over(Window.partitionBy(*peers)))
-    tag_sets = ratios.groupBy("model", "feature_list").agg(
-        F.sum("weight").alias("weight"), F.sum(F.col("ratio") * F.col("weight")).alias("ratios")
+    prices = checkpointed(price_histogram(with_known_month(offers), *peers, "feature_list"))
+    by_price = prices.groupBy(*peers, "price").agg(F.sum("weight").alias("weight"))
+    medians = by_price.groupBy(*peers).agg(median().alias("median"))
+    asked = prices.groupBy(*peers, "feature_list").agg(F.sum("weight").alias("weight"), total_price().alias("asked"))
+    tag_sets = join_on(asked, medians, peers).groupBy("model", "feature_list").agg(
+        F.sum("weight").alias("weight"), F.sum(F.col("asked") / F.col("median")).alias("ratios")
     )
     tagged = F.array_contains(listed_condition_tags("feature_list"), F.col("tag"))
 
@@ -148,22 +150,20 @@ def marketplace_price_gaps(offers: DataFrame) -> DataFrame:
 def moving_price_trend(offers: DataFrame) -> DataFrame:
     """Per model and every day from its first offer to its last: the 7-day mean and the 28-day median price."""
     prices = price_histogram(with_known_day(offers), "model", "offer_date")
+    daily = prices.groupBy("model", "offer_date").agg(_offers(), total_price().alias("asked"))
     days = F.sequence(F.min(F.unix_date("offer_date")), F.max(F.unix_date("offer_date")))
-    spans = prices.groupBy("model").agg(days.alias("days")).select("model", F.explode("days").alias("day"))
+    spans = daily.groupBy("model").agg(days.alias("days")).select("model", F.explode("days").alias("day"))
     calendar = spans.withColumn("offer_date", F.date_from_unix_date("day"))
-    figures = {
-        "offers_7d": (F.sum("weight"), range(7)),
-        "total_7d": (total_price(), range(7)),
-        "offers_28d": (F.sum("weight"), range(28)),
-        "median_28d": (median(), range(28)),
-    }
-    return over_trailing_days(prices, calendar, ["model"], "offer_date", figures).select(
+    for figures in (daily, trailing_medians(prices, ["model"], "offer_date", range(28))):
+        calendar = join_on(calendar, figures, ["model", "offer_date"], "left")
+    week = Window.partitionBy("model").orderBy("day").rangeBetween(-6, 0)
+    return calendar.select(
         "model",
         F.col("offer_date").alias("trend_date"),
-        F.zeroifnull("offers_7d").alias("offers_7d"),
-        (F.col("total_7d") / F.col("offers_7d")).alias("mean_7d"),
-        F.zeroifnull("offers_28d").alias("offers_28d"),
-        "median_28d",
+        F.zeroifnull(F.sum("offers").over(week)).alias("offers_7d"),
+        (F.sum("asked").over(week) / F.sum("offers").over(week)).alias("mean_7d"),
+        F.zeroifnull("weight").alias("offers_28d"),
+        F.col("median").alias("median_28d"),
     )
 
 

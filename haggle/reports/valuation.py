@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haggle.reports.selection import with_known_day, with_known_month
 from haggle.scaling.joins import Summary, join_on
-from haggle.scaling.quantiles import median, over_trailing_days, price_histogram, quantile
+from haggle.scaling.quantiles import median, price_histogram, quantile, trailing_medians
 from haggle.scaling.ranking import top_per_key
 from haggle.schemas import LISTING
 
@@ -43,18 +43,16 @@ def comparable_sales(offers: DataFrame, days: int = 30) -> DataFrame:
     keys = [*LIKE_PHONES, "offer_date"]
     sold = price_histogram(known.where(F.col("status") == 1), *keys)
     unsold = known.where(F.col("status") == 0)
-    before = range(1, days + 1)
-    figures = {"comparables": (F.sum("weight"), before), "comparable_price": (median(), before)}
-    recent_sales = over_trailing_days(sold, unsold.select(*keys).distinct(), LIKE_PHONES, "offer_date", figures)
+    recent_sales = trailing_medians(sold, LIKE_PHONES, "offer_date", range(1, days + 1))
     valued = Summary(recent_sales, keys).attach(unsold, LISTING, "left")
     return valued.select(
         *LISTING,
         "model",
         "offer_date",
         "price",
-        F.zeroifnull("comparables").alias("comparables"),
-        "comparable_price",
-        (F.col("price") / F.col("comparable_price")).alias("price_ratio"),
+        F.zeroifnull("weight").alias("comparables"),
+        F.col("median").alias("comparable_price"),
+        (F.col("price") / F.col("median")).alias("price_ratio"),
     )
 
 

@@ -83,7 +83,7 @@ class Summary:
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
     """Thin out a large table before it is shuffled for the sake of a few keys.
 
-    Every row with a wanted key stays. Others may stay too, and all do if the keys are too many to broadcast.
+    Every row with a wanted key stays. Others may stay too, and with too many keys to broadcast, the result is ``rows``.
     ``wanted`` is read twice and should be stored or checkpointed.
     """
     hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))

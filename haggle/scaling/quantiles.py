@@ -4,11 +4,16 @@ Rows are first counted per group *and price*, which spreads a hot group over all
 of one group is then bounded by the number of different prices, however many rows have them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haggle.scaling.joins import join_on
+
+# The width of a band of prices: near the square root of the greatest plausible one, so bands are few and narrow.
+PRICE_BAND = 2048
+
 
 def price_histogram(rows: DataFrame, *keys: Column | str, **counted: Column) -> DataFrame:
     """Per group and ``price``, the number of rows as ``weight``, and of those that meet each named condition."""
@@ -31,21 +36,28 @@ def total_price() -> Column:
     return F.sum(F.col("price") * F.col("weight"))
 
 
-def over_trailing_days(
-    histogram: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str, figures: Mapping[str, tuple[Column, range]]
-) -> DataFrame:
-    """For each wanted group and day, aggregates of a daily histogram, each over a range of days before it.
+def trailing_medians(histogram: DataFrame, keys: Sequence[str], day: str, days_before: range) -> DataFrame:
+    """From a daily histogram, each group's ``weight`` and exact ``median`` over a range of days before each day.
 
-    The calendar is cut into blocks as long as the longest range. A histogram row goes to its own block and
-    the next, not to every day that it counts for, and a group's blocks are worked on in parallel.
+    Counts per band of prices show which one or two bands hold a window's middle, and only their prices are then
+    gathered. So no task sees more of a window than its bands, or the prices in two. Empty windows give no row.
     """
-    longest = max(days_before.stop for _, days_before in figures.values())
-    block = F.floor(F.unix_date(day) / longest)
-    prices = histogram.withColumn("block", F.explode(F.array(block, block + 1)))
-    rows = prices.unionByName(wanted.select(*keys, day, block.alias("block")), allowMissingColumns=True)
-    calendar = Window.partitionBy(*keys, "block").orderBy(F.unix_date(day))
-    windows = [
-        figure.over(calendar.rangeBetween(-max(days_before), -min(days_before))).alias(name)
-        for name, (figure, days_before) in figures.items()
-    ]
-    return rows.select(*keys, day, "weight", *windows).where(F.isnull("weight")).drop("weight")
+    window, weight = [*keys, day], F.col("weight")
+    lags = F.explode(F.sequence(F.lit(min(days_before)), F.lit(max(days_before))))
+    prices = histogram.select(*window, F.floor(F.col("price") / PRICE_BAND).alias("band"), "price", "weight")
+
+    daily = prices.groupBy(*window, "band").agg(F.sum(weight).alias("weight")).withColumn("lag", lags)
+    bands = daily.groupBy(*keys, F.date_add(day, "lag").alias(day), "band").agg(F.sum(weight).alias("weight"))
+    in_window = Window.partitionBy(*window)
+    total, below = F.col("total"), F.col("below")
+    middle = bands.withColumns(
+        {"total": F.sum(weight).over(in_window), "below": F.sum(weight).over(in_window.orderBy("band")) - weight}
+    ).where((2 * below <= total) & (2 * (below + weight) >= total))
+
+    wanted = middle.drop("weight").withColumn("lag", lags).withColumn(day, F.date_sub(day, "lag"))
+    gathered = join_on(wanted, prices, [*window, "band"]).withColumn(day, F.date_add(day, "lag"))
+    merged = gathered.groupBy(*window, "price", "total", "below").agg(F.sum(weight).alias("weight"))
+    by_price = in_window.orderBy("price")
+    ranked = merged.withColumn("past_half", 2 * (F.min(below).over(by_price) + F.sum(weight).over(by_price)) - total)
+    lower, upper = (F.min(F.when(F.col("past_half") >= least, F.col("price"))) for least in (0, 1))
+    return ranked.groupBy(*window).agg(F.max(total).alias("weight"), (lower / 2 + upper / 2).alias("median"))

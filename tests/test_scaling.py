@@ -1,6 +1,9 @@
 """The building blocks against brute force, planned as for large tables and with a key that holds most rows."""
 
 import random
+import statistics
+from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haggle.scaling.components import connected_components
 from haggle.scaling.joins import Summary, broadcast_if_small, narrow_to, salted_join
+from haggle.scaling.quantiles import price_histogram, trailing_medians
 from haggle.scaling.ranking import with_new_ids
 from haggle.scaling.sequences import Sequences
 from tests.support import assert_rows, frame, plan_of
@@ -37,6 +41,13 @@ def test_a_salted_join_is_exact_and_spreads_the_hot_key(spark, skewed, how):
     assert largest_share(joined) < 0.3
 
 
+def test_only_hot_keys_are_copied_and_each_by_its_share(spark, monkeypatch):
+    monkeypatch.setattr("haggle.scaling.joins.join_on", lambda rows, replicated, *_: replicated)
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 10000 THEN 0 WHEN id < 12500 THEN 1 ELSE id END AS key")
+    copies = salted_join(rows, rows.select("key").distinct(), ["key"], ["id"]).groupBy("key").count()
+    assert_rows(copies.where("count > 1"), [(0, 16), (1, 4)])
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(6 * 64, True), (6 * 64 - 1, False)])
 def test_a_summary_is_broadcast_only_within_its_limit(skewed, limit, broadcast):
     sizes = skewed.groupBy("value").count()
@@ -75,6 +86,22 @@ def test_running_aggregates_cross_the_borders_of_slices(skewed):
     assert_rows(result.rows, expected)
 
 
+def test_trailing_medians_are_exact_within_and_across_bands(spark):
+    chance, first = random.Random(3), date(2024, 1, 1)
+    spreads = {"narrow": range(2040, 2056), "wide": range(200_000, 3_000_000), None: [1, 2**31 - 1]}
+    rows = [
+        (model, first + timedelta(chance.choice([*range(12), 30])), chance.choice(prices))
+        for model, prices in spreads.items()
+        for _ in range(60)
+    ]
+    expected = []
+    for model, day in product(spreads, (first + timedelta(days) for days in range(40))):
+        if window := [price for name, posted, price in rows if name == model and 1 <= (day - posted).days <= 4]:
+            expected.append((model, day, len(window), float(statistics.median(window))))
+    histogram = price_histogram(frame(spark, rows, "model STRING, day DATE, price INT"), "model", "day")
+    assert_rows(trailing_medians(histogram, ["model"], "day", range(1, 5)), expected)
+
+
 def test_new_ids_are_consecutive_up_to_the_greatest_possible(spark):
     rows = spark.range(1000).where("id < 100 OR id >= 900").toDF("num")
     numbered = with_new_ids(rows, after=2**63 - 201)
