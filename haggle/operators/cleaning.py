@@ -58,29 +58,30 @@ def is_plausible_price(price: str = "price", rules: CleaningRules = RULES) -> Co
 
 
 @reusable
-def _verdict(body: str, rules: CleaningRules) -> Column:
+def _verdict(rules: CleaningRules) -> Column:
     return (
         F.when(F.isnull("upload_date"), "bad_date")
-        .when(F.isnull(body), "no_body")
-        .when(is_dealer_post(body, rules), "dealer")
+        .when(F.isnull("context"), "no_body")
+        .when(is_dealer_post("context", rules), "dealer")
         .when(is_plausible_price("price", rules), KEPT)
         .otherwise("bad_price")
     )
 
 
-def judge_rows(typed: DataFrame, rules: CleaningRules = RULES, body: str = "context") -> DataFrame:
+def judge_rows(typed: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     """Add ``verdict``: the first rule that a typed row breaks, or ``kept``."""
-    return typed.withColumn("verdict", evaluated_once(_verdict(body, rules)))
+    return typed.withColumn("verdict", evaluated_once(_verdict(rules)))
 
 
-def drop_unusable(typed: DataFrame, rules: CleaningRules = RULES, body: str = "context") -> DataFrame:
-    """The typed rows that break no rule."""
-    return judge_rows(typed, rules, body).where(F.col("verdict") == KEPT).drop("verdict")
+def usable_posts(posts: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
+    """The extracted posts that break no rule. They are stored typed, so the scan can apply the plain conditions."""
+    likely = posts.where(is_plausible_price("price", rules) & F.isnotnull("upload_date") & F.isnotnull("content"))
+    return likely.where(~is_dealer_post("content", rules))
 
 
 def kept_rows(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     """Every usable posting in raw feed rows, typed; repeats stay."""
-    return drop_unusable(type_rows(raw), rules)
+    return judge_rows(type_rows(raw), rules).where(F.col("verdict") == KEPT).drop("verdict")
 
 
 def quarantined_rows(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
@@ -120,7 +121,7 @@ def clean_and_count(raw: DataFrame, counts: Observation, rules: CleaningRules =
 
 def clean_posts(posts: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     """Clean extracted posts, which are typed already: dates are cut to the day and need no marker years."""
-    usable = drop_unusable(posts.withColumn("upload_date", F.to_date("upload_date")), rules, body="content")
+    usable = usable_posts(posts, rules).withColumn("upload_date", F.to_date("upload_date"))
     return first_per_key(usable, ["title", "content"], ascending(-F.unix_date("upload_date"), "price", "id"))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from haggle.functions import attributes
 from haggle.functions.casts import date_precision, unmarked_date
 from haggle.functions.expressions import evaluated_once
-from haggle.functions.text import empty_to_null
-from haggle.operators.cleaning import kept_rows, latest_postings
-from haggle.schemas import FEED_COLUMNS
+from haggle.functions.text import empty_to_null, fingerprint
+from haggle.operators.cleaning import kept_rows, latest_postings, posting_preference
+from haggle.scaling.ranking import first_per_key
+from haggle.schemas import FEED_COLUMNS, LISTING
 from haggle.settings import CATALOG, NO_LOCATION, RULES, Catalog, CleaningRules
 
 ATTRIBUTE_COLUMNS = ("model", "feature_list", "battery", "upload_date", "price", "status", "location", "img_url")
@@ -28,6 +29,7 @@ OFFER_COLUMNS = (
     "location",
     "img_url",
 )
+TEXTLESS_COLUMNS = ("source", "model", "offer_date", "date_precision", "price", "status")
 
 
 def body_column(listings: DataFrame) -> str:
@@ -77,11 +79,25 @@ def enrich_by_family(listings: DataFrame, catalog: Catalog = CATALOG) -> DataFra
     return with_attributes(listings.select("*", F.inline(F.array(*models))).where(F.isnotnull("model")))
 
 
+def _known_postings(raw: DataFrame, rules: CleaningRules, catalog: Catalog) -> DataFrame:
+    return with_model(kept_rows(raw, rules).select(*FEED_COLUMNS, "source"), catalog)
+
+
+def _with_real_dates(postings: DataFrame) -> DataFrame:
+    dates = {"offer_date": unmarked_date("upload_date"), "date_precision": date_precision("upload_date")}
+    return postings.withColumns(dates)
+
+
 def offers_from_feeds(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> DataFrame:
     """The offers on which all price reports rest: each listing of a known model at its latest posting.
 
     Listings without a model go before the one shuffle, and the costly text rules run after it, on what is left.
     """
-    postings = with_model(kept_rows(raw, rules).select(*FEED_COLUMNS, "source"), catalog)
-    dates = {"offer_date": unmarked_date("upload_date"), "date_precision": date_precision("upload_date")}
-    return with_attributes(latest_postings(postings)).withColumns(dates).select(*OFFER_COLUMNS)
+    listings = latest_postings(_known_postings(raw, rules, catalog))
+    return _with_real_dates(with_attributes(listings)).select(*OFFER_COLUMNS)
+
+
+def textless_offers(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> DataFrame:
+    """The ``TEXTLESS_COLUMNS`` of the same offers. A 32-byte fingerprint is shuffled in place of title and body."""
+    postings = _known_postings(raw, rules, catalog).withColumn("listing", fingerprint(*LISTING)).drop(*LISTING)
+    return _with_real_dates(first_per_key(postings, ["listing"], posting_preference())).select(*TEXTLESS_COLUMNS)

@@ -26,7 +26,8 @@ def _derived_offers(spark: SparkSession, data_dir: str, columns: tuple[str, ...]
     # Photo and location break only the last ties between postings, so unwanted ones need not be read or shuffled.
     unwanted = takewhile(lambda name: name not in columns, ("img_url", "location"))
     blanked = raw.withColumns({name: F.lit(None).cast("string") for name in unwanted})
-    return enrichment.offers_from_feeds(blanked).select(*columns)
+    is_textless = set(columns) <= set(enrichment.TEXTLESS_COLUMNS)
+    return (enrichment.textless_offers if is_textless else enrichment.offers_from_feeds)(blanked).select(*columns)
 
 
 def offers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

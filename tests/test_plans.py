@@ -24,6 +24,19 @@ def test_cleaning_scans_once_judges_once_and_shuffles_once_after_reducing(spark,
     assert [plan.count(part) for part in ("FileScan", "최고가", "Exchange", "partial_min_by", "Python")] == [1, 1, 1, 1, 0]
 
 
+@pytest.mark.parametrize("name", ["period_price_stats", "moving_price_trend"])
+def test_reports_that_need_no_text_shuffle_none(spark, data_dir, name):
+    plan = spark._jvm.PythonSQLUtils.explainString(QUERIES[name](spark, data_dir)._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any(re.search("context|title", columns) for columns in shuffled)
+
+
+def test_the_price_limits_reach_the_scan_of_posts(spark, data_dir, configured):
+    configured({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(cleaning.clean_posts(read_table(spark, data_dir, "posts")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(price,200000\)", plan)
+
+
 def test_delivered_files_are_cut_into_records_once_and_in_place(spark, data_dir):
     plan = plan_of(delivered_records(read_table(spark, data_dir, "feed_files")).where("status = '0'"))
     assert plan.count("regexp_extract_all(csv_text") == plan.count("regexp_extract_all(concat(record#") == 1
