@@ -13,10 +13,17 @@ from haggle.scaling.ranking import first_per_key, last_per_key
 from haggle.sources.folders import Folder
 from haggle.sources.tables import no_rows
 
+# So many writes of a stream are folded into one, and so many of those again, so each row is rewritten only a
+# logarithmic number of times and a table never has more than a few dozen subfolders.
+FOLD_WRITES = 8
+
 
 class AppendTarget(Protocol):
     """A table that jobs add rows to: any of those below, or a ``DatabaseTable``."""
 
+    # Whether the table numbers new rows itself.
+    assigns_ids: bool
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
@@ -25,6 +32,8 @@ class AppendTarget(Protocol):
 class ParquetTable:
     """A plain folder of Parquet files that only grows."""
 
+    assigns_ids = False
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
 
@@ -44,6 +53,10 @@ class ParquetTable:
         rows.select(*self.schema.names).write.options(**attempt).mode("append").parquet(self.path)
 
 
+def _version_file(number: int) -> str:
+    return f"_version-{number:010d}.json"
+
+
 class VersionedTable:
     """A table whose every change is all or nothing.
 
@@ -51,9 +64,11 @@ class VersionedTable:
     that now make up the table. A job that stops earlier leaves the previous version whole.
     """
 
+    assigns_ids = False
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.partition_by = spark, path, list(partition_by)
-        self._folder = Folder(spark, path)
+        self._folder, self._latest = Folder(spark, path), None
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -78,13 +93,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
-        self._commit(rows, self._version() | {"commits": []})
+        self._commit(rows, self._version() | {"commits": [], "levels": []})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A micro-batch that is replayed after a restart is recognised by its id and skipped."""
+        """Add rows. Micro-batches are folded together as they add up, and a replayed one is skipped by its id."""
         if batch_id is None:
             self._commit(rows, self._version())
         elif not self.has_batch(batch_id):
+            self._fold_recent_writes()
             self._commit(rows, self._version() | {"last_batch": batch_id})
 
     def compact(self) -> None:
@@ -97,23 +113,40 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in self._folder.names("commit=*") if name not in current]
 
     def _version(self) -> dict:
-        name = self._folder.last_name("_version-*.json")
-        return json.loads(self._folder.read_text(name)) if name else {"number": 0, "commits": [], "last_batch": -1}
+        """The latest version. The folder is listed only at first, and after another writer has been at work."""
+        if self._latest is None or self._folder.exists(_version_file(self._latest["number"] + 1)):
+            name = self._folder.last_name("_version-*.json")
+            stored = json.loads(self._folder.read_text(name)) if name else {}
+            self._latest = {"number": 0, "commits": [], "levels": [], "last_batch": -1} | stored
+        return self._latest
+
+    def _fold_recent_writes(self) -> None:
+        """Merge the latest writes while enough of them have been folded equally often."""
+        while (levels := self._version()["levels"]) and levels[-FOLD_WRITES:] == levels[-1:] * FOLD_WRITES:
+            version = self._version()
+            recent = self._written(version | {"commits": version["commits"][-FOLD_WRITES:]}).drop("commit")
+            older = version | {name: version[name][:-FOLD_WRITES] for name in ("commits", "levels")}
+            self._commit(recent.hint("rebalance", *self.partition_by), older, levels[-1] + 1)
 
     def _scan(self, version: dict) -> DataFrame:
+        return self._written(version)
+
+    def _written(self, version: dict) -> DataFrame:
         if not version["commits"]:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(version["schema"]).add("commit", "string")
         folders = [f"{self.path}/commit={commit}" for commit in version["commits"]]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
-    def _commit(self, rows: DataFrame, base: dict) -> None:
+    def _commit(self, rows: DataFrame, base: dict, level: int = 0) -> None:
         number = base["number"] + 1
         commit = f"v{number:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/commit={commit}", partitionBy=self.partition_by or None)
-        version = base | {"number": number, "commits": [*base["commits"], commit], "schema": rows.schema.jsonValue()}
+        version = base | {"number": number, "schema": rows.schema.jsonValue()}
+        version |= {"commits": [*base["commits"], commit], "levels": [*base["levels"], level]}
         self._folder.write_text(f"_pending-{commit}", json.dumps(version))
-        self._folder.rename(f"_pending-{commit}", f"_version-{number:010d}.json")
+        self._folder.rename(f"_pending-{commit}", _version_file(number))
+        self._latest = version
 
 
 class KeyedTable(VersionedTable):
@@ -142,8 +175,11 @@ class KeyedTable(VersionedTable):
         return self.read_flagged().withColumn("action", action).drop("is_new")
 
     def _scan(self, version: dict) -> DataFrame:
-        rows = super()._scan(version)
+        return self._written(version).where(~F.col("removed")).drop("removed")
+
+    def _written(self, version: dict) -> DataFrame:
+        rows = super()._written(version)
         if len(version["commits"]) > 1:
             choose, order = (first_per_key, "rank") if "rank" in rows.columns else (last_per_key, "commit")
             rows = choose(rows, self.keys, F.col(order))
-        return rows.where(~F.col("removed")).drop("removed")
+        return rows

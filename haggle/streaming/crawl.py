@@ -7,13 +7,13 @@ from haggle.functions.expressions import one_row_each
 from haggle.functions.page_text import number_in_link
 from haggle.operators import discovery, extraction
 from haggle.reports.history import OBSERVATION
-from haggle.scaling.joins import Summary
+from haggle.scaling.joins import Summary, narrow_to
 from haggle.scaling.sequences import Sequences
 from haggle.schemas import FETCH, POST_FIELDS
 from haggle.session import checkpointed
 from haggle.settings import SITE, Site
-from haggle.sources.store import VersionedTable
-from haggle.streaming.jobs import StreamJob, append_unseen, recomputing, upserting
+from haggle.sources.store import KeyedTable, VersionedTable
+from haggle.streaming.jobs import DailyFacts, StreamJob, upserting
 
 
 def discover_listings(terms: DataFrame, search_pages: DataFrame, path: str, site: Site = SITE) -> StreamJob:
@@ -28,14 +28,11 @@ def extract_posts(queue: DataFrame, product_pages: DataFrame, path: str, site: S
     reason = F.when(F.col("verdict") != extraction.OK, F.col("verdict")).when(F.isnull("id"), "not_queued")
 
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
-        fetches = checkpointed(extraction.distinct_fetches(batch))
-        judged = first_ids.attach(fetches, FETCH, "left").withColumn("reason", reason)
-        rejected = judged.where(F.isnotnull("reason")).select("fetch_date", *FETCH, "num", "reason")
-        accepted = judged.where(F.isnull("reason")).select("fetch_date", "num", "fetched_at", "id", *POST_FIELDS)
-        append_unseen(rejects, rejected, ["fetch_date", "fetched_at", "url"], batch_id)
-        append_unseen(posts, accepted, ["fetch_date", "fetched_at", "num"], batch_id)
-
-    snapshots = extraction.read_snapshots(product_pages, site).withColumn("fetch_date", F.to_date("fetched_at"))
+        judged = first_ids.attach(checkpointed(batch), FETCH, "left").withColumn("reason", reason)
+        rejects.append(judged.where(F.isnotnull("reason")).select(*FETCH, "num", "reason"), batch_id)
+        posts.append(judged.where(F.isnull("reason")).select("num", "fetched_at", "id", *POST_FIELDS), batch_id)
+
+    snapshots = extraction.distinct_fetches(extraction.read_snapshots(product_pages, site))
     return StreamJob(snapshots, path, [posts], write_batch)
 
 
@@ -63,10 +60,44 @@ def _changes_around_new_fetches(facts: DataFrame) -> DataFrame:
     )
 
 
+def _with_hour(fetches: DataFrame) -> DataFrame:
+    return fetches.withColumn("hour", 24 * F.unix_date(F.to_date("fetched_at")) + F.hour("fetched_at"))
+
+
+def _with_day(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("day", F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")))
+
+
+def _hours_around(new: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each listing's hours with a new fetch, and the nearest ones before and after in which it was fetched."""
+    hour = F.col("hour")
+    before = F.array_max(F.filter("hours", lambda other: other < hour))
+    after = F.array_min(F.filter("hours", lambda other: other > hour))
+    touched = new.select("num", "hour").distinct().join(listings.select("num", "hours"), "num")
+    return touched.select("num", F.explode(F.array_compact(F.array(before, hour, after))).alias("hour"))
+
+
 def price_changes(product_pages: DataFrame, path: str, site: Site = SITE) -> StreamJob:
-    """Keep ``changes``: price cuts and rises, sales and reopenings. A late fetch corrects those around it."""
-    facts = extraction.good_snapshots(product_pages, site).select(*OBSERVATION)
-    return recomputing(facts, path, "changes", ["num", "changed_at", "kind"], "num", _changes_around_new_fetches)
+    """Keep ``changes``: price cuts and rises, sales and reopenings. A late fetch corrects those around it.
+
+    A change needs only the fetch before and the fetch after. The state store knows the hours in which each listing
+    was fetched, so a batch looks up just the stored hours that hold those neighbours.
+    """
+    history = DailyFacts(product_pages.sparkSession, path, "day")
+    table = KeyedTable(product_pages.sparkSession, f"{path}/changes", ["num", "changed_at", "kind"])
+    fetches = _with_hour(extraction.good_snapshots(product_pages, site))
+    levels = fetches.groupingSets([OBSERVATION, ["num"]], *OBSERVATION).agg(F.collect_set("hour").alias("hours"))
+
+    def write_batch(batch: DataFrame, batch_id: int | None) -> None:
+        batch, is_listing = checkpointed(batch), F.isnull("fetched_at")
+        new = _with_hour(batch.where(~is_listing).select(*OBSERVATION))
+        history.add(_with_day(new), batch_id)
+        wanted = checkpointed(_with_day(_hours_around(new, batch.where(is_listing))))
+        hours = ", ".join(str(hour) for (hour,) in wanted.select("hour").distinct().collect())
+        known = history.on_days_of(wanted).where(f"hour IN ({hours or 'NULL'})")
+        table.upsert(_changes_around_new_fetches(narrow_to(known, wanted, ["num", "hour"])), batch_id)
+
+    return StreamJob(levels, path, [table], write_batch)
 
 
 def crawl_health(
@@ -77,17 +108,12 @@ def crawl_health(
     is_readable = F.col("verdict") == extraction.OK
     searches = discovery.read_result_grids(search_pages, site).select(F.lit("search"), *FETCH, ~has_link)
     products = extraction.read_snapshots(product_pages, site).select(F.lit("product"), *FETCH, ~is_readable)
-    fetches = searches.union(products).toDF("kind", *FETCH, "is_useless")
+    fetches = searches.union(products).toDF("kind", *FETCH, "is_useless").dropDuplicates(["kind", *FETCH])
     windowed = fetches.withColumn("window_start", F.window("fetched_at", "24 hours", "6 hours")["start"])
-    facts = windowed.withColumn("window_date", F.to_date("window_start"))
-
-    def count_windows(known: DataFrame) -> DataFrame:
-        windows = known.drop("is_new").distinct().groupBy("kind", "window_start")
-        counted = windows.agg(F.count("*").alias("fetches"), F.count_if("is_useless").alias("useless"))
-        alarm = (F.col("fetches") >= min_fetches) & (3 * F.col("useless") > F.col("fetches"))
-        return counted.withColumn("alarm", alarm)
-
-    return recomputing(facts, path, "health", ["kind", "window_start"], "window_date", count_windows)
+    windows = windowed.groupBy("kind", "window_start")
+    counted = windows.agg(F.count("*").alias("fetches"), F.count_if("is_useless").alias("useless"))
+    alarm = (F.col("fetches") >= min_fetches) & (3 * F.col("useless") > F.col("fetches"))
+    return upserting(counted.withColumn("alarm", alarm), path, "health", ["kind", "window_start"])
 
 
 def fetch_backlog(

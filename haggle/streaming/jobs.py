@@ -4,11 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haggle.scaling.joins import join_on, narrow_to
 from haggle.sources.store import KeyedTable, VersionedTable
 from haggle.sources.tables import no_rows
 
@@ -51,44 +50,17 @@ def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) ->
     return StreamJob(changes, path, [table], write_batch)
 
 
-def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within a batch's range of a column.
+class DailyFacts:
+    """What a stream must look up again and cannot keep in one row of state, in a table partitioned by day."""
 
-    The scan skips files by a range of numbers or dates, but not by one of timestamps without a zone.
-    """
-    low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    data_type = stored.schema[column].dataType
-    return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+    def __init__(self, spark: SparkSession, path: str, day: str):
+        self._table, self._day = VersionedTable(spark, f"{path}/facts", partition_by=[day]), day
 
+    def add(self, facts: DataFrame, batch_id: int | None) -> None:
+        """Store a micro-batch's facts, unless it is a replay."""
+        self._table.append(facts.hint("rebalance", self._day), batch_id)
 
-def recomputing(
-    facts: DataFrame, path: str, name: str, keys: Sequence[str], group: str, compute: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
-    """Store a result that needs a group's whole history, which may be too large for one row of state.
-
-    Each batch is added to a table of facts. ``compute`` gets all facts of the groups that the batch touched,
-    with ``is_new`` for the batch's own, and returns the changes to the result.
-    """
-    history = VersionedTable(facts.sparkSession, f"{path}/facts")
-    table = KeyedTable(facts.sparkSession, f"{path}/{name}", keys)
-
-    def write_batch(batch: DataFrame, batch_id: int | None) -> None:
-        history.append(batch.distinct().sortWithinPartitions(group), batch_id)
-        known = history.read_flagged()
-        touched = known.where("is_new").select(group)
-        affected = narrow_to(_within_range(known, touched, group), touched.distinct(), [group])
-        table.upsert(compute(affected), batch_id)
-
-    return StreamJob(facts, path, [table], write_batch)
-
-
-def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:
-    """Append those of a batch's distinct rows whose non-null keys the table lacks.
-
-    The table itself is the memory of what was seen, so no state grows beside it. The first key should be a
-    number or date that rises with time, which confines the comparison to recent files.
-    """
-    if table.exists():
-        seen = _within_range(table.read().select(*keys), rows, keys[0])
-        rows = join_on(rows, seen, keys, "left_anti")
-    table.append(rows, batch_id)
+    def on_days_of(self, wanted: DataFrame) -> DataFrame:
+        """The facts of just the days in ``wanted``, with ``is_new`` for the latest batch's. No other day is read."""
+        days = [day for (day,) in wanted.select(self._day).distinct().collect()]
+        return self._table.read_flagged().where(F.col(self._day).isin(days))

@@ -7,12 +7,15 @@ from haggle.functions.text import fingerprint
 from haggle.operators import cleaning, enrichment
 from haggle.plans.attributes import FAMILY_TABLE_COLUMNS, family_table
 from haggle.reports.valuation import LIKE_PHONES, market_prices
+from haggle.scaling.quantiles import total_price
 from haggle.schemas import LISTING
 from haggle.session import checkpointed
 from haggle.settings import CATALOG, RULES, Catalog, CleaningRules
 from haggle.sources.deliveries import delivered_records
 from haggle.sources.store import KeyedTable, VersionedTable
-from haggle.streaming.jobs import StreamJob, append_unseen, recomputing, upserting
+from haggle.streaming.jobs import DailyFacts, StreamJob, upserting
+
+_DAY = ("post_date", "model")
 
 
 def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES) -> StreamJob:
@@ -37,38 +40,62 @@ def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES)
 def enrich_posts(posts: DataFrame, path: str, catalog: Catalog = CATALOG) -> StreamJob:
     """Append each distinct post's attributes to the table of its product family, laid out as in batch.
 
-    The column ``post`` is the fingerprint by which a later copy of the post is recognised.
+    The state store holds a fingerprint of each post, by which a later copy is recognised.
     """
     tables = {family: family_table(posts.sparkSession, path, family) for family in catalog.names}
     identified = posts.withColumn("post", fingerprint(*[F.col(name).cast("string") for name in posts.columns]))
     enriched = enrichment.enrich_by_family(identified, catalog).select(*FAMILY_TABLE_COLUMNS, "post")
 
     def write_batch(batch: DataFrame, batch_id: int | None) -> None:
-        distinct = checkpointed(batch.distinct())
+        batch = checkpointed(batch)
         for family, table in tables.items():
-            append_unseen(table, distinct.where(F.col("family") == family), ["id", "post"], batch_id)
+            table.append(batch.where(F.col("family") == family), batch_id)
+
+    return StreamJob(enriched.dropDuplicates(["family", "post"]).drop("post"), path, list(tables.values()), write_batch)
+
+
+def _price_moves(batch: DataFrame) -> DataFrame:
+    """Per day, model and price, how many more listings have it as their lowest after a batch than before."""
+    all_prices = F.flatten(F.collect_list(F.when(F.isnull("new_price"), F.col("prices"))))
+    listings = batch.groupBy(*_DAY, "listing").agg(
+        F.array_min(all_prices).alias("lowest"),
+        F.array_min(F.array_except(all_prices, F.collect_list("new_price"))).alias("former"),
+    )
+    moves = listings.selectExpr(*_DAY, "stack(2, lowest, 1, former, -1) AS (price, weight)").dropna()
+    return moves.groupBy(*_DAY, "price").agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
 
-    return StreamJob(enriched, path, list(tables.values()), write_batch)
+
+def _described_days(moves: DataFrame) -> DataFrame:
+    prices = moves.groupBy(*_DAY, "price").agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)
+    return prices.groupBy(*_DAY).agg(
+        F.sum("weight").alias("listings"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        (total_price() / F.sum("weight")).alias("mean_price"),
+    )
 
 
 def daily_prices(posts: DataFrame, path: str, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> StreamJob:
-    """Keep ``prices``: per day and model, the listings and their prices, each listing at its lowest that day."""
-    usable = enrichment.with_model(cleaning.drop_unusable(posts, rules, body="content"), catalog)
-    day = ["post_date", "model"]
-    facts = usable.select(
+    """Keep ``prices``: per day and model, the listings and their prices, each listing at its lowest that day.
+
+    The state store hands on each listing's new prices beside all that it has had that day. Their differences
+    are added to a stored histogram, of which a batch reads only the days that it changes.
+    """
+    histogram = DailyFacts(posts.sparkSession, path, "post_date")
+    table = KeyedTable(posts.sparkSession, f"{path}/prices", _DAY)
+    usable = enrichment.with_model(cleaning.usable_posts(posts, rules), catalog)
+    quotes = usable.select(
         F.to_date("upload_date").alias("post_date"), "model", fingerprint("title", "content").alias("listing"), "price"
     )
+    listing, quote = [*_DAY, "listing"], [*_DAY, "listing", "new_price"]
+    levels = quotes.distinct().withColumn("new_price", F.col("price")).groupingSets([listing, quote], *quote)
 
-    def describe_days(known: DataFrame) -> DataFrame:
-        listings = known.groupBy(*day, "listing").agg(F.min("price").alias("price"))
-        return listings.groupBy(*day).agg(
-            F.count("*").alias("listings"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.avg("price").alias("mean_price"),
-        )
+    def write_batch(batch: DataFrame, batch_id: int | None) -> None:
+        moves = checkpointed(_price_moves(batch))
+        histogram.add(moves, batch_id)
+        table.upsert(_described_days(histogram.on_days_of(moves)), batch_id)
 
-    return recomputing(facts, path, "prices", day, "post_date", describe_days)
+    return StreamJob(levels.agg(F.collect_set("price").alias("prices")), path, [table], write_batch)
 
 
 def bargain_alerts(

@@ -25,7 +25,7 @@ def stream_discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts extracted from arriving product pages of queued listings."""
     queue, pages = read_table(spark, data_dir, "url_queue"), replay_table(spark, data_dir, "product_pages")
-    return run_once(spark, partial(crawl.extract_posts, queue, pages)).drop("fetch_date")
+    return run_once(spark, partial(crawl.extract_posts, queue, pages))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_clean_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of arriving posts, by product family."""
-    return run_once(spark, partial(listings.enrich_posts, replay_table(spark, data_dir, "posts"))).drop("post")
+    return run_once(spark, partial(listings.enrich_posts, replay_table(spark, data_dir, "posts")))
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

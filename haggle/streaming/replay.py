@@ -30,12 +30,12 @@ def run_once(spark: SparkSession, build: Callable[[str], StreamJob]) -> DataFram
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Stream an input table's files in about so many batches. Too few files are first split in a copy."""
+    """Stream an input table's files in about so many batches. Too few are first cut up, in stored order."""
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches or leaves_cores_idle(table):
         files, path = batches * spark.sparkContext.defaultParallelism, f"{scratch_folder(spark, 'replay')}/{name}"
-        table.repartition(files).write.parquet(path)
+        table.repartitionByRange(files, "_metadata.file_path", "_metadata.row_index").write.parquet(path)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files // batches).parquet(path)
 
 

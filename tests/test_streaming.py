@@ -1,11 +1,20 @@
 """Streaming jobs fed with late and repeated rows, and stopped at the worst moments."""
 
+import os
 import random
+import re
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
+from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from haggle.operators.cleaning import with_iso_date
 from haggle.operators.enrichment import offers_from_feeds
@@ -14,6 +23,7 @@ from haggle.sources.deliveries import watch_deliveries
 from haggle.sources.store import VersionedTable
 from haggle.sources.tables import read_feeds, read_table
 from haggle.streaming import crawl, listings
+from haggle.streaming.jobs import DailyFacts
 from haggle.streaming.replay import replay_table
 from tests.support import (
     NOON,
@@ -23,6 +33,7 @@ from tests.support import (
     failed_fetch,
     feed_row,
     frame,
+    plan_of,
     product_fetch,
     search_fetch,
     write_table,
@@ -73,10 +84,18 @@ JOBS = {
     "stream_daily_prices": (listings.daily_prices, [], ["posts"]),
     "stream_bargain_alerts": (listings.bargain_alerts, ["offers"], ["feed_files"]),
 }
+# The most stored days, of at most twelve rows each, that a batch of one day's rows and one late row needs.
+LOOKUPS = {
+    "stream_price_changes": 4,
+    "stream_daily_prices": 2,
+    "stream_crawl_health": 0,
+    "stream_enrich_posts": 0,
+    "stream_extract_posts": 0,
+}
 
 
-def watch(spark, folder, name):
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(folder / name))
+def watch(spark, folder, name, **options):
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(str(folder / name))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -105,13 +124,67 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, tmp_pa
     with monkeypatch.context() as stopping, suppress(StreamingQueryException):
         stopping.setattr(VersionedTable, "_commit", commit_and_stop)
         catch_up_after(1)
-    result = catch_up_after(2).drop("post", "rank", "fetch_date")
+    result = catch_up_after(2).drop("rank")
 
     assert stops == [True]
     assert not result.isEmpty()
     assert_as_defined(with_iso_date(result) if name == "stream_clean_feed_files" else result, name, data)
 
 
+def arrivals(kind, day):
+    """A day's rows, and one that belongs far back in the history."""
+    times = [hours(24 * day + hour) for hour in range(8)] + [hours(24 * (day // 4) - 1 - day % 4)]
+    if kind == "posts":
+        return [(day, "아이폰14", f"{time}", 500_000 + 10 * day + n, time, None, 0, None) for n, time in enumerate(times)]
+    if kind == "search_pages":
+        return [search_fetch([1], time) for time in times]
+    return [product_fetch(n % 4, time, 500_000 + (day + n) % 3) for n, time in enumerate(times)]
+
+
+@pytest.fixture(scope="module")
+def long_runs(spark, tmp_path_factory):
+    """Run five jobs over twenty daily batches each, side by side, and count the stored rows that each read takes."""
+    folder, reads, lookup = tmp_path_factory.mktemp("days"), defaultdict(list), DailyFacts.on_days_of
+    kinds = ("posts", "search_pages", "product_pages")
+    tables = {kind: [row for day in range(20) for row in arrivals(kind, day)] for kind in kinds}
+    data = data_folder(folder / "all", url_queue=[(1, 1, "s", "k")], **tables)
+    for kind, day in product(kinds, range(20)):
+        write_table(folder / kind / f"{day}.parquet", kind, arrivals(kind, day))
+        os.utime(folder / kind / f"{day}.parquet", (day, day))
+
+    def counted_lookup(facts, wanted):
+        found = lookup(facts, wanted)
+        files = [urlparse(name).path for (name,) in found.select(F.input_file_name()).distinct().collect()]
+        reads[Path(facts._table.path).parent.name].append(sum(pq.read_metadata(file).num_rows for file in files))
+        assert re.search(r"PartitionFilters: \[[^]]", plan_of(found))
+        return found
+
+    def run(name):
+        job, static, streamed = JOBS[name]
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "1")
+        streams = [watch(session, folder, kind, maxFilesPerTrigger=1) for kind in streamed]
+        return job(*[read_table(session, data, kind) for kind in static], *streams, str(folder / name)).catch_up()
+
+    whole_reads, read = Counter(), VersionedTable.read
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(LOOKUPS)) as pool:
+        patch.setattr(DailyFacts, "on_days_of", counted_lookup)
+        patch.setattr(VersionedTable, "read", lambda table: whole_reads.update([table.path]) or read(table))
+        results = dict(zip(LOOKUPS, pool.map(run, LOOKUPS)))
+    # Only the final result is read whole.
+    assert set(whole_reads.values()) == {1}
+    return data, results, reads
+
+
+@pytest.mark.parametrize("name", LOOKUPS)
+def test_what_a_batch_reads_does_not_follow_the_history(long_runs, name):
+    data, results, reads = long_runs
+    assert_as_defined(results[name], name, data)
+    assert len(reads[name]) == (20 if LOOKUPS[name] else 0)
+    assert all(rows <= 12 * LOOKUPS[name] for rows in reads[name])
+    assert len({Path(file).parent for file in results[name].inputFiles()}) <= 12
+
+
 def test_a_late_fetch_withdraws_a_reported_change(spark, tmp_path):
     def changes_after(part, fetches):
         write_table(tmp_path / "product_pages" / f"{part}.parquet", "product_pages", fetches)
