@@ -5,6 +5,7 @@ per page, and return a few raw strings. Typing and judging them is left to ``hag
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 from urllib.parse import urljoin
@@ -62,29 +63,29 @@ def _decoded(text: str) -> str:
 def _nest(names: list[str]) -> tuple[dict[int, int], dict[int, int]]:
     """For each opening tag, the opening tag of its parent and the tag at which it ends.
 
-    An unclosed element ends with its parent or the page, or, if it is ``li`` or ``p``, at its next sibling.
+    An unclosed element ends with its parent or the page, a ``p`` also at its next sibling, and an ``li`` at the
+    next item of its list. Open elements are also stacked by name, so no tag has to search for its partner.
     """
-    parent, end = {}, {}
-    stack, closers = [_DOCUMENT], [None]
+    parent, end, stack = {}, {}, [_DOCUMENT]
+    open_tags = defaultdict(lambda: [_DOCUMENT])
+    items, bullets, numbers = open_tags["li"], open_tags["ul"], open_tags["ol"]
     for tag, name in enumerate(names):
-        if name == closers[-1]:
-            closers.pop()
-            end[stack.pop()] = tag
-        elif "/" in name:
-            is_open = name in closers
-            while is_open:
-                end[stack.pop()] = tag
-                is_open = closers.pop() != name
-        elif name in _VOID_TAGS:
+        if "/" in name:
+            ended = open_tags[name[1:]][-1]
+        elif name == "li" and items[-1] > max(bullets[-1], numbers[-1]):
+            ended = items[-1]
+        elif name == "p" and stack[-1] == open_tags[name][-1]:
+            ended = stack[-1]
+        else:
+            ended = _DOCUMENT
+        while _DOCUMENT < ended <= stack[-1]:
+            end[open_tags[names[stack.pop()]].pop()] = tag
+        if name in _VOID_TAGS:
             parent[tag], end[tag] = stack[-1], tag
-        elif name:
-            closer = "/" + name
-            if closer == closers[-1] and name in ("li", "p"):
-                closers.pop()
-                end[stack.pop()] = tag
+        elif name and "/" not in name:
             parent[tag] = stack[-1]
             stack.append(tag)
-            closers.append(closer)
+            open_tags[name].append(tag)
     end.update(dict.fromkeys(stack, len(names)))
     return parent, end
 

@@ -11,9 +11,10 @@ from haggle.functions import page_text
 from haggle.functions.expressions import evaluated_once, reusable
 from haggle.functions.markup import product_parts
 from haggle.functions.text import ascii_trim, empty_to_null
-from haggle.scaling.joins import salted_join
+from haggle.scaling.joins import narrow_to, salted_join
 from haggle.scaling.ranking import last_per_key
 from haggle.schemas import FETCH, POST_FIELDS
+from haggle.session import checkpointed
 from haggle.settings import SITE, Site
 
 OK = "ok"
@@ -58,14 +59,15 @@ def _snapshot_columns(site: Site) -> tuple[dict[str, Column], Column, list[Colum
     return fields, verdict, [F.when(accepted, value).alias(name) for name, value in post.items()]
 
 
-def read_snapshots(pages: DataFrame, site: Site = SITE) -> DataFrame:
+def read_snapshots(pages: DataFrame, site: Site = SITE, *parts: str) -> DataFrame:
     """Per stored page, in batch or streaming: ``num``, ``verdict``, the post's fields and the ``age`` as written.
 
     The verdict names the first thing that is wrong, or is ``ok``. Unless it is, the fields are null.
+    ``parts`` names columns of ``read_page_parts`` to return as well.
     """
     fields, verdict, post = _snapshot_columns(site)
     judged = read_page_parts(pages, site).withColumns(fields).withColumn("verdict", evaluated_once(verdict))
-    return judged.select(*FETCH, "num", "verdict", *post)
+    return judged.select(*FETCH, "num", "verdict", *post, *parts)
 
 
 def good_snapshots(pages: DataFrame, site: Site = SITE) -> DataFrame:
@@ -88,14 +90,44 @@ def latest_fetches(snapshots: DataFrame) -> DataFrame:
     return summary.select("num", "latest.*", "last_good_at")
 
 
+def listing_fates(pages: DataFrame, site: Site = SITE) -> DataFrame:
+    """Per listing, its latest good fetch as ``last_good_at``, and the first deletion notice since as ``gone_at``.
+
+    Other failed fetches prove nothing, and a listing with only those has no row.
+    """
+    verdict, time = F.col("verdict"), F.col("fetched_at")
+    is_notice = (verdict == "no_article") & (F.col("header_text") == site.deletion_notice)
+    telling = read_snapshots(pages, site, "header_text").where(F.isnotnull("num") & ((verdict == OK) | is_notice))
+    fetches = checkpointed(telling.select("num", "fetched_at", "verdict"))
+    listings = fetches.groupBy("num").agg(F.max(F.when(verdict == OK, time)).alias("last_good_at"))
+    notices = salted_join(fetches.where(verdict != OK), listings, ["num"], ["fetched_at"])
+    counting = notices.where(F.isnull("last_good_at") | (time > F.col("last_good_at")))
+    return listings.join(counting.groupBy("num").agg(F.min(time).alias("gone_at")), "num", "left")
+
+
 def look_up(queue: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give each queue row its listing's row of ``latest_fetches``; without one the verdict is ``no_page``."""
     return salted_join(queue.select("id", "num"), fetches, ["num"], ["id"], "left").fillna({"verdict": NO_PAGE})
 
 
+def _needed_snapshots(queue: DataFrame, pages: DataFrame, site: Site) -> DataFrame:
+    """At least each queued listing's latest snapshot and, where that failed, its earlier ones.
+
+    The latest fetches are found from address and time alone. While they are few enough to broadcast, all other
+    pages are skipped where they are scanned. Beyond that every page is read once, since HTML is never shuffled.
+    """
+    queued = queue.select("num").distinct().select(page_text.product_url("num", site).alias("url"))
+    times = pages.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    latest_pages = narrow_to(pages, checkpointed(times.join(queued, "url", "left_semi")), FETCH)
+    if latest_pages is pages:
+        return read_snapshots(pages, site)
+    latest = checkpointed(read_snapshots(latest_pages, site))
+    return latest.union(read_snapshots(narrow_to(pages, latest.where(F.col("verdict") != OK), ["url"]), site))
+
+
 def extract(queue: DataFrame, pages: DataFrame, site: Site = SITE) -> DataFrame:
     """The outcome for each queue row, to be divided by ``accepted_posts`` and ``rejected_rows``."""
-    return look_up(queue, latest_fetches(read_snapshots(pages, site)))
+    return look_up(queue, latest_fetches(_needed_snapshots(queue, pages, site)))
 
 
 def accepted_posts(outcomes: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class Site:
     badge_class: str = "absolute"
     sold_badge: str = "판매완료"
     location_marker: str = "거래희망지역"
+    deletion_notice: str = "지워졌거나 없는 글입니다"
 
     @property
     def product_prefix(self) -> str:
@@ -143,6 +144,15 @@ BATTERY_PATTERNS = (
 # Readings outside this range are cycle counts and other misreadings.
 PLAUSIBLE_BATTERY = (50, 100)
 
+# Titles of wanted ads (buying, looking for, swap wanted) and of accessories (case, film, tempered glass, camera
+# ring, empty box, card wallet), and what makes an accessory a mere extra (included, given away). All without spaces.
+WANTED_WORDS = ("삽니다", "구해요", "구합니다", "구매합니다", "교환원해요")
+ACCESSORY_WORDS = ("케이스", "필름", "강화유리", "보호링", "빈박스", "카드지갑")
+EXTRA_WORDS = ("포함", "증정")
+# What tells the two in a body without a title: "am looking for" and "the phone is not included".
+WANTED_PHRASE = "찾고있"
+ACCESSORY_PHRASE = "폰은포함이아"
+
 # What stands in the attribute tables where a value is not known.
 NO_MODEL = "None"
 NO_BATTERY = -1

@@ -1,5 +1,6 @@
 """Reading search and product pages. The broken markup below is made up for the tests."""
 
+import time
 from datetime import datetime
 from urllib.parse import quote
 
@@ -184,3 +185,24 @@ def test_each_queue_row_is_posted_or_rejected_by_its_latest_fetch(spark):
     outcomes = extraction.extract(queue, frame(spark, fetches, "product_pages"))
     assert_rows(extraction.accepted_posts(outcomes).select("id"), [(0,), (1,)])
     assert_rows(extraction.rejected_rows(outcomes), [(2, 2, "no_article", later, NOON), (3, 3, "no_page", None, None)])
+
+
+def test_superseded_and_unqueued_fetches_are_not_parsed(spark, monkeypatch):
+    parsed, read = [], extraction.read_page_parts
+    monkeypatch.setattr(extraction, "read_page_parts", lambda pages, site: parsed.append(pages) or read(pages, site))
+    fetches = [product_fetch(num, NOON.replace(day=day)) for num in (1, 2) for day in range(1, 9)]
+    outcomes = extraction.extract(frame(spark, [(7, 1, "s", "k")], "url_queue"), frame(spark, fetches, "product_pages"))
+    assert_rows(outcomes.select("id", "fetched_at"), [(7, NOON.replace(day=8))])
+    assert_rows([row for pages in parsed for row in pages.collect()], [fetches[7]])
+
+
+def test_an_item_ends_at_the_next_of_its_list_and_deep_pages_take_linear_time(spark):
+    grid = '<main><div class="w-full text"><ul class="grid">'
+    pages = [
+        f'{grid}<li><p>ad<li><a href="1">',
+        f'{grid}<li><ul><li><a href="1"></ul><li><a href="2">',
+        f'{grid}<li>{"<b>" * 100_000}{"</i>" * 100_000}<a href="1">',
+    ]
+    started = time.monotonic()
+    assert evaluate(spark, item_links("text"), pages) == [[None, "1"], ["1", "1", "2"], ["1"]]
+    assert time.monotonic() - started < 30
