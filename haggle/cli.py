@@ -30,7 +30,7 @@ def _table(spark: SparkSession, database_url: str | None, location: str, kind: s
         return ParquetTable(spark, location, TABLE_SCHEMAS[kind])
     variables = {"user": "HAGGLE_DB_USER", "password": "HAGGLE_DB_PASSWORD"}
     login = {option: os.environ[name] for option, name in variables.items() if name in os.environ}
-    return Database(spark, database_url, login).table(location, TABLE_SCHEMAS[kind])
+    return Database(spark, database_url, login).table(location, TABLE_SCHEMAS[kind], assigns_ids=kind == "url_queue")
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     cleaning.add_argument("base", help="the folder of CSV files")
     cleaning.add_argument("product", help="such as iphone")
     cleaning.add_argument("number", help="such as 14")
-    cleaning.add_argument("--output", help="a new folder for the CSV, in place of <product><number>_filtering.csv")
+    cleaning.add_argument("--output", help="the folder for the CSV, in place of <product><number>_filtering.csv")
 
     enrichment = command("enrich", _enrich, "build one family's attribute table")
     enrichment.add_argument("listings", help=f"a cleaned CSV, or posts in {_TABLE}")

@@ -12,7 +12,7 @@ from haggle.scaling.joins import narrow_to
 from haggle.schemas import FEED_COLUMNS, LISTING
 from haggle.session import checkpointed
 from haggle.settings import RULES, CleaningRules
-from haggle.sources.csv_feeds import read_feed_csv, read_product_feeds, write_feed_csv
+from haggle.sources.csv_feeds import export_feed_files, publish_feed_csv, read_feed_csv, read_product_feeds
 from haggle.sources.deliveries import delivered_records
 from haggle.sources.store import KeyedTable, VersionedTable
 
@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """Where a cleaning run wrote its CSV, and how many rows went in and came out."""
+    """Where a cleaning run wrote its CSV, how many rows went in and came out, and where the one before now lies."""
 
     path: str
     raw_rows: int
     cleaned_rows: int
+    superseded: str | None = None
 
 
 def clean_product_files(
@@ -40,16 +41,16 @@ def clean_product_files(
 ) -> CleaningRun:
     """Clean a product's four CSV files in ``base`` into ``<product><number>_filtering.csv`` beside them.
 
-    The files are read once: both counts are taken while the result is written. An earlier result is never
-    overwritten; name another ``output`` to clean the product again. ``missing_ok`` allows a marketplace's
-    file to be absent, and ``by_position`` matches the files' columns by their order, not their names.
+    The files are read once: both counts are taken while the result is written. It replaces an earlier result
+    whole, which is set aside and not deleted. ``missing_ok`` allows a marketplace's file to be absent, and
+    ``by_position`` matches the files' columns by their order, not their names.
     """
     counts = Observation()
     raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok), by_position)
     cleaned = cleaning.clean_and_count(raw, counts, rules).select(*FEED_COLUMNS)
     path = output or f"{base.rstrip('/')}/{product}{number}_filtering.csv"
-    write_feed_csv(cleaning.with_iso_date(cleaned), path)
-    run = CleaningRun(path, **counts.get)
+    superseded = publish_feed_csv(cleaning.with_iso_date(cleaned), path)
+    run = CleaningRun(path, **counts.get, superseded=superseded)
     log.info("Cleaned %d raw rows to %d listings in %s", run.raw_rows, run.cleaned_rows, path)
     return run
 
@@ -60,6 +61,20 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     return cleaned.withColumns({name: F.col(name).cast("int") for name in ("price", "status")})
 
 
+def read_with_news(spark: SparkSession, run: CleaningRun) -> DataFrame:
+    """A run's result, with ``is_new`` for the listings that the result before it lacked."""
+    cleaned, listing = read_cleaned_csv(spark, run.path), fingerprint(*LISTING).alias("listing")
+    earlier = read_cleaned_csv(spark, run.superseded) if run.superseded else cleaned.limit(0)
+    compared = cleaned.select("*", listing).join(earlier.select(listing, F.lit(False).alias("is_new")), "listing", "left")
+    return compared.drop("listing").fillna({"is_new": True})
+
+
+def add_deliveries(files: DataFrame, base: str) -> None:
+    """Add the records of delivered files to the raw feeds in ``base`` that bear the same file names."""
+    records = delivered_records(files.select("file_path", "csv_text"))
+    export_feed_files(records.withColumn("file_name", F.substring_index("file_path", "/", -1)), base)
+
+
 def land_deliveries(files: DataFrame, path: str) -> VersionedTable:
     """Store the records of delivered CSV files as a raw table, partitioned by source, replacing the last."""
     table = VersionedTable(files.sparkSession, path, partition_by=["source"])

@@ -1,5 +1,7 @@
 """Each job run on the tables of a data folder, with its targets in a new scratch folder."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +75,24 @@ def resume_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read_flagged().withColumn("origin", origin).drop("is_new")
 
 
-def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current post per listing, after merging the stored product pages into the stored posts."""
+def _current_posts(spark: SparkSession, data_dir: str) -> KeyedTable:
     current = KeyedTable(spark, scratch_folder(spark, "current_posts"), ["num"])
     queued, stored = read_table(spark, data_dir, "url_queue"), read_table(spark, data_dir, "posts")
     current.replace(posts.one_post_per_listing(queued, stored))
-    return posts.upsert_posts(read_pages(spark, data_dir, "product"), current)
+    return current
+
+
+def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current post per listing, after merging the stored product pages into the stored posts."""
+    return posts.upsert_posts(read_pages(spark, data_dir, "product"), _current_posts(spark, data_dir))
+
+
+def retire_deleted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current post as live, sold or withdrawn, after those that the site deleted were moved to an archive."""
+    pages, current = read_pages(spark, data_dir, "product"), _current_posts(spark, data_dir)
+    posts.upsert_posts(pages, current)
+    listings = posts.retire_deleted(pages, current, KeyedTable(spark, scratch_folder(spark, "archive"), ["num"]))
+    return listings.select("num", "title", "price", "status", "state", "last_good_at", "gone_at")
 
 
 def export_site_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +120,18 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_cleaned_csv(spark, run.path)
 
 
+def reclean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned CSVs of the iPhone 13 and 14, cleaned again after the delivered files joined their raw feeds."""
+    base, numbers = _feeds_as_csv(spark, data_dir), (13, 14)
+    clean = partial(feeds.clean_product_files, spark, base, "iphone", missing_ok=True)
+    for number in numbers:
+        clean(number)
+    feeds.add_deliveries(spread(read_table(spark, data_dir, "feed_files")), base)
+    results = {number: feeds.read_with_news(spark, clean(number)) for number in numbers}
+    numbered = [rows.select(F.lit(number).alias("product_number"), "*") for number, rows in results.items()]
+    return reduce(DataFrame.union, numbered)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings of all products, written as CSV for spreadsheets and read back."""
     path = f"{scratch_folder(spark, 'export')}/listings.csv"
@@ -167,3 +193,10 @@ def posts_database_query(spark: SparkSession, data_dir: str) -> DataFrame:
     database = embedded_database(spark)
     database.table("posts", TABLE_SCHEMAS["posts"]).append(read_table(spark, data_dir, "posts"))
     return database.query("SELECT * FROM posts", split_by="id", wall_clock_columns=["upload_date"])
+
+
+def crawl_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue and posts of the stored pages, by way of an embedded database that numbers the queue itself."""
+    terms = read_table(spark, data_dir, "search_terms")
+    pages = [read_pages(spark, data_dir, kind) for kind in ("search", "product")]
+    return crawl.load_crawl(terms, *pages, embedded_database(spark), _versioned_table(spark, "rejects"))

@@ -1,29 +1,25 @@
 """Marketplace feeds as CSV files: a header, quoted line breaks, doubled quotes, and all fields as text.
 
 A feed is one file, or a folder of part files under the file's name, which is how feeds are written here.
+A file with quoted line breaks cannot be split and is read by one task, so a large feed should come in parts.
 """
 
+import logging
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from haggle.functions.expressions import evaluated_once
-from haggle.scaling.sequences import Sequences
 from haggle.schemas import FEED_COLUMNS
-from haggle.session import checkpointed
 from haggle.settings import SOURCES
 from haggle.sources.folders import Folder
 from haggle.sources.tables import no_rows
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# Spark gives a file with quoted line breaks to one task. Splitting it takes over ten times the processor time,
-# which pays only for a file of many blocks on a cluster of many cores.
-SPLIT_FROM_BYTES = 2**33
-SPLIT_FROM_CORES = 32
+log = logging.getLogger(__name__)
 
-_WELL_QUOTED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_QUOTED_RECORD = rf"\A{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def product_file_names(product: str, number: int | str) -> dict[str, str]:
@@ -35,51 +31,20 @@ def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} STRING" for name in columns)
 
 
-def _records_from_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record`` after each file's header, from blocks of lines that are read in parallel.
-
-    A line starts a record if the number of quotes before it in its file is even.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("slice"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
-    )
-    numbered = (
-        Sequences(checkpointed(lines), "file", ["position"])
-        .count_so_far("unpaired_so_far", F.col("unpaired") == 1)
-        .count_so_far("number", (F.col("unpaired_so_far") - F.col("unpaired")) % 2 == 0)
-        .rows
-    )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
-    records = numbered.where(F.col("number") > 1).groupBy("file", "number")
-    return records.agg(F.regexp_replace(joined, r"\r\z", "").alias("record")).where(F.col("record") != "")
-
-
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    if spark.sparkContext.defaultParallelism < SPLIT_FROM_CORES:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") >= SPLIT_FROM_BYTES).isEmpty()
+def _record_end(spark: SparkSession, path: str) -> str:
+    """LF or CRLF, as after the header. Left to find that out, Spark's reader would also rewrite quoted breaks."""
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.where(F.btrim("value", F.lit(f"{BYTE_ORDER_MARK}\r")) != "").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
 def read_feed_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file, or a folder of parts with the same header. Empty fields are null.
+    """Read a CSV file, or a folder of parts with the same header and record ends. Empty fields are null.
 
-    The columns come from the header, unless they are given, in which case the header must agree.
-    Very large files are read in parallel, which takes proper quoting: there, a stray quote is an error.
+    The columns come from the header, unless they are given. A part whose header disagrees is an error.
     """
-    schema = _text_schema(columns) or None
-    unsplit = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', enforceSchema=False)
-    if not _is_worth_splitting(spark, path):
-        return unsplit
-    record = F.col("record")
-    checked = F.when(record.rlike(_WELL_QUOTED_RECORD), record).otherwise(F.raise_error(f"Stray quote in {path}"))
-    # An added first field keeps the parser from taking a record's first character for a byte order mark.
-    fields = F.from_csv(F.concat(F.lit(","), checked), f"_added STRING, {unsplit.schema.toDDL()}", {"escape": '"'})
-    parsed = _records_from_lines(spark, path).select(evaluated_once(fields).alias("fields"))
-    return parsed.select("fields.*").drop("_added")
+    schema, end = _text_schema(columns) or None, _record_end(spark, path)
+    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep=end, enforceSchema=False)
 
 
 def read_product_feeds(
@@ -88,11 +53,18 @@ def read_product_feeds(
     """One product's raw feed of each source. A missing file is an error unless ``missing_ok``."""
     folder = Folder(spark, base)
     empty = no_rows(spark, _text_schema(FEED_COLUMNS))
-    feeds = {}
-    for source, name in product_file_names(product, number).items():
-        feed = empty if missing_ok and not folder.exists(name) else read_feed_csv(spark, f"{folder.path}/{name}")
-        feeds[source] = feed if feed.columns else empty
-    return feeds
+
+    def read(name: str) -> DataFrame:
+        if missing_ok and not folder.exists(name):
+            log.warning("%s is missing from %s, so its marketplace contributes no rows", name, base)
+            return empty
+        feed = read_feed_csv(spark, f"{folder.path}/{name}")
+        return feed if feed.columns else empty
+
+    names = product_file_names(product, number)
+    # Each header takes small jobs of its own, which need not wait for one another.
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(read, names.values())))
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -112,19 +84,42 @@ def write_feed_csv(rows: DataFrame, path: str) -> None:
     _csv_writer(rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)).save(path)
 
 
+def publish_feed_csv(rows: DataFrame, path: str) -> str | None:
+    """Write a feed beside ``path`` and, once it is complete, give it that name.
+
+    A feed that had the name is kept in the neighbouring folder ``_superseded``, and its new path is returned.
+    """
+    parent, _, name = Folder(rows.sparkSession, path).uri.rpartition("/")
+    folder, run = Folder(rows.sparkSession, parent), uuid.uuid4().hex
+    write_feed_csv(rows, f"{parent}/_pending-{run}")
+    superseded = f"_superseded/{run}-{name}" if folder.exists(name) else None
+    if superseded:
+        folder.rename(name, superseded)
+    folder.rename(f"_pending-{run}", name)
+    return superseded and f"{parent}/{superseded}"
+
+
 def export_feed_files(feeds: DataFrame, base: str) -> None:
-    """Write raw feed rows back out as the CSV files named in their ``file_name``, into a new folder.
+    """Add raw feed rows as new parts to the CSV feeds named in their ``file_name``, which need not exist yet.
 
     Only the files of the ``app`` marketplace have the ``condition`` column.
     """
     folder = Folder(feeds.sparkSession, base)
     named = feeds.where(F.col("file_name").endswith(".csv"))
     graded = F.col("file_name").endswith("_app.csv")
-    layouts = {
-        "_graded": named.where(graded).select("file_name", *FEED_COLUMNS, "condition"),
-        "_ungraded": named.where(~graded).select("file_name", *FEED_COLUMNS),
-    }
-    for layout, rows in layouts.items():
-        _csv_writer(rows).partitionBy("file_name").save(f"{folder.path}/{layout}")
-        for name in folder.names(f"{layout}/file_name=*"):
-            folder.rename(f"{layout}/{name}", name.removeprefix("file_name="))
+    layouts = [
+        named.where(graded).select("file_name", *FEED_COLUMNS, "condition"),
+        named.where(~graded).select("file_name", *FEED_COLUMNS),
+    ]
+
+    def export(rows: DataFrame) -> None:
+        staging = f"_pending-{uuid.uuid4().hex}"
+        _csv_writer(rows).partitionBy("file_name").save(f"{folder.path}/{staging}")
+        for feed in folder.names(f"{staging}/file_name=*"):
+            name = feed.removeprefix("file_name=")
+            parts = [f"/{part}" for part in folder.names(f"{staging}/{feed}/part-*")] if folder.exists(name) else [""]
+            for part in parts:
+                folder.rename(f"{staging}/{feed}{part}", name + part)
+
+    with ThreadPoolExecutor(len(layouts)) as pool:
+        list(pool.map(export, layouts))

@@ -1,7 +1,8 @@
 """Delivered CSV files: many, small, and each with a column order of its own.
 
 Spark's CSV source applies one header to all files, so a delivery is handled as a row
-``(file_path, csv_text)`` and cut into records and fields with built-in functions.
+``(file_path, csv_text)`` and cut into records and fields with built-in functions. A whole file is one value,
+so this suits files of up to some tens of megabytes; larger ones belong with ``csv_feeds``.
 """
 
 from collections.abc import Iterator
@@ -28,12 +29,34 @@ def _fields(record: Column) -> Column:
     return all_matches(F.concat(record, F.lit(",")), rf"\G({_FIELD}),", 1)
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
 @reusable
 def _named_field(name: str) -> Column:
     """The unquoted field under a header name; null if it is empty or the record or header lacks it."""
     field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.like('"%"'), inner).otherwise(field)).alias(name)
+    return empty_to_null(_unquoted(field)).alias(name)
+
+
+def _headed(files: DataFrame, carried: list[str]) -> DataFrame:
+    """Each file's ``source``, the names in its ``header`` (null without one), and the records after it as ``body``."""
+    split = files.select(*carried, all_matches("csv_text", _RECORD, 1).alias("records"))
+    return split.select(
+        *carried,
+        F.regexp_extract("file_path", r"_([^_]*)\.csv\z", 1).alias("source"),
+        F.transform(_fields(F.get("records", 0)), _unquoted).alias("header"),
+        F.slice("records", 2, F.size("records")).alias("body"),
+    )
+
+
+def delivery_shapes(files: DataFrame) -> DataFrame:
+    """The files' other columns, their ``source`` and ``header``, and each record's number of fields as ``widths``."""
+    carried = [name for name in files.columns if name != "csv_text"]
+    widths = F.transform("body", lambda record: F.size(_fields(record)))
+    return _headed(files, carried).withColumn("widths", widths).drop("body")
 
 
 def delivered_records(files: DataFrame) -> DataFrame:
@@ -43,13 +66,7 @@ def delivered_records(files: DataFrame) -> DataFrame:
     Blank lines and surplus fields are dropped, and broken quoting never fails the job.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    split = files.select(*carried, all_matches("csv_text", _RECORD, 1).alias("records"))
-    headed = split.select(
-        *carried,
-        F.regexp_extract("file_path", r"_([^_]*)\.csv\z", 1).alias("source"),
-        F.transform(_fields(F.get("records", 0)), lambda name: F.btrim(name, F.lit('"'))).alias("header"),
-        F.slice("records", 2, F.size("records")).alias("body"),
-    )
+    headed = _headed(files, carried)
     # An inner explode would add a filter on the array's size and so cut each file into records repeatedly.
     records = headed.select(*carried, "source", "header", F.explode_outer("body").alias("record"))
     fields = records.where(F.isnotnull("record")).withColumn("fields", evaluated_once(_fields(F.col("record"))))

@@ -49,7 +49,8 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
+        """Give an entry a name that is not taken yet, in this folder or below it."""
+        self._files.mkdirs(self._at(new_name).getParent())
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
 

@@ -7,8 +7,9 @@ import io
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
+from pyspark.errors import AnalysisException, PythonException
 
+from haggle.plans.feeds import clean_product_files, read_cleaned_csv
 from haggle.schemas import FEED_COLUMNS
 from haggle.sources.csv_feeds import BYTE_ORDER_MARK, read_feed_csv, read_product_feeds, write_feed_csv
 from haggle.sources.deliveries import deliver_files, delivered_records
@@ -54,16 +55,9 @@ def test_deliveries_are_read_in_any_dialect_and_column_order(spark, deliveries):
     assert_rows(delivered_records(frame(spark, files, FILES)).select(*FEED_COLUMNS), expected)
 
 
-@pytest.fixture
-def tiny_blocks(configured, monkeypatch):
-    configured({"spark.sql.files.maxPartitionBytes": "40"})
-    monkeypatch.setattr("haggle.sources.csv_feeds.SPLIT_FROM_BYTES", 1)
-    monkeypatch.setattr("haggle.sources.csv_feeds.SPLIT_FROM_CORES", 1)
-
-
 @given(st.lists(_RECORDS, min_size=1, max_size=2), _DIALECT)
 @example([[(BYTE_ORDER_MARK, *"abcdef")]], {})
-def test_large_files_are_read_in_blocks_that_cut_through_records(spark, tiny_blocks, tmp_path_factory, parts, dialect):
+def test_parts_are_read_unchanged_in_any_dialect(spark, tmp_path_factory, parts, dialect):
     folder = tmp_path_factory.mktemp("feed")
     for number, records in enumerate(parts):
         with open(folder / f"{number}.csv", "w", encoding="utf-8-sig", newline="") as file:
@@ -72,10 +66,26 @@ def test_large_files_are_read_in_blocks_that_cut_through_records(spark, tiny_blo
     assert_rows(feed.select(*FEED_COLUMNS), with_nulls(record for records in parts for record in records))
 
 
-def test_a_stray_quote_in_a_large_file_is_an_error_not_a_misreading(spark, tiny_blocks, tmp_path):
-    (tmp_path / "feed.csv").write_text('title,price\n5" screen,1\n6" screen,2\n')
-    with pytest.raises(SparkRuntimeException, match="Stray quote"):
-        read_feed_csv(spark, str(tmp_path / "feed.csv")).collect()
+def cleaned_from_parts(spark, base, *parts):
+    (base / "iphone14_site.csv").mkdir()
+    for number, text in enumerate(parts):
+        (base / "iphone14_site.csv" / f"{number}.csv").write_bytes(text.encode())
+    return read_cleaned_csv(spark, clean_product_files(spark, str(base), "iphone", 14, missing_ok=True).path)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_cleaning_keeps_both_kinds_of_quoted_break_and_an_inch_mark(spark, tmp_path, caplog, end):
+    bodies = ['"a\r\nb"', '"a\nb"', '6.1" screen']
+    lines = ["", ",".join(FEED_COLUMNS), *(f"phone,{body},500000,2024.03.15,,0,x" for body in bodies), ""]
+    cleaned = cleaned_from_parts(spark, tmp_path, end.join(lines))
+    assert_rows(cleaned.select("context", "img_url"), [("a\r\nb", "x"), ("a\nb", "x"), ('6.1" screen', "x")])
+    assert "iphone14_app.csv is missing" in caplog.text
+
+
+def test_parts_with_different_headers_are_an_error_not_a_swap(spark, tmp_path):
+    rest = "price,upload_date,location,status,img_url\na,b,500000,2024.03.15,,0,\n"
+    with pytest.raises(Exception, match="header does not conform"):
+        cleaned_from_parts(spark, tmp_path, f"title,context,{rest}", f"context,title,{rest}")
 
 
 def test_ragged_blank_and_empty_deliveries(spark):

@@ -1,16 +1,17 @@
 """What the batch jobs store, and what a rerun or a restart does."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from haggle.operators import enrichment
 from haggle.plans import attributes, crawl, feeds, posts, queries, queue
 from haggle.schemas import FEED_COLUMNS, LISTING, TABLE_SCHEMAS
-from haggle.settings import CATALOG, IPHONE_15
+from haggle.settings import CATALOG, IPHONE_15, SITE
 from haggle.sources.csv_feeds import export_feed_files, read_feed_csv
 from haggle.sources.database import embedded_database
+from haggle.sources.folders import Folder
 from haggle.sources.store import KeyedTable, ParquetTable, VersionedTable
 from tests.support import (
     NOON,
@@ -98,6 +99,32 @@ def test_merging_the_same_pages_again_changes_only_the_action(spark, tmp_path):
         )
 
 
+def test_a_stopped_retirement_ends_with_each_listing_in_one_table(spark, tmp_path, monkeypatch):
+    def notice(num, days):
+        url, _, fetched_at = failed_fetch(num, NOON + timedelta(days))
+        return url, f"<div><div><h1>{SITE.deletion_notice}</h1></div></div>", fetched_at
+
+    fetches = [product_fetch(1, sold=True), notice(1, -1), notice(1, 1), notice(1, 2), product_fetch(2), notice(2, 1)]
+    fetches += [product_fetch(3), notice(3, -1), failed_fetch(3, LATER), notice(4, 0)]
+    pages = frame(spark, fetches * 2, "product_pages")
+    current, archive = (KeyedTable(spark, str(tmp_path / name), ["num"]) for name in ("current", "archive"))
+    posts.upsert_posts(pages, current)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(current, "upsert", lambda _: 1 / 0)
+        posts.retire_deleted(pages, current, archive)
+
+    for _ in range(2):
+        states = posts.retire_deleted(pages, current, archive).select("num", "state", "last_good_at", "gone_at")
+        assert_rows(states, [(1, "deleted_sold", NOON, LATER), (2, "withdrawn", NOON, LATER), (3, "live", NOON, None)])
+        assert_rows(archive.read().select("num", "content"), [(1, "본문"), (2, "본문")])
+
+
+def test_a_crawl_through_the_database_gets_its_ids_and_days_from_it(spark, data_dir):
+    loaded = queries.crawl_to_database(spark, data_dir)
+    assert_as_defined(loaded.drop("id"), "crawled_queue_with_posts", data_dir)
+    assert loaded.select("id").dropna().distinct().count() == loaded.count()
+
+
 def test_the_exported_site_feed_reads_back_unchanged(spark, tmp_path):
     fetches = [
         product_fetch(1, title='"A", \\', article="a<br>b거래희망지역<br>서울"),
@@ -108,7 +135,7 @@ def test_the_exported_site_feed_reads_back_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("price", "cleaned_rows"), [("800000", 1), ("1", 0)])
-def test_cleaning_counts_rows_and_never_overwrites(spark, tmp_path, price, cleaned_rows):
+def test_cleaning_counts_rows_and_can_run_again(spark, tmp_path, price, cleaned_rows):
     names = ["iphone14_app.csv", "iphone14_cafe.csv", "iphone14_site.csv", "iphone_town.csv", "iphone13_app.csv"]
     export_feed_files(raw_feed(spark, [feed_row(file_name=name, price=price) for name in names]), str(tmp_path))
     assert read_feed_csv(spark, str(tmp_path / names[0])).columns[-1] == "condition"
@@ -116,8 +143,25 @@ def test_cleaning_counts_rows_and_never_overwrites(spark, tmp_path, price, clean
     run = feeds.clean_product_files(spark, str(tmp_path), "iphone", 14)
     assert run == feeds.CleaningRun(str(tmp_path / "iphone14_filtering.csv"), 4, cleaned_rows)
     assert feeds.read_cleaned_csv(spark, run.path).count() == cleaned_rows
-    with pytest.raises(AnalysisException, match="already exists"):
-        feeds.clean_product_files(spark, str(tmp_path), "iphone", 14)
+
+    delivery = ("day/iphone14_site.csv", NOON, 'context,price,upload_date\r\n"a\r\nb",500000,2024.05.02')
+    feeds.add_deliveries(frame(spark, [delivery] * 2, "feed_files"), str(tmp_path))
+    again = feeds.clean_product_files(spark, str(tmp_path), "iphone", 14)
+    assert (again.path, again.raw_rows, again.cleaned_rows) == (run.path, 6, cleaned_rows + 1)
+    expected = [("a\r\nb", True)] + [("배터리 90%", False)] * cleaned_rows
+    assert_rows(feeds.read_with_news(spark, again).select("context", "is_new"), expected)
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_cleaning_that_was_stopped_while_publishing_gives_a_whole_result_next_time(spark, tmp_path, monkeypatch, renames):
+    export_feed_files(raw_feed(spark, [feed_row()]), str(tmp_path))
+    clean = partial(feeds.clean_product_files, spark, str(tmp_path), "iphone", 14, missing_ok=True)
+    clean()
+    allowed = [Folder.rename] * renames
+    with monkeypatch.context() as stopping, pytest.raises(IndexError):
+        stopping.setattr(Folder, "rename", lambda *arguments: allowed.pop()(*arguments))
+        clean()
+    assert feeds.read_cleaned_csv(spark, clean().path).count() == 1
 
 
 def test_deliveries_merge_to_the_same_table_in_any_order_and_again(spark, tmp_path):

@@ -75,6 +75,16 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key(spark, tmp_path):
         table.compact()
 
 
+def test_folded_batches_keep_removals_and_the_latest_write_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("haggle.sources.store.FOLD_WRITES", 2)
+    table, reader = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+    for batch_id, key in enumerate("abcdacb"):
+        table.upsert(frame(spark, [(key, batch_id, batch_id == 4)], f"{PAIRS}, removed BOOLEAN"), batch_id)
+        assert reader.has_batch(batch_id)
+    assert_rows(reader.read_flagged(), [("b", 6, True), ("c", 5, False), ("d", 3, False)])
+    assert len({file.rpartition("/")[0] for file in reader.read().inputFiles()}) == 3
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 
@@ -117,6 +127,8 @@ def test_posts_survive_the_database_unchanged(spark, database, jvm_with_daylight
     assert_rows(table.read(), rows)
     for split_by in ("id", None):
         assert_rows(database.query('SELECT * FROM posts WHERE "id" < 3', split_by, ["upload_date"]), rows[:3])
+    hours = database.query('SELECT HOUR("upload_date") AS clock FROM posts')
+    assert_rows(hours, [(2,), (5,), (5,), (None,)])
 
 
 def test_the_login_stays_out_of_logs(spark):
