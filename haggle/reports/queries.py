@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from haggle.operators import repair
 from haggle.operators.cleaning import with_iso_date
 from haggle.operators.enrichment import with_model
-from haggle.reports import crawl, history, prices, quality, reposts, sketches, valuation
+from haggle.reports import crawl, deliveries, demand, history, prices, quality, reposts, sketches, valuation
 from haggle.reports.inputs import DATE, offers, postings, snapshots, stored_offers
 from haggle.reports.valuation import LIKE_PHONES
 from haggle.schemas import LISTING
 from haggle.session import scratch_folder
 from haggle.sources.store import VersionedTable
-from haggle.sources.tables import read_feeds, read_pages, read_table
+from haggle.sources.tables import read_feeds, read_pages, read_table, spread
 
 
 def _published(rows: DataFrame, name: str) -> DataFrame:
@@ -219,3 +219,24 @@ def approx_flooded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_band_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six price bands of about equal size for each keyword."""
     return sketches.search_band_plan(read_table(spark, data_dir, "url_queue"), read_table(spark, data_dir, "posts"))
+
+
+# Deliveries and demand
+
+
+def audit_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's header, ragged records and new listings, and the earlier file that it repeats."""
+    return deliveries.audit_deliveries(spread(read_table(spark, data_dir, "feed_files")), postings(spark, data_dir))
+
+
+def listing_intent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listing sells a phone, sells an accessory or wants one, and whether it counts as an offer."""
+    listings = _published(demand.listing_intents(read_feeds(spark, data_dir)), "listing_intent")
+    demand.report_offer_intents(listings)
+    return listings
+
+
+def match_wanted_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wanted ad with the number of recent unsold phones that meet it, and the cheapest of them."""
+    market = stored_offers(spark, data_dir, *LISTING, "model", "storage_gb", *DATE, "price", "status")
+    return demand.match_wanted_ads(demand.wanted_ads(read_feeds(spark, data_dir)), market)
