@@ -65,8 +65,8 @@ def read_with_news(spark: SparkSession, run: CleaningRun) -> DataFrame:
     """A run's result, with ``is_new`` for the listings that the result before it lacked."""
     cleaned, listing = read_cleaned_csv(spark, run.path), fingerprint(*LISTING).alias("listing")
     earlier = read_cleaned_csv(spark, run.superseded) if run.superseded else cleaned.limit(0)
-    compared = cleaned.select("*", listing).join(earlier.select(listing, F.lit(False).alias("is_new")), "listing", "left")
-    return compared.drop("listing").fillna({"is_new": True})
+    known = earlier.select(listing, F.lit(False).alias("is_new"))
+    return cleaned.select("*", listing).join(known, "listing", "left").drop("listing").fillna({"is_new": True})
 
 
 def add_deliveries(files: DataFrame, base: str) -> None:

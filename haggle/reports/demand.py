@@ -30,7 +30,7 @@ def with_intent(listings: DataFrame) -> DataFrame:
 
 
 def listing_intents(raw: DataFrame, rules: CleaningRules = RULES, catalog: Catalog = CATALOG) -> DataFrame:
-    """Each different listing of raw feeds, kept or not, with its ``intent`` and ``model``, and whether it is an offer."""
+    """Each different listing of raw feeds, kept or not, with its ``intent``, ``model`` and ``is_offer``."""
     judged = cleaning.judge_rows(cleaning.type_rows(raw), rules)
     listings = judged.groupBy(*LISTING).agg(F.bool_or(F.col("verdict") == cleaning.KEPT).alias("is_kept"))
     described = with_intent(listings).withColumn("model", attributes.model_name("title", catalog))

@@ -153,7 +153,7 @@ def test_cleaning_counts_rows_and_can_run_again(spark, tmp_path, price, cleaned_
 
 
 @pytest.mark.parametrize("renames", [0, 1])
-def test_cleaning_that_was_stopped_while_publishing_gives_a_whole_result_next_time(spark, tmp_path, monkeypatch, renames):
+def test_cleaning_stopped_while_publishing_gives_a_whole_result_next_time(spark, tmp_path, monkeypatch, renames):
     export_feed_files(raw_feed(spark, [feed_row()]), str(tmp_path))
     clean = partial(feeds.clean_product_files, spark, str(tmp_path), "iphone", 14, missing_ok=True)
     clean()

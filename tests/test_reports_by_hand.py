@@ -12,7 +12,10 @@ from tests.support import NOON, assert_rows, data_folder, failed_fetch, feed_row
 PHONE, NEW, OLD = "아이폰14 128GB", "iPhone14", "iPhone13"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 CHAT = "https://chat.example/o/"
+TITLES = ["Galaxy galaxy 급처", "GALAXY s2", "pixel", "pixel", "아이폰14 급처"]
+CONTACTS = [f"매입 {CHAT}c", f"매입 {CHAT}c", f"{CHAT}c {CHAT}b", f"{CHAT}b {CHAT}aZ", f"{CHAT}ab", "업체"]
 HEADER = ",".join(FEED_COLUMNS)
+DELIVERY = f"{HEADER}\n,a,500000,2024.07.01\n,known,500000,2024.07.01,,,"
 
 
 def posting(body, thousands=500, day="2024.01.01", title=PHONE, **changes):
@@ -46,11 +49,12 @@ MARKET = feeds(
 )
 WEEKS = [(2, 500_000.0)] * 7 + [(0, None)] * 23 + [(1, 450_000.0), (2, 495_000.0)]
 FOUR_WEEKS = [(2, 500_000.0)] * 28 + [(0, None)] * 2 + [(1, 450_000.0), (2, 495_000.0)]
+SEARCHES = [search_fetch([1, 1, 4]), search_fetch([], after(hours=1)), search_fetch([2], after(hours=12), 125)]
 CRAWL = {
     "search_terms": [("k", "phone")],
     "url_queue": [(1, 1, "s", "K"), (2, 1, "s", "j"), (3, 2, "s", "k"), (4, 3, "s", "k"), (5, 4, "s", "k")],
     "posts": [post(1, "아이폰14"), post(1, "아이폰14"), post(3, "아이폰14"), post(2, "케이스"), post(9, "아이폰13")],
-    "search_pages": [search_fetch([1, 1, 4]), search_fetch([], after(hours=1)), search_fetch([2], after(hours=12), 125)] * 2,
+    "search_pages": SEARCHES * 2,
     "product_pages": [
         product_fetch(1, NOON, 500_000),
         product_fetch(1, after(hours=1), 400_000),
@@ -63,6 +67,7 @@ CRAWL = {
         *[failed_fetch(3, after(hours=hour)) for hour in (1, 2, 2)],
     ],
 }
+FORTNIGHT = [product_fetch(1), product_fetch(2, NOON, 200_000), product_fetch(3, after(days=14), 199_999)]
 REPOSTS = feeds(
     posting("a", 500, "2024.01.01", source="town", img_url="p"),
     posting("a", 490, "2024.01.01", source="cafe", img_url="q"),
@@ -126,7 +131,7 @@ CASES = {
         feeds(posting("a", 300), posting("b", 500), posting("c", 400, source="cafe"), posting("d", 800, source="town")),
         [(NEW, 128, 4, 400_000.0, 400_000.0, None, 800_000.0, "app", 2.0)],
     ),
-    "moving_price_trend": (MARKET, [(NEW, JANUARY + timedelta(day), *WEEKS[day], *FOUR_WEEKS[day]) for day in range(32)]),
+    "moving_price_trend": (MARKET, [(NEW, JANUARY + timedelta(n), *WEEKS[n], *FOUR_WEEKS[n]) for n in range(32)]),
     "price_index": (MARKET, [(NEW, JANUARY, 0, 1.0, 100.0), (NEW, FEBRUARY, 1, 1620 / 1450, 162_000 / 1450)]),
     "sell_through": (MARKET, [(NEW, 1, 2, 0, 0.0), (NEW, 2, 1, 1, 1.0), (NEW, 3, 1, 0, 0.0), (NEW, 4, 1, 1, 1.0)]),
     "frequent_tag_sets": (
@@ -135,7 +140,10 @@ CASES = {
     ),
     "comparable_sales": (
         MARKET,
-        [(PHONE, "c", NEW, date(2024, 1, 31), 450_000, 2, 500_000.0, 0.9), (PHONE, "e", NEW, FEBRUARY, 540_000, 0, None, None)],
+        [
+            (PHONE, "c", NEW, date(2024, 1, 31), 450_000, 2, 500_000.0, 0.9),
+            (PHONE, "e", NEW, FEBRUARY, 540_000, 0, None, None),
+        ],
     ),
     "bargain_offers": (
         feeds(*map(posting, "bacdef", [400, 400, 500, 600, 700, 800]), posting("g", 300, status="1")),
@@ -165,7 +173,7 @@ CASES = {
         + [(source, name, 0, 0, 0, 0, None, None, 0) for source in SOURCES[1:] for name in FEED_COLUMNS],
     ),
     "catalog_gaps": (
-        feeds(*[posting("a", title=title) for title in ["Galaxy galaxy 급처", "GALAXY s2", "pixel", "pixel", "아이폰14 급처"]]),
+        feeds(*[posting("a", title=title) for title in TITLES]),
         [(1, "galaxy", 2, 0), (2, "pixel", 1, 0), (3, "s2", 1, 0)],
     ),
     "doubtful_attributes": (
@@ -190,7 +198,8 @@ CASES = {
     "extraction_rejects": (CRAWL, [(4, 3, "no_article", after(hours=2), NOON, 2), (5, 4, "no_page", None, None, 0)]),
     "crawl_coverage": (
         CRAWL,
-        [("k", 0, 123, 3, 1, 4, 3, 125, True)] + [("k", 500_000 * n, 125, 0, 0, 0, 0, None, False) for n in range(1, 6)],
+        [("k", 0, 123, 3, 1, 4, 3, 125, True)]
+        + [("k", 500_000 * n, 125, 0, 0, 0, 0, None, False) for n in range(1, 6)],
     ),
     "queue_audit": (
         CRAWL,
@@ -216,7 +225,7 @@ CASES = {
         ],
     ),
     "daily_stock": (
-        {"product_pages": [product_fetch(1), product_fetch(2, NOON, 200_000), product_fetch(3, after(days=14), 199_999)]},
+        {"product_pages": FORTNIGHT},
         [(after(days=day).date(), NEW, 2, 200_000, 500_000.0) for day in range(14)],
     ),
     "time_to_sale": (CRAWL, [(NEW, 0, 3, 0, 1, 1.0), (NEW, 1, 2, 1, 1, 0.5)]),
@@ -224,14 +233,14 @@ CASES = {
     "repost_episodes": (REPOSTS, [(PHONE, "a", JANUARY, date(2024, 1, 15), 2, 490_000, 480_000)]),
     "repost_clusters": (REPOSTS, [(PHONE, "a", "p", 2), (PHONE, "b", "p", 2)]),
     "dealer_networks": (
-        feeds(*map(posting, [f"매입 {CHAT}c", f"매입 {CHAT}c", f"{CHAT}c {CHAT}b", f"{CHAT}b {CHAT}aZ", f"{CHAT}ab", "업체"])),
+        feeds(*map(posting, CONTACTS)),
         [(f"{CHAT}a", 3, 1, 2)],
     ),
     "audit_feed_deliveries": (
         feeds(posting("known", title=None))
         | {
             "feed_files": [
-                *[(f"{name}_site.csv", NOON, f"{HEADER}\n,a,500000,2024.07.01\n,known,500000,2024.07.01,,,") for name in "ba"],
+                *[(f"{name}_site.csv", NOON, DELIVERY) for name in "ba"],
                 ("c_app.csv", after(days=1), f"{HEADER}\n,a,500000,2024.07.01,,,,\n,b,1,2024.07.01,,,"),
                 ("d_town.csv", NOON, ",".join(f'"{name}"' for name in reversed(FEED_COLUMNS))),
                 ("e_town.csv", NOON, ""),
