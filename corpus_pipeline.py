@@ -2,8 +2,12 @@
 
 Each stage takes the session, all documents that the stage before kept, and the data folder. All but the last
 return their input's columns, whatever further ones it has, and no documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from haggle.llm.pieces import encode_pieces
 from haggle.llm.quality import drop_low_quality, fit_quality_model
 from haggle.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from haggle.llm.simhash import drop_near_duplicates
-from haggle.session import scratch_folder
+from haggle.session import scratch_folder, start_session
 from haggle.sources.tables import spread, table_path
 
 
@@ -71,3 +75,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for one table per stage")
+    arguments = parser.parse_args()
+    encoded = run(start_session("corpus-pipeline"), arguments.data, arguments.output)
+    print(f"Encoded {encoded.count()} documents")
