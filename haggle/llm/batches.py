@@ -7,6 +7,7 @@ from typing import Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -58,11 +59,15 @@ def slices_of(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def over_batches(prepare: Callable[[], Callable], result: pa.DataType, text: Column | str, *others: Column) -> Column:
     """A column computed from whole texts, and further columns, a few megabytes at a time.
 
-    ``prepare`` runs once per task and returns the function from Arrow arrays to the array of results.
+    ``prepare`` runs once per Python worker and returns the function from Arrow arrays to the array of results.
     """
+    # A worker keeps its copy of a broadcast value between the tasks that use it, and drops it afterwards.
+    kept = SparkContext.getOrCreate().broadcast([])
 
     def from_columns(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        convert = prepare()
+        if not kept.value:
+            kept.value.append(prepare())
+        (convert,) = kept.value
         for columns in batches:
             for part in slices_of(columns[0]):
                 yield convert(*(column[part] for column in columns))

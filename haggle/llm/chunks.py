@@ -1,4 +1,4 @@
-"""Tokenizing each different stretch of text only once per task.
+"""Tokenizing each different stretch of text only once.
 
 A tokenizer never joins across certain places, such as the start of a word. Texts are cut there into chunks,
 and since most chunks recur, only a few percent of them reach the tokenizer itself.
@@ -6,6 +6,7 @@ and since most chunks recur, only a few percent of them reach the tokenizer itse
 
 import os
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from haggle.llm.batches import binary_values, flat_bytes
 ship_with_tasks(__name__)
 
 IDS = pa.list_(pa.int32())
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 128 * 2**20
+# What Python takes for a remembered chunk besides its characters.
+_ENTRY_BYTES = 140
 
 
 def tokenizer_file(name: str) -> str:
@@ -36,11 +39,18 @@ class ChunkMemo:
         self._forget()
 
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
+        self._numbers, self._ids, self._bytes = {}, pa.array([], IDS), 0
+
+    def _learn(self, chunks: list[str]) -> range:
+        ids, numbers = self._encode_chunks(chunks), range(len(self._ids), len(self._ids) + len(chunks))
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._numbers.update(zip(chunks, numbers))
+        self._bytes += ids.nbytes + sum(map(len, chunks)) + _ENTRY_BYTES * len(chunks)
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
-        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
+        if self._bytes > MEMO_BYTES:
             self._forget()
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -48,14 +58,11 @@ class ChunkMemo:
         is_cut[:-1] |= self._find_cuts(data, is_cut[:-1])
         cuts = np.flatnonzero(is_cut)
 
-        # Values are numbered in order of appearance, so the known chunks keep their numbers.
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, binary_values(data, cuts)]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        fresh = self._encode_chunks(self._chunks[known:].cast(pa.string()).to_pylist())
-        self._ids = pa.concat_arrays([self._ids, fresh])
-
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = binary_values(data, cuts).dictionary_encode()
+        different = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, different, repeat(-1)), np.int64, len(different))
+        numbers[numbers < 0] = self._learn(different[numbers < 0].tolist())
+        ids = self._ids.take(numbers).take(numbered.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
 

@@ -80,7 +80,7 @@ def _byte_level_definition(tokenizer_path: str) -> str:
 
 
 def _tokenizing(definition: str, end_id: int, id_type: np.dtype):
-    """For one task, the function from texts to their ids as binary values."""
+    """The function from texts to their ids as binary values."""
     tokenizer = Tokenizer.from_str(definition)
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
