@@ -37,6 +37,7 @@ from haggle.sources.folders import Folder
 ship_with_tasks(__name__)
 
 SHARD_IDS = 2**27
+_NO_ID = -(2**63)
 _INDEX = (
     "doc_id BIGINT, shard INT, file STRING, offset BIGINT, bytes BIGINT, ids_before BIGINT, n_tokens BIGINT, "
     "checkpoints ARRAY<BIGINT>"
@@ -129,7 +130,8 @@ def _global_counts(tokenized: DataFrame, id_type: np.dtype, vocabulary_size: int
 def _shard_bounds(tokenized: DataFrame, shards: int) -> np.ndarray:
     """The greatest ``doc_id`` of each shard but the last, from a sketch of that column alone."""
     shares = constant_array([(shard + 1) / shards for shard in range(shards)], "double")
-    (bounds,) = tokenized.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * shards))).first()
+    doc_id = F.coalesce("doc_id", F.lit(_NO_ID))
+    (bounds,) = tokenized.agg(F.percentile_approx(doc_id, shares, max(10_000, 10 * shards))).first()
     return np.array(bounds or [], np.int64)[:-1]
 
 
@@ -137,10 +139,12 @@ def _coded(tokenized: DataFrame, id_type: np.dtype, code: BlockCode, bounds: np.
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, offsets in _id_slices(batches, id_type):
             data, byte_offsets, checkpoints = code.encode(ids, offsets)
-            sizes, doc_ids = np.diff(offsets), rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            sizes, doc_ids = np.diff(offsets), rows["doc_id"].fill_null(_NO_ID).to_numpy()
+            # An id so frequent that it bounds several shards is dealt over all of them.
+            first, last = np.searchsorted(bounds, doc_ids), np.searchsorted(bounds, doc_ids, "right")
             columns = {
                 "doc_id": rows["doc_id"],
-                "shard": np.searchsorted(bounds, doc_ids).astype(np.int32),
+                "shard": (first + np.arange(len(rows)) % (last - first + 1)).astype(np.int32),
                 "n_tokens": sizes,
                 "checkpoints": pa.ListArray.from_arrays(offsets_of(code.blocks(sizes)), checkpoints),
                 "coded": binary_values(data, byte_offsets),
@@ -189,8 +193,8 @@ def write_token_files(
     """Tokenize whole texts with a byte-level BPE file of the tokenizers library, and write them to a new folder.
 
     Every document ends with ``end_id``, which is all that a null or empty text gives. The strings of special tokens
-    in a text are ordinary text. Rows without ``doc_id`` come first, rows with the same one are all written, in the
-    order of their coded bytes, and other columns are ignored. No documents give a folder that reads as empty.
+    in a text are ordinary text. Rows without ``doc_id`` come first, rows with the same one are all written, one
+    after another, and other columns are ignored. No documents give a folder that reads as empty.
     Texts are tokenized once, and only their compressed ids are shuffled. PyArrow must know the path's file system.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)

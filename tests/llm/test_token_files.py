@@ -71,7 +71,7 @@ def test_the_sample_corpus_reads_back_as_the_library_encodes_it(spark, data_dir,
 
 def test_cutting_into_chunks_never_changes_the_ids(spark, tmp_path, library_ids):
     chance = random.Random(0)
-    parts = [*"  \n\r\t\x0b\x1f\x85\xa0\u2003\u3000'ast1.é×漢", "'s", "'ll", "the", "\n\n"]
+    parts = [*"  \n\r\t\x00\x0b\x1f\x85\xa0\u2003\u3000'ast1.é×漢", "'s", "'ll", "the", "\n\n"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
     write_token_files(documents(spark, texts), str(tmp_path / "ids"), TOKENIZER, 2)
     stored = read_token_files(spark, str(tmp_path / "ids")).select("doc_id", "ids").collect()
@@ -94,6 +94,16 @@ def test_odd_rows_are_written_in_order_and_stray_files_are_ignored(spark, tmp_pa
     assert_rows(read_token_files(spark, str(path), F.col("start").isin([row.start for row in wanted])), wanted)
 
 
+@pytest.mark.parametrize("flood", [None, 500])
+def test_a_flood_of_one_id_is_spread_over_several_files(spark, tmp_path, flood):
+    rows = [(number if number % 2 else flood, "word", None, None, None) for number in range(4000)]
+    write_token_files(frame(spark, rows, DOCUMENTS), str(tmp_path / "ids"), TOKENIZER, 2)
+    sizes = [file.stat().st_size for file in tmp_path.glob("ids/ids/*.bin")]
+    assert max(sizes) < 0.3 * sum(sizes)
+    stored = read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    assert [row.doc_id or 0 for row in stored] == sorted(row[0] or 0 for row in rows)
+
+
 def test_no_documents_an_existing_folder_and_another_kind_of_tokenizer(spark, tmp_path):
     docs, path = frame(spark, [], DOCUMENTS), str(tmp_path / "ids")
     write_token_files(docs, path, TOKENIZER, 2)
