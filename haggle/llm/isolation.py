@@ -65,7 +65,8 @@ class IsolationForest:
         paths, still_in = np.zeros(nodes.shape), np.ones(nodes.shape)
         for _ in range(width.bit_length() - 1):
             at = nodes + width * np.arange(trees)
-            values, low, high = np.take_along_axis(points, self.feature.take(at), 1), self.low.take(at), self.high.take(at)
+            values = np.take_along_axis(points, self.feature.take(at), 1)
+            low, high = self.low.take(at), self.high.take(at)
             paths += still_in * self.steps.take(at)
             gap = np.maximum(np.maximum(low - values, values - high), 0)
             still_in /= 1 + gap / np.maximum(high - low, self.resolution)

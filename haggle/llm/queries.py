@@ -36,13 +36,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    return spread(_table(spark, data_dir, "documents").select("doc_id", "text", *others))
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is as large as the corpus and weighs sources 1, 2, 3."""
-    (mix,) = plan_mixes(_texts(spark, data_dir, "source"), cyclic_weights(SOURCE_WEIGHTS))
+    (mix,) = plan_mixes(_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.accounts().select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -66,7 +66,8 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "row draw salt node count bucket text_hash entry measures edit component copies start right_source a.b".split()
+CLASHING = "row draw salt node count bucket text_hash entry measures edit component copies start digest a.b".split()
 AWKWARD_TEXTS = [
     None,
     "",
@@ -44,7 +44,8 @@ def odd_rows() -> list[tuple]:
     """Documents with awkward texts, a very long one, nulls in every column, a repeated row and a repeated id."""
     texts = [*AWKWARD_TEXTS, prose(0, 120_000), *map(prose, range(1, 9))]
     rows = [(3 * number - 7, text, "en", ["a", "b", None][number % 3], 1) for number, text in enumerate(texts)]
-    return [*rows, rows[-1], (rows[-2][0], prose(20), None, "a", None), (None, prose(21), None, None, None), (None,) * 5]
+    repeats = [rows[-1], (rows[-2][0], prose(20), None, "a", None)]
+    return [*rows, *repeats, (None, prose(21), None, None, None), (None,) * 5]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

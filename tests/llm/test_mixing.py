@@ -47,7 +47,8 @@ def assert_cyclic_mix(accounts) -> None:
     for source, rows in groups.items():
         assert {row.source_size for row in rows} == {sizes[source]}
         assert rows[0].target == pytest.approx(targets[source])
-        assert abs(sum(row.size * row.copies for row in rows) - targets[source]) <= max(row.size for row in rows) / 2 + 1
+        taken = sum(row.size * row.copies for row in rows)
+        assert abs(taken - targets[source]) <= max(row.size for row in rows) / 2 + 1
         assert max(row.copies for row in rows) <= min(3, min(row.copies for row in rows) + 1)
 
 

@@ -36,15 +36,19 @@ def plain_spans(text: str) -> list[tuple]:
         luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, found) for kind in KINDS for found in re.finditer(PATTERNS[kind], text)]
-    return sorted(((kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])), key=lambda span: span[1])
+    spans = [(kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_identifiers_equal_the_plain_patterns_on_tangled_texts():
     chance = random.Random(0)
-    parts = [*"a_@@..  -+(é٣", "b.c", "1", "255.", "256", "007.", "1.2.3", "4111 1111 1111 1111", "+1 (555) 010-", "9999"]
+    parts = [*"a_@@..  -+(é٣", "b.c", "1", "255.", "256", "007.", "1.2.3"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-", "9999"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(16))) for _ in range(30_000)]
     assert [find_identifiers(text) for text in texts] == [plain_spans(text) for text in texts]
     assert {span.kind for text in texts for span in find_identifiers(text)} == set(KINDS)

@@ -4,7 +4,6 @@ import random
 from hashlib import sha256
 
 import pyarrow as pa
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 from haggle.llm import chunks

@@ -32,7 +32,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     assert {row.doc_id: row.text for row in good} == CLEAN | COPIES | PRIVATE
     assert {row.doc_id: row.text for row in single} == CLEAN | PRIVATE
     texts = CLEAN | {120: f"{prose(120, 300)} [EMAIL]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in private} == {n: (text, len(text)) for n, text in texts.items()}
+    assert {row.doc_id: row.text for row in private} == texts
+    assert all(row.n_chars == len(row.text) for row in private)
 
     words = [sum(len(row.text.split()) for row in mixed if row.source == source) for source in "abc"]
     assert words == pytest.approx([30_300 * weight / 6 for weight in (1, 2, 3)], abs=1500)

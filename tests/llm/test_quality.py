@@ -31,7 +31,8 @@ def base_figures(text: str | None) -> tuple:
     starts = {}
     for first in range(len(words) - 2):
         starts.setdefault(tuple(words[first : first + 3]), []).append(first)
-    repeated = len({first + step for found in starts.values() if len(found) > 1 for first in found for step in range(3)})
+    firsts = [first for found in starts.values() if len(found) > 1 for first in found]
+    repeated = len({first + step for first in firsts for step in range(3)})
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed

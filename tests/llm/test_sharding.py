@@ -30,7 +30,8 @@ def test_the_order_is_that_of_the_swaps_even_in_a_large_bucket(spark):
     buckets = frame(spark, [(size,) for size in (*range(1, 40), 50_000)], "size BIGINT").repartition(2)
     steps = F.sequence(F.lit(0), F.col("size") - 1)
     partners = F.transform(steps, lambda step: F.pmod(F.xxhash64("size", step), step + 1))
-    for row in with_fisher_yates_order(buckets, F.col("size"), F.col("size")).withColumn("partners", partners).collect():
+    ordered = with_fisher_yates_order(buckets, F.col("size"), F.col("size"))
+    for row in ordered.withColumn("partners", partners).collect():
         cards = list(range(row.size))
         for step, partner in enumerate(row.partners):
             cards[step], cards[partner] = cards[partner], cards[step]

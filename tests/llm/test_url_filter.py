@@ -75,7 +75,8 @@ def test_the_index_loses_no_match(spark):
 
 def test_rules_are_filed_under_the_token_that_fewest_urls_hold(spark):
     pages = frame(spark, [("s://shop.example/ad",)] * 3 + [("s://news.example/ad",)], "url STRING")
-    rules = [site_rule(BLOCK, "news.example", "/ad/part"), pattern_rule(BLOCK, "^shop^*/ad|"), pattern_rule(BLOCK, "ad")]
+    rules = [site_rule(BLOCK, "news.example", "/ad/part")]
+    rules += [pattern_rule(BLOCK, "^shop^*/ad|"), pattern_rule(BLOCK, "ad")]
     frequencies = token_frequencies(pages, rules)
     assert frequencies == {"shop": 3, "news": 1, "example": 4, "ad": 4}
     assert sorted(entry["token"] for slot in rule_index(rules, frequencies) for entry in slot) == ["", "news", "shop"]
