@@ -113,7 +113,7 @@ def look_up(queue: DataFrame, fetches: DataFrame) -> DataFrame:
 def _needed_snapshots(queue: DataFrame, pages: DataFrame, site: Site) -> DataFrame:
     """At least each queued listing's latest snapshot and, where that failed, its earlier ones.
 
-    The latest fetches are found from address and time alone. While they are few enough to broadcast, all other
+    The latest fetches are found from address and time alone. While a Bloom filter can hold them, nearly all other
     pages are skipped where they are scanned. Beyond that every page is read once, since HTML is never shuffled.
     """
     queued = queue.select("num").distinct().select(page_text.product_url("num", site).alias("url"))

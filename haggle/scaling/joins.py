@@ -18,6 +18,9 @@ _ROW_BYTES, _FIELD_BYTES = 48, 8
 # A key with this share of the rows is salted. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
 _SKETCH_KEYS = 3000
+# A Bloom filter is a table of blocks of 64-bit words. At its fullest it still stops five of six unwanted rows.
+_BLOCK_WORDS, _KEYS_PER_WORD = 16, 16
+_BLOCK_BYTES = _ROW_BYTES + _FIELD_BYTES * (4 + _BLOCK_WORDS)
 
 
 def _fits(rows: DataFrame, limit: int) -> bool:
@@ -81,12 +84,25 @@ class Summary:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Thin out a large table before it is shuffled for the sake of a few keys.
+    """Thin out a large table where it is scanned, through a Bloom filter of at most ``limit`` bytes.
 
-    Every row with a wanted key stays. Others may stay too, and with too many keys to broadcast, the result is ``rows``.
+    Every row with a wanted key stays, and so do a few others. If the keys are too many for the filter to help,
+    which by default takes some 80 million, the result is ``rows`` itself.
     ``wanted`` is read twice and should be stored or checkpointed.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
-    if not _fits(hashes, limit):
+    size = wanted.count()
+    blocks = min(size // _BLOCK_WORDS + 1, limit // _BLOCK_BYTES)
+    if size >= blocks * _BLOCK_WORDS * _KEYS_PER_WORD:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+    # A key sets three bits in one word of one block.
+    key_hash = f"xxhash64({', '.join(keys)})"
+    probe = {
+        "probe_block": F.expr(f"pmod({key_hash} >> 32, {blocks})"),
+        "probe_word": F.expr(f"pmod({key_hash} >> 18, {_BLOCK_WORDS})"),
+        "probe_bits": F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12))),
+    }
+    words = ", ".join(f"bit_or(if(probe_word = {word}, probe_bits, 0))" for word in range(_BLOCK_WORDS))
+    bloom = wanted.withColumns(probe).groupBy("probe_block").agg(F.expr(f"array({words})"))
+    is_set = F.expr("probe_block = bloom_block AND bloom_words[probe_word] & probe_bits = probe_bits")
+    probed = rows.withColumns(probe).join(F.broadcast(bloom.toDF("bloom_block", "bloom_words")), is_set, "left_semi")
+    return probed.drop(*probe)

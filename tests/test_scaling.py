@@ -63,10 +63,10 @@ def test_a_few_long_texts_are_not_broadcast_whatever_spark_estimates(spark, skew
     assert "Broadcast" not in plan_of(Summary(texts, ["key"], limit=5000).attach(skewed, ["id"], "left"))
 
 
-def test_narrowing_keeps_everything_if_the_keys_are_too_many(spark, skewed):
-    wanted = frame(spark, [(1,), (2,)], "id INT")
-    assert narrow_to(skewed, wanted, ["id"], limit=2 * 56).count() == 2
-    assert narrow_to(skewed, wanted, ["id"], limit=2 * 56 - 1).count() == 4000
+@pytest.mark.parametrize(("limit", "others"), [(2**20, range(10)), (1000, range(1, 800)), (800, [3000])])
+def test_narrowing_keeps_all_wanted_rows_and_everything_if_the_keys_are_too_many(skewed, limit, others):
+    kept = {row.id for row in narrow_to(skewed, skewed.where("id < 1000"), ["id", "value"], limit).collect()}
+    assert kept >= set(range(1000)) and len(kept) - 1000 in others
 
 
 def test_running_aggregates_cross_the_borders_of_slices(skewed):
