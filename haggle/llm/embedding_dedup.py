@@ -170,7 +170,8 @@ def embedding_classes(
     pairs more surely. A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
 
     ``kept`` says that a row's id is its class's. Repeated rows link with each other and get the same result, a null id
-    never names a class that has another, and no rows give no rows. ``rows`` is read three times and should be stored.
+    never names a class that has another, and no rows give no rows. Other columns pass through unless they bear a
+    result's name. ``rows`` is read three times and should be stored.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")

@@ -120,9 +120,11 @@ def plan_mixes(
     ``sqrt("source_size")`` are. ``size`` measures a document, by default in words. No document is taken more than
     ``max_epochs`` times, and a source misses its rounded target by at most half of one document.
 
-    Null is a source like any other. A null or negative weight or size counts as 0, and a source without weight or
-    size is left out. Rows with the same ``doc_id``, or without one and with the same text, draw the same hash, and
-    so are taken equally often within their source. No documents give an empty mix.
+    Null is a source like any other. A null or negative weight or size counts as 0, as does a null or empty text, and a
+    source without weight or size is left out. A very long text is taken whole or not at all, and a tie between the
+    two takes it. Rows with the same ``doc_id``, or without one and with the same text, draw the same hash, and so are
+    taken equally often within their source. Other columns pass through, and no documents give an empty mix.
+    Targets are shared out in one task per budget, which holds one row per source.
     """
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
     ledger = checkpointed(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")))

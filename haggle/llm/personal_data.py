@@ -178,11 +178,19 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     The kinds are email, ip, card, phone, name and term. Spans are ordered by start and then by kind as listed. Those
     of different kinds may overlap, and are then replaced together. Whole texts are read, and one that is null, empty
     or names no entity stays as it is, with no spans. Repeated rows each count and are each returned. An entity that
-    every document names holds no information, so no term discloses it. ``docs`` is read three times.
+    every document names holds no information, so no term discloses it. Other columns pass through unless they bear
+    a result's name, and no rows give no rows. ``docs`` is read three times and should be stored.
     """
     return unpacked(_sanitised(docs, policy), sanitised="sanitised", spans="spans")
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The same rows and columns, with ``text`` sanitised as by ``find_personal_data``."""
-    return unpacked(_sanitised(docs, policy).withColumn("row", F.col("row").withField("text", F.col("sanitised"))))
+def sanitise(docs: DataFrame, policy: Policy = Policy(), length: str | None = None) -> DataFrame:
+    """The same rows and columns, with ``text`` sanitised as by ``find_personal_data``.
+
+    ``length`` names a column with the text's number of characters, which is counted anew where the text changes.
+    """
+    row, text = F.col("row"), F.col("sanitised")
+    changed = row.withField("text", text)
+    if length:
+        changed = changed.withField(length, F.length(text).cast(docs.schema[length].dataType))
+    return unpacked(_sanitised(docs, policy).withColumn("row", F.when(F.size("spans") > 0, changed).otherwise(row)))

@@ -144,7 +144,8 @@ def encode_pieces(
 
     With ``round_trip``, the same pass also adds the text that the ids decode to, as ``decoded``. A null text counts
     as empty and has only the start and end ids that are asked for. Time is linear in a text's length. Every row,
-    repeated or not, is encoded where it lies, without a shuffle. The model file is read here and sent to the tasks.
+    repeated or not, is encoded where it lies, without a shuffle. Other columns pass through unless they bear a
+    result's name, and no rows give no rows. The model file is read here and sent to the tasks.
     """
     proto = Path(model_path).read_bytes()
     _require_merge_model(proto)

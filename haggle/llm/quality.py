@@ -173,6 +173,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Texts of any length are counted whole. A null or empty one counts 0 throughout and fails the base rules.
     A score equal to the threshold is rejected, and repeated rows are each returned, with the same verdict.
+    Other columns pass through unless they bear a result's name, and no rows give no rows.
     """
     measures = {name: f"measures.{name}" for name in (*_STATISTICS, "anomaly")}
     return unpacked(_judged(docs, model), **measures, base_failed="base_failed", kept="kept")

@@ -107,8 +107,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
     The order depends on the rows' values, the seed and ``bucket_bytes``, but not on partitioning or cluster size.
-    Rows may have any columns and nulls. Each repeat of a row gets a slot, a very long row just enlarges its bucket,
-    and with fewer rows than shards the last shards stay empty. ``rows`` is read twice and should be stored.
+    Rows may have any columns, nulls and empty texts, and only columns named like the results are replaced. Each repeat
+    of a row gets a slot, and a very long row just enlarges its bucket. With fewer rows than shards, or none, the last
+    shards stay empty. ``rows`` is read twice and should be stored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

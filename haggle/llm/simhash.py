@@ -91,8 +91,9 @@ def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
 def simhash_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` as a signed integer, and the least id reachable as ``component_id``.
 
-    Null and wordless texts share the fingerprint 0, and link like any other. Repeated rows are all returned. A null
-    id never names a class that has another, other columns are ignored, and no documents give no rows.
+    Texts of any length are read whole, and a tied bit is 0. Null and wordless texts share the fingerprint 0, and link
+    like any other. Repeated rows are all returned. A null id never names a class that has another, other columns are
+    ignored, and no documents give no rows.
     """
     prints = checkpointed(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     classed = salted_join(prints, _classes(prints, max_distance), ["node"], ["doc_id"], "left")

@@ -222,6 +222,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, from all windows of each whole text, without a shuffle.
 
     A null text scores like an empty one, as one window without words. Repeated rows are each returned.
+    Other columns pass through unless they are named ``score``, and no rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

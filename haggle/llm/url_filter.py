@@ -144,6 +144,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", defaul
     The longest site rule that fits decides, and of equally long ones a blocking one. Without a site rule, an allowing
     pattern beats a blocking one, and without either the verdict is ``default``. A URL that is null or lacks ``://``
     has an empty host and path. URLs of any length are read whole, and every row, repeated or not, is returned.
+    Other columns pass through unless they bear a result's name, and no rows give no rows.
     """
     judged = _judged(pages, rules, url, default)
     return unpacked(judged, host="host", path="path", rule="entry.rule", pattern="entry.pattern", verdict="verdict")
