@@ -34,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that disclose it, and count ``n_chars`` anew. Null texts stay null."""
-    return sanitise(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data and the terms that disclose it. Other rows, null and empty texts among them, stay as is."""
+    return sanitise(spread(docs), length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
