@@ -69,12 +69,13 @@ def _nest(names: list[str]) -> tuple[dict[int, int], dict[int, int]]:
     parent, end, stack = {}, {}, [_DOCUMENT]
     open_tags = defaultdict(lambda: [_DOCUMENT])
     items, bullets, numbers = open_tags["li"], open_tags["ul"], open_tags["ol"]
+    has_unclosed_items = names.count("li") > names.count("/li")
     for tag, name in enumerate(names):
         if "/" in name:
             ended = open_tags[name[1:]][-1]
-        elif name == "li" and items[-1] > max(bullets[-1], numbers[-1]):
+        elif name == "li" and has_unclosed_items and items[-1] > max(bullets[-1], numbers[-1]):
             ended = items[-1]
-        elif name == "p" and stack[-1] == open_tags[name][-1]:
+        elif name in ("li", "p") and stack[-1] == open_tags[name][-1]:
             ended = stack[-1]
         else:
             ended = _DOCUMENT
