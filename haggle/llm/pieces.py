@@ -46,9 +46,11 @@ class BacktrackingEncoder:
         self._is_joined = np.zeros((256, 256), bool)
         self._is_joined[:, 0x80:0xC0] = True
         for piece in self.ids:
-            self._automaton.add_word(piece[::-1], piece)
-            prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
-            self._shorter[piece] = next((prefix for prefix in prefixes if prefix in self.ids or len(prefix) == 1), "")
+            if prefix := piece[:-1]:
+                self._automaton.add_word(piece[::-1], piece)
+                while len(prefix) > 1 and prefix not in self.ids:
+                    prefix = prefix[:-1]
+                self._shorter[piece] = prefix
         self._automaton.make_automaton()
         for left, right in {pair for piece in self.ids for pair in pairwise(piece)}:
             self._is_joined[left.encode()[-1], right.encode()[0]] = True
@@ -122,7 +124,7 @@ def _decoded(model: SentencePieceProcessor, id_arrays: pa.Array) -> pa.Array:
 
 
 def _encoding(proto: bytes, add_start: bool, add_end: bool, round_trip: bool):
-    """For one task, the function from texts to a struct of their ids and, on request, what those decode to."""
+    """The function from texts to a struct of their ids and, on request, what those decode to."""
     model = SentencePieceProcessor(model_proto=proto)
     encoder = BacktrackingEncoder(model)
     memo = ChunkMemo(encoder.find_cuts, lambda chunks: pa.array(list(map(encoder.encode, chunks)), IDS))
