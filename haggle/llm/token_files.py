@@ -13,10 +13,11 @@ A file that a lost executor left behind is therefore never read.
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from haggle.functions.expressions import constant_array, ship_with_tasks
 from haggle.llm.batches import SLICE_BYTES, binary_values, flat_bytes, offsets_of, over_batches, slices_of
@@ -43,6 +45,8 @@ _INDEX = (
     "checkpoints ARRAY<BIGINT>"
 )
 _CHUNKS_PER_CALL = 200
+# Latin, Cyrillic, Chinese and Korean letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я一-龥가-힣]+")
 _OTHER, _LETTER, _SPACE, _BREAK, _WIDE, _UNSURE = range(6)
 
 
@@ -62,7 +66,7 @@ def _word_cuts(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
     These are the end of a run of ASCII letters, and the last white space before other text, which stands alone
     unless it is a space.
     """
-    here = _byte_classes()[data]
+    here = np.frombuffer(data.tobytes().translate(_byte_classes()), np.uint8)
     previous = np.roll(here, 1)
     is_solid = ((here <= _LETTER) | (here == _WIDE)) & ~starts_text
     is_blank = (here == _SPACE) | (here == _BREAK)
@@ -80,23 +84,48 @@ def _byte_level_definition(tokenizer_path: str) -> str:
     return json.dumps(parts | {"added_tokens": [], "truncation": None, "padding": None})
 
 
-def _tokenizing(definition: str, end_id: int, id_type: np.dtype):
-    """The function from texts to their ids as binary values."""
-    tokenizer = Tokenizer.from_str(definition)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+class _ChunkEncoder:
+    """The tokenizer, applied to many chunks per call.
+
+    Its splitting pattern takes most of its time, and a plain word needs no splitting. Such words are instead
+    joined by NUL, which merges with nothing, and go to a copy of the tokenizer that has the pattern turned off.
+    """
 
-    def encode_group(chunks: list[str]) -> list[int]:
-        return tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False).ids
+    def __init__(self, definition: str):
+        self._splitting = Tokenizer.from_str(definition)
+        self._merging = Tokenizer(self._splitting.model)
+        self._merging.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self._splitting.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        (separator,) = self._merging.encode("\0").tokens
+        self._separator_id = vocabulary[separator]
+        self._can_join = sum(separator in token for token in vocabulary) == 1
+
+    def _word_ids(self, words: list[str]) -> np.ndarray:
+        ids = np.array(self._merging.encode_batch_fast(["\0".join(words)])[0].ids)
+        return ids[ids != self._separator_id]
+
+    def _other_ids(self, chunks: list[str]) -> np.ndarray:
+        return np.array(self._splitting.encode(chunks, is_pretokenized=True, add_special_tokens=False).ids)
+
+    def __call__(self, chunks: list[str]) -> pa.Array:
+        is_word = np.fromiter(map(_PLAIN_WORD.fullmatch, chunks), bool) & self._can_join
+        words, others = list(compress(chunks, is_word)), list(compress(chunks, ~is_word))
+        parts = [
+            encode(group[first : first + _CHUNKS_PER_CALL])
+            for encode, group in ((self._other_ids, others), (self._word_ids, words))
+            for first in range(0, len(group), _CHUNKS_PER_CALL)
+        ]
+        ids = np.concatenate([np.empty(0, np.int64), *parts])
+        chunk_bytes = offsets_of(list(map(len, map(str.encode, others + words))))
+        encoded = id_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_bytes))
+        return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))
 
-    def encode_chunks(chunks: list[str]) -> pa.Array:
-        groups = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(encode_group, groups)), np.int32)
-        chunk_bytes = offsets_of([len(chunk.encode()) for chunk in chunks])
-        return id_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_bytes))
 
-    memo = ChunkMemo(_word_cuts, encode_chunks)
+def _tokenizing(definition: str, end_id: int, id_type: np.dtype):
+    """The function from texts to their ids as binary values."""
+    memo = ChunkMemo(_word_cuts, _ChunkEncoder(definition))
 
     def convert(texts: pa.Array) -> pa.Array:
         ids, offsets = framed(*memo.encode(texts), None, end_id)
