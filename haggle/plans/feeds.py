@@ -70,7 +70,7 @@ def read_with_news(spark: SparkSession, run: CleaningRun) -> DataFrame:
 
 
 def add_deliveries(files: DataFrame, base: str) -> None:
-    """Add the records of delivered files to the raw feeds in ``base`` that bear the same file names."""
+    """Add the records of delivered files to the raw feeds of the same names, which are folders in ``base``."""
     records = delivered_records(files.select("file_path", "csv_text"))
     export_feed_files(records.withColumn("file_name", F.substring_index("file_path", "/", -1)), base)
 
