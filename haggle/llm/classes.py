@@ -36,9 +36,9 @@ def shared_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes in classes of several rows, each with its class's node as ``component`` and least id.
 
     ``nodes`` has one row per different value: ``node``, its number of ``copies`` and their least id ``first_id``.
-    The result has ``node``, ``copies``, ``component`` and ``component_id``.
+    In the result, ``component`` and ``component_id`` take the place of that id.
     """
-    labelled = nodes.select("node", "copies", "first_id").join(connected_components(links), "node", "left")
+    labelled = nodes.join(connected_components(links), "node", "left")
     shared = labelled.where((F.col("copies") > 1) | F.isnotnull("component"))
     members = checkpointed(shared.withColumn("component", F.coalesce("component", "node")))
     least_ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

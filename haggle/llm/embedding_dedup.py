@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by random-hyperplane hashing, exact cosines and connected components.
 
-Each of several tables hashes a vector to the signs of its projections on a few random directions. Vectors in one
-bucket are compared in double precision, and a pair counts in the first table that brings it together. Tasks
+Each of several tables hashes a vector to the signs of its projections on a few random directions, and a pair
+counts in the first table that brings it together. Only a sketch of 128 further signs is shuffled per table. Just
+the vectors whose sketch has a close partner in a bucket then follow, to be compared in double precision. Tasks
 hand on link counts and one link per vector, never the pairs. Three measures keep large groups cheap:
 
 - Equal vectors are folded into one with a number of copies.
@@ -11,7 +12,9 @@ hand on link counts and one link per vector, never the pairs. Three measures kee
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haggle.functions.expressions import ship_with_tasks
+from haggle.llm.batches import binary_values, flat_bytes
 from haggle.llm.classes import shared_classes, spanning_roots
 from haggle.llm.rows import bounded_sample, packed, unpacked
 from haggle.scaling.joins import Summary, salted_join
@@ -32,15 +36,30 @@ BLOCK_VECTORS = 1024
 SPOT_SAMPLE, SPOT_MEMBERS = 2048, 16
 _BUCKET_VECTORS = 256
 _LEAST_BITS, _MOST_BITS = 4, 31
+_SKETCH_BITS = 128
+# The part of the allowed misses that falls to the sketches; the rest falls to the tables.
+_SKETCH_MISSES = 0.05
+_TILE = ("space", "table", "signature", "low", "high")
 _NO_CLIQUE = 0
 _ROUNDING = 1e-9
 
 
-def hashing_shape(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """The bits per table that keep buckets small, and the tables that find a pair at the threshold with ``recall``."""
+class Hashing(NamedTuple):
+    """The signs per table, the number of tables, and the most signs in which a candidate pair's sketches differ."""
+
+    bits: int
+    tables: int
+    sketch_distance: int
+
+
+def plan_hashing(vectors: int, threshold: float, recall: float) -> Hashing:
+    """Enough bits to keep buckets small, and enough tables to find a pair at the threshold with ``recall``."""
+    flip = math.acos(threshold) / math.pi
     bits = min(max(math.ceil(math.log2(max(vectors, 1) / _BUCKET_VECTORS)), _LEAST_BITS), _MOST_BITS)
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - collision))
+    tables = math.ceil(math.log((1 - _SKETCH_MISSES) * (1 - recall)) / math.log1p(-((1 - flip) ** bits)))
+    chances = [math.comb(_SKETCH_BITS, n) * flip**n * (1 - flip) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS + 1)]
+    distance = next(n for n in range(len(chances)) if sum(chances[n + 1 :]) <= _SKETCH_MISSES * (1 - recall))
+    return Hashing(bits, tables, distance)
 
 
 def _directions(vectors: pa.Array) -> np.ndarray:
@@ -69,31 +88,33 @@ def _dense_spots(sample: pa.Table, threshold: float) -> dict[int, np.ndarray]:
     return spots
 
 
-def _hashed(points: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """Add each vector's bucket in every table as ``signatures``, and the number of its ``clique``."""
-    largest, total = points.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
-    bits, tables = hashing_shape(largest or 0, threshold, recall)
-    sample = bounded_sample(points, F.xxhash64("node"), SPOT_SAMPLE, total or 0).select("vector")
-    spots = _dense_spots(sample.toArrow(), threshold)
+def _hashed(points: DataFrame, hashing: Hashing, spots: dict, threshold: float, seed: int) -> DataFrame:
+    """Each ``node`` with its ``space``, its bucket in every table as ``signatures``, its ``sketch`` and ``clique``."""
+    bits, tables, _ = hashing
     half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, rows in _by_length(batch):
-                directions = _directions(rows["vector"])
-                planes = np.random.default_rng(seed).standard_normal((length, tables * bits))
-                keys = (directions @ planes > 0).reshape(-1, bits) @ (1 << np.arange(bits, dtype=np.int32))
-                is_inside = directions @ spots.get(length, np.empty((0, length))).T >= half_angle
-                clique = np.pad(is_inside, [(0, 0), (1, 0)]).argmax(axis=1)
-                signatures = pa.ListArray.from_arrays(tables * np.arange(len(rows) + 1), keys)
-                yield rows.append_column("signatures", signatures).append_column("clique", pa.array(clique))
-
-    return points.mapInArrow(sign, f"{points.schema.toDDL()}, signatures ARRAY<INT>, clique BIGINT")
-
-
-def _tiles(points: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once per table and per pair of blocks ``low``, ``high`` of its bucket in which it is compared."""
-    entries = points.select("*", F.posexplode("signatures").alias("table", "signature"))
+        for length, rows in chain.from_iterable(map(_by_length, batches)):
+            directions, places = _directions(rows["vector"]), np.arange(len(rows) + 1)
+            planes = np.random.default_rng(seed).standard_normal((length, _SKETCH_BITS + tables * bits))
+            sketches, signs = np.hsplit(directions @ planes > 0, [_SKETCH_BITS])
+            keys = signs.reshape(-1, bits) @ (1 << np.arange(bits, dtype=np.int32))
+            is_inside = directions @ spots.get(length, np.empty((0, length))).T >= half_angle
+            columns = {
+                "signatures": pa.ListArray.from_arrays(tables * places, keys),
+                "sketch": binary_values(np.packbits(sketches), _SKETCH_BITS // 8 * places),
+                "clique": np.pad(is_inside, [(0, 0), (1, 0)]).argmax(axis=1),
+            }
+            yield pa.record_batch({name: rows[name] for name in ("node", "space", "copies")} | columns)
+
+    schema = points.select("node", "space", "copies").schema.toDDL()
+    needed = points.select("node", "space", "copies", "vector")
+    return needed.mapInArrow(sign, f"{schema}, signatures ARRAY<INT>, sketch BINARY, clique BIGINT")
+
+
+def _tiles(hashed: DataFrame, block_vectors: int) -> DataFrame:
+    """Each sketch once per table and per pair of blocks ``low``, ``high`` of its bucket in which it is compared."""
+    entries = hashed.select("*", F.posexplode("signatures").alias("table", "signature"))
     entries = entries.withColumn("bucket", F.xxhash64("space", "table", "signature"))
     part = F.struct("clique", F.ceil(F.col("count") / block_vectors))
     buckets = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(
@@ -111,41 +132,67 @@ def _tiles(points: DataFrame, block_vectors: int) -> DataFrame:
     rivals = F.filter(F.map_entries("blocks"), lambda entry: (entry["key"] != clique) | (clique == _NO_CLIQUE))
     partners = F.coalesce(F.flatten(F.transform(rivals, numbered)), F.array(block))
     placed = layout.attach(entries, ["node"], "left").withColumn("block", F.zeroifnull(own))
-    return placed.withColumn("partner", F.explode(partners)).select(
-        *["space", "table", "signature", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")],
-        *["block", "node", "vector", "copies", "clique", F.slice("signatures", 1, F.col("table")).alias("earlier")],
-    )
+    pairing = {"low": F.least(block, partner), "high": F.greatest(block, partner)}
+    earlier = F.slice("signatures", 1, F.col("table")).alias("earlier")
+    paired = placed.withColumn("partner", F.explode(partners)).withColumns(pairing)
+    return paired.select(*_TILE, "block", "node", "clique", earlier, "sketch")
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector that a tile links anew: how many rows it is linked to, and one vector of its class."""
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    block, copies, clique = (tile[name].to_numpy() for name in ("block", "copies", "clique"))
-    directions, rows, columns = _directions(tile["vector"]), np.flatnonzero(block == low), np.flatnonzero(block == high)
-    found = np.nonzero(directions[rows] @ directions[columns].T >= threshold)
+def _new_pairs(tile: pa.Table, are_close: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the close pairs between a tile's two blocks that no earlier table and no clique accounts for."""
+    low, high, block, clique = (tile[name].to_numpy() for name in ("low", "high", "block", "clique"))
+    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    found = np.nonzero(are_close(rows, columns))
     left, right = rows[found[0]], columns[found[1]]
-    is_new = ((left < right) | (low != high)) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
+    is_new = ((left < right) | (low[0] != high[0])) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
     left, right = left[is_new], right[is_new]
     for signatures in pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1).T:
         is_new = signatures[left] != signatures[right]
         left, right = left[is_new], right[is_new]
+    return left, right
+
+
+def _candidates(tile: pa.Table, sketch_distance: int) -> pa.Table:
+    """The rows of a tile whose sketch is close to that of a new partner."""
+    words = flat_bytes(tile["sketch"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1).T
+
+    def are_close(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(word[rows, None] ^ word[columns]) for word in words) <= sketch_distance
+
+    return tile.take(np.union1d(*_new_pairs(tile, are_close)))
+
+
+def _verified(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each vector that a tile links anew: how many rows it is linked to, and one vector of its class."""
+    directions, copies = _directions(tile["vector"]), tile["copies"].to_numpy()
+    left, right = _new_pairs(tile, lambda rows, columns: directions[rows] @ directions[columns].T >= threshold)
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     roots = tile["node"].take(spanning_roots(len(tile), [(left, right)]))
     return pa.table({"node": tile["node"], "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _links(points: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+def _links(points: DataFrame, threshold: float, recall: float, seed: int, block_vectors: int) -> DataFrame:
     """Rows of ``node``, a ``root`` that it is connected with, and a part of its number of ``links``."""
+    largest, total = points.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
+    hashing = plan_hashing(largest or 0, threshold, recall)
+    sample = bounded_sample(points, F.xxhash64("digest"), SPOT_SAMPLE, total or 0).select("vector").toArrow()
+    hashed = checkpointed(_hashed(points, hashing, _dense_spots(sample, threshold), threshold, seed))
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _candidates(tile, hashing.sketch_distance)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verified(tile, threshold)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
+    tiles = _tiles(hashed, block_vectors)
+    candidates = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema).drop("sketch")
+    loaded = candidates.join(points.select("node", "vector", "copies"), "node")
+    verified = loaded.groupBy(*_TILE).applyInArrow(verify, "node BIGINT, root BIGINT, links BIGINT")
 
-    tiles = _tiles(points, block_vectors).groupBy("space", "table", "signature", "low", "high")
-    compared = tiles.applyInArrow(compare, "node STRING, root STRING, links BIGINT")
-    members = points.where(F.col("clique") != _NO_CLIQUE).select("space", "clique", "node", "copies")
+    members = hashed.where(F.col("clique") != _NO_CLIQUE).select("space", "clique", "node", "copies")
     cliques = members.groupBy("space", "clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
     proven = Summary(cliques, ["space", "clique"]).attach(members, ["node"])
-    return compared.union(proven.select("node", "root", F.col("size") - F.col("copies")))
+    return verified.union(proven.select("node", "root", F.col("size") - F.col("copies")))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -178,20 +225,21 @@ def embedding_classes(
     values, label = F.col(vector), F.col(within) if within else F.lit(0)
     digest = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(part), label, values)) for part in range(2)])
     space = F.struct(label.alias("label"), F.size(values).alias("length"))
-    node = F.when(_has_direction(values) & label.isNotNull(), digest)
-    keyed = packed(rows, id=identity, vector=values, space=space, node=node)
+    is_usable = _has_direction(values) & label.isNotNull()
+    keyed = packed(rows, id=identity, vector=values, space=space, digest=F.when(is_usable, digest))
 
-    folded = keyed.where(F.isnotnull("node")).groupBy("node", "space").agg(
+    folded = keyed.where(F.isnotnull("digest")).groupBy("digest", "space").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
     )
-    points = checkpointed(_hashed(checkpointed(folded), threshold, recall, seed))
-    links = checkpointed(_links(points, threshold, block_vectors))
+    # The checkpoint fixes the numbers for all readers.
+    points = checkpointed(folded.withColumn("node", F.monotonically_increasing_id()))
+    links = checkpointed(_links(points, threshold, recall, seed, block_vectors))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = shared_classes(points, links.select("node", "root")).join(totals, "node", "left")
 
     component_id = F.coalesce("component_id", "id")
     return unpacked(
-        salted_join(keyed, classes, ["node"], ["id"], "left"),
+        salted_join(keyed, classes, ["digest"], ["id"], "left"),
         n_links=F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1),
         component_id=component_id,
         kept=component_id.eqNullSafe(F.col("id")),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from haggle.llm import embedding_dedup
-from haggle.llm.embedding_dedup import embedding_classes, hashing_shape
+from haggle.llm.embedding_dedup import embedding_classes, plan_hashing
 from haggle.llm.queries import embedding_duplicates
 from tests.llm.support import assert_clashing_columns_kept, least_reachable_ids, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -28,6 +28,7 @@ def test_the_sample_embeddings(spark, data_dir):
     assert_rows(embedding_duplicates(spark, data_dir), by_all_pairs(rows))
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_dense_groups_copies_and_crowded_buckets_count_every_link_once(spark):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(300, 32))
@@ -61,7 +62,7 @@ def test_pairs_just_above_the_threshold_are_found_and_those_just_below_never(spa
 
 def test_more_vectors_get_more_bits_and_tables_for_the_same_recall():
     for vectors in (10**3, 10**6, 10**9):
-        bits, tables = hashing_shape(vectors, 0.93, 0.99)
+        bits, tables, _ = plan_hashing(vectors, 0.93, 0.99)
         assert vectors / 2**bits <= 256 and (1 - 0.8802**bits) ** tables < 0.0101
 
 
