@@ -27,8 +27,8 @@ _NEVER = r"[가-힣]{0,2}\s?(?:곳|적|부분|데|거|건|것)[은는이도가]?
 
 # There is, exists, about so many, can be seen, came about, happened, occurred, remains, got.
 _PRESENT = r"있|존재|정도|보[입이여임]|생[겼긴김]|났|발생|남[아았음습]|되[었어]|[됐됨된]"
-# Many, severe, slight. Denying the degree leaves the defect.
-_DEGREE = r"많|심[하해합함한]|약[해합함]"
+# Many, severe, slight, but not within "careful", "assured" or "reserve". Denying the degree leaves the defect.
+_DEGREE = r"많|(?<![조안])심[하해합함한]|(?<!예)약[해합함]"
 # Included, until, there is, applies, signed up, is left; against ended, expired, cancelled, not signed up.
 _COVERED = r"포함|까지|있|적용|가입|남[아았음]"
 LAPSED = r"끝[났나남]|만료|해지|미(?:가입|포함|적용)"
@@ -64,12 +64,13 @@ def _first_predicate(subject: str, predicates: str, verdict: str) -> str:
 
 
 def _has_defect(body: Column, defect: str) -> Column:
-    """Whether a defect is asserted, or noted at a line's end without any predicate, as in "액정에 기스 약간"."""
+    """Whether a defect is asserted, given as a reason, or just noted at a line's end, as in "액정에 기스 약간"."""
     subject = rf"{defect}(?<!(?:{_ACCESSORY})에만?\s?{defect})"
     verdict = rf"(?:(?:{_PRESENT})(?!{_REVERSAL}|{_NEVER})|{_DEGREE})(?!{_UNREAL})"
     asserted = _first_predicate(subject, f"{_PRESENT}|{_DEGREE}|{defect}", verdict)
     noted = rf"(?U)(?<![무노]){subject}(?:\h?(?:약간|살짝|조금))?\h*+(?:\r?\n(?!(?:전혀 |하나도 )?(?:{DENIAL}))|\z)"
-    return body.contains(defect) & (body.rlike(asserted) | body.rlike(noted))
+    blamed = rf"(?dU)(?<![무노]){subject}(?:으?로\s|\s?때문)(?!{_REST_OF_CLAUSE}(?:없|{_OTHER_NOUN}))"
+    return body.contains(defect) & (body.rlike(asserted) | body.rlike(noted) | body.rlike(blamed))
 
 
 def _is_covered(body: Column) -> Column:

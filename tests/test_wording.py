@@ -80,6 +80,9 @@ def test_a_predicate_counts_only_for_its_own_noun(spark):
         "떨어뜨려서 뒷판에 깨짐 발생했습니다": ["깨짐"],
         "키보드 잔상이 남아요": ["잔상"],
         "찍힘 심해서 싸게 내놓아요": ["찍힘"],
+        "후면 파손으로 싸게 팔아요": ["파손"],
+        "파손으로 수리한 적 없어요": [],
+        "기스 조심해서 썼어요": [],
         "기스 많지 않아요": ["기스"],
         "파손된 곳 없습니다": [],
         "파손되지 않았어요": [],
