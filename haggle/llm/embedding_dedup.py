@@ -26,7 +26,7 @@ from haggle.functions.expressions import ship_with_tasks
 from haggle.llm.batches import binary_values, flat_bytes
 from haggle.llm.classes import shared_classes, spanning_roots
 from haggle.llm.rows import bounded_sample, packed, unpacked
-from haggle.scaling.joins import Summary, salted_join
+from haggle.scaling.joins import Summary, narrow_to, salted_join
 from haggle.session import checkpointed
 
 ship_with_tasks(__name__)
@@ -185,8 +185,8 @@ def _links(points: DataFrame, threshold: float, recall: float, seed: int, block_
         return _verified(tile, threshold)
 
     tiles = _tiles(hashed, block_vectors)
-    candidates = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema).drop("sketch")
-    loaded = candidates.join(points.select("node", "vector", "copies"), "node")
+    candidates = checkpointed(tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema).drop("sketch"))
+    loaded = candidates.join(narrow_to(points.select("node", "vector", "copies"), candidates, ["node"]), "node")
     verified = loaded.groupBy(*_TILE).applyInArrow(verify, "node BIGINT, root BIGINT, links BIGINT")
 
     members = hashed.where(F.col("clique") != _NO_CLIQUE).select("space", "clique", "node", "copies")
