@@ -7,8 +7,7 @@ from typing import Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +16,7 @@ from haggle.functions.expressions import ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -60,9 +60,13 @@ def over_batches(prepare: Callable[[], Callable], result: pa.DataType, text: Col
     """A column computed from whole texts, and further columns, a few megabytes at a time.
 
     ``prepare`` runs once per Python worker and returns the function from Arrow arrays to the array of results.
+    Spark and Python each hold several copies of a batch, so its size is lowered too, unless the session has set it.
     """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     # A worker keeps its copy of a broadcast value between the tasks that use it, and drops it afterwards.
-    kept = SparkContext.getOrCreate().broadcast([])
+    kept = spark.sparkContext.broadcast([])
 
     def from_columns(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         if not kept.value:
@@ -71,6 +75,7 @@ def over_batches(prepare: Callable[[], Callable], result: pa.DataType, text: Col
         for columns in batches:
             for part in slices_of(columns[0]):
                 yield convert(*(column[part] for column in columns))
+                pa.default_memory_pool().release_unused()
 
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return from_columns(zip(batches))

@@ -6,10 +6,10 @@ and since most chunks recur, only a few percent of them reach the tokenizer itse
 
 import os
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from haggle.functions.expressions import ship_with_tasks
 from haggle.llm.batches import binary_values, flat_bytes
@@ -17,9 +17,7 @@ from haggle.llm.batches import binary_values, flat_bytes
 ship_with_tasks(__name__)
 
 IDS = pa.list_(pa.int32())
-MEMO_BYTES = 128 * 2**20
-# What Python takes for a remembered chunk besides its characters.
-_ENTRY_BYTES = 140
+MEMO_BYTES = 32 * 2**20
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,6 +30,7 @@ class ChunkMemo:
 
     ``find_cuts`` takes the bytes of some texts and a mask of those that start a text, and marks the bytes that may
     start a chunk. ``encode_chunks`` takes a list of chunks and returns an Arrow array with the ids of each.
+    The memo lies in flat arrays, with an index sorted by hash, which take a third of the memory of a dictionary.
     """
 
     def __init__(self, find_cuts: Callable, encode_chunks: Callable):
@@ -39,18 +38,28 @@ class ChunkMemo:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers, self._ids, self._bytes = {}, pa.array([], IDS), 0
-
-    def _learn(self, chunks: list[str]) -> range:
-        ids, numbers = self._encode_chunks(chunks), range(len(self._ids), len(self._ids) + len(chunks))
-        self._ids = pa.concat_arrays([self._ids, ids])
-        self._numbers.update(zip(chunks, numbers))
-        self._bytes += ids.nbytes + sum(map(len, chunks)) + _ENTRY_BYTES * len(chunks)
-        return numbers
+        # The empty chunk ends the index, so that every search stops at an entry.
+        self._chunks, self._ids = pa.array([""]), pa.array([[]], IDS)
+        self._hashes, self._numbers = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of different chunks, of which the unknown ones are encoded and remembered."""
+        texts = chunks.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        places = np.searchsorted(self._hashes, hashes)
+        numbers = self._numbers[places]
+        fresh = np.flatnonzero(pc.not_equal(self._chunks.take(numbers), chunks))
+        fresh = fresh[hashes[fresh].argsort()]
+        numbers[fresh] = len(self._chunks) + np.arange(len(fresh))
+        self._chunks = pa.concat_arrays([self._chunks, chunks.take(fresh)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(texts[fresh].tolist())])
+        self._hashes = np.insert(self._hashes, places[fresh], hashes[fresh])
+        self._numbers = np.insert(self._numbers, places[fresh], numbers[fresh])
+        return self._ids.take(numbers)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
-        if self._bytes > MEMO_BYTES:
+        if sum(part.nbytes for part in (self._chunks, self._ids, self._hashes, self._numbers)) > MEMO_BYTES:
             self._forget()
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -59,10 +68,7 @@ class ChunkMemo:
         cuts = np.flatnonzero(is_cut)
 
         numbered = binary_values(data, cuts).dictionary_encode()
-        different = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, different, repeat(-1)), np.int64, len(different))
-        numbers[numbers < 0] = self._learn(different[numbers < 0].tolist())
-        ids = self._ids.take(numbers).take(numbered.indices)
+        ids = self._ids_of(numbered.dictionary.cast(pa.string())).take(numbered.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
 

@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 
 NAME, TERM = "name", "term"
 _TERM = re.compile(r"\w+")
-_TERMS_IN_MEMORY = 2**19
+_TERMS_IN_MEMORY = 2**18
 _MENTIONS = pa.list_(pa.struct({"entity": pa.int64(), "terms": pa.list_(pa.string())}))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 

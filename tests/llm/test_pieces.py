@@ -13,6 +13,7 @@ from tests.llm.support import (
     DOCUMENTS,
     assert_clashing_columns_kept,
     odd_rows,
+    prose,
     stored_rows,
     with_clashing_columns,
 )
@@ -37,6 +38,14 @@ def test_glued_pieces_runs_and_tied_merges_with_a_memo_that_keeps_overflowing(mo
         assert chunks.id_lists(*memo.encode(pa.array(normalised))).to_pylist() == MODEL.encode(batch)
 
 
+def test_the_memo_is_exact_even_if_hashes_collide(monkeypatch):
+    monkeypatch.setattr(chunks, "hash", len, raising=False)
+    encoder = BacktrackingEncoder(MODEL)
+    memo = chunks.ChunkMemo(encoder.find_cuts, lambda found: pa.array(map(encoder.encode, found), chunks.IDS))
+    for text in map(prose, range(5)):
+        assert memo.encode(pa.array([MODEL.normalize(text)]))[0].tolist() == MODEL.encode(text)
+
+
 def test_the_sample_corpus(spark, data_dir):
     def digests(row: dict) -> tuple:
         ids = MODEL.encode(row["text"], add_eos=True)
