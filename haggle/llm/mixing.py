@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from haggle.functions.expressions import constant_array
 from haggle.llm.rows import WORD, packed, unpacked
 from haggle.scaling.joins import Summary, join_on, narrow_to
+from haggle.scaling.sequences import Sequences
 from haggle.session import checkpointed
 
 DRAW_BITS = 60
@@ -29,8 +30,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
     """Give the sources these weights in turn, in the code point order of their names and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return constant_array(weights, "double")[place % len(weights)]
+    return constant_array(weights, "double")[F.col("source_rank") % len(weights)]
 
 
 def _draw(seed: int) -> Column:
@@ -61,22 +61,36 @@ class Mix:
         return unpacked(placed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))))
 
 
-def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: int) -> DataFrame:
-    """Share each budget by weight, with the excess of capped sources shared again among the others.
+def _sources(ledger: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``source_size``, and its ``source_rank`` from 0 in the order of names, null last."""
+    sizes = ledger.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("corpus", F.lit(0))
+    counted = Sequences.of(sizes, "corpus", [F.asc_nulls_last("source")]).count_so_far("so_far", F.lit(True))
+    return counted.rows.select("source", "source_size", (F.col("so_far") - 1).alias("source_rank"))
 
-    Sources reach their caps in the order of size per weight. Supposing that all before some source are capped
-    gives a lower bound on the size per unit of weight, and the greatest of these bounds is the true one.
+
+def _level(sources: DataFrame, share: float) -> float:
+    """The size that a unit of weight gets, once the excess of capped sources is shared among the others.
+
+    Each pass caps all sources that the level so far fills, and spreads what is left over the rest. This is Newton's
+    method on a concave function, so the level rises to its exact value in a few sums over the sources.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    cap = F.when(weight > 0, size * max_epochs).otherwise(0)
-    everyone = Window.partitionBy("budget")
-    earlier = everyone.orderBy(F.try_divide(size, weight), "source").rowsBetween(Window.unboundedPreceding, -1)
-    left = F.col("share") * F.sum(size).over(everyone) - F.zeroifnull(F.sum(cap).over(earlier))
-    open_weight = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(earlier))
+    level, known = 0.0, None
+    while True:
+        is_capped = F.col("cap") <= level * F.col("weight")
+        left = share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_capped, F.col("cap"))))
+        open_weight = F.sum(F.when(~is_capped, F.col("weight")))
+        rest, weight, capped = sources.agg(left, open_weight, F.count_if(is_capped)).first()
+        if not weight or capped == known:
+            return level
+        level, known = max(level, rest / weight), capped
+
+
+def _targets(sources: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """Per budget and source, the ``target`` size and, rounded, the ``wanted`` one."""
+    levels = constant_array([_level(sources, share) for share in budgets], "double")
     return (
-        sources.select("*", F.posexplode(constant_array(budgets, "double")).alias("budget", "share"))
-        .withColumn("level", F.when(weight > 0, F.try_divide(left, open_weight)))
-        .withColumn("target", F.least(cap.cast("double"), weight * F.zeroifnull(F.max("level").over(everyone))))
+        sources.select("*", F.posexplode(levels).alias("budget", "level"))
+        .withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * F.col("level")))
         .select("budget", "source", "source_size", "target", F.round("target").cast("long").alias("wanted"))
     )
 
@@ -116,21 +130,21 @@ def plan_mixes(
 ) -> list[Mix]:
     """One mix for each budget, which is a share of the size of all documents.
 
-    ``weight`` is evaluated on the table of ``source`` and ``source_size``, as ``cyclic_weights([1, 2, 3])`` or
-    ``sqrt("source_size")`` are. ``size`` measures a document, by default in words. No document is taken more than
-    ``max_epochs`` times, and a source misses its rounded target by at most half of one document.
+    ``weight`` is evaluated on the table of ``source``, ``source_size`` and ``source_rank``, as ``sqrt("source_size")``
+    or ``cyclic_weights([1, 2, 3])`` are. ``size`` measures a document, by default in words. No document is taken more
+    than ``max_epochs`` times, and a source misses its rounded target by at most half of one document.
 
     Null is a source like any other. A null or negative weight or size counts as 0, as does a null or empty text, and a
     source without weight or size is left out. A very long text is taken whole or not at all, and a tie between the
     two takes it. Rows with the same ``doc_id``, or without one and with the same text, draw the same hash, and so are
     taken equally often within their source. Other columns pass through, and no documents give an empty mix.
-    Targets are shared out in one task per budget, which holds one row per source.
+    No task holds all sources, so they may be as many as the hosts of a web crawl.
     """
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
     ledger = checkpointed(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")))
-    sources = ledger.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    targets = checkpointed(_targets(weighted, budgets, max_epochs))
+    weighted = _sources(ledger).withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    cap = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
+    targets = _targets(checkpointed(weighted.withColumn("cap", cap)), budgets)
 
     epoch = F.greatest("source_size", F.lit(1))
     thresholds = _thresholds(ledger, targets.select("budget", "source", (F.col("wanted") % epoch).alias("missing")))

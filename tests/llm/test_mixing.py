@@ -82,6 +82,16 @@ def test_thresholds_equal_a_sort_and_smaller_budgets_nest_in_larger_ones(spark):
         smaller = taken
 
 
+def test_thousands_of_sources_of_which_many_reach_their_cap(spark):
+    chance = random.Random(1)
+    names = [None, "\uffff", "😀", *(f"host{number}" for number in range(3000))]
+    rows = [(number, "", None, name, int(10 * chance.paretovariate(0.8))) for number, name in enumerate(names * 2)]
+    (mix,) = plan_mixes(frame(spark, rows, DOCUMENTS), cyclic_weights([1, 2, 3]), size=F.col("n_chars"))
+    accounts = mix.accounts().collect()
+    assert len(rows) / 2 < sum(row.target == 3 * row.source_size for row in accounts) < len(rows)
+    assert_cyclic_mix(accounts)
+
+
 def test_odd_rows_are_mixed_in_place_and_without_python(spark):
     docs = with_clashing_columns(frame(spark, [*odd_rows(), (900, None, None, "wordless", 0)], DOCUMENTS))
     (mix,) = plan_mixes(docs, cyclic_weights([1, 2, 3]))
