@@ -57,6 +57,7 @@ def fingerprint_links(points: DataFrame, max_distance: int, shard_points: int =
     """Links ``a``, ``b`` that connect the same fingerprints as all pairs within ``max_distance`` bits would.
 
     ``points`` has different fingerprints as ``node``, is read three times, and should be stored or checkpointed.
+    However they crowd, a task holds no more than about twice ``shard_points`` of them.
     """
     total = points.count()
     shards = max(math.ceil(total / shard_points), points.sparkSession.sparkContext.defaultParallelism)
@@ -68,9 +69,9 @@ def fingerprint_links(points: DataFrame, max_distance: int, shard_points: int =
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half, tree in enumerate(trees):
-                for held, shard in tree.route(batch["node"].to_numpy().view(np.uint64)):
+                for held, shard, tile in tree.tiles(batch["node"].to_numpy().view(np.uint64), shard_points / total):
                     halves = np.full(len(held), half, np.int32)
-                    yield pa.record_batch({"half": halves, "shard": shard, "node": held.view(np.int64)})
+                    yield pa.record_batch({"half": halves, "shard": shard, "tile": tile, "node": held.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
         nodes = np.sort(shard["node"].to_numpy())
@@ -78,8 +79,8 @@ def fingerprint_links(points: DataFrame, max_distance: int, shard_points: int =
         roots = nodes[spanning_roots(len(nodes), pairs)]
         return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
-    routed = points.select("node").mapInArrow(route, "half INT, shard INT, node BIGINT")
-    return routed.groupBy("half", "shard").applyInArrow(search, "a BIGINT, b BIGINT")
+    routed = points.select("node").mapInArrow(route, "half INT, shard INT, tile BIGINT, node BIGINT")
+    return routed.groupBy("half", "shard", "tile").applyInArrow(search, "a BIGINT, b BIGINT")
 
 
 def _classes(prints: DataFrame, max_distance: int) -> DataFrame:

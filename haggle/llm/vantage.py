@@ -28,6 +28,7 @@ _CANDIDATES, _PROBES = 8, 256
 # A split must spare at least this share of the comparisons within its node.
 _LEAST_GAIN = 0.05
 _COMPARISONS_AT_ONCE = 2**21
+_BLOCK_MIXER = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
 class Metric(NamedTuple):
@@ -91,16 +92,20 @@ def close_pairs(points: np.ndarray, half: int, max_distance: int) -> Iterator[tu
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The top of a tree, whose leaves are shards. A node's outer branch follows its inner one; a leaf has 0."""
+    """The top of a tree, whose leaves are shards.
+
+    A node's outer branch follows its ``inner`` one, which is 0 for a leaf. ``shares`` are the nodes' shares of points.
+    """
 
     splits: np.ndarray
     inner: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_points: int, half: int, max_distance: int) -> ShardTree:
         """Split a sample until its leaves hold ``leaf_points``. The sample decides the balance, never the result."""
         metrics, chance = metrics_of(half, max_distance), np.random.default_rng(0)
-        splits, inner, branches = [(0, 0, 0, 0)], [0], [(0, sample)]
+        splits, inner, shares, branches = [(0, 0, 0, 0)], [0], [1.0], [(0, sample)]
         while branches:
             node, held = branches.pop()
             if len(held) > leaf_points and (split := _best_split(held, metrics, chance)):
@@ -108,7 +113,8 @@ class ShardTree:
                 branches += [(len(inner) + branch, held[side]) for branch, side in enumerate(split.sides(held))]
                 splits += [(0, 0, 0, 0)] * 2
                 inner += [0, 0]
-        return cls(np.array(splits, np.uint64), np.array(inner, np.int32))
+                shares += [len(part) / len(sample) for _, part in branches[-2:]]
+        return cls(np.array(splits, np.uint64), np.array(inner, np.int32), np.array(shares))
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of points and their shards. A point near a boundary is in several."""
@@ -120,3 +126,17 @@ class ShardTree:
             inside, outside = Split(*self.splits[nodes].T).sides(points)
             points = np.concatenate([points[inside], points[outside]])
             nodes = np.concatenate([self.inner[nodes[inside]], self.inner[nodes[outside]] + 1])
+
+    def tiles(self, points: np.ndarray, block_share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of points, their shards and their tiles, of which none holds much over twice ``block_share``.
+
+        A shard is one tile, unless it is a crowd that no vantage point parts. That is cut into blocks by a hash,
+        and each two of its blocks make a tile, so all its pairs still meet.
+        """
+        for held, shards in self.route(points):
+            blocks = np.ceil(self.shares[shards] / block_share).astype(np.int64).clip(1)
+            own = (held * _BLOCK_MIXER >> 32).astype(np.int64) * blocks >> 32
+            for step in range(1, blocks.max(initial=2)):
+                partner, is_new = (own + step) % blocks, step < np.maximum(blocks, 2)
+                tiles = np.minimum(own, partner) * blocks + np.maximum(own, partner)
+                yield held[is_new], shards[is_new], tiles[is_new]
