@@ -8,7 +8,7 @@ N documents, a term t discloses of an entity c the share
 
 of the information that naming c would give, where n counts documents. It is 0 for a term that is independent of
 the entity, and 1 for a term that always comes with it. In the documents that name an entity, terms above one
-threshold are generalised, and terms above a second one are removed.
+threshold are generalised until they fall below it, and terms above a second one are removed.
 """
 
 import re
@@ -44,8 +44,10 @@ class Policy:
     """What to protect, and how strictly.
 
     A term comes with an entity if it stands within ``window`` terms of it, and that is evidence once it holds in
-    ``min_support`` documents. ``names`` are protected as whole words in any letter case. ``broader`` generalises
-    lower-case terms; any other term is generalised to its class: a number, a name or a word.
+    ``min_support`` documents. ``names`` are protected as whole words in any letter case. ``broader`` is a taxonomy
+    from lower-case terms to the next broader one, such as a village to its county. A broader term counts wherever one
+    under it stands, so it may reveal too much itself. A term gives way to the first above it that does not, or else
+    to the broadest. Any other term is generalised to its class: a number, a name or a word.
     """
 
     generalise_at: float = 0.85
@@ -65,12 +67,26 @@ class Policy:
         named = [Span(NAME, *found.span()) for found in self._name_pattern.finditer(text)] if any(self.names) else []
         return sorted(find_identifiers(text) + named, key=lambda span: span.start)
 
-    def stand_in(self, term: str, disclosure: float) -> str:
-        """What replaces a revealing term."""
-        if disclosure >= self.remove_at:
+    def lineage(self, term: str) -> list[str]:
+        """The ever broader terms above one. A circle in the taxonomy is followed once."""
+        chain, seen = [], {term.lower()}
+        while (term := self.broader.get(term.lower())) is not None and term.lower() not in seen:
+            chain.append(term)
+            seen.add(term.lower())
+        return chain
+
+    def with_broader(self, terms: set[str]) -> set[str]:
+        """Lower-case terms together with all that stand above them."""
+        above = {general.lower() for term in self.broader.keys() & terms for general in self.lineage(term)}
+        return terms | above if above else terms
+
+    def stand_in(self, term: str, disclosures: Mapping[str, float]) -> str:
+        """What replaces a term, given how much each revealing term of its text discloses."""
+        if disclosures[term.lower()] >= self.remove_at:
             return ""
-        general = "[number]" if term.isdigit() else "[name]" if term[0].isupper() else "[word]"
-        return self.broader.get(term.lower(), general)
+        if lineage := self.lineage(term):
+            return next((general for general in lineage if general.lower() not in disclosures), lineage[-1])
+        return "[number]" if term.isdigit() else "[name]" if term[0].isupper() else "[word]"
 
 
 def _terms_outside(text: str, entities: list[Span]) -> list[re.Match]:
@@ -91,10 +107,10 @@ def _mentions(policy: Policy, text: str) -> list[tuple[int, list[str]]]:
         nearby = terms[max(place - policy.window, 0) : place + policy.window]
         entity = xxhash.xxh64_intdigest(canonical_value(text, span).encode()) - 2**63
         around[entity].update(term[0].lower() for term in nearby)
-    return [(entity, sorted(nearby)) for entity, nearby in around.items()]
+    return [(entity, sorted(policy.with_broader(nearby))) for entity, nearby in around.items()]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial numbers of documents per term, summed within a task as far as its memory allows."""
     counts = Counter()
 
@@ -106,7 +122,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_of(batch["text"]):
             for text in batch["text"][part].to_pylist():
-                counts.update(set(map(str.lower, _TERM.findall(text))))
+                counts.update(policy.with_broader(set(map(str.lower, _TERM.findall(text)))))
             if len(counts) > _TERMS_IN_MEMORY:
                 yield flushed()
     yield flushed()
@@ -123,7 +139,8 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     counted = beside.groupBy("entity", "term").agg(F.count("*").alias("together"))
     pairs = checkpointed(counted.where(F.col("together") >= policy.min_support))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(_count_terms, "term STRING, with_term BIGINT")
+    texts = docs.select(whole_text().alias("text"))
+    partial_counts = texts.mapInArrow(partial(_count_terms, policy), "term STRING, with_term BIGINT")
     terms = narrow_to(partial_counts, pairs, ["term"]).groupBy("term").agg(F.sum("with_term").alias("with_term"))
 
     pairs = Summary(entities.where(F.col("with_entity") >= policy.min_support), ["entity"]).attach(pairs, ["term"])
@@ -149,8 +166,7 @@ def _sanitise(policy: Policy, text: str, revealing: list[dict] | None) -> tuple[
     parts, done = [], 0
     for kind, start, end in spans:
         if start >= done:
-            written = text[start:end]
-            stand_in = policy.stand_in(written, disclosures[written.lower()]) if kind == TERM else f"[{kind.upper()}]"
+            stand_in = policy.stand_in(text[start:end], disclosures) if kind == TERM else f"[{kind.upper()}]"
             parts += [text[done:start], stand_in]
         done = max(done, end)
     return "".join([*parts, text[done:]]), spans

@@ -100,6 +100,18 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert list(map(tuple, rows[0].spans)) == [("term", 4, 16), ("term", 20, 27), ("email", 31, 44)]
 
 
+def test_a_generalisation_that_still_discloses_is_generalised_further(spark):
+    broader = {"oakvale": "Fenshire", "fenshire": "Northland", "elmby": "Northland", "northland": "a region"}
+    others = ["Oakvale has a mill", *(f"Elmby {prose(seed, 9)}" for seed in range(96))]
+    docs = documents(spark, [f"Oakvale q@example.org {ending}" for ending in ("now", "soon", "late")] + others)
+    texts = [row.text for row in sanitise(docs, Policy(broader=broader)).orderBy("doc_id").collect()]
+    assert texts == [f"Northland [EMAIL] {ending}" for ending in ("now", "soon", "late")] + others
+
+
+def test_a_circle_in_the_taxonomy_ends():
+    assert Policy(broader={"a": "B", "b": "c", "c": "A"}).lineage("a") == ["B", "c"]
+
+
 def test_odd_rows_overlaps_names_and_data_at_the_very_end(spark):
     long_text = prose(5, 100_000)
     changes = {
