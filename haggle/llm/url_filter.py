@@ -1,22 +1,26 @@
-"""Judging URLs by site and pattern rules, with Spark SQL functions only and without shuffling the pages.
+"""Judging URLs by site and pattern rules, with Spark SQL functions only.
 
 Every rule is a regular expression together with the literal tokens that a matching URL must hold. A rule is
 filed in a hash table under the one of these that is rarest among all URLs. The tokens of a URL then fetch a
 few candidate rules, however long the rule list is, and only those run their regular expressions.
+
+A block list of millions of sites is given as a table instead. Its index is then a table too, which the tokens of
+the different URLs are joined with, so that no process holds the whole list.
 """
 
 import re
 import string
 import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haggle.functions.expressions import constant_array, evaluated_once
 from haggle.llm.rows import packed, unpacked
-from haggle.scaling.joins import BROADCAST_BYTES
+from haggle.scaling.joins import BROADCAST_BYTES, Summary, narrow_to
+from haggle.session import checkpointed, shuffle_tasks
 from haggle.sources.tables import listed
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,6 +37,9 @@ _WHOLE_TOKEN = re.compile(r"(?<=[^A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])")
 _EVERYWHERE = ""
 _ENTRY = "struct<precedence: int, token: string, regex: string, verdict: string, rule: string, pattern: string>"
 _ENTRY_BYTES = 128
+_RULE = "struct<verdict: string, name: string, is_site: boolean, regex: string, tokens: array<string>>"
+# What stands before and after a site rule's host in its regular expression.
+_SUBDOMAINS, _HOST_END = r"\A(?:[^/?#]*\.)?", r"(?![^/?#])"
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,9 @@ class Rule:
             raise ValueError(f"A rule must {ALLOW} or {BLOCK}, not {self.verdict}")
 
 
+Rules = Sequence[Rule] | DataFrame
+
+
 def _whole_tokens(text: str) -> tuple[str, ...]:
     return tuple(token.lower() for token in _WHOLE_TOKEN.findall(text))
 
@@ -58,7 +68,7 @@ def site_rule(verdict: str, host: str, path: str = "") -> Rule:
     """A rule for a lower-case host and all its subdomains, where the URL's path starts with ``path``."""
     if re.search("[/?#A-Z]", host) or not re.fullmatch("(/[^?#]*)?", path):
         raise ValueError(f"Not a lower-case host and a path: {host} {path}")
-    regex = rf"\A(?:[^/?#]*\.)?{re.escape(host)}(?![^/?#]){re.escape(path)}"
+    regex = _SUBDOMAINS + re.escape(host) + _HOST_END + re.escape(path)
     return Rule(verdict, host + path, True, regex, _whole_tokens(f".{host}{path or '/'}"))
 
 
@@ -78,6 +88,32 @@ def pattern_rule(verdict: str, pattern: str, in_host: bool = False) -> Rule:
 UNWANTED_HOSTS = tuple(pattern_rule(BLOCK, f"^{word}^", in_host=True) for word in UNWANTED_HOST_WORDS)
 
 
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """Rules as a table with the fields of ``Rule``, which can be united with that of ``site_rule_table``."""
+    return listed(spark, "rule", constant_array(map(asdict, rules), _RULE)).select("rule.*")
+
+
+def site_rule_table(sites: DataFrame) -> DataFrame:
+    """The ``site_rule`` of each row's ``verdict``, ``host`` and ``path``, as a table.
+
+    A null path is empty, and other columns are ignored. A row that makes no rule fails the job, since skipping it
+    would let a listed site through.
+    """
+    verdict, host, path = F.col("verdict"), F.col("host"), F.coalesce("path", F.lit(""))
+    is_valid = verdict.isin(ALLOW, BLOCK) & ~host.rlike("[/?#A-Z]") & path.rlike(r"\A(/[^?#]*)?\z")
+    complaint = F.concat_ws(" ", F.lit("Not a verdict, a lower-case host and a path:"), verdict, host, path)
+    host_regex, path_regex = (F.regexp_replace(part, r"\p{Punct}", r"\\$0") for part in (host, path))
+    bordered = F.concat(F.lit("."), host, F.when(path == "", "/").otherwise(path))
+    tokens = F.regexp_extract_all(bordered, F.lit(_WHOLE_TOKEN.pattern), 0)
+    return sites.select(
+        F.when(is_valid, verdict).otherwise(F.raise_error(complaint)).alias("verdict"),
+        F.concat(host, path).alias("name"),
+        F.lit(True).alias("is_site"),
+        F.concat(F.lit(_SUBDOMAINS), host_regex, F.lit(_HOST_END), path_regex).alias("regex"),
+        F.transform(tokens, lambda token: F.lower(token)).alias("tokens"),
+    )
+
+
 def _host(url: str) -> Column:
     found = F.coalesce(F.regexp_extract(url, _URL_PARTS, 1), F.lit(""))
     return F.translate(found, string.ascii_uppercase, string.ascii_lowercase)
@@ -126,30 +162,61 @@ def _deciding_entry(address: Column, slots: list[list[dict]]) -> Column:
     return F.array_max(F.filter(candidates, lambda entry: F.regexp_like(address, entry["regex"])))
 
 
-def _judged(pages: DataFrame, rules: Sequence[Rule], url: str, default: str) -> DataFrame:
-    if sum(_ENTRY_BYTES + len(rule.regex) + len(rule.name) for rule in rules) > BROADCAST_BYTES:
-        raise ValueError(f"The rule index goes to every task and may take {BROADCAST_BYTES} bytes; split the list")
-    slots = rule_index(rules, token_frequencies(pages, rules, url))
-    path = F.coalesce(F.regexp_extract(url, _URL_PARTS, 3), F.lit(""))
-    return (
-        packed(pages, host=_host(url), path=path, address=_address(url))
-        .withColumn("entry", evaluated_once(_deciding_entry(F.col("address"), slots)))
-        .withColumn("verdict", F.coalesce("entry.verdict", F.lit(default)))
-    )
+def _index_table(rules: DataFrame, held: DataFrame) -> DataFrame:
+    """Each different rule as an ``entry``, under that ``token`` of its own which is rarest in ``held``."""
+    is_site, name, verdict = F.col("is_site"), F.col("name"), F.col("verdict")
+    by_length = F.array(F.length(name), (verdict == BLOCK).cast("int"))
+    by_verdict = F.array((verdict == ALLOW).cast("int"), F.length(name))
+    precedence = F.struct(is_site, F.when(is_site, by_length).otherwise(by_verdict), name).alias("precedence")
+    names = F.when(is_site, name).alias("rule"), F.when(~is_site, name).alias("pattern")
+    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(_EVERYWHERE)))
+    entry = F.struct(precedence, "regex", verdict, *names).alias("entry")
+    dealt = rules.repartition(shuffle_tasks(rules.sparkSession), "name")
+    choices = checkpointed(dealt.select(entry, F.explode(tokens).alias("token")))
+
+    frequencies = Summary(narrow_to(held.select("token"), choices, ["token"]).groupBy("token").count(), ["token"])
+    rarest = F.min_by("token", F.struct(F.zeroifnull("count"), -F.length("token"), "token"))
+    return frequencies.attach(choices, ["entry"], "left").groupBy("entry").agg(rarest.alias("token"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: str = ALLOW) -> DataFrame:
+def _with_joined_entry(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding ``entry`` of a table of rules. Each different address is judged once."""
+    addresses = checkpointed(rows.select("address").distinct())
+    held = addresses.withColumn("token", F.explode(_tokens(F.col("address"))))
+    index = Summary(_index_table(rules, held), ["token"])
+    candidates = index.attach(narrow_to(held, index.figures, ["token"]), ["address"])
+    fitting = candidates.where(F.regexp_like("address", F.col("entry.regex")))
+    decided = Summary(fitting.groupBy("address").agg(F.max("entry").alias("entry")), ["address"])
+    return decided.attach(rows.withColumn("row_hash", F.xxhash64(F.to_json("row"))), ["row_hash"], "left")
+
+
+def _judged(pages: DataFrame, rules: Rules, url: str, default: str) -> DataFrame:
+    path = F.coalesce(F.regexp_extract(url, _URL_PARTS, 3), F.lit(""))
+    rows = packed(pages, host=_host(url), path=path, address=_address(url))
+    if isinstance(rules, DataFrame):
+        decided = _with_joined_entry(rows, rules)
+    elif sum(_ENTRY_BYTES + len(rule.regex) + len(rule.name) for rule in rules) > BROADCAST_BYTES:
+        decided = _with_joined_entry(rows, rule_table(pages.sparkSession, rules))
+    else:
+        slots = rule_index(rules, token_frequencies(pages, rules, url))
+        decided = rows.withColumn("entry", evaluated_once(_deciding_entry(F.col("address"), slots)))
+    return decided.withColumn("verdict", F.coalesce("entry.verdict", F.lit(default)))
+
+
+def judge_urls(pages: DataFrame, rules: Rules, url: str = "url", default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, the deciding site ``rule`` or ``pattern`` (else null), and the ``verdict``.
 
     The longest site rule that fits decides, and of equally long ones a blocking one. Without a site rule, an allowing
-    pattern beats a blocking one, and without either the verdict is ``default``. A URL that is null or lacks ``://``
-    has an empty host and path. URLs of any length are read whole, and every row, repeated or not, is returned.
-    Other columns pass through unless they bear a result's name, and no rows give no rows.
+    pattern beats a blocking one, and without either the verdict is ``default``. A list of rules is sent to the tasks
+    if it is small enough, so that nothing is shuffled. A longer one or a table is joined, with the same results.
+
+    A URL that is null or lacks ``://`` has an empty host and path. URLs of any length are read whole, and every row,
+    repeated or not, is returned. Other columns pass through unless they bear a result's name, and no rows give no rows.
     """
     judged = _judged(pages, rules, url, default)
     return unpacked(judged, host="host", path="path", rule="entry.rule", pattern="entry.pattern", verdict="verdict")
 
 
-def drop_blocked(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: str = ALLOW) -> DataFrame:
+def drop_blocked(pages: DataFrame, rules: Rules, url: str = "url", default: str = ALLOW) -> DataFrame:
     """The rows that ``judge_urls`` allows, with their columns unchanged."""
     return unpacked(_judged(pages, rules, url, default).where(F.col("verdict") == ALLOW))

@@ -4,6 +4,8 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from haggle.llm.queries import SITE_RULES, url_verdicts
 from haggle.llm.url_filter import (
@@ -14,12 +16,23 @@ from haggle.llm.url_filter import (
     judge_urls,
     pattern_rule,
     rule_index,
+    rule_table,
     site_rule,
+    site_rule_table,
     token_frequencies,
 )
 from tests.llm.support import assert_clashing_columns_kept, runs_python, with_clashing_columns
 from tests.support import assert_rows, defined, frame, plan_of
 
+SITES = "verdict STRING, host STRING, path STRING"
+
+
+@pytest.fixture(params=["sent", "joined"])
+def short_and_long_lists(request, monkeypatch):
+    """Once as it is, and once with every list of rules taken for too long to send to the tasks."""
+    if request.param == "joined":
+        monkeypatch.setattr("haggle.llm.url_filter.BROADCAST_BYTES", -1)
+
 
 def test_the_sample_pages_as_sql_states_them(spark, data_dir):
     judged = url_verdicts(spark, data_dir)
@@ -28,6 +41,7 @@ def test_the_sample_pages_as_sql_states_them(spark, data_dir):
     assert not runs_python(plan) and "Exchange" not in plan and "html" not in plan
 
 
+@pytest.mark.usefixtures("short_and_long_lists")
 def test_odd_urls(spark):
     long_path = "/" + "x/" * 100_000
     cases = [
@@ -53,6 +67,7 @@ def test_odd_urls(spark):
     assert allowed.columns == pages.columns and allowed.count() == sum(case[-1] == ALLOW for case in cases)
 
 
+@pytest.mark.usefixtures("short_and_long_lists")
 def test_the_index_loses_no_match(spark):
     chance = random.Random(0)
     parts = ["ad", "ads", "AD", "x", "7", "shop", "é", *"/.-?="]
@@ -82,6 +97,7 @@ def test_rules_are_filed_under_the_token_that_fewest_urls_hold(spark):
     assert sorted(entry["token"] for slot in rule_index(rules, frequencies) for entry in slot) == ["", "news", "shop"]
 
 
+@pytest.mark.usefixtures("short_and_long_lists")
 def test_no_pages_no_rules_tied_rules_and_bad_rules(spark):
     pages = frame(spark, [("s://a.b/",)], "url STRING")
     assert judge_urls(pages.limit(0), SITE_RULES).isEmpty()
@@ -89,3 +105,30 @@ def test_no_pages_no_rules_tied_rules_and_bad_rules(spark):
     assert judge_urls(pages, [site_rule(BLOCK, "b"), site_rule(ALLOW, "b")]).first().verdict == BLOCK
     with pytest.raises(ValueError):
         site_rule(BLOCK, "Example.org")
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_a_block_list_given_as_a_table(spark):
+    many = spark.range(0, 40_000, 2).select(F.lit(BLOCK), F.format_string("site%d.com", "id"), F.lit(None))
+    few = frame(spark, [(ALLOW, "site4.com", "/a+b(é)\\"), (ALLOW, "site6.com", "")] * 2, SITES)
+    rules = site_rule_table(few.union(many)).unionByName(rule_table(spark, UNWANTED_HOSTS))
+    cases = [
+        ("s://www.Site2.com/x", "site2.com", BLOCK),
+        ("s://site3.com/site2.com", None, ALLOW),
+        ("s://site2-com/", None, ALLOW),
+        ("s://site4.com/a+b(é)\\c", "site4.com/a+b(é)\\", ALLOW),
+        ("s://site4.com/aabé", "site4.com", BLOCK),
+        ("s://poker.net/", None, BLOCK),
+        (None, None, ALLOW),
+        *[("s://site6.com", "site6.com", BLOCK)] * 50,
+    ]
+    judged = judge_urls(with_clashing_columns(frame(spark, [case[:1] for case in cases], "url STRING")), rules)
+    assert_rows(judged.select("url", "rule", "verdict"), cases)
+    assert_clashing_columns_kept(judged)
+    assert not runs_python(plan_of(judged))
+
+
+@pytest.mark.parametrize("site", [(BLOCK, "Example.org", "/"), (BLOCK, None, "/"), ("deny", "example.org", "/")])
+def test_a_row_that_makes_no_rule_fails_the_job(spark, site):
+    with pytest.raises(PySparkException, match="Not a verdict"):
+        judge_urls(frame(spark, [("s://a.b/",)], "url STRING"), site_rule_table(frame(spark, [site], SITES)))
