@@ -20,8 +20,11 @@ CLAUSE_END = r"니다|[어아에예해네세려]요|[!?\n]|\.(?![0-9])"
 DENIAL = r"없|않|(?<![가-힣])안(?:\s|보|되|들)|아[니닙님닌]|(?<![A-Za-z])[Xx](?![A-Za-z])"
 # What turns the predicate before it around, as in "보이지 않아요" (cannot be seen).
 _REVERSAL = r"[가-힣]{0,2}\s?(?:있\s?)?[지진](?:는|도)?\s?않|\s?안\s?[했됐되돼함됨]|[은는]?\s?아[니닙님닌]"
-# What makes the predicate before it a mere case or chance: if, can, lest, planned, recommended, please do.
-_UNREAL = r"[가-힣]{0,3}?(?:면(?![가-힣])|\s?수\s?[도는]?\s?있|[을일길]?까\s?봐)|[이도은]?\s?(?:가능|예정|추천|하세요)"
+# What makes the predicate before it a mere case or question: if, can, lest, planned, recommended, please do, whether.
+_UNREAL = (
+    r"[가-힣]{0,3}?(?:면(?![가-힣])|\s?수\s?[도는]?\s?있|[을일길]?까\s?봐)|[이도은]?\s?(?:가능|예정|추천|하세요)"
+    r"|[었았]?(?:[는은을]지(?!라)|나요|[는은]가요|습니까)"
+)
 # "No place that is ...", "never was ...".
 _NEVER = r"[가-힣]{0,2}\s?(?:곳|적|부분|데|거|건|것)[은는이도가]?\s?(?:전혀\s?|하나도\s?)?없"
 
@@ -29,8 +32,8 @@ _NEVER = r"[가-힣]{0,2}\s?(?:곳|적|부분|데|거|건|것)[은는이도가]?
 _PRESENT = r"있|존재|정도|보[입이여임]|생[겼긴김]|났|발생|남[아았음습]|되[었어]|[됐됨된]"
 # Many, severe, slight, but not within "careful", "assured" or "reserve". Denying the degree leaves the defect.
 _DEGREE = r"많|(?<![조안])심[하해합함한]|(?<!예)약[해합함]"
-# Included, until, there is, applies, signed up, is left; against ended, expired, cancelled, not signed up.
-_COVERED = r"포함|까지|있|적용|가입|남[아았음]"
+# Included, until, there is, applies, signed up, is left, taken out; against ended, expired, cancelled, not signed up.
+_COVERED = r"포함|까지|있|적용|가입|남[아았음]|들어\s?[놨놓뒀]"
 LAPSED = r"끝[났나남]|만료|해지|미(?:가입|포함|적용)"
 
 # Cable, charger, earphones, case, film and accessories: sealed or worn apart from the phone.
@@ -48,6 +51,14 @@ _NO_LONGER = (
     r"(?:\s?(?:제품|상품|폰))?(?:으?로|[을를])?\s?(?:사서|샀|구[매입]|받[아았]|이었|였)"
     rf"{_REST_OF_CLAUSE}(?<!안\s?|미)(?:썼|쓰[던다]|사용|뜯었|개봉)(?!{_REVERSAL}|{_NEVER})"
 )
+# There was one, and then came a repair, replacement or refurbishing, though not of the battery or an accessory.
+_MENDED = rf"[었던](?:(?!{CLAUSE_END}|배터리|{_ACCESSORY}).){{0,40}}?(?:수리|교체|리퍼)를?\s?(?:했|받았|완료|함)"
+# "Apart from" a defect, which grants it whatever the rest of the clause denies.
+_APART_FROM = r"(?:\s?(?:약간|살짝|조금|하나))?[을를만]?\s?(?:이?외(?:에는|엔|는)|빼(?:고는|곤|면)|말(?:고는|곤)|제외하면)"
+# "Not this, but" another.
+_INSTEAD = r"\s?말고\s"
+# "It is" a defect, or a state, phone or product with one.
+_IT_IS = r"\s?(?:상태|폰|제품)?(?:입니다|이에요|예요|이라서|인데)"
 # Who or what a private seller turns away: traders, people, enquiries, contact, calls, messages, offers.
 _APPROACH = r"업체|업자|분들?|문의|연락|전화|문자|쪽지|제안"
 # Declined, forbidden, refused, am not, do not take or do, please do not, and the shorthand X.
@@ -64,13 +75,15 @@ def _first_predicate(subject: str, predicates: str, verdict: str) -> str:
 
 
 def _has_defect(body: Column, defect: str) -> Column:
-    """Whether a defect is asserted, given as a reason, or just noted at a line's end, as in "액정에 기스 약간"."""
-    subject = rf"{defect}(?<!(?:{_ACCESSORY})에만?\s?{defect})"
-    verdict = rf"(?:(?:{_PRESENT})(?!{_REVERSAL}|{_NEVER})|{_DEGREE})(?!{_UNREAL})"
+    """Whether a defect is asserted and not mended, granted, given as a reason, or just noted at a line's end."""
+    subject = rf"{defect}(?<!(?:{_ACCESSORY})에만?\s?{defect})(?!{_INSTEAD})"
+    verdict = rf"(?:(?:{_PRESENT})(?!{_REVERSAL}|{_NEVER})|{_DEGREE})(?!{_UNREAL}|{_MENDED})"
     asserted = _first_predicate(subject, f"{_PRESENT}|{_DEGREE}|{defect}", verdict)
     noted = rf"(?U)(?<![무노]){subject}(?:\h?(?:약간|살짝|조금))?\h*+(?:\r?\n(?!(?:전혀 |하나도 )?(?:{DENIAL}))|\z)"
     blamed = rf"(?dU)(?<![무노]){subject}(?:으?로\s|\s?때문)(?!{_REST_OF_CLAUSE}(?:없|{_OTHER_NOUN}))"
-    return body.contains(defect) & (body.rlike(asserted) | body.rlike(noted) | body.rlike(blamed))
+    granted = rf"(?U)(?<![무노]\s?){subject}(?:{_APART_FROM}|{_IT_IS})"
+    is_meant = body.rlike(asserted) | body.rlike(noted) | body.rlike(blamed) | body.rlike(granted)
+    return body.contains(defect) & is_meant
 
 
 def _is_covered(body: Column) -> Column:

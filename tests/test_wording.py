@@ -109,6 +109,41 @@ def test_a_predicate_counts_only_for_its_own_noun(spark):
     assert dict(zip(cases, evaluate(spark, meaning.meant_condition_tags(F.col("text")), cases))) == cases
 
 
+def test_exceptions_grant_a_defect_while_questions_and_repairs_do_not(spark):
+    cases = {
+        "하단에 찍힘 한 군데 보이네요": ["찍힘"],
+        "생활 기스 외에는 깨끗합니다": ["기스"],
+        "모서리 찍힘 빼고는 하자 없어요": ["찍힘"],
+        "미세한 흠집 말고는 문제 없습니다": ["흠집"],
+        "잔상 제외하면 이상 없어요": ["잔상"],
+        "기스 하나 없이 깨끗해요": [],
+        "액정 파손 상태입니다": ["파손"],
+        "뒷판 파손폰입니다": ["파손"],
+        "파손 상태 아닙니다": [],
+        "파손 이력 없습니다": [],
+        "흠집 찾아보기 힘들어요": [],
+        "기스 걱정 안 하셔도 됩니다": [],
+        "잔상 있는지 모르겠어요": [],
+        "기스 있나요?": [],
+        "깨짐 있었는데 수리했어요": [],
+        "액정 파손 있었으나 정품으로 교체했습니다": [],
+        "잔상 있었는데 아직 수리 안 했어요": ["잔상"],
+        "찍힘 있고 배터리는 교체했어요": ["찍힘"],
+        "기스 살짝 났어요": ["기스"],
+        "애케플 25년 2월까지입니다": ["애플케어플러스"],
+        "애플케어 들어놨어요": ["애플케어플러스"],
+        "애플케어 안 들었어요": [],
+        "케어 있는지 모르겠습니다": [],
+        "단순 개봉이라 미개봉 아니에요": [],
+        "노 기스입니다": [],
+        "무기스 상태입니다": [],
+        "잔상 말고 기스 있어요": ["기스"],
+        "기스 있었고 배터리만 교체했어요": ["기스"],
+        "찍힘 있는지라 싸게 팔아요": ["찍힘"],
+    }
+    assert dict(zip(cases, evaluate(spark, meaning.meant_condition_tags(F.col("text")), cases))) == cases
+
+
 def test_dealer_words_count_only_in_earnest(spark):
     dealers = ["정식 등록 업체입니다", "깨진 폰도 최고가 매입", "당일 매입합니다 예약은 받지 않아요"]
     private = ["개인이고 업체 아닙니다", "매입 문의는 받지 않아요", "업체 연락 사절합니다", "찾아보니 제가 최저가네요", "개인"]
