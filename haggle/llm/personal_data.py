@@ -1,7 +1,7 @@
 """Removing personal data, and the terms that would still give it away.
 
 Every e-mail address, IP address, card number, phone number and listed name is a protected entity. Masking it is
-not enough if a term beside it, such as a surname, is found with that entity and hardly anywhere else. Over all
+not enough if a term, such as a surname, is found in the documents that name it and hardly anywhere else. Over all
 N documents, a term t discloses of an entity c the share
 
     PMI(c; t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
@@ -12,8 +12,7 @@ threshold are generalised until they fall below it, and terms above a second one
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -35,7 +34,7 @@ ship_with_tasks(__name__)
 NAME, TERM = "name", "term"
 _TERM = re.compile(r"\w+")
 _TERMS_IN_MEMORY = 2**18
-_MENTIONS = pa.list_(pa.struct({"entity": pa.int64(), "terms": pa.list_(pa.string())}))
+_MENTIONS = pa.struct({"entities": pa.list_(pa.int64()), "terms": pa.list_(pa.string())})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -43,7 +42,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Policy:
     """What to protect, and how strictly.
 
-    A term comes with an entity if it stands within ``window`` terms of it, and that is evidence once it holds in
+    A term comes with an entity if it stands anywhere in the same document, and that is evidence once it holds in
     ``min_support`` documents. ``names`` are protected as whole words in any letter case. ``broader`` is a taxonomy
     from lower-case terms to the next broader one, such as a village to its county. A broader term counts wherever one
     under it stands, so it may reveal too much itself. A term gives way to the first above it that does not, or else
@@ -52,7 +51,6 @@ class Policy:
 
     generalise_at: float = 0.85
     remove_at: float = 0.99
-    window: int = 10
     min_support: int = 2
     names: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -97,17 +95,18 @@ def _terms_outside(text: str, entities: list[Span]) -> list[re.Match]:
     return [*terms, *_TERM.finditer(text, done)]
 
 
-def _mentions(policy: Policy, text: str) -> list[tuple[int, list[str]]]:
-    """Each entity of a text, as a hash so that no value is written out, with the different terms around it."""
-    if not (entities := policy.entities(text)):
-        return []
-    terms, around = _terms_outside(text, entities), defaultdict(set)
-    for span in entities:
-        place = bisect_left(terms, span.start, key=re.Match.start)
-        nearby = terms[max(place - policy.window, 0) : place + policy.window]
-        entity = xxhash.xxh64_intdigest(canonical_value(text, span).encode()) - 2**63
-        around[entity].update(term[0].lower() for term in nearby)
-    return [(entity, sorted(policy.with_broader(nearby))) for entity, nearby in around.items()]
+def _different_terms(policy: Policy, text: str, entities: list[Span]) -> set[str]:
+    """What a text counts for: the lower-case terms that masking its entities leaves, and all broader ones."""
+    terms = (term[0] for term in _terms_outside(text, entities)) if entities else _TERM.findall(text)
+    return policy.with_broader(set(map(str.lower, terms)))
+
+
+def _mentions(policy: Policy, text: str) -> tuple[list[int], list[str]] | None:
+    """The different entities of a text, as hashes so that no value is written out, and its terms, if it names any."""
+    if not (spans := policy.entities(text)):
+        return None
+    entities = {xxhash.xxh64_intdigest(canonical_value(text, span).encode()) - 2**63 for span in spans}
+    return sorted(entities), sorted(_different_terms(policy, text, spans))
 
 
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,37 +121,63 @@ def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for part in slices_of(batch["text"]):
             for text in batch["text"][part].to_pylist():
-                counts.update(policy.with_broader(set(map(str.lower, _TERM.findall(text)))))
+                counts.update(_different_terms(policy, text, policy.entities(text)))
             if len(counts) > _TERMS_IN_MEMORY:
                 yield flushed()
     yield flushed()
 
 
 def _all_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each different text that names an entity, with its number of ``copies``."""
     found = over_texts(partial(_mentions, policy), _MENTIONS, "text")
-    listed = docs.select(F.xxhash64("text").alias("text_hash"), found.alias("found"))
-    return checkpointed(listed.select("text_hash", F.inline("found")))
+    listed = docs.select(F.xxhash64("text").alias("text_hash"), found.alias("found")).where(F.isnotnull("found"))
+    counted = listed.groupBy("text_hash", "found").agg(F.count("*").alias("copies"))
+    return checkpointed(counted.select("text_hash", "copies", "found.*"))
+
 
+def _candidates(docs: DataFrame, policy: Policy, threshold: float) -> DataFrame:
+    """Each text's pairs of an entity and a term, except those whose single counts rule out support or ``threshold``.
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    beside = mentions.select("entity", F.explode("terms").alias("term"))
-    counted = beside.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = checkpointed(counted.where(F.col("together") >= policy.min_support))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    As n(c, t) <= n(c), a disclosure of d needs n(t) <= n(c) (N / n(c)) ^ (1 - d). For d = 0 that holds of every term.
+    """
+    mentions = _all_mentions(docs, policy)
+    named = mentions.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    entities = entities.where(F.col("with_entity") >= policy.min_support)
+    information = F.log(docs.count() / F.col("with_entity"))
+    # Rounded up, so that no pair right at the threshold is lost to floating-point error.
+    ceiling = F.ceil(F.col("with_entity") * F.exp((1 - threshold) * information))
+    named = Summary(entities, ["entity"]).attach(named, ["text_hash"])
+    named = checkpointed(named.withColumns({"information": information, "ceiling": ceiling}))
+
+    ceilings = named.groupBy("text_hash").agg(F.max("ceiling").alias("ceiling"))
+    held = Summary(ceilings, ["text_hash"]).attach(mentions, ["text_hash"], "left")
+    held = held.select("text_hash", "copies", "ceiling", F.explode("terms").alias("term"))
+    # The texts with entities bound n(t) from below and n(c, t) from above, which spares most terms the full count.
+    may_be_rare = F.sum("copies") <= F.max("ceiling")
+    may_recur = F.sum(F.when(F.isnotnull("ceiling"), F.col("copies"))) >= policy.min_support
+    wanted = checkpointed(held.groupBy("term").agg((may_be_rare & may_recur).alias("is_wanted")).where("is_wanted"))
     texts = docs.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(partial(_count_terms, policy), "term STRING, with_term BIGINT")
-    terms = narrow_to(partial_counts, pairs, ["term"]).groupBy("term").agg(F.sum("with_term").alias("with_term"))
+    terms = narrow_to(partial_counts, wanted, ["term"]).groupBy("term").agg(F.sum("with_term").alias("with_term"))
+    terms = terms.where(F.col("with_term") >= policy.min_support)
 
-    pairs = Summary(entities.where(F.col("with_entity") >= policy.min_support), ["entity"]).attach(pairs, ["term"])
-    pairs = Summary(terms, ["term"]).attach(pairs, ["entity"])
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return pairs.withColumn("disclosure", F.zeroifnull(F.try_divide(mutual_information, information)))
+    is_rare = F.col("with_term") <= F.col("ceiling")
+    rare = Summary(terms, ["term"]).attach(held, ["text_hash"]).where(is_rare).drop("copies", "ceiling")
+    return rare.join(named.hint("merge"), "text_hash").where(is_rare).drop("ceiling")
+
+
+def _disclosures(candidates: DataFrame, policy: Policy) -> DataFrame:
+    grouped = candidates.groupBy("entity", "term", "with_entity", "with_term", "information")
+    pairs = grouped.agg(F.sum("copies").alias("together")).where(F.col("together") >= policy.min_support)
+    mutual_information = F.col("information") + F.log(F.col("together") / F.col("with_term"))
+    disclosure = F.zeroifnull(F.try_divide(mutual_information, "information"))
+    return pairs.select("entity", "term", "together", "with_entity", "with_term", disclosure.alias("disclosure"))
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For choosing thresholds: each supported ``entity`` hash and ``term``, their counts and the ``disclosure``."""
-    return _disclosures(docs, _all_mentions(docs, policy), policy)
+    return _disclosures(_candidates(docs, policy, threshold=0), policy)
 
 
 def _sanitise(policy: Policy, text: str, revealing: list[dict] | None) -> tuple[str | None, list[Span]]:
@@ -173,10 +198,9 @@ def _sanitise(policy: Policy, text: str, revealing: list[dict] | None) -> tuple[
 
 
 def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
-    mentions = _all_mentions(docs, policy)
-    risky = _disclosures(docs, mentions, policy).where(F.col("disclosure") >= policy.generalise_at)
-    beside = mentions.select("text_hash", "entity", F.explode("terms").alias("term")).distinct()
-    found = Summary(risky.select("entity", "term", "disclosure"), ["entity", "term"]).attach(beside, ["text_hash"])
+    candidates = checkpointed(_candidates(docs, policy, policy.generalise_at))
+    risky = _disclosures(candidates, policy).where(F.col("disclosure") >= policy.generalise_at)
+    found = Summary(risky.select("entity", "term", "disclosure"), ["entity", "term"]).attach(candidates, ["text_hash"])
     worst = found.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
     # A text's list is no longer than the text, however many copies it has.
     per_text = worst.groupBy("text_hash").agg(F.collect_list(F.struct("term", "disclosure")).alias("revealing"))

@@ -4,11 +4,13 @@ import math
 import random
 import re
 import time
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
-from haggle.llm.identifiers import KINDS, find_identifiers
+from haggle.llm.identifiers import KINDS, canonical_value, find_identifiers
 from haggle.llm.personal_data import Policy, find_personal_data, sanitise, term_disclosures
 from haggle.llm.queries import personal_data_spans
 from tests.llm.support import (
@@ -100,6 +102,46 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert list(map(tuple, rows[0].spans)) == [("term", 4, 16), ("term", 20, 27), ("email", 31, 44)]
 
 
+def test_a_term_discloses_however_far_it_stands_from_the_entity(spark):
+    # The surname and the address are made up for the test.
+    filler = "and " * 30
+    others = [f"and {prose(seed, 9)}" for seed in range(97)]
+    docs = documents(spark, [f"Quillfeather {filler}q@example.org {end}" for end in ("now", "soon", "late")] + others)
+    texts = [row.text for row in sanitise(docs).orderBy("doc_id").collect()]
+    assert texts == [f" {filler}[EMAIL] {end}" for end in ("now", "soon", "late")] + others
+
+
+def test_a_surname_is_not_made_common_by_the_address_that_holds_it(spark):
+    # The surname and the address are made up for the test.
+    docs = documents(spark, ["Quill quill@example.org"] * 2 + ["quill@example.org"] * 8 + ["and"] * 90)
+    assert [row.text for row in sanitise(docs).orderBy("doc_id").take(3)] == [" [EMAIL]", " [EMAIL]", "[EMAIL]"]
+
+
+def test_term_spans_equal_a_count_of_all_pairs(spark, data_dir):
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
+    entities, places = {}, {}
+    for doc_id, text in texts.items():
+        spans = find_identifiers(text)
+        entities[doc_id] = {canonical_value(text, span) for span in spans}
+        for _, start, end in spans:
+            text = text[:start] + " " * (end - start) + text[end:]
+        places[doc_id] = {f"term:{term.start()}:{term.end()}": term[0].lower() for term in re.finditer(r"\w+", text)}
+    with_entity, with_term, together = Counter(), Counter(), Counter()
+    for doc_id in texts:
+        with_entity.update(entities[doc_id])
+        with_term.update(terms := set(places[doc_id].values()))
+        together.update(product(entities[doc_id], terms))
+
+    def reveals(entity: str, term: str) -> bool:
+        both, rarity = together[entity, term], len(texts) / with_entity[entity]
+        return both >= 2 and math.log(rarity * both / with_term[term], rarity) >= 0.85
+
+    for doc_id, spans in personal_data_spans(spark, data_dir).select("doc_id", "spans").collect():
+        named = entities[doc_id]
+        expected = [place for place, term in places[doc_id].items() if any(reveals(entity, term) for entity in named)]
+        assert [span for span in spans.split(",") if span.startswith("term")] == expected
+
+
 def test_a_generalisation_that_still_discloses_is_generalised_further(spark):
     broader = {"oakvale": "Fenshire", "fenshire": "Northland", "elmby": "Northland", "northland": "a region"}
     others = ["Oakvale has a mill", *(f"Elmby {prose(seed, 9)}" for seed in range(96))]
