@@ -8,7 +8,7 @@ N documents, a term t discloses of an entity c the share
 
 of the information that naming c would give, where n counts documents. It is 0 for a term that is independent of
 the entity, and 1 for a term that always comes with it. In the documents that name an entity, terms above one
-threshold are generalised until they fall below it, and terms above a second one are removed.
+threshold are generalised until they fall below it, and terms above a second one are removed, wherever they stand.
 """
 
 import re

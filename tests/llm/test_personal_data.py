@@ -142,6 +142,18 @@ def test_term_spans_equal_a_count_of_all_pairs(spark, data_dir):
         assert [span for span in spans.split(",") if span.startswith("term")] == expected
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_a_revealing_term_also_goes_where_it_only_stands_far_from_the_entity(spark):
+    # The surname and the addresses are made up for the test.
+    filler = "and " * 30
+    about_one = ["Quillfeather q@example.org", "q@example.org Quillfeather", f"q@example.org {filler}Quillfeather"]
+    others = ["Quillfeather alone", "Quillfeather 10.0.0.1", *["and"] * 9995]
+    docs = documents(spark, about_one + others)
+    texts = [row.text for row in sanitise(docs).orderBy("doc_id").collect()]
+    assert texts[:3] == ["[name] [EMAIL]", "[EMAIL] [name]", f"[EMAIL] {filler}[name]"]
+    assert texts[3:] == ["Quillfeather alone", "Quillfeather [IP]", *others[2:]]
+
+
 def test_a_generalisation_that_still_discloses_is_generalised_further(spark):
     broader = {"oakvale": "Fenshire", "fenshire": "Northland", "elmby": "Northland", "northland": "a region"}
     others = ["Oakvale has a mill", *(f"Elmby {prose(seed, 9)}" for seed in range(96))]
