@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haggle.functions.text import fingerprint
 from haggle.operators import cleaning
-from haggle.scaling.joins import narrow_to
+from haggle.scaling.joins import Summary, narrow_to, split_by
 from haggle.schemas import FEED_COLUMNS, LISTING
 from haggle.session import checkpointed
 from haggle.settings import RULES, CleaningRules
@@ -41,9 +41,9 @@ def clean_product_files(
 ) -> CleaningRun:
     """Clean a product's four CSV files in ``base`` into ``<product><number>_filtering.csv`` beside them.
 
-    The files are read once: both counts are taken while the result is written. It replaces an earlier result
-    whole, which is set aside and not deleted. ``missing_ok`` allows a marketplace's file to be absent, and
-    ``by_position`` matches the files' columns by their order, not their names.
+    The files must not be rewritten during the run. Both counts are taken while the result is written. It replaces
+    an earlier result whole, which is set aside and not deleted. ``missing_ok`` allows a marketplace's file to be
+    absent, and ``by_position`` matches the files' columns by their order, not their names.
     """
     counts = Observation()
     raw = cleaning.union_feeds(read_product_feeds(spark, base, product, number, missing_ok), by_position)
@@ -62,11 +62,26 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_with_news(spark: SparkSession, run: CleaningRun) -> DataFrame:
-    """A run's result, with ``is_new`` for the listings that the result before it lacked."""
+    """A run's result, with ``is_new`` for the listings that the result before it lacked.
+
+    The two results are compared by fingerprints. If the new ones are too many to broadcast, just the rows that
+    may be new are shuffled to meet them.
+    """
     cleaned, listing = read_cleaned_csv(spark, run.path), fingerprint(*LISTING).alias("listing")
-    earlier = read_cleaned_csv(spark, run.superseded) if run.superseded else cleaned.limit(0)
-    known = earlier.select(listing, F.lit(False).alias("is_new"))
-    return cleaned.select("*", listing).join(known, "listing", "left").drop("listing").fillna({"is_new": True})
+    if not run.superseded:
+        return cleaned.withColumn("is_new", F.lit(True))
+    # The Bloom filter's test repeats the expression of its key, so it gets a cheaper one than the fingerprint.
+    rows, keys = cleaned.select("*", listing, F.xxhash64(*LISTING).alias("listing_hash")), ["listing", "listing_hash"]
+    known = read_cleaned_csv(spark, run.superseded).select(listing, F.lit(True).alias("known"))
+    # An anti join could be pushed below the fingerprints, and would then shuffle the texts.
+    added = rows.select(*keys).join(known.hint("merge"), "listing", "left").where(F.isnull("known"))
+    news = Summary(added.select(*keys, F.lit(True).alias("is_new")), keys)
+    if news.is_small:
+        marked = rows.join(F.broadcast(news.figures), keys, "left")
+    else:
+        likely, old = split_by(rows, news.figures, ["listing_hash"])
+        marked = likely.join(news.figures.hint("merge"), keys, "left").unionByName(old, allowMissingColumns=True)
+    return marked.drop(*keys).fillna({"is_new": False})
 
 
 def add_deliveries(files: DataFrame, base: str) -> None:

@@ -90,10 +90,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: in
     which by default takes some 80 million, the result is ``rows`` itself.
     ``wanted`` is read twice and should be stored or checkpointed.
     """
+    return split_by(rows, wanted, keys, limit)[0]
+
+
+def split_by(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrow_to`` keeps, and the rest, of which none has a wanted key. Each part scans ``rows``."""
     size = wanted.count()
     blocks = min(size // _BLOCK_WORDS + 1, limit // _BLOCK_BYTES)
     if size >= blocks * _BLOCK_WORDS * _KEYS_PER_WORD:
-        return rows
+        return rows, rows.limit(0)
     # A key sets three bits in one word of one block.
     key_hash = f"xxhash64({', '.join(keys)})"
     probe = {
@@ -104,5 +111,6 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: in
     words = ", ".join(f"bit_or(if(probe_word = {word}, probe_bits, 0))" for word in range(_BLOCK_WORDS))
     bloom = wanted.withColumns(probe).groupBy("probe_block").agg(F.expr(f"array({words})"))
     is_set = F.expr("probe_block = bloom_block AND bloom_words[probe_word] & probe_bits = probe_bits")
-    probed = rows.withColumns(probe).join(F.broadcast(bloom.toDF("bloom_block", "bloom_words")), is_set, "left_semi")
-    return probed.drop(*probe)
+    probed, shared = rows.withColumns(probe), F.broadcast(bloom.toDF("bloom_block", "bloom_words"))
+    passed, stopped = (probed.join(shared, is_set, how).drop(*probe) for how in ("left_semi", "left_anti"))
+    return passed, stopped

@@ -102,7 +102,8 @@ def publish_feed_csv(rows: DataFrame, path: str) -> str | None:
 def export_feed_files(feeds: DataFrame, base: str) -> None:
     """Add raw feed rows as new parts to the CSV feeds named in their ``file_name``, which need not exist yet.
 
-    Only the files of the ``app`` marketplace have the ``condition`` column.
+    Only the files of the ``app`` marketplace have the ``condition`` column. Raw feeds only grow and are read by
+    jobs, not in spreadsheets, so the new parts are gzipped. They may lie beside plain ones.
     """
     folder = Folder(feeds.sparkSession, base)
     named = feeds.where(F.col("file_name").endswith(".csv"))
@@ -114,7 +115,7 @@ def export_feed_files(feeds: DataFrame, base: str) -> None:
 
     def export(rows: DataFrame) -> None:
         staging = f"_pending-{uuid.uuid4().hex}"
-        _csv_writer(rows).partitionBy("file_name").save(f"{folder.path}/{staging}")
+        _csv_writer(rows).partitionBy("file_name").save(f"{folder.path}/{staging}", compression="gzip")
         for feed in folder.names(f"{staging}/file_name=*"):
             name = feed.removeprefix("file_name=")
             parts = [f"/{part}" for part in folder.names(f"{staging}/{feed}/part-*")] if folder.exists(name) else [""]
