@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from haggle.functions.expressions import evaluated_once, reusable, ship_with_tasks
 from haggle.functions.text import all_matches, empty_to_null
 from haggle.schemas import FEED_COLUMNS
+from haggle.sources.folders import Folder
+from haggle.sources.watching import WatchedFolder, is_reachable
 
 ship_with_tasks(__name__)
 
@@ -73,8 +75,14 @@ def delivered_records(files: DataFrame) -> DataFrame:
     return fields.select(*carried, "source", *map(_named_field, (*FEED_COLUMNS, "condition")))
 
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the CSV files that appear anywhere under a folder, as ``(file_path, csv_text)``."""
+def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> WatchedFolder | DataFrame:
+    """The CSV files that appear anywhere under a folder, for a streaming job to read as ``(file_path, csv_text)``.
+
+    The executors list and read them through PyArrow. A glob pattern, or a file system that only Hadoop knows, is left
+    to Spark's file source, with which the name of every file is held in one process.
+    """
+    if set(folder).isdisjoint("*?[{") and is_reachable(uri := Folder(spark, folder).uri):
+        return WatchedFolder(spark, uri, files_per_batch)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("csv_text"))

@@ -1,9 +1,13 @@
 """How a stream is run, and the ways in which its micro-batches reach a table."""
 
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,21 +15,33 @@ from pyspark.sql.streaming import StreamingQuery
 from haggle.sources.store import KeyedTable, VersionedTable
 from haggle.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what is done with each of its micro-batches, and the tables that together hold the result."""
+    """A stream, what is done with each of its micro-batches, and the tables that together hold the result.
+
+    ``poll`` makes new input known to a stream that does not find it by itself.
+    """
 
     stream: DataFrame
     path: str
     tables: Sequence[VersionedTable]
     write_batch: Callable[[DataFrame, int | None], None]
+    poll: Callable[[], None] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped, with any of Spark's triggers, such as ``processingTime="1 minute"``."""
+        if self.poll:
+            self.poll()
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+        query = writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+        if self.poll and not (trigger.get("availableNow") or trigger.get("once")):
+            interval = trigger.get("processingTime") or "1 second"
+            Thread(target=self._keep_polling, args=(query, interval), daemon=True).start()
+        return query
 
     def catch_up(self) -> DataFrame:
         """Work through all input that has arrived and is not done yet, stop, and return the result."""
@@ -35,6 +51,16 @@ class StreamJob:
             self.write_batch(no_rows(self.stream.sparkSession, self.stream.schema), None)
         return reduce(DataFrame.unionByName, [table.read() for table in self.tables])
 
+    def _keep_polling(self, query: StreamingQuery, interval: str) -> None:
+        trigger = self.stream.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval)
+        # A failure of the query is reported to whoever awaits it.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(max(1, trigger.intervalMs() / 1000)):
+                try:
+                    self.poll()
+                except Exception:
+                    log.exception("Looking for new input of %s failed, and will be tried again", self.path)
+
 
 def upserting(changes: DataFrame, path: str, name: str, keys: Sequence[str]) -> StreamJob:
     """Store a streaming aggregate: Spark's state store merges, and each batch writes the keys that it touched."""

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving posts and delivered CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,21 @@ from haggle.session import checkpointed
 from haggle.settings import CATALOG, RULES, Catalog, CleaningRules
 from haggle.sources.deliveries import delivered_records
 from haggle.sources.store import KeyedTable, VersionedTable
+from haggle.sources.watching import WatchedFolder
 from haggle.streaming.jobs import DailyFacts, StreamJob, upserting
 
 _DAY = ("post_date", "model")
 
 
-def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES) -> StreamJob:
+def clean_feed_files(files: WatchedFolder | DataFrame, path: str, rules: CleaningRules = RULES) -> StreamJob:
     """Keep ``cleaned``, each delivered listing at its preferred posting, and ``quarantine``, the dropped records.
 
     The table picks postings by their ``rank``, so a batch costs the same however large the table has grown.
     """
+    poll = None
+    if isinstance(files, WatchedFolder):
+        arrivals = f"{path}/arrivals"
+        poll, files = partial(files.note_arrivals, arrivals), files.stream(arrivals)
     cleaned = KeyedTable(files.sparkSession, f"{path}/cleaned", LISTING)
     quarantine = VersionedTable(files.sparkSession, f"{path}/quarantine")
 
@@ -34,7 +41,7 @@ def clean_feed_files(files: DataFrame, path: str, rules: CleaningRules = RULES)
         finally:
             records.unpersist()
 
-    return StreamJob(delivered_records(files), path, [cleaned], write_batch)
+    return StreamJob(delivered_records(files), path, [cleaned], write_batch, poll)
 
 
 def enrich_posts(posts: DataFrame, path: str, catalog: Catalog = CATALOG) -> StreamJob:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haggle.session import scratch_folder, with_defaults
 from haggle.sources.deliveries import deliver_files, watch_deliveries
 from haggle.sources.tables import leaves_cores_idle, read_table, spread, table_path
+from haggle.sources.watching import WatchedFolder
 from haggle.streaming.jobs import StreamJob
 
 BATCHES = 3
@@ -39,7 +40,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = B
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files // batches).parquet(path)
 
 
-def replay_deliveries(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def replay_deliveries(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> WatchedFolder | DataFrame:
     """Restore the archived deliveries as CSV files in a new folder, and watch that folder."""
     folder = scratch_folder(spark, "deliveries")
     files = deliver_files(spread(read_table(spark, data_dir, "feed_files")), folder)
